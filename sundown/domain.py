@@ -10,7 +10,10 @@ MONTH = "prod_yr_mth"
 ORDER = "disco_ord_num"
 STARTED = "disco_date_ordering_strt"
 COMPLETED = "disco_date_bcom"
+STATUS = "mig_status"
+DIVISION = "rev_loc_div_code"
 DURATION = "disco_duration"
+PREDICTION = "prediction"
 ROW = "row_id"
 CIRCUIT_KEY = (CIRCUIT, MONTH)
 ORDER_KEY = (CIRCUIT, MONTH, ORDER)
@@ -21,6 +24,9 @@ AS_OF = "2025-03-31"
 
 # The sales divisions whose circuits are modelled.
 DIVISIONS = ("LRG", "PUB", "WHL", "SAM")
+# The status of circuits that are scored ahead of their disconnect, and the carrier that is scored on its own.
+NOT_STARTED = "MIGRATION HAS NOT STARTED"
+WATCHED_VENDOR = "FRN"
 
 SPEEDS = ("rptg_cir_speed", "access_speed", "access_speed_up", "port_speed", "pvc_car_speed")
 DISCOUNTS = ("access_disc", "port_disc", "pvc_car_disc", "other_disc")
@@ -44,6 +50,9 @@ class Months:
     def later(self) -> Column:
         return F.col(MONTH) > self.last
 
+    def each(self) -> list[int]:
+        return [month for month in range(self.first, self.last + 1) if 1 <= month % 100 <= 12]
+
     def through(self, other: "Months") -> "Months":
         """The shortest span that covers this one and ``other``."""
         return Months(min(self.first, other.first), max(self.last, other.last))

@@ -1,22 +1,52 @@
-"""Small Python values as parts of a query plan."""
+"""Small Python values as parts of a query plan.
+
+Projections over hundreds of generated features are written as SQL text, which costs one call into the JVM
+instead of several per column. ``quoted``, ``sql_number`` and ``sql_text`` make any value safe to use there.
+"""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_number(value: float) -> str:
+    return f"DOUBLE('{float(value)!r}')"
+
+
+def sql_text(value: str) -> str:
+    """A string literal given by its bytes, so that no quote, backslash or ``${...}`` in it has any effect."""
+    return f"STRING(X'{value.encode().hex()}')"
+
+
 def constant(value: object, data_type: str) -> Column:
-    """A nested array or map as one literal, however many elements it has."""
+    """A nested array as one literal, however many elements it has."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
 
 
+def mapped(key: Column, mapping: Mapping, key_type: str, value_type: str) -> Column:
+    """``mapping[key]``, or null for a key that it lacks."""
+    keys = constant(list(mapping), f"array<{key_type}>")
+    values = constant(list(mapping.values()), f"array<{value_type}>")
+    return F.try_element_at(F.map_from_arrays(keys, values), key.cast(key_type))
+
+
 def constant_rows(rows: Iterable[Mapping], schema: str) -> Column:
     """A generator that yields ``rows`` for every input row, such as the full list of a report's buckets."""
     return F.inline(constant(list(rows), f"array<struct<{schema}>>"))
 
 
+def rows_of(entries: Iterable[Sequence[Column]], schema: str) -> Column:
+    """A generator that yields one row per entry, an entry being the expressions of the row's columns."""
+    rows = [F.struct(*(value.alias(f"_{slot}") for slot, value in enumerate(entry))) for entry in entries]
+    return F.inline(F.array(*rows).cast(f"array<struct<{schema}>>"))
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """Fitted values as a one-partition DataFrame that needs no Python worker."""
+    """Fitted values as a one-partition DataFrame that needs no Python worker. Absent fields are null."""
     return spark.range(1, numPartitions=1).select(constant_rows(rows, schema))

@@ -4,6 +4,7 @@ import math
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,10 +72,16 @@ def row_weighted_mean(values: Sequence[Column], weights: Sequence[Column]) -> Co
 
 def row_variation(values: Sequence[Column]) -> Column:
     """The sample standard deviation of the non-null values over their mean; null with fewer than two."""
-    values = [value.cast("double") for value in values]
-    mean = row_mean(values)
-    variance = F.try_divide(row_sum(F.pow(value - mean, 2) for value in values), row_count(values) - 1)
-    return ratio(F.sqrt(variance), mean)
+    count, values = row_count(values), [value.cast("double") for value in values]
+    # Differences between the values give the variance without repeating the mean in every term.
+    spread = row_sum(F.pow(left - right, 2) for left, right in combinations(values, 2))
+    return ratio(F.sqrt(F.try_divide(spread, count * (count - 1))), row_mean(values))
+
+
+def pearson(left: Column, right: Column) -> Column:
+    """Aggregate: the correlation of two columns without nulls; null if either is constant."""
+    varies = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+    return F.when(varies, F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right)))
 
 
 def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -31,6 +31,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/sundown/{stamp()}_{uuid.uuid4().hex[:8]}"
 
 
+def state_path(spark: SparkSession, output: str | None, name: str, suffix: str = ".json") -> str:
+    """A new time-stamped path in the output folder, so that a rerun keeps what earlier runs have learned."""
+    return f"{output_folder(spark, output)}/{name}_{stamp()}{suffix}"
+
+
 def stamp() -> str:
     """The current UTC time for file names. It sorts by age and is fine enough to tell quick reruns apart."""
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")
@@ -54,7 +59,7 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
@@ -62,13 +67,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, location):
         raise OSError(f"Could not publish {path}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
