@@ -24,9 +24,9 @@ def speed_kbps(text: Column) -> Column:
     Null, text without a number (``None``, ``NA``, NUL characters) and overflow all give 0.
     """
     number = F.regexp_extract(text, UNSIGNED_DECIMAL, 0)
-    lowered = F.lower(text)
-    places = F.when(lowered.contains("kbps"), 0).when(lowered.contains("gbps"), 6).otherwise(3)
-    whole, fraction = F.substring_index(number, ".", 1), F.split_part(number, F.lit("."), F.lit(2))
+    places = F.when(text.rlike("(?i)kbps"), 0).when(text.rlike("(?i)gbps"), 6).otherwise(3)
+    whole = F.substring_index(number, ".", 1)
+    fraction = F.substr(number, F.length(whole) + 2)
     return F.zeroifnull(F.concat(whole, F.rpad(fraction, places, "0")).try_cast("bigint"))
 
 

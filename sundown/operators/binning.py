@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sundown.domain import SPEEDS
-from sundown.execution import cached
 from sundown.functions.bins import bin_label
 from sundown.operators.features import DISTANCE
 from sundown.operators.quantiles import (
@@ -63,20 +62,20 @@ class DistanceBuckets(JsonState):
 
     @classmethod
     def fit(cls, training: DataFrame) -> "DistanceBuckets":
-        with cached(training.select(DISTANCE, F.when(F.isnull(DISTANCE), 0.0).alias("unknown"))) as distances:
-            series = SortedSeries.of_columns(distances, distances.columns)
-            known, unknown = series.sizes.get(DISTANCE, 0), series.sizes.get("unknown", 0)
-            if not known:
-                return cls(None, [])
-            # Filling puts a run of medians in the middle of the known distances and moves the upper half up.
-            middle, filled_run = position(50, known), range(known // 2, known // 2 + unknown)
-            positions = [position(percent, known + unknown) for percent in SPAN]
-            known_rank = {
-                rank: rank if rank < filled_run.start else rank - unknown
-                for rank in neighbouring_ranks(positions)
-                if rank not in filled_run
-            }
-            found = series.values_at({DISTANCE: {*known_rank.values(), *neighbouring_ranks([middle])}})
+        distances = training.select(DISTANCE, F.when(F.isnull(DISTANCE), 0.0).alias("unknown"))
+        series = SortedSeries.of_columns(distances, distances.columns)
+        known, unknown = series.sizes.get(DISTANCE, 0), series.sizes.get("unknown", 0)
+        if not known:
+            return cls(None, [])
+        # Filling puts a run of medians in the middle of the known distances and moves the upper half up.
+        middle, filled_run = position(50, known), range(known // 2, known // 2 + unknown)
+        positions = [position(percent, known + unknown) for percent in SPAN]
+        known_rank = {
+            rank: rank if rank < filled_run.start else rank - unknown
+            for rank in neighbouring_ranks(positions)
+            if rank not in filled_run
+        }
+        found = series.values_at({DISTANCE: {*known_rank.values(), *neighbouring_ranks([middle])}})
         median = interpolate(found[DISTANCE, math.floor(middle)], found[DISTANCE, math.ceil(middle)], middle)
 
         def filled(rank: int) -> float:

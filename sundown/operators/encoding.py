@@ -93,7 +93,8 @@ class OneHotEncoder:
         census = Census.of(training, columns)
         lowest = {name: profile.lowest_value for name, profile in census.columns.items()}
         kept = census.counts.where(F.col("category") != mapped(F.col("column_name"), lowest, "string", "string"))
-        table = kept.selectExpr("column_name", "category", "upper(column_name) || '_' || category AS value")
+        prefix = mapped(F.col("column_name"), {name: indicator_name(name, "") for name in columns}, "string", "string")
+        table = kept.select("column_name", "category", F.concat(prefix, "category").alias("value"))
         width = sum(max(0, profile.distinct_values - 1) for profile in census.columns.values())
         return cls(census.modes, width, CategoryLookup(table))
 

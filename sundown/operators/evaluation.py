@@ -6,13 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sundown.domain import PREDICTION
-from sundown.execution import cached
 from sundown.functions import errors
 from sundown.functions.bins import DURATION_BUCKETS, duration_bucket
 from sundown.functions.constants import constant_table, mapped
 from sundown.operators.joins import attach
 from sundown.operators.predictions import ACTUAL, column_of, per_model
-from sundown.operators.quantiles import SortedSeries
+from sundown.operators.quantiles import column_percentiles
 from sundown.operators.ranking import place_within
 
 ERROR_PERCENTILES = (10, 25, 50, 75, 90)
@@ -65,8 +64,7 @@ def regression_report(frame: DataFrame, models: Sequence[str]) -> DataFrame:
     """Per model: accuracy, the mean and spread of both sides and of the residual, and exact error percentiles."""
     prediction, actual = F.col(PREDICTION), F.col(ACTUAL)
     misses = frame.where(actual.isNotNull()).select(*(F.abs(actual - F.col(column_of(m))).alias(m) for m in models))
-    with cached(misses):
-        percentiles = SortedSeries.of_columns(misses, models).percentiles(ERROR_PERCENTILES)
+    percentiles = column_percentiles(misses, models, ERROR_PERCENTILES)
     spreads = []
     for name, value in {"actual": actual, "predicted": prediction, "residual": actual - prediction}.items():
         spreads += [F.avg(value).alias(f"{name}_mean"), F.stddev_samp(value).alias(f"{name}_std")]

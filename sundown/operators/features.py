@@ -1,8 +1,9 @@
 """Engineered features of a circuit. All but the customer features depend on nothing but the row itself."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sundown.domain import AS_OF, COORDINATES, DISCOUNTS, MONTH, SPEEDS
@@ -119,11 +120,10 @@ def missing_columns() -> dict[str, Column]:
     return {f"{name}_is_missing": flag(F.isnull(name)) for name in WATCHED_FOR_GAPS}
 
 
-def row_features(circuits: DataFrame, keep: Sequence[str], as_of: str = AS_OF) -> DataFrame:
-    """The columns to ``keep``, followed by every feature that needs nothing but the row."""
-    require_columns(circuits, ROW_FEATURE_INPUTS)
-    gaps = missing_columns()
-    derived = (
+@lru_cache(maxsize=4)
+def _derived_columns(_: SparkSession, as_of: str) -> dict[str, Column]:
+    """Kept per session, because building these expressions takes longer than applying them to a month."""
+    return (
         speed_columns()
         | vendor_columns()
         | calendar_columns(as_of)
@@ -132,6 +132,12 @@ def row_features(circuits: DataFrame, keep: Sequence[str], as_of: str = AS_OF) -
         | margin_columns()
         | category_columns()
     )
+
+
+def row_features(circuits: DataFrame, keep: Sequence[str], as_of: str = AS_OF) -> DataFrame:
+    """The columns to ``keep``, followed by every feature that needs nothing but the row."""
+    require_columns(circuits, ROW_FEATURE_INPUTS)
+    gaps, derived = missing_columns(), _derived_columns(circuits.sparkSession, as_of)
     engineered = with_speeds_in_kbps(circuits.withColumns(gaps)).withColumns(derived)
     return engineered.selectExpr(*map(quoted, dict.fromkeys([*keep, *SPEEDS, *derived, *gaps])))
 

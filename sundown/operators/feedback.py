@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sundown.domain import CIRCUIT, DURATION, PREDICTION, ROW
-from sundown.functions.constants import constant_table, mapped, quoted, sql_number
+from sundown.functions.constants import constant_table, mapped, quoted, rows_of, sql_number
 from sundown.functions.errors import LARGE_MISS
 from sundown.functions.numeric import flag, pearson, strict_sum
 from sundown.operators.columns import numeric_columns, require_columns, with_expressions

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sundown.execution import cached
 from sundown.operators.categories import category_counts, profile_counts
-from sundown.operators.quantiles import SortedSeries
+from sundown.operators.quantiles import column_percentiles
 from sundown.sources.files import JsonState
 
 
@@ -20,9 +19,8 @@ class TypicalValues(JsonState):
 
     @classmethod
     def fit(cls, training: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "TypicalValues":
-        with cached(training.select(*numbers, *categories)) as rows:
-            medians = SortedSeries.of_columns(rows, numbers).percentiles([50])
-            profiles = profile_counts(category_counts(rows, categories), categories).collect()
+        medians = column_percentiles(training, numbers, [50])
+        profiles = profile_counts(category_counts(training, categories), categories).collect()
         return cls(
             {name: median for name, (median,) in medians.items()},
             {profile.column_name: profile.top_value for profile in profiles},

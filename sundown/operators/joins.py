@@ -1,4 +1,4 @@
-"""A lookup join that stays balanced when a few keys hold most of the rows."""
+"""Joins that broadcast only what is measured to be small, and stay balanced when a few keys hold most rows."""
 
 from collections.abc import Sequence
 
@@ -24,16 +24,28 @@ def attach(
     The lookup is computed once and measured on the way. It is broadcast if it is small enough; otherwise both
     sides are shuffled, with the most frequent keys of ``frame`` spread over many tasks.
     """
-    row_bytes = [F.lit(BYTES_PER_FIELD * len(lookup.columns)), *map(F.octet_length, text_columns(lookup))]
-    size = Observation()
-    lookup = materialize(lookup.observe(size, F.zeroifnull(F.sum(row_sum(row_bytes))).alias("bytes")))
-    if size.get["bytes"] <= broadcast_bytes:
+    lookup, size = _measured(lookup)
+    if size <= broadcast_bytes:
         joined = frame.join(F.broadcast(lookup), list(keys), "left")
     else:
         joined = _salted_join(frame, lookup, keys)
     return joined.selectExpr(*map(quoted, dict.fromkeys(frame.columns + lookup.columns)))
 
 
+def restrict(frame: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The rows that match a row of ``keys``. Few enough keys are broadcast and so filter the scan itself."""
+    keys, size = _measured(keys)
+    return frame.join(F.broadcast(keys) if size <= broadcast_bytes else keys, keys.columns, "left_semi")
+
+
+def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The frame, computed once, and roughly its size in bytes."""
+    row_bytes = [F.lit(BYTES_PER_FIELD * len(frame.columns)), *map(F.octet_length, text_columns(frame))]
+    size = Observation()
+    frame = materialize(frame.observe(size, F.zeroifnull(F.sum(row_sum(row_bytes))).alias("bytes")))
+    return frame, size.get["bytes"]
+
+
 def _salted_join(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any key outside the ``HEAVY_KEYS`` most frequent ones holds under a thousandth of the rows."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sundown.execution import cached, materialize
+from sundown.execution import materialize
 from sundown.functions.constants import constant, constant_table, quoted
 
 QUARTILES = (25, 50, 75)
@@ -75,7 +75,7 @@ class SortedSeries:
     @classmethod
     def of_columns(cls, frame: DataFrame, columns: Sequence[str]) -> "SortedSeries":
         """One series per column, known by the column's name."""
-        listed = ", ".join(map(quoted, columns)) or "DOUBLE(NULL)"
+        listed = ", ".join(map(quoted, columns))
         return cls(frame.selectExpr(f"posexplode(array({listed})) AS (series, value)"), columns)
 
     @classmethod
@@ -133,11 +133,8 @@ def interpolate(below: float, above: float, at: Fraction) -> float:
 
 
 def column_percentiles(frame: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> dict[str, list[float]]:
-    """Exact percentiles of several columns at once. Columns without a value are left out."""
-    if not columns:
-        return {}
-    with cached(frame.selectExpr(*map(quoted, columns))) as numbers:
-        return SortedSeries.of_columns(numbers, columns).percentiles(percents)
+    """Exact percentiles of the columns that have values. The frame is read a few times, so it should be stored."""
+    return SortedSeries.of_columns(frame, columns).percentiles(percents) if columns else {}
 
 
 def group_medians(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sundown.functions.constants import quoted, sql_number
 from sundown.operators.columns import with_expressions
@@ -30,23 +31,20 @@ class Scaler(JsonState):
         )
 
     @classmethod
-    def standard(cls, training: DataFrame, columns: Sequence[str]) -> "Scaler":
-        """Mean and population standard deviation."""
-        values = ", ".join(f"DOUBLE({quoted(name)})" for name in columns)
-        figures = training.sparkSession.sql(
-            """
-            SELECT slot,
-                   IF(min(value) < max(value), avg(value), min(value)) AS centre,
-                   IF(min(value) < max(value), stddev_pop(value), 0) AS spread
-            FROM {values} WHERE value IS NOT NULL GROUP BY slot
-            """,
-            values=training.selectExpr(f"posexplode(array({values})) AS (slot, value)"),
-        ).collect()
-        return cls(
-            list(columns),
-            {columns[row.slot]: row.centre for row in figures},
-            {columns[row.slot]: row.spread or 1.0 for row in figures},
+    def standard(cls, training: DataFrame, columns: Sequence[str], values: Column | None = None) -> "Scaler":
+        """Mean and population standard deviation. ``values`` gives the columns as one array instead."""
+        values = F.array(*columns) if values is None else values
+        figures = (
+            training.select(F.posexplode(values.cast("array<double>")).alias("slot", "value"))
+            .where(F.isnotnull("value"))
+            .groupBy("slot")
+            .agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
         )
+        centres, spreads = {}, {}
+        for slot, lowest, highest, mean, deviation in figures.collect():
+            # Rounding can leave a constant column with a tiny deviation, which would blow its values up.
+            centres[columns[slot]], spreads[columns[slot]] = (mean, deviation) if lowest < highest else (lowest, 1.0)
+        return cls(list(columns), centres, spreads)
 
     def sql(self, column: str, value: str | None = None) -> str:
         """The scaled column as SQL text. ``value`` is an expression to scale in its stead."""

@@ -59,6 +59,12 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory())
 
 
+def newest_with(spark: SparkSession, folder: str, marker: str) -> str | None:
+    """The last time-stamped subfolder in which ``marker``, the file that is written last, exists."""
+    candidates = (f"{folder}/{name}" for name in reversed(subfolders(spark, folder)))
+    return next((path for path in candidates if exists(spark, f"{path}/{marker}")), None)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that appears whole or not at all. An existing file is an error."""
     file_system, location = _locate(spark, path)
