@@ -18,7 +18,7 @@ from sundown.sources.files import read_json, write_json
 
 # The share of each family's penalty that falls on absolute rather than on squared coefficients.
 L1_SHARES = {"ridge": 0.0, "lasso": 1.0, "elastic": 0.5}
-MOST_SWEEPS = 20_000
+MOST_STEPS = 5000
 TOLERANCE = 1e-12
 
 
@@ -95,7 +95,7 @@ class Moments:
         products = self.sums[1:, 1:] / self.rows - np.outer(means, means)
         gram, with_label = products[:-1, :-1], products[:-1, -1]
         if l1_share:
-            weights = _coordinate_descent(gram, with_label, alpha * l1_share, alpha * (1 - l1_share))
+            weights = _sparse_weights(gram, with_label, alpha * l1_share, alpha * (1 - l1_share))
         else:
             weights = np.linalg.solve(gram + alpha / self.rows * np.eye(len(gram)), with_label)
         return LinearModel(list(self.features), dict(params), weights.tolist(), float(means[-1] - means[:-1] @ weights))
@@ -110,14 +110,22 @@ class Moments:
         return float(1 - residual @ self.sums @ residual / variation)
 
 
-def _coordinate_descent(gram: np.ndarray, with_label: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """Soft-threshold one weight at a time (Friedman, Hastie and Tibshirani, 2010)."""
-    weights, curvature = np.zeros(len(gram)), gram.diagonal()
-    for _ in range(MOST_SWEEPS):
-        before = weights.copy()
-        for slot in np.flatnonzero(curvature > 0):
-            pull = with_label[slot] - gram[slot] @ weights + curvature[slot] * weights[slot]
-            weights[slot] = (pull - np.clip(pull, -l1, l1)) / (curvature[slot] + l2)
-        if np.abs(weights - before).max() <= TOLERANCE * np.abs(weights).max():
+def _sparse_weights(gram: np.ndarray, with_label: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """Accelerated soft thresholding (Beck and Teboulle, 2009) that drops its momentum whenever it overshoots.
+
+    The features are brought to unit length first, so that their units don't slow it down.
+    """
+    gram = gram + l2 * np.eye(len(gram))
+    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1))
+    gram, with_label = gram / np.outer(lengths, lengths), with_label / lengths
+    step = 1 / max(1.0, np.linalg.eigvalsh(gram)[-1])
+    threshold, run = step * l1 / lengths, 0
+    weights = ahead = np.zeros(len(gram))
+    for _ in range(MOST_STEPS):
+        moved = ahead - step * (gram @ ahead - with_label)
+        moved -= moved.clip(-threshold, threshold)
+        if np.abs(moved - ahead).max() <= TOLERANCE * np.abs(moved).max():
             break
-    return weights
+        run = 0 if (ahead - moved) @ (moved - weights) > 0 else run + 1
+        weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
+    return moved / lengths

@@ -54,8 +54,11 @@ def _tamed(features: np.ndarray) -> np.ndarray:
     return np.clip(np.arcsinh(features), -INPUT_LIMIT, INPUT_LIMIT)
 
 
-def _activations(layers: list, inputs: np.ndarray, masks: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
-    outputs = [inputs]
+def forward(
+    weights: np.ndarray, sizes: Sequence[int], inputs: np.ndarray, masks: Sequence[np.ndarray] = ()
+) -> list[np.ndarray]:
+    """The inputs, then each layer's outputs. ``masks`` scale the hidden units and are 0 for dropped ones."""
+    layers, outputs = _layers(weights, sizes), [inputs]
     for depth, (matrix, bias) in enumerate(layers[:-1]):
         outputs.append(np.maximum(outputs[-1] @ matrix + bias, 0) * (masks[depth] if masks else 1))
     return [*outputs, outputs[-1] @ layers[-1][0] + layers[-1][1]]
@@ -64,9 +67,9 @@ def _activations(layers: list, inputs: np.ndarray, masks: Sequence[np.ndarray] =
 def gradient(
     weights: np.ndarray, sizes: Sequence[int], inputs: np.ndarray, labels: np.ndarray, masks: Sequence[np.ndarray]
 ) -> np.ndarray:
-    """The gradient of the mean squared error. ``masks`` scale the hidden units and are 0 for dropped ones."""
+    """The gradient of the mean squared error."""
     layers, result = _layers(weights, sizes), np.empty_like(weights)
-    outputs = _activations(layers, inputs, masks)
+    outputs = forward(weights, sizes, inputs, masks)
     delta = 2 * (outputs[-1] - labels[:, None]) / len(labels)
     for depth, (matrix, bias) in reversed(list(enumerate(_layers(result, sizes)))):
         matrix[:], bias[:] = outputs[depth].T @ delta, delta.sum(axis=0)
@@ -97,14 +100,14 @@ def _epoch(
     shared = rows.sparkSession.sparkContext.broadcast(state)
 
     def replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, own = _layers(shared.value[0], sizes), shared.value.copy()
+        before, own = shared.value[0], shared.value.copy()
         random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
         counts, errors = np.zeros(2, dtype=np.int64), np.zeros(2)
         for batch in batches:
             inputs = _tamed(batch[FEATURES].flatten().to_numpy().reshape(len(batch), sizes[0]))
             labels, held = batch[LABEL].to_numpy(), batch["held"].to_numpy(zero_copy_only=False)
             counts += np.bincount(held, minlength=2)
-            errors += np.bincount(held, (_activations(before, inputs)[-1][:, 0] - labels) ** 2, minlength=2)
+            errors += np.bincount(held, (forward(before, sizes, inputs)[-1][:, 0] - labels) ** 2, minlength=2)
             _descend(own, sizes, inputs[~held], labels[~held], params, random)
         yield pa.record_batch({"state": [own.tobytes()], "rows": [counts], "squared_errors": [errors]})
 
@@ -159,11 +162,11 @@ class NeuralModel:
 
     def predict(self, frame: DataFrame, inputs: Column, output: str) -> DataFrame:
         ship_package(frame.sparkSession)
-        layers = _layers(np.array(self.weights), self._sizes(self.features, self.params))
+        weights, sizes = np.array(self.weights), self._sizes(self.features, self.params)
 
         @F.pandas_udf("double")
         def standardised_days(features: pd.Series) -> pd.Series:
-            return pd.Series(_activations(layers, _tamed(np.stack(features).astype(float)))[-1][:, 0])
+            return pd.Series(forward(weights, sizes, _tamed(np.stack(features).astype(float)))[-1][:, 0])
 
         return frame.withColumn(output, self.centre + self.spread * standardised_days(inputs))
 

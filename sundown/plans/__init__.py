@@ -3,3 +3,35 @@
 Queries that store something also take ``output``, a folder; without it they use a fresh folder under
 ``spark.checkpoint.dir``. Each ``*_sql`` module restates its neighbour's queries in DuckDB SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "extracts",
+    "uploads",
+    "streams",
+    "features",
+    "preparation",
+    "profiles",
+    "modelling",
+    "jobs",
+    "imported_models",
+    "evaluation",
+    "feedback",
+    "experiments",
+)
+
+
+def queries_of(topic: str) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of one of this package's topic modules."""
+    module = import_module(f"{__name__}.{topic}")
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: query for name, query in functions.items() if query.__module__ == module.__name__ and name[0] != "_"}
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    return {name: query for topic in TOPICS for name, query in queries_of(topic).items()}

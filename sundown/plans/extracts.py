@@ -86,15 +86,13 @@ def training_set_append(
     return table.read().selectExpr("origin", ROW, f"* EXCEPT (origin, {ROW}, delivery)")
 
 
-def warehouse_landing(
-    spark: SparkSession, data_dir: str, output: str | None = None, source: DataFrame | None = None
-) -> DataFrame:
+def warehouse_landing(spark: SparkSession, origin: str | DataFrame, output: str | None = None) -> DataFrame:
     """Copy the circuit table into a folder per month and set each month's copy against what was read.
 
-    ``source`` stands in for the files, for example a ``Database.table``; it is fetched only once. Months that
-    the source lacks stay as they were copied before.
+    ``origin`` is the data folder, or rows from a database (``Database.table``), which are fetched only once.
+    Months that it lacks stay as they were copied before.
     """
-    source = read_table(spark, data_dir, CIRCUIT_MASTER) if source is None else materialize(source)
+    source = materialize(origin) if isinstance(origin, DataFrame) else read_table(spark, origin, CIRCUIT_MASTER)
     table = StoredTable.within(spark, output, CIRCUIT_MASTER.name, partition=MONTH)
     table.replace_partitions(drop_copies(tidy(source), CIRCUIT_KEY).hint("rebalance", MONTH))
     written = (

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from sundown.session import build_session
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +37,13 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return odd_tables.build(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return odd_tables.build_empty(tmp_path_factory.mktemp("empty"))
