@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from sundown import domain, plans
-from sundown.domain import CIRCUIT, ORDER_KEY, ROW, Months
+from sundown.domain import CIRCUIT, Months
 from sundown.functions.errors import LARGE_MISS
 from sundown.jobs import retraining, scoring, training
 from sundown.models.families import FAMILIES
@@ -41,10 +41,10 @@ def _read(spark: SparkSession, path: str, args: argparse.Namespace, required: Se
     return read_file(spark, path, required, named | dict(FEEDBACK_ROWS.types))
 
 
-def _labelled(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Sequence[str]]:
+def _labelled(spark: SparkSession, args: argparse.Namespace) -> training.Examples:
     if args.file:
-        return _read(spark, args.file, args, [args.target]), [ROW]
-    return inputs.extracts(spark, args.data, args.divisions).labelled(args.months), ORDER_KEY
+        return training.Examples(_read(spark, args.file, args, [args.target]))
+    return training.Examples.from_warehouse(inputs.extracts(spark, args.data, args.divisions), args.months)
 
 
 def _settings(args: argparse.Namespace, defaults: training.Settings) -> training.Settings:
@@ -54,13 +54,13 @@ def _settings(args: argparse.Namespace, defaults: training.Settings) -> training
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train, tune, blend and store models, and show their held-out accuracy."""
-    result = training.train(*_labelled(spark, args), args.output, _settings(args, training.FULL_TRAINING))
+    result = training.train(_labelled(spark, args), args.output, _settings(args, training.FULL_TRAINING))
     return evaluation.accuracy(evaluation.pairs(result.tested, result.model_set.names), ["model"])
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Measure the stored models on labelled rows."""
-    rows, _ = _labelled(spark, args)
+    rows = _labelled(spark, args).rows
     return scoring.evaluate(ModelSet.load(spark, f"{args.output}/models"), rows, args.output, args.target)
 
 

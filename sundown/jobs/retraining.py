@@ -9,7 +9,7 @@ from sundown.domain import FEEDBACK_MONTH, FORECAST_MONTH, MONTH, ORDER_KEY, PRE
 from sundown.execution import concurrently, materialize
 from sundown.functions.errors import LARGE_MISS
 from sundown.jobs import scoring
-from sundown.jobs.training import Settings, summary_sections, train
+from sundown.jobs.training import Examples, Settings, summary_sections, train
 from sundown.models.families import TREE_FAMILIES
 from sundown.models.model_set import ModelSet
 from sundown.models.preprocessor import INPUTS
@@ -29,7 +29,7 @@ def base_models(extracts: Extracts, folder: str, settings: Settings = Settings()
     """The models stored in ``folder``. If there are none, they are first trained on the labelled extract."""
     spark = extracts.master.sparkSession
     if not ModelSet.is_stored(spark, f"{folder}/models"):
-        train(extracts.labelled(settings.months), ORDER_KEY, folder, settings)
+        train(Examples.from_warehouse(extracts, settings.months), folder, settings)
     return ModelSet.load(spark, f"{folder}/models")
 
 
@@ -59,7 +59,7 @@ def retrain_with_feedback(
         feedback.withColumn("is_feedback", F.lit(True)), allowMissingColumns=True
     )
     settings = replace(settings, recipe=replace(settings.recipe, targeted=targeted))
-    model_set = train(rows, ["is_feedback", ROW], enhanced, settings).model_set
+    model_set = train(Examples(rows, ["is_feedback", ROW]), enhanced, settings).model_set
     predicted = scoring.predict(model_set, upcoming, enhanced, settings.target, average="ensemble")
 
     sections = analysis.report_sections() | {"Targeted features": list(targeted.expressions())}
@@ -93,7 +93,7 @@ def forecast_completions(
 
     trainings = [
         lambda: base_models(extracts, folder, settings),
-        lambda: train(extracts.labelled(widened.months), ORDER_KEY, f"{folder}/enhanced", widened).model_set,
+        lambda: train(Examples.from_warehouse(extracts, widened.months), f"{folder}/enhanced", widened).model_set,
     ]
     base, enhanced = concurrently(spark, trainings)
     scorings = [

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import islice
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sundown import domain
-from sundown.domain import CIRCUIT_KEY, COMPLETED, DURATION, MONTH, ORDER, SEED, STARTED, TRAINING_MONTHS, Months
+from sundown.domain import COMPLETED, DURATION, MONTH, ORDER, ORDER_KEY, ROW, SEED, STARTED, TRAINING_MONTHS, Months
 from sundown.execution import concurrently, materialize
 from sundown.models import families
 from sundown.models.ensembles import fit_blends
@@ -23,8 +23,8 @@ from sundown.models.search import out_of_fold, search
 from sundown.models.selection import select_features
 from sundown.operators.columns import require_columns
 from sundown.operators.evaluation import best_model, model_accuracy
+from sundown.operators.extracts import Extracts
 from sundown.operators.importances import TOP_FEATURES
-from sundown.operators.joins import restrict
 from sundown.operators.predictions import ACTUAL
 from sundown.operators.sampling import MONTHLY_ROWS, MonthlySample, quintile_stratum, random_share
 from sundown.sources.reports import metric_lines, value_lines, write_report, write_run_record
@@ -75,6 +75,28 @@ FULL_TRAINING = Settings(
 )
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Labelled rows with unique ``keys``. ``only`` is a cheap way to those of some circuits and months, if any."""
+
+    rows: DataFrame
+    keys: Sequence[str] = (ROW,)
+    only: Callable[[DataFrame], DataFrame] | None = None
+
+    @classmethod
+    def from_warehouse(cls, extracts: Extracts, months: Months = TRAINING_MONTHS) -> "Examples":
+        return cls(extracts.labelled(months), ORDER_KEY, lambda wanted: extracts.only(wanted).labelled(months))
+
+
+@dataclass(frozen=True)
+class Sample:
+    """The keys and labels of all usable rows, what tells the sampled ones, and those with their attributes."""
+
+    labels: DataFrame
+    sampled: Column
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Training:
     """``roles`` has every usable row's keys, ``role`` and ``actual``; ``tested`` the test rows' predictions."""
@@ -112,20 +134,21 @@ def fit_models(rows: DataFrame, keys: Sequence[str], settings: Settings) -> Mode
     return ModelSet(preprocessor, models, blends, {name: result.best.cv_r2 for name, result in searches.items()})
 
 
-def sample_by_month(rows: DataFrame, keys: Sequence[str], settings: Settings) -> tuple[DataFrame, DataFrame, Column]:
-    """The labels of all usable rows, the sampled rows with their attributes, and what tells a sampled row.
+def sample_by_month(examples: Examples, settings: Settings) -> Sample:
+    """Draw the monthly sample, whose size is bounded by the number of months.
 
     The draw needs only a few narrow columns. The wide rows are then fetched for the drawn circuits alone, so
     the attributes of the rest never pass through a shuffle.
     """
-    label_columns = list(dict.fromkeys([*keys, *CIRCUIT_KEY, ORDER, settings.target]))
-    require_columns(rows, [*label_columns, STARTED, COMPLETED, *INPUTS], "the training rows")
-    usable = rows.where(settings.months.within() & domain.completed_disconnect(settings.target))
-    labels = materialize(usable.select(*label_columns))
-    sampled = MonthlySample.of(labels, keys, settings.months, settings.target, settings.monthly_rows, settings.seed).sampled
-    narrowing = [key for key in keys if key != ORDER]
-    sample = restrict(usable, labels.where(sampled).select(*narrowing)).where(sampled)
-    return labels, materialize(sample.selectExpr(*dict.fromkeys([*label_columns, *INPUTS]))), sampled
+    keys, months, target = examples.keys, settings.months, settings.target
+    label_columns = dict.fromkeys([*keys, MONTH, ORDER, target])
+    require_columns(examples.rows, [*label_columns, STARTED, COMPLETED, *INPUTS], "the training rows")
+    usable = months.within() & domain.completed_disconnect(target)
+    labels = materialize(examples.rows.where(usable).select(*label_columns))
+    sampled = MonthlySample.of(labels, keys, months, target, settings.monthly_rows, settings.seed).sampled
+    rows = examples.only(labels.where(sampled)) if examples.only else examples.rows
+    rows = rows.where(usable & sampled).select(*(label_columns | INPUTS))
+    return Sample(labels, sampled, materialize(rows.hint("rebalance")))
 
 
 def tested_on(model_set: ModelSet, rows: DataFrame, keys: Sequence[str], target: str) -> tuple[ModelSet, DataFrame]:
@@ -134,13 +157,13 @@ def tested_on(model_set: ModelSet, rows: DataFrame, keys: Sequence[str], target:
     return replace(model_set, metrics=model_accuracy(tested, model_set.names)), tested
 
 
-def train(rows: DataFrame, keys: Sequence[str], folder: str, settings: Settings = Settings()) -> Training:
+def train(examples: Examples, folder: str, settings: Settings = Settings()) -> Training:
     """Train on four fifths of a monthly sample, test on the rest, and store models and reports in ``folder``."""
-    spark, started = rows.sparkSession, time.monotonic()
-    labels, sample, sampled = sample_by_month(rows, keys, settings)
-    is_test = random_share(sample, keys, quintile_stratum(sample, settings.target), seed=settings.seed)
-    model_set = fit_models(sample.where(~is_test), keys, settings)
-    model_set, tested = tested_on(model_set, sample.where(is_test), keys, settings.target)
+    spark, keys, started = examples.rows.sparkSession, examples.keys, time.monotonic()
+    sample = sample_by_month(examples, settings)
+    is_test = random_share(sample.rows, keys, quintile_stratum(sample.rows, settings.target), seed=settings.seed)
+    model_set = fit_models(sample.rows.where(~is_test), keys, settings)
+    model_set, tested = tested_on(model_set, sample.rows.where(is_test), keys, settings.target)
 
     model_set.save(spark, f"{folder}/models")
     write_run_record(spark, folder, model_set.metrics, settings.described())
@@ -148,8 +171,8 @@ def train(rows: DataFrame, keys: Sequence[str], folder: str, settings: Settings
     sections = {"Settings": value_lines(settings.described())} | summary_sections(model_set) | timing
     write_report(spark, f"{folder}/training_summary", sections)
 
-    role = F.when(~sampled, UNUSED).when(is_test, TEST).otherwise(TRAIN)
-    return Training(model_set, labels.select(*keys, role.alias(ROLE), F.col(settings.target).alias(ACTUAL)), tested)
+    role = F.when(~sample.sampled, UNUSED).when(is_test, TEST).otherwise(TRAIN).alias(ROLE)
+    return Training(model_set, sample.labels.select(*keys, role, F.col(settings.target).alias(ACTUAL)), tested)
 
 
 def summary_sections(model_set: ModelSet) -> dict[str, list[str]]:

@@ -1,13 +1,11 @@
 """The plainer way to train: remove outliers, one-hot encode, standardise, and keep only the best model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown.domain import MONTH, PREDICTION
 from sundown.jobs import training
-from sundown.jobs.training import ROLE, TEST, TRAIN, UNUSED, Settings
+from sundown.jobs.training import ROLE, TEST, TRAIN, UNUSED, Examples, Settings
 from sundown.models.encoder import Encoding
 from sundown.models.families import TREE_FAMILIES
 from sundown.models.preprocessor import Recipe
@@ -25,20 +23,21 @@ TRIMMED_TRAINING = Settings(
 )
 
 
-def train_trimmed(rows: DataFrame, keys: Sequence[str], folder: str, settings: Settings = TRIMMED_TRAINING) -> DataFrame:
+def train_trimmed(examples: Examples, folder: str, settings: Settings = TRIMMED_TRAINING) -> DataFrame:
     """Store the model with the best test R2. Returns each usable row's role, and its prediction if it was tested."""
-    spark = rows.sparkSession
-    labels, sample, sampled = training.sample_by_month(rows, keys, settings)
-    is_outlier = Fences.fit(sample, TRIMMED_COLUMNS).is_outlier()
-    is_test = random_share(sample.where(~is_outlier), keys, seed=settings.seed)
-    sample = sample.withColumn(ROLE, F.when(is_outlier, OUTLIER).when(is_test, TEST).otherwise(TRAIN))
-
-    model_set = training.fit_models(sample.where(F.col(ROLE) == TRAIN), keys, settings)
-    model_set, tested = training.tested_on(model_set, sample.where(F.col(ROLE) == TEST), keys, settings.target)
+    spark, keys = examples.rows.sparkSession, list(examples.keys)
+    sample = training.sample_by_month(examples, settings)
+    is_outlier = Fences.fit(sample.rows, TRIMMED_COLUMNS).is_outlier()
+    is_test = random_share(sample.rows.where(~is_outlier), keys, seed=settings.seed)
+    rows = sample.rows.withColumn(ROLE, F.when(is_outlier, OUTLIER).when(is_test, TEST).otherwise(TRAIN))
+
+    model_set = training.fit_models(rows.where(F.col(ROLE) == TRAIN), keys, settings)
+    model_set, tested = training.tested_on(model_set, rows.where(F.col(ROLE) == TEST), keys, settings.target)
     best = best_model(model_set.metrics) or model_set.names[0]
     model_set.only(best).save(spark, f"{folder}/models")
 
-    months = labels.groupBy(MONTH).agg(F.count("*").alias("usable"), F.count_if(sampled).alias("sampled")).collect()
+    counts = F.count("*").alias("usable"), F.count_if(sample.sampled).alias("sampled")
+    months = sample.labels.groupBy(MONTH).agg(*counts).collect()
     smallest = min(months, key=lambda month: (month.usable, month[MONTH]))
     sizes = {
         "rows before sampling": sum(month.usable for month in months),
@@ -50,8 +49,8 @@ def train_trimmed(rows: DataFrame, keys: Sequence[str], folder: str, settings: S
     sections = {"Sampling": value_lines(sizes)} | training.summary_sections(model_set.only(best))
     write_report(spark, f"{folder}/training_summary", sections)
 
-    outcomes = sample.select(*keys, ROLE).join(tested.select(*keys, column_of(best)), list(keys), "left")
-    return labels.join(outcomes, list(keys), "left").select(
+    outcomes = rows.select(*keys, ROLE).join(tested.select(*keys, column_of(best)), keys, "left")
+    return sample.labels.join(outcomes, keys, "left").select(
         *keys,
         F.coalesce(ROLE, F.lit(UNUSED)).alias(ROLE),
         F.col(settings.target).alias(ACTUAL),

@@ -3,7 +3,7 @@
 import itertools
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -84,14 +84,27 @@ def settings_of(grid: Grid) -> list[dict]:
     return [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
 
 
-def drawn(settings: Sequence[dict], count: int, seed: int) -> list[dict]:
-    return random.Random(seed).sample(settings, min(count, len(settings)))
+def drawn(grid: Grid, count: int, seed: int) -> list[dict]:
+    """Different random settings. No value of a parameter comes twice before each of them has come once, so
+    even a few draws span the grid (Latin hypercube sampling)."""
+    chance, wanted, settings = random.Random(seed), min(count, math.prod(map(len, grid.values()))), set()
+
+    def dealt(values: Sequence) -> Iterator[int]:
+        while True:
+            yield from chance.sample(range(len(values)), len(values))
+
+    draws, chosen = zip(*map(dealt, grid.values())), []
+    while len(chosen) < wanted:
+        if (slots := next(draws)) not in settings:
+            settings.add(slots)
+            chosen.append({name: values[slot] for (name, values), slot in zip(grid.items(), slots)})
+    return chosen
 
 
 def candidates_of(grid: Grid, count: int, seed: int) -> list[dict]:
     """The default setting and randomly drawn others, ``count`` in all."""
-    default, *others = settings_of(grid)
-    return [default, *drawn(others, count - 1, seed)]
+    default = {name: values[0] for name, values in grid.items()}
+    return [default, *(params for params in drawn(grid, count, seed) if params != default)][:count]
 
 
 def fit_model(matrix: Matrix, family: str, params: Mapping, seed: int) -> Model:

@@ -72,7 +72,7 @@ class Preprocessor:
         rows = _inputs(training, keys, f"DOUBLE({quoted(target)}) AS {LABEL}")
         if recipe.neighbours:
             rows = NeighbourImputer(MEASURES).fill(rows.withColumn("_id", F.xxhash64(_KEPT)), "_id").drop("_id")
-        rows = materialize(_engineered(rows.hint("rebalance"), recipe.targeted, recipe.as_of))
+        rows = materialize(_engineered(rows, recipe.targeted, recipe.as_of))
         fits = [lambda: QuintileTiers.fit(rows), lambda: DistanceBuckets.fit(rows)]
         tiers, distances = concurrently(rows.sparkSession, fits)
         binned = _binned(rows, tiers, distances)

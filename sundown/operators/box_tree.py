@@ -15,40 +15,48 @@ LEAF_POINTS = 128
 NO_ROW = np.iinfo(np.int64).max
 
 
-@dataclass
+def _distances(differences: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Rows of differences, NaN where there is none, as distances; NaN if no coordinate is shared."""
+    squares = np.fmax(np.square(differences), 0).sum(axis=1)
+    return np.round(np.sqrt(squares / np.where(shared > 0, shared, np.nan)), DECIMALS)
+
+
+@dataclass(frozen=True)
 class Searches:
     """Open searches: each point, the coordinate it lacks, and its best donors so far, the nearest first.
 
-    Places that no donor has taken yet hold the limit that a donor must beat, and NaN as their value.
+    Places that no donor has taken yet hold the limit that a donor must beat, and NaN as their value. A box is
+    looked into only if it could beat the last place by the factor ``slack``.
     """
 
     points: np.ndarray
     wanted: np.ndarray
+    slack: float
     distances: np.ndarray
     donors: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def begin(cls, points: np.ndarray, wanted: np.ndarray, size: int, limit=np.inf, limit_id=NO_ROW) -> "Searches":
-        def places(value) -> np.ndarray:
-            return np.repeat(np.broadcast_to(value, len(points))[:, None], size, axis=1)
+    def begin(
+        cls, points: np.ndarray, wanted: np.ndarray, size: int, slack: float, limits: tuple = (np.inf, NO_ROW)
+    ) -> "Searches":
+        places = (np.broadcast_to(start, len(points))[:, None].repeat(size, axis=1) for start in (*limits, np.nan))
+        return cls(points, wanted, slack, *places)
 
-        return cls(points, wanted, places(limit), places(limit_id), places(np.nan))
+    def beaten_by(self, asking: np.ndarray, distances: np.ndarray, donors: np.ndarray | int) -> np.ndarray:
+        limit, limit_id = self.distances[asking, -1], self.donors[asking, -1]
+        return (distances < limit) | ((distances == limit) & (donors < limit_id))
 
     def offer(self, asking: np.ndarray, distances: np.ndarray, donors: np.ndarray, values: np.ndarray) -> None:
-        """Let the searches at ``asking`` take what is better than their donors. NaN distances never are."""
-        improved = (distances <= self.distances[asking, -1:]).any(axis=1)
-        asking = asking[improved]
-        held = self.distances, self.donors, self.values
-        offered = distances, np.broadcast_to(donors, distances.shape), values
-        merged = [np.hstack([old[asking], new[improved]]) for old, new in zip(held, offered)]
-        best = np.lexsort((merged[1], merged[0]), axis=1)[:, : self.donors.shape[1]]
+        """Offer one donor per entry of ``asking``, in which a search may occur many times."""
+        better, size = self.beaten_by(asking, distances, donors), self.donors.shape[1]
+        improved, held = np.unique(asking[better]), (self.distances, self.donors, self.values)
+        owners = np.append(improved.repeat(size), asking[better])
+        merged = [np.append(old[improved], new[better]) for old, new in zip(held, (distances, donors, values))]
+        order = np.lexsort((merged[1], merged[0], owners))
+        best = order[np.searchsorted(owners[order], improved)[:, None] + np.arange(size)]
         for old, both in zip(held, merged):
-            old[asking] = np.take_along_axis(both, best, axis=1)
-
-
-def _root_mean(squares: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    return np.round(np.sqrt(squares / np.where(shared > 0, shared, np.nan)), DECIMALS)
+            old[improved] = both[best]
 
 
 @dataclass(frozen=True)
@@ -71,13 +79,9 @@ class Box:
     def may_improve(self, searches: Searches, asking: np.ndarray) -> np.ndarray:
         """Whether the nearest conceivable point of the box would beat each search's last donor."""
         points, present = searches.points[asking], ~np.isnan(self.low)
-        squares = np.zeros(len(points))
-        for axis in np.flatnonzero(self.complete):
-            squares += np.fmax(np.maximum(self.low[axis] - points[:, axis], points[:, axis] - self.high[axis]), 0) ** 2
-        nearest = _root_mean(squares, (~np.isnan(points) & present).sum(axis=1))
-        limit, limit_id = searches.distances[asking, -1], searches.donors[asking, -1]
-        beats = (nearest < limit) | ((nearest == limit) & (self.first_id < limit_id))
-        return beats & present[searches.wanted[asking]]
+        outside = np.where(self.complete, points - points.clip(self.low, self.high), 0)
+        nearest = _distances(outside, (~np.isnan(points) & present).sum(axis=1))
+        return searches.beaten_by(asking, nearest * searches.slack, self.first_id) & present[searches.wanted[asking]]
 
 
 class BoxTree:
@@ -148,29 +152,43 @@ class BoxTree:
             yield self.leaf, asking
 
 
+class _Leaf:
+    def __init__(self, ids: np.ndarray, points: np.ndarray, values: np.ndarray):
+        self.ids, self.points, self.values, self.box = ids, points, values, Box.around(ids, points)
+
+    def scan(self, searches: Searches, asking: np.ndarray) -> None:
+        near, donors = self._near_pairs(searches.points[asking], searches.distances[asking, -1])
+        asking = asking[near]
+        differences, values = searches.points[asking] - self.points[donors], self.values[donors, searches.wanted[asking]]
+        shared = np.where(np.isnan(values), 0, (~np.isnan(differences)).sum(axis=1))
+        searches.offer(asking, _distances(differences, shared), self.ids[donors], values)
+
+    def _near_pairs(self, askers: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that may lie within the limits, from one matrix product with a margin for its rounding.
+
+        A pair does if (a - b)^2 - limit^2, expanded and summed over its shared coordinates, is not positive.
+        """
+        a, has_a, b, has_b = np.nan_to_num(askers), ~np.isnan(askers), np.nan_to_num(self.points), ~np.isnan(self.points)
+        reach, shrink = np.minimum(limits + 10.0**-DECIMALS, 1e150)[:, None], 1 - 1e-12
+        left = np.hstack([shrink * a * a - has_a * reach**2 / shrink, has_a, -2 * a])
+        excess = left @ np.hstack([has_b, shrink * b * b, b]).T
+        return np.divmod(np.flatnonzero(~(excess > 0)), len(b))
+
+
 class Donors:
     """Rows held by one task: their ids, their scaled ``points`` and the ``values`` they can give."""
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, values: np.ndarray):
         self.tree = BoxTree(points, LEAF_POINTS)
-        self.leaves = {leaf: (ids[rows], points[rows], values[rows]) for leaf, rows in self.tree.group(points)}
-        self.tree.enclose({leaf: Box.around(ids, points) for leaf, (ids, points, _) in self.leaves.items()})
+        self.leaves = {leaf: _Leaf(ids[rows], points[rows], values[rows]) for leaf, rows in self.tree.group(points)}
+        self.tree.enclose({number: leaf.box for number, leaf in self.leaves.items()})
 
     def improve(self, searches: Searches) -> None:
         """Each search tries the leaf it lies in first, which rules out most of the others."""
-        home = self.tree.leaf_of(np.nan_to_num(searches.points))
-        for leaf, asking in self.tree.group(np.nan_to_num(searches.points)):
-            if leaf in self.leaves:
-                self._scan(leaf, searches, asking)
-        for leaf, asking in self.tree.reach(searches):
-            self._scan(leaf, searches, asking[home[asking] != leaf])
-
-    def _scan(self, leaf: int, searches: Searches, asking: np.ndarray) -> None:
-        ids, points, values = self.leaves[leaf]
-        askers = searches.points[asking]
-        squares = np.zeros((len(askers), len(points)))
-        for axis in range(points.shape[1]):
-            squares += np.fmax(np.square(askers[:, axis, None] - points[:, axis]), 0)
-        shared = np.einsum("ad,bd->ab", np.isfinite(askers).astype(np.int16), np.isfinite(points).astype(np.int16))
-        offered = values.T[searches.wanted[asking]]
-        searches.offer(asking, _root_mean(squares, shared * ~np.isnan(offered)), ids, offered)
+        home = np.full(len(searches.points), -1)
+        for number, asking in self.tree.group(np.nan_to_num(searches.points)):
+            if leaf := self.leaves.get(number):
+                home[asking] = number
+                leaf.scan(searches, asking[leaf.box.may_improve(searches, asking)])
+        for number, asking in self.tree.reach(searches):
+            self.leaves[number].scan(searches, asking[home[asking] != number])

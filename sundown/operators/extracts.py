@@ -1,7 +1,7 @@
 """The warehouse extracts: circuits of a period, joined to the latest state of their disconnect orders."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sundown import domain
 from sundown.domain import CIRCUIT, CIRCUIT_KEY, COMPLETED, DIVISION, DURATION, ORDER, ROW, STARTED, STATUS, Months
 from sundown.operators.columns import tidy
-from sundown.operators.joins import attach
+from sundown.operators.joins import attach, restrict
 from sundown.operators.ranking import drop_copies, first_row
 from sundown.sources.schemas import CIRCUIT_ATTRIBUTES
 
@@ -48,6 +48,10 @@ class Extracts:
     snapshots: DataFrame
     divisions: Sequence[str] = domain.DIVISIONS
 
+    def only(self, wanted: DataFrame) -> "Extracts":
+        """The extracts for just the circuits and months that occur in ``wanted``."""
+        return replace(self, master=restrict(self.master, wanted.select(*CIRCUIT_KEY)))
+
     def labelled(self, months: Months = domain.TRAINING_MONTHS) -> DataFrame:
         """A row per circuit, month and completed order, with the days the order took."""
         return self._with_orders(months, F.col(DURATION) >= 0, [COMPLETED, DURATION])

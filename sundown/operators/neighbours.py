@@ -6,9 +6,9 @@
    cells that could hold something nearer.
 4. Each cell is searched in its own task, crowded cells in several, and the best finds of a gap are kept.
 
-Every donor is either in the pilot group or in a cell, so the result is exact. With a ``slack`` above 1, cells
-are searched only for donors that are nearer by that factor. That is much less work, and no returned donor is
-more than ``slack`` times as far as the true last neighbour.
+Every donor is either in the pilot group or in a cell, so the result is exact. With a ``slack`` above 1, only
+places that could hold a donor nearer by that factor are searched. That is much less work, and no returned donor
+is more than ``slack`` times as far as the true last neighbour.
 """
 
 import math
@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sundown.domain import SEED
 from sundown.execution import materialize, ship_package
 from sundown.functions.constants import mapped
+from sundown.functions.numeric import strict_sum
 from sundown.operators.box_tree import Box, BoxTree, Donors, Searches
 from sundown.operators.ranking import top_rows
 from sundown.operators.sampling import draw, random_number
@@ -30,6 +31,7 @@ from sundown.operators.scaling import Scaler
 
 NEIGHBOURS = 5
 APPROXIMATE_SLACK = 1.5
+FEWEST_GAPS_PER_TASK = 1000
 
 FINDS = "id bigint, wanted int, distance double, donor bigint, value double"
 
@@ -40,11 +42,20 @@ class Layout:
 
     pilot_share: float = 1 / 16
     pilot_rows: int = 1 << 18
-    cell_rows: int = 1 << 12
+    cell_rows: int = 1 << 14
     fewest_pilot_rows_per_cell: int = 16
     donors_per_task: int = 1 << 19
     gaps_per_task: int = 1 << 15
 
+    def pilot_for(self, donors: int) -> tuple[int, int]:
+        """The size of the pilot group, and how many of its rows outline one cell."""
+        rows = min(self.pilot_rows, math.ceil(donors * self.pilot_share))
+        return rows, max(self.fewest_pilot_rows_per_cell, self.cell_rows * rows // max(1, donors))
+
+    def tasks_for(self, gaps: int, parallelism: int) -> int:
+        """Searching costs far more per byte than Spark assumes, so the tasks are counted here."""
+        return max(1, min(parallelism, gaps // FEWEST_GAPS_PER_TASK), math.ceil(gaps / self.gaps_per_task))
+
 
 @dataclass(frozen=True)
 class _Space:
@@ -83,13 +94,15 @@ class NeighbourImputer:
         """
         ship_package(frame.sparkSession)
         rows = materialize(frame.select(key, *(F.col(name).cast("double") for name in self.columns)))
-        means = dict(enumerate(rows.agg(*map(F.avg, self.columns)).first()))
+        missing = strict_sum(F.count_if(F.isnull(name)) for name in self.columns)
+        gap_count, *means = rows.agg(missing, *map(F.avg, self.columns)).first()
+        tasks = self.layout.tasks_for(gap_count, frame.sparkSession.sparkContext.defaultParallelism)
         scaler = Scaler.robust(rows, self.columns)
         space = _Space(
             np.array([scaler.centres.get(name, 0.0) for name in self.columns]),
             np.array([scaler.spreads.get(name, 1.0) for name in self.columns]),
         )
-        finds = self._search(rows.select(F.col(key).alias("id"), F.array(*self.columns).alias("numbers")), space)
+        finds = self._search(rows.select(key, F.array(*self.columns)).toDF("id", "numbers"), space, tasks)
         nearest = top_rows(finds, ["id", "wanted"], ["distance", "donor"], self.neighbours)
         taken = F.array_sort(F.collect_list(F.when(F.isnotnull("value"), F.struct("donor", "value"))))
         mean = F.try_divide(F.aggregate("taken.value", F.lit(0.0), lambda total, value: total + value), F.size("taken"))
@@ -100,7 +113,7 @@ class NeighbourImputer:
                 F.col("id").alias(key),
                 mapped(F.col("wanted"), dict(enumerate(self.columns)), "int", "string").alias("feature"),
                 F.col("taken.donor").alias("donors"),
-                F.coalesce(mean, mapped(F.col("wanted"), means, "int", "double")).alias("imputed"),
+                F.coalesce(mean, mapped(F.col("wanted"), dict(enumerate(means)), "int", "double")).alias("imputed"),
             )
         )
 
@@ -112,29 +125,23 @@ class NeighbourImputer:
         filled = {name: F.coalesce(name, F.col("_fills")[name]) for name in self.columns}
         return frame.join(fills, key, "left").withColumns(filled).drop("_fills")
 
-    def _search(self, rows: DataFrame, space: _Space) -> DataFrame:
+    def _search(self, rows: DataFrame, space: _Space, tasks: int) -> DataFrame:
         donors = materialize(top_rows(rows, ["numbers"], ["id"], self.neighbours).drop("place"))
-        in_pilot, pilot_share = self._choose_pilot(donors)
+        pilot_rows, pilot_rows_per_cell = self.layout.pilot_for(donors.count())
+        in_pilot, _ = draw(donors, F.lit(0), random_number(["id"], SEED, "pilot"), lambda _: {0: pilot_rows})
         pilot = donors.where(in_pilot).toArrow().to_pandas().sort_values("id")
-        per_cell = max(self.layout.fewest_pilot_rows_per_cell, round(self.layout.cell_rows * pilot_share))
-        cells = BoxTree(space.points(pilot), per_cell)
+        cells = BoxTree(space.points(pilot), pilot_rows_per_cell)
         placed = materialize(_place(donors.where(~in_pilot), cells, space))
         boxes, cell_donors = _measure(placed, space)
         cells.enclose(boxes)
 
         gaps = rows.selectExpr("*", "posexplode(numbers) AS (wanted, value)").where("value IS NULL").drop("value")
-        routed = materialize(self._route(gaps.repartition("id"), space.donors(pilot), cells, space))
+        routed = materialize(self._route(gaps.repartition(tasks, "id"), space.donors(pilot), cells, space))
         visits = routed.selectExpr("id", "wanted", "numbers", "limit", "limit_id", "explode(cells) AS cell")
         pilot_finds = routed.selectExpr("id", "wanted", "inline(arrays_zip(distance, donor, value))")
-        finds = pilot_finds.unionByName(self._search_cells(placed, cell_donors, visits, space))
+        finds = pilot_finds.unionByName(self._search_cells(placed, cell_donors, visits, space, tasks))
         return finds.withColumn("value", F.nanvl("value", F.lit(None)))
 
-    def _choose_pilot(self, donors: DataFrame) -> tuple[Column, float]:
-        total = donors.count()
-        size = min(self.layout.pilot_rows, math.ceil(total * self.layout.pilot_share))
-        in_pilot, _ = draw(donors, F.lit(0), random_number(["id"], SEED, "pilot"), lambda _: {0: size})
-        return in_pilot, size / max(1, total)
-
     def _route(self, gaps: DataFrame, pilot: Donors, cells: BoxTree, space: _Space) -> DataFrame:
         """Add each gap's nearest pilot donors, the limit they set and the cells that may beat it."""
         shared = gaps.sparkSession.sparkContext.broadcast((pilot, cells))
@@ -142,10 +149,9 @@ class NeighbourImputer:
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             donors, tree = shared.value
             for batch in batches:
-                searches = Searches.begin(space.points(batch), batch["wanted"].to_numpy(), self.neighbours)
+                searches = Searches.begin(space.points(batch), batch["wanted"].to_numpy(), self.neighbours, self.slack)
                 donors.improve(searches)
                 found = {"distance": searches.distances, "donor": searches.donors, "value": searches.values}
-                searches.distances = searches.distances / self.slack
                 reached = [[] for _ in range(len(batch))]
                 for cell, asking in tree.reach(searches):
                     for row in asking.tolist():
@@ -161,19 +167,24 @@ class NeighbourImputer:
         asked = "id bigint, numbers array<double>, wanted int"
         return gaps.mapInPandas(route, f"{asked}, {found}, limit double, limit_id bigint, cells array<int>")
 
-    def _search_cells(self, donors: DataFrame, cell_donors: dict, visits: DataFrame, space: _Space) -> DataFrame:
+    def _search_cells(
+        self, donors: DataFrame, cell_donors: dict[int, int], visits: DataFrame, space: _Space, tasks: int
+    ) -> DataFrame:
         """A crowded cell is cut into shards of donors and slices of visitors; every shard meets every slice."""
-        cell_visits = dict(visits.groupBy("cell").count().collect())
-        shards = _pieces(cell_donors, self.layout.donors_per_task)
-        slices = _pieces(cell_visits, self.layout.gaps_per_task)
+        pieces = {
+            "shard": _pieces(cell_donors, self.layout.donors_per_task),
+            "slice": _pieces(dict(visits.groupBy("cell").count().collect()), self.layout.gaps_per_task),
+        }
 
-        def spread(rows: DataFrame, over: tuple[str, Column], repeated: tuple[str, Column]) -> DataFrame:
-            rows = rows.withColumn(over[0], F.pmod(F.hash("id"), over[1]))
-            return rows.withColumn(repeated[0], F.explode(F.sequence(F.lit(0), repeated[1] - 1)))
+        def grouped(rows: DataFrame, cut_into: str, repeated_for: str) -> GroupedData:
+            rows = rows.withColumn(cut_into, F.pmod(F.hash("id"), pieces[cut_into]))
+            rows = rows.withColumn(repeated_for, F.explode(F.sequence(F.lit(0), pieces[repeated_for] - 1)))
+            return rows.repartition(tasks, "cell", *pieces).groupBy("cell", *pieces)
 
         def search(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
             limits = asking["limit"].to_numpy(dtype=float), asking["limit_id"].to_numpy(dtype=np.int64)
-            searches = Searches.begin(space.points(asking), asking["wanted"].to_numpy(), self.neighbours, *limits)
+            points, wanted = space.points(asking), asking["wanted"].to_numpy()
+            searches = Searches.begin(points, wanted, self.neighbours, self.slack, limits)
             if len(asking):
                 space.donors(held).improve(searches)
             taken = np.nonzero(~np.isnan(searches.values))
@@ -181,10 +192,7 @@ class NeighbourImputer:
                 distance=searches.distances[taken], donor=searches.donors[taken], value=searches.values[taken]
             )
 
-        task = "cell", "shard", "slice"
-        held = spread(donors, ("shard", shards), ("slice", slices)).groupBy(*task)
-        asking = spread(visits, ("slice", slices), ("shard", shards)).groupBy(*task)
-        return held.cogroup(asking).applyInPandas(search, FINDS)
+        return grouped(donors, "shard", "slice").cogroup(grouped(visits, "slice", "shard")).applyInPandas(search, FINDS)
 
 
 def _place(donors: DataFrame, cells: BoxTree, space: _Space) -> DataFrame:

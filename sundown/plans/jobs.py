@@ -21,7 +21,7 @@ from sundown.functions.constants import constant_table
 from sundown.jobs import retraining, scoring, training
 from sundown.jobs.neural_training import train_network
 from sundown.jobs.retraining import base_models
-from sundown.jobs.training import FULL_TRAINING, Settings
+from sundown.jobs.training import FULL_TRAINING, Examples, Settings
 from sundown.jobs.trimmed_training import train_trimmed
 from sundown.models.matrix import LABEL, unpacked
 from sundown.models.model_set import ModelSet
@@ -42,8 +42,8 @@ def train_models_job(
 
     Returns every usable row with its role in training, and the predictions for the test rows.
     """
-    labelled = inputs.extracts(spark, data_dir).labelled(settings.months)
-    result = training.train(labelled, ORDER_KEY, output_folder(spark, output), settings)
+    examples = Examples.from_warehouse(inputs.extracts(spark, data_dir), settings.months)
+    result = training.train(examples, output_folder(spark, output), settings)
     return result.roles.join(result.tested.drop(ACTUAL), list(ORDER_KEY), "left")
 
 
@@ -104,7 +104,7 @@ def predict_file_job(spark: SparkSession, data_dir: str, output: str | None = No
 
 def outlier_trimmed_training_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train five models on the feedback without its outliers and keep the best, in ``<output>/trimmed``."""
-    return train_trimmed(inputs.feedback(spark, data_dir), [ROW], f"{output_folder(spark, output)}/trimmed")
+    return train_trimmed(Examples(inputs.feedback(spark, data_dir)), f"{output_folder(spark, output)}/trimmed")
 
 
 def neural_training_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,9 +125,9 @@ def neural_learning_curve(spark: SparkSession, data_dir: str, output: str | None
 
 def training_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit the whole preprocessor on a monthly sample of the extract; store it and the sample's matrix."""
-    folder, labelled = output_folder(spark, output), inputs.extracts(spark, data_dir).labelled()
-    _, sample, _ = training.sample_by_month(labelled, ORDER_KEY, FULL_TRAINING)
-    preprocessor, matrix = Preprocessor.fit(sample, ORDER_KEY, DURATION, FULL_TRAINING.recipe)
+    folder = output_folder(spark, output)
+    sample = training.sample_by_month(Examples.from_warehouse(inputs.extracts(spark, data_dir)), FULL_TRAINING)
+    preprocessor, matrix = Preprocessor.fit(sample.rows, ORDER_KEY, DURATION, FULL_TRAINING.recipe)
     preprocessor.save(spark, f"{folder}/preprocessor/{stamp()}")
     table = StoredTable.within(spark, folder, "training_matrix")
     table.replace(unpacked(matrix.rows, matrix.names).withColumnRenamed(LABEL, DURATION))

@@ -6,7 +6,6 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from sundown.domain import CIRCUIT_KEY
 from sundown.operators.encoding import OneHotEncoder, TargetEncoder
 from sundown.operators.joins import attach, restrict
 from sundown.plans import extracts, features, inputs
@@ -69,7 +68,7 @@ def test_an_extract_pushes_its_months_down_and_reduces_both_sides_first(spark, t
 
 
 def test_sampled_keys_filter_the_circuits_before_any_shuffle(spark, tiny):
-    labelled = inputs.extracts(spark, tiny).labelled()
-    tree = plan_of(restrict(labelled, labelled.select(*CIRCUIT_KEY))).partition("\n\n")[0]
+    warehouse = inputs.extracts(spark, tiny)
+    tree = plan_of(warehouse.only(warehouse.labelled()).labelled()).partition("\n\n")[0]
     down_to_scan = tree[tree.index("BroadcastHashJoin LeftSemi") :].partition("Scan parquet")[0]
     assert "Exchange" not in down_to_scan and "Window" not in down_to_scan

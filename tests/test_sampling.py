@@ -1,10 +1,18 @@
 """Draws have exactly the promised sizes, are uniform, and don't depend on how the rows are stored."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from sundown.domain import TRAINING_MONTHS
-from sundown.operators.sampling import MonthlySample, consecutive_folds, quintile_stratum, random_folds, random_share
+from sundown.operators.sampling import (
+    MonthlySample,
+    consecutive_folds,
+    quintile_stratum,
+    random_folds,
+    random_number,
+    random_share,
+)
 from sundown.plans import preparation, preparation_sql
 from sundown.sources.schemas import FEEDBACK_ROWS
 from sundown.sources.stored import StoredTable
@@ -36,7 +44,7 @@ def test_split_holds_out_a_fifth_of_every_stratum(spark, request, tables):
     assert ((strata.sum() - strata.size() / 5).abs() < 1).all()
 
 
-def test_draws_are_uniform_and_follow_from_the_seed_alone(spark):
+def test_draws_follow_from_the_seed_alone(spark):
     rows = spark.range(20_000)
 
     def drawn(frame, seed):
@@ -45,7 +53,14 @@ def test_draws_are_uniform_and_follow_from_the_seed_alone(spark):
     first = drawn(rows, 42)
     assert len(first) == 4000 and first == drawn(rows.repartition(3).orderBy(F.desc("id")), 42)
     assert 700 < len(first & drawn(rows, 43)) < 900
-    assert all(330 < sum(number // 2000 == tenth for number in first) < 470 for tenth in range(10))
+
+
+def test_draws_favour_no_range_of_keys(spark):
+    numbers = spark.range(20_000).select(*(random_number(["id"], seed, "test") for seed in range(200))).toPandas()
+    per_tenth = np.array([np.bincount(np.argsort(column)[:4000] // 2000) for column in numbers.to_numpy().T])
+    # For uniform draws of a fifth this follows the chi-squared law with 9 degrees of freedom.
+    statistic = ((per_tenth - 400) ** 2 / (400 * 0.8)).sum(axis=1)
+    assert statistic.mean() == pytest.approx(9, abs=1) and statistic.max() < 35
 
 
 @pytest.mark.parametrize(("size", "lengths"), [(13, [3, 3, 3, 2, 2]), (10, [2] * 5), (2, [1, 1]), (0, [])])
