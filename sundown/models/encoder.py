@@ -96,10 +96,10 @@ class MatrixEncoder:
     def _expressions(self) -> dict[str, str]:
         cells = [(name, f"coalesce({self.robust.sql(name)}, 0D)") for name in self.robust.columns]
         for name, categories in self.vocabularies.items():
-            if self.encoding is not Encoding.CODES:
-                cells += [(indicator_name(name, value), indicator_sql(name, value)) for value in categories[1:]]
-            elif categories:
+            if self.encoding is Encoding.CODES:
                 cells.append((name, f"array_position(array({', '.join(map(sql_text, categories))}), {quoted(name)})"))
+            else:
+                cells += [(indicator_name(name, value), indicator_sql(name, value)) for value in categories[1:]]
         expressions = dict(zip(column_names(label for label, _ in cells), (sql for _, sql in cells)))
         if self.standard:
             return {name: self.standard.sql(name, sql) for name, sql in expressions.items()}

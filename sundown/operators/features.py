@@ -142,13 +142,16 @@ def row_features(circuits: DataFrame, keep: Sequence[str], as_of: str = AS_OF) -
     return engineered.selectExpr(*map(quoted, dict.fromkeys([*keep, *SPEEDS, *derived, *gaps])))
 
 
-def with_customer_features(circuits: DataFrame) -> DataFrame:
-    """Add the size and mean margin of each row's customer. No task ever holds all rows of a customer."""
-    customers = (
+def customer_totals(circuits: DataFrame) -> DataFrame:
+    return (
         circuits.where(F.isnotnull(CUSTOMER))
         .groupBy(CUSTOMER)
         .agg(F.count("*").alias("customer_circuit_count"), F.avg("margin").alias("customer_avg_margin"))
     )
+
+
+def with_customer_features(circuits: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the ``customer_totals`` of each row's customer. No task ever holds all rows of a customer."""
     return attach(circuits, customers, [CUSTOMER]).withColumn(
         "margin_vs_customer_avg", F.col("margin") - F.col("customer_avg_margin")
     )

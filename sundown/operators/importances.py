@@ -70,6 +70,7 @@ def scoring_columns(columns: Iterable[str]) -> list[str]:
 def source_columns(importances: DataFrame, sources: Sequence[str], model: str = "rf") -> DataFrame:
     """The raw columns behind each experiment's leading base features, found by name, and the essential ones."""
     leading = top_features(importances.where((F.col("model") == model) & (F.col("stage") == BASE)), TRACED_FEATURES)
+    sources = sorted({*sources, *ESSENTIAL_COLUMNS})
     candidates = constant_rows(
         ({"source_column": name, "essential": name in ESSENTIAL_COLUMNS} for name in sources),
         "source_column string, essential boolean",

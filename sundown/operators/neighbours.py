@@ -74,6 +74,7 @@ class _Space:
         return self.scale(self.values(rows))
 
     def donors(self, rows: pd.DataFrame) -> Donors:
+        rows = rows.sort_values("id")
         values = self.values(rows)
         return Donors(rows["id"].to_numpy(dtype=np.int64), self.scale(values), values)
 

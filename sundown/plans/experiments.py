@@ -7,7 +7,7 @@ from sundown.operators import importances
 from sundown.sources import results
 from sundown.sources.schemas import FEATURE_IMPORTANCES, FEEDBACK_ROWS, RESULT_FILES
 from sundown.sources.stored import StoredTable
-from sundown.sources.tables import read_table
+from sundown.sources.tables import read_table, table_path
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def importance_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the thirty most important encoded features back to the raw columns that scoring must supply."""
-    sources = importances.scoring_columns(read_table(spark, data_dir, FEEDBACK_ROWS).columns)
+    sources = importances.scoring_columns(spark.read.parquet(table_path(data_dir, FEEDBACK_ROWS)).columns)
     return importances.source_columns(read_table(spark, data_dir, FEATURE_IMPORTANCES), sources)
 
 

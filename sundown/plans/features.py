@@ -12,6 +12,7 @@ from sundown.functions.text import speed_kbps, unitless_speed_kbps
 from sundown.operators import features
 from sundown.operators.binning import DISTANCE_BUCKET, DistanceBuckets, QuintileTiers
 from sundown.operators.categories import category_counts
+from sundown.operators.features import CUSTOMER, CUSTOMER_COLUMNS, DISTANCE
 from sundown.plans import inputs
 from sundown.sources.files import state_path
 from sundown.sources.stored import StoredTable
@@ -95,8 +96,8 @@ def missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_margin_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's size and mean margin beside its circuits, however dominant one customer is."""
-    margins = materialize(inputs.circuits(spark, data_dir).select(*CIRCUIT_KEY, features.CUSTOMER, "margin"))
-    return features.with_customer_features(margins).drop("margin")
+    margins = materialize(inputs.circuits(spark, data_dir).select(*CIRCUIT_KEY, CUSTOMER, "margin"))
+    return features.with_customer_features(margins, features.customer_totals(margins)).drop("margin")
 
 
 def engineered_feature_table(
@@ -104,13 +105,14 @@ def engineered_feature_table(
 ) -> DataFrame:
     """Store all engineered features by month, together with the as-of date and distance buckets behind them."""
     circuits = inputs.circuits(spark, data_dir)
-    buckets = DistanceBuckets.fit(_keyed(circuits.where(TRAINING_MONTHS.within()), features.distance_columns()))
-    engineered = features.row_features(
-        features.with_customer_features(circuits), [*CIRCUIT_KEY, *features.CUSTOMER_COLUMNS], as_of
-    )
-    derived = engineered.drop(*features.CUSTOMER_COLUMNS).columns
-    derived.insert(derived.index(features.DISTANCE) + 1, DISTANCE_BUCKET)
-    engineered = engineered.withColumn(DISTANCE_BUCKET, buckets.bucket()).selectExpr(*derived, *features.CUSTOMER_COLUMNS)
+    narrow = materialize(circuits.withColumns(features.distance_columns()).select(MONTH, CUSTOMER, "margin", DISTANCE))
+    buckets = DistanceBuckets.fit(narrow.where(TRAINING_MONTHS.within()))
+    circuits = features.with_customer_features(circuits, features.customer_totals(narrow))
+
+    engineered = features.row_features(circuits, [*CIRCUIT_KEY, *CUSTOMER_COLUMNS], as_of)
+    derived = engineered.drop(*CUSTOMER_COLUMNS).columns
+    derived.insert(derived.index(DISTANCE) + 1, DISTANCE_BUCKET)
+    engineered = engineered.withColumn(DISTANCE_BUCKET, buckets.bucket()).selectExpr(*derived, *CUSTOMER_COLUMNS)
     table = StoredTable.within(spark, output, "engineered_features", partition=MONTH)
     table.replace(engineered.hint("rebalance", MONTH), {"as_of": as_of, "distance_buckets": asdict(buckets)})
     return table.read()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sundown.execution import on_all_cores
 from sundown.sources import uploads
 from sundown.sources.files import output_folder
 from sundown.sources.schemas import UPLOAD_FILES
@@ -9,16 +10,20 @@ from sundown.sources.stored import StoredTable
 from sundown.sources.tables import read_table
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, UPLOAD_FILES), "file_id")
+
+
 def upload_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check every upload's format, required columns and lines, and store the rejected ones with their reasons."""
-    files = read_table(spark, data_dir, UPLOAD_FILES)
+    files = _files(spark, data_dir)
     StoredTable.within(spark, output, "rejected_uploads").replace(uploads.rejected_files(files))
     return uploads.validate(files).drop("file_name")
 
 
 def upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploads that aren't loaded yet into one typed table, and quarantine what cannot be read."""
-    files, folder = read_table(spark, data_dir, UPLOAD_FILES), output_folder(spark, output)
+    files, folder = _files(spark, data_dir), output_folder(spark, output)
     StoredTable.within(spark, folder, "upload_quarantine").append_unseen(files, "file_id", uploads.quarantined)
     rows = StoredTable.within(spark, folder, "upload_rows")
     rows.append_unseen(files, "file_id", uploads.typed_rows)

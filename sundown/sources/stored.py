@@ -50,14 +50,14 @@ class StoredTable:
         return self._required_contents()["properties"]
 
     def replace(self, frame: DataFrame, properties: dict | None = None) -> None:
-        self._write(frame, None, properties=properties)
+        self._write(frame, _nothing(properties))
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that occur in the frame and keep the others. New columns widen the table."""
-        self._write(frame, self._contents(), replacing=True)
+        self._write(frame, self._contents() or _nothing(), replacing=True)
 
     def append(self, frame: DataFrame) -> None:
-        self._write(frame, self._contents())
+        self._write(frame, self._contents() or _nothing())
 
     def append_unseen(self, inputs: DataFrame, key: str, rows_of: Callable[[DataFrame], DataFrame]) -> None:
         """Append the rows made from those inputs whose key the table doesn't hold yet."""
@@ -65,20 +65,16 @@ class StoredTable:
             inputs = inputs.join(self.read().select(key).distinct(), key, "left_anti")
         self.append(rows_of(inputs))
 
-    def _write(
-        self, frame: DataFrame, before: dict | None, replacing: bool = False, properties: dict | None = None
-    ) -> None:
+    def _write(self, frame: DataFrame, before: dict, replacing: bool = False) -> None:
         load = f"{LOAD}={max(self._loads(), default=0) + 1}"
         folder = f"{self.path}/{load}"
         frame.write.parquet(folder, partitionBy=self.partition)
         written = [f"{load}/{name}" for name in files.subfolders(self.spark, folder)] if self.partition else [load]
-        schema, kept = frame.schema.toNullable(), []
-        if before:
-            replaced = set(map(_partition_of, written)) if replacing else set()
-            kept = [folder for folder in before["folders"] if _partition_of(folder) not in replaced]
-            earlier = StructType.fromJson(before["schema"])
-            schema = StructType([*earlier, *(field for field in schema if field.name not in earlier.names)])
-        contents = {"schema": schema.jsonValue(), "folders": kept + written, "properties": properties or {}}
+        replaced = set(map(_partition_of, written)) if replacing else set()
+        kept = [name for name in before["folders"] if _partition_of(name) not in replaced]
+        earlier = StructType.fromJson(before["schema"])
+        schema = StructType([*earlier, *(field for field in frame.schema if field.name not in earlier.names)])
+        contents = before | {"schema": schema.toNullable().jsonValue(), "folders": kept + written}
         files.write_json(self.spark, f"{folder}/{CONTENTS}", contents)
 
     def _loads(self) -> list[int]:
@@ -97,5 +93,9 @@ class StoredTable:
         raise FileNotFoundError(f"No completely written table in {self.path}")
 
 
+def _nothing(properties: dict | None = None) -> dict:
+    return {"schema": StructType().jsonValue(), "folders": [], "properties": properties or {}}
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

@@ -31,11 +31,19 @@ READERS = {
 }
 
 
-def _fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; none if the line is malformed."""
-    line = F.concat(F.lit(","), line)
-    fields = F.regexp_extract_all(line, F.lit(f",({FIELD})"), 1)
-    return F.when(line.rlike(rf"\A(?:,(?:{FIELD}))++\z"), fields).otherwise(F.array())
+def _parsed(line: Column) -> Column:
+    """The ``line`` with what ``fields`` can be found in it, still in their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"), 1)
+    return F.struct(line.alias("line"), fields.alias("fields"))
+
+
+def _is_well_formed(parsed: Column) -> Column:
+    """Stray quotes belong to no field, so the fields of a malformed line don't add up to it."""
+    return F.array_join(parsed["fields"], ",") == parsed["line"]
+
+
+def _fits(parsed: Column, width: Column) -> Column:
+    return (F.size(parsed["fields"]) == width) & _is_well_formed(parsed)
 
 
 def _unquoted(field: Column) -> Column:
@@ -45,7 +53,7 @@ def _unquoted(field: Column) -> Column:
 
 def _data_lines() -> Column:
     lines = F.array_remove(text.lines(F.regexp_replace("content", BYTE_ORDER_MARK, "")), "")
-    return F.filter(lines, lambda _, position: position > 0)
+    return F.transform(F.filter(lines, lambda _, position: position > 0), _parsed)
 
 
 def _inspected(uploads: DataFrame) -> DataFrame:
@@ -57,8 +65,10 @@ def _inspected(uploads: DataFrame) -> DataFrame:
         .when(F.col("missing") != "", "missing_columns")
         .otherwise("ok")
     )
+    header = _parsed(first_line)
+    names = F.when(_is_well_formed(header), F.transform(header["fields"], _unquoted)).otherwise(F.array())
     return (
-        uploads.withColumn("header", F.transform(_fields(first_line), _unquoted))
+        uploads.withColumn("header", names)
         .withColumn("missing", F.array_join(F.array_except(F.lit(list(REQUIRED)), "header"), ","))
         .withColumn("status", status)
     )
@@ -66,7 +76,7 @@ def _inspected(uploads: DataFrame) -> DataFrame:
 
 def validate(uploads: DataFrame) -> DataFrame:
     """Each file's verdict and, if it can be loaded, its numbers of good and bad lines."""
-    good = F.size(F.filter("lines", lambda line: F.size(_fields(line)) == F.size("header")))
+    good = F.size(F.filter("lines", lambda line: _fits(line, F.size("header"))))
     return (
         _inspected(uploads)
         .withColumn("lines", F.when(F.col("status") == "ok", _data_lines()))
@@ -89,15 +99,15 @@ def _lines(uploads: DataFrame) -> DataFrame:
         _inspected(uploads)
         .where(F.col("status") == "ok")
         .select("file_id", F.size("header").alias("width"), slots.alias("slots"), "content")
-        .select("file_id", "width", "slots", F.posexplode(_data_lines()).alias("position", "line"))
-        .withColumns({"line_no": F.col("position") + 2, "fields": _fields(F.col("line"))})
+        .select("file_id", "width", "slots", F.posexplode(_data_lines()).alias("position", "parsed"))
+        .withColumns({"line_no": F.col("position") + 2, "fits": _fits(F.col("parsed"), F.col("width"))})
     )
 
 
 def typed_rows(uploads: DataFrame) -> DataFrame:
     """The good lines of the loadable files. Empty, absent and unreadable values are null."""
-    cells = F.transform("slots", lambda slot: F.nullif(F.trim(_unquoted(F.get("fields", slot))), F.lit("")))
-    good = _lines(uploads).where(F.size("fields") == F.col("width")).withColumn("cells", cells)
+    cells = F.transform("slots", lambda slot: F.nullif(F.trim(_unquoted(F.get("parsed.fields", slot))), F.lit("")))
+    good = _lines(uploads).where("fits").withColumn("cells", cells)
     columns = []
     for slot, (name, reader) in enumerate(READERS.items()):
         cell = F.col("cells")[slot]
@@ -112,7 +122,6 @@ def rejected_files(uploads: DataFrame) -> DataFrame:
 
 def quarantined(uploads: DataFrame) -> DataFrame:
     """All that ``typed_rows`` leaves out, with the reason: whole files, and single lines with their text."""
-    reason = F.when(F.size("fields") == 0, "malformed_quotes").otherwise("wrong_field_count")
-    broken = _lines(uploads).where(F.size("fields") != F.col("width"))
-    broken = broken.select("file_id", reason.alias("reason"), "line_no", "line")
+    reason = F.when(_is_well_formed(F.col("parsed")), "wrong_field_count").otherwise("malformed_quotes")
+    broken = _lines(uploads).where("NOT fits").select("file_id", reason.alias("reason"), "line_no", "parsed.line")
     return rejected_files(uploads).drop("file_name").unionByName(broken, allowMissingColumns=True)

@@ -5,12 +5,14 @@ caught up. Called again with the same folder, it resumes. Every write is idempot
 replayed after a stop changes nothing. Rows may be any amount late, which is why no watermark is set.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sundown import domain
 from sundown.domain import CIRCUIT_KEY, DIVISION, DURATION, MONTH, ORDER, PREDICTION
-from sundown.execution import cached
 from sundown.functions import errors
 from sundown.operators.categories import UNKNOWN
 from sundown.operators.columns import tidy
@@ -27,17 +29,40 @@ def _current(table: StoredTable, like: DataFrame) -> DataFrame:
     return table.read().select(*like.columns) if table.exists() else table.spark.createDataFrame([], like.schema)
 
 
-def current_orders(snapshots: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Upsert each order's newest state. A batch rewrites only the buckets of order numbers that it touches."""
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each circuit and month once.
+
+    A stream's ``dropDuplicates`` shuffles every row to its key's task. Copies are therefore thinned out batch
+    by batch beforehand, or one row that is delivered millions of times would stall that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema.toNullable()).dropDuplicates(list(CIRCUIT_KEY))
+
+
+def current_orders(
+    snapshots: DataFrame, folder: str, every: str | None = None, buckets: int = ORDER_BUCKETS
+) -> DataFrame:
+    """Upsert each order's newest state. A batch rewrites only the buckets of order numbers that it touches.
+
+    The number of ``buckets`` is fixed when the table is first written.
+    """
     table = StoredTable(snapshots.sparkSession, f"{folder}/table", "bucket")
-    bucket = F.pmod(F.xxhash64(ORDER), F.lit(ORDER_BUCKETS)).cast("int")
+    buckets = table.properties()["buckets"] if table.exists() else buckets
+    bucket = F.pmod(F.xxhash64(ORDER), F.lit(buckets)).cast("int")
+
+    def bucketed(orders: DataFrame) -> DataFrame:
+        return newest_per_order(orders).withColumn("bucket", bucket).hint("rebalance", "bucket")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        with cached(newest_per_order(batch)) as orders:
-            if table.exists():
-                touched = [row[0] for row in orders.select(bucket).distinct().collect()]
-                orders = newest_per_order(orders.unionByName(table.read(touched).drop("bucket")))
-            table.replace_partitions(orders.withColumn("bucket", bucket).hint("rebalance", "bucket"))
+        if not table.exists():
+            table.replace(bucketed(batch), {"buckets": buckets})
+            return
+        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+        table.replace_partitions(bucketed(batch.unionByName(table.read(touched).select(*batch.columns))))
 
     orders = tidy(snapshots.select(*ORDER_COLUMNS)).where(domain.has_order())
     run_stream(table.spark, orders.writeStream.foreachBatch(upsert), f"{folder}/checkpoint", every)
@@ -55,8 +80,7 @@ def monthly_circuit_counts(master: DataFrame, folder: str, every: str | None = N
     """Circuits and their mean margin per month and division, each circuit and month counting once."""
     division = F.coalesce(F.nullif(F.rtrim(DIVISION), F.lit("")), F.lit(UNKNOWN))
     totals = (
-        master.select(*CIRCUIT_KEY, division.alias("division"), domain.margin().alias("margin"))
-        .dropDuplicates(list(CIRCUIT_KEY))
+        _first_arrivals(master.select(*CIRCUIT_KEY, division.alias("division"), domain.margin().alias("margin")))
         .groupBy(MONTH, "division")
         .agg(F.count("*").alias("circuits"), F.avg("margin").alias("mean_margin"))
     )
@@ -79,6 +103,6 @@ def monthly_errors(feedback: DataFrame, folder: str, every: str | None = None) -
 def scored_circuits(master: DataFrame, prediction: Column, folder: str, every: str | None = None) -> DataFrame:
     """Append one prediction per circuit and month. Rows are scored first, so only three columns are shuffled."""
     scored = tidy(master).withColumn("margin", domain.margin()).select(*CIRCUIT_KEY, prediction.alias(PREDICTED))
-    writer = scored.dropDuplicates(list(CIRCUIT_KEY)).writeStream.format("parquet").option("path", f"{folder}/table")
+    writer = _first_arrivals(scored).writeStream.format("parquet").option("path", f"{folder}/table")
     run_stream(master.sparkSession, writer, f"{folder}/checkpoint", every)
     return master.sparkSession.read.schema(scored.schema).parquet(f"{folder}/table")
