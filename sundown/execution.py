@@ -12,7 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sundown.sources.files import output_folder, shared_folder, write_bytes
+from sundown.session import WIDE_ROWS, default_settings
+from sundown.sources.files import output_folder, qualified, shared_folder, write_bytes
 
 CONCURRENT_JOBS = 8
 PACKAGE_ARCHIVE = "sundown-for-tasks.zip"
@@ -25,7 +26,8 @@ Result = TypeVar("Result")
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder. The result has no lineage and outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with default_settings(frame.sparkSession, WIDE_ROWS):
+        return frame.checkpoint()
 
 
 def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -66,4 +68,4 @@ def ship_package(spark: SparkSession) -> None:
             for source in package.rglob("*.py"):
                 archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
         write_bytes(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(qualified(spark, path))

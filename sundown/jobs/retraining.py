@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sundown.domain import FEEDBACK_MONTH, FORECAST_MONTH, MONTH, ORDER_KEY, PREDICTION, ROW, TRAINING_MONTHS, Months
 from sundown.execution import concurrently, materialize
+from sundown.functions.constants import constant_table
 from sundown.functions.errors import LARGE_MISS
 from sundown.jobs import scoring
 from sundown.jobs.training import Examples, Settings, summary_sections, train
@@ -17,7 +18,7 @@ from sundown.operators import importances
 from sundown.operators.columns import numeric_columns
 from sundown.operators.extracts import Extracts
 from sundown.operators.feedback import ErrorAnalysis, TargetedFeatures
-from sundown.sources.files import state_path, write_csv, write_json
+from sundown.sources.files import new_state, write_csv, write_state
 from sundown.sources.reports import metric_lines, value_lines, write_report
 
 RETRAINING = Settings(
@@ -52,8 +53,8 @@ def retrain_with_feedback(
     numbers = [name for name in numeric_columns(feedback) if name in INPUTS]
     analysis = ErrorAnalysis(feedback, settings.target, prediction, threshold, numbers)
     targeted = TargetedFeatures.fit(analysis)
-    write_json(spark, state_path(spark, enhanced, "error_analysis"), analysis.findings)
-    targeted.save(spark, state_path(spark, enhanced, "targeted_features"))
+    write_state(spark, new_state(spark, enhanced, "error_analysis"), analysis.findings)
+    targeted.save(spark, new_state(spark, enhanced, "targeted_features"))
 
     rows = training.withColumn("is_feedback", F.lit(False)).unionByName(
         feedback.withColumn("is_feedback", F.lit(True)), allowMissingColumns=True
@@ -77,6 +78,20 @@ def _shift_lines(spark: SparkSession, folder: str, retrained: ModelSet) -> list[
     return value_lines({feature: move.asDict() for feature, move in moves.collect()})
 
 
+def compare(spark: SparkSession, before: ModelSet, after: ModelSet) -> DataFrame:
+    """Side by side, per model, the accuracy of two sets that were tested on the same rows."""
+    sides, figures, entries = {"before": before, "after": after}, ("mae", "rmse", "r2"), []
+    for name in after.names:
+        entry = {"model": name, "n_test": after.metrics.get(name, {}).get("n", 0)}
+        for side, model_set in sides.items():
+            entry[f"n_{side}"] = model_set.training_rows
+            entry |= {f"{figure}_{side}": model_set.metrics.get(name, {}).get(figure) for figure in figures}
+        entries.append(entry)
+    paired = ", ".join(f"{figure}_{side} double" for figure in figures for side in sides)
+    table = constant_table(spark, entries, f"model string, n_before bigint, n_after bigint, n_test bigint, {paired}")
+    return table.withColumn("r2_change", F.col("r2_after") - F.col("r2_before"))
+
+
 def forecast_completions(
     extracts: Extracts,
     folder: str,

@@ -22,6 +22,10 @@ def failure_section(model_set: ModelSet) -> dict[str, list[str]]:
     return {"Failed models": value_lines(model_set.failures)}
 
 
+def _report(rows: DataFrame, stem: str, sections: dict[str, list[str]], model_set: ModelSet) -> None:
+    write_report(rows.sparkSession, stem, sections | failure_section(model_set))
+
+
 def evaluate(model_set: ModelSet, rows: DataFrame, folder: str, target: str = DURATION) -> DataFrame:
     """Each working model's accuracy over all rows that have a target, reported beside the failed models."""
     require_columns(rows, [target], "the evaluation rows")
@@ -31,7 +35,7 @@ def evaluate(model_set: ModelSet, rows: DataFrame, folder: str, target: str = DU
     paired = predictions.per_model(scored, working, [ACTUAL])
     metrics = materialize(paired.groupBy("model").agg(count, F.var_pop(ACTUAL).alias("actual_variance"), *figures))
     found = {row.model: row[1].asDict() for row in metrics.select("model", F.struct(*metrics.columns[1:])).collect()}
-    write_report(rows.sparkSession, f"{folder}/evaluation", {"Accuracy": value_lines(found)} | failure_section(model_set))
+    _report(rows, f"{folder}/evaluation", {"Accuracy": value_lines(found)}, model_set)
     return metrics
 
 
@@ -43,7 +47,7 @@ def predict(
     scored = model_set.score(rows, [ROW, CIRCUIT, ACTUAL])
     scored = materialize(scored.withColumn(column_of(average), predictions.average(model_set.names)))
     path = write_csv(scored, f"{folder}/predictions")
-    write_report(rows.sparkSession, f"{folder}/prediction_status", {"Written": [path]} | failure_section(model_set))
+    _report(rows, f"{folder}/prediction_status", {"Written": [path]}, model_set)
     return scored
 
 
@@ -52,7 +56,7 @@ def score_months(model_set: ModelSet, circuits: DataFrame, folder: str) -> DataF
     scored = predictions.clipped(model_set.score(circuits, CIRCUIT_KEY), model_set.names)
     scored = materialize(scored.withColumn(PREDICTED, predictions.average(model_set.names)))
     write_csv(scored, f"{folder}/predictions", folder_per=MONTH)
-    write_report(circuits.sparkSession, f"{folder}/scoring_summary", month_sections(scored) | failure_section(model_set))
+    _report(circuits, f"{folder}/scoring_summary", month_sections(scored), model_set)
     return scored
 
 
@@ -69,8 +73,7 @@ def backtest(model_set: ModelSet, closed: DataFrame, folder: str) -> tuple[DataF
     scored = materialize(with_errors(scored, PREDICTED, actual))
     write_csv(scored, f"{folder}/backtest")
     accuracy = scored.agg(*errors.accuracy(F.col(PREDICTED), F.col(actual))).first().asDict()
-    sections = {"Back-test": value_lines(accuracy)} | failure_section(model_set)
-    write_report(closed.sparkSession, f"{folder}/backtest_summary", sections)
+    _report(closed, f"{folder}/backtest_summary", {"Back-test": value_lines(accuracy)}, model_set)
     return scored, accuracy
 
 

@@ -179,7 +179,7 @@ def summary_sections(model_set: ModelSet) -> dict[str, list[str]]:
     """What a report says about a trained set: data, accuracy, parameters and the leading features."""
     first, model = next(iter(model_set.models.items()))
     data = {
-        "training rows": model_set.preprocessor.encoder.training_rows,
+        "training rows": model_set.training_rows,
         "prepared features": len(model_set.preprocessor.names),
         "used features": len(model.features),
     }

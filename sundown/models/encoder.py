@@ -88,13 +88,15 @@ class MatrixEncoder:
     def transform(self, frame: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
         """The columns to ``keep`` and the array of all features, or of those in ``names``."""
         filled = fill_categories(self.targets.transform(frame) if self.targets else frame, self.modes)
-        values = ", ".join(self._expressions[name] for name in (self.names if names is None else names))
-        bounded = f"FLOAT(greatest(least(value, {LARGEST_VALUE}), -{LARGEST_VALUE}))"
-        return filled.selectExpr(*map(quoted, keep), f"transform(array({values}), value -> {bounded}) AS {FEATURES}")
+        values = ", ".join(f"FLOAT({self._expressions[name]})" for name in (self.names if names is None else names))
+        return filled.selectExpr(*map(quoted, keep), f"array({values}) AS {FEATURES}")
 
     @cached_property
     def _expressions(self) -> dict[str, str]:
-        cells = [(name, f"coalesce({self.robust.sql(name)}, 0D)") for name in self.robust.columns]
+        cells = [
+            (name, f"greatest(least(coalesce({self.robust.sql(name)}, 0D), {LARGEST_VALUE}), -{LARGEST_VALUE})")
+            for name in self.robust.columns
+        ]
         for name, categories in self.vocabularies.items():
             if self.encoding is Encoding.CODES:
                 cells.append((name, f"array_position(array({', '.join(map(sql_text, categories))}), {quoted(name)})"))

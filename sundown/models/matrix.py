@@ -55,7 +55,8 @@ class Matrix:
         """Store the ``size`` rows in an order that follows from their keys, which makes seeded fits repeatable."""
         parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
         tasks = max(1, min(parallelism, size // FEWEST_TASK_ROWS), math.ceil(size / MOST_TASK_ROWS))
-        return replace(self, rows=materialize(self.rows.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)))
+        ordered = self.rows.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
+        return replace(self, rows=materialize(ordered))
 
     def where(self, condition: Column) -> "Matrix":
         return replace(self, rows=self.rows.where(condition))

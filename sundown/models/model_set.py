@@ -46,6 +46,10 @@ class ModelSet:
         """Everything that gets a prediction column, failed models included."""
         return list(self.stored_order or [*self.models, *self.blends])
 
+    @property
+    def training_rows(self) -> int:
+        return self.preprocessor.encoder.training_rows
+
     def only(self, name: str) -> "ModelSet":
         return replace(self, models={name: self.models[name]}, blends={}, stored_order=())
 

@@ -17,7 +17,7 @@ from sundown.operators.columns import numeric_columns, require_columns, text_col
 from sundown.operators.features import row_features
 from sundown.operators.feedback import TargetedFeatures
 from sundown.operators.neighbours import NeighbourImputer
-from sundown.sources.files import read_json, write_json
+from sundown.sources.files import read_state, write_state
 from sundown.sources.schemas import CIRCUIT_ATTRIBUTES
 
 # Attributes that identify a customer or a site, or that are only known once the circuit is gone.
@@ -38,7 +38,6 @@ SPENT = (MONTH, "access_speed_up", "cir_inst_date", "vendor", "second_lat", "sec
 # Models see these columns and no others, so no id, status, outcome or earlier prediction can leak in.
 INPUTS = {MONTH: "int", "margin": "double"} | {n: kind for n, kind in CIRCUIT_ATTRIBUTES.items() if n not in IGNORED}
 
-STATE_FILE = "preprocessor.json"
 _KEPT = "_kept"
 
 
@@ -95,16 +94,16 @@ class Preprocessor:
     def matrix(self, rows: DataFrame, keys: Sequence[str], target: str) -> Matrix:
         """Labelled rows that weren't among the training rows, as a matrix."""
         labelled = rows.withColumn(LABEL, F.col(target).cast("double"))
-        return Matrix(self.transform(labelled, [*keys, LABEL]), keys, self.names, self.encoder.levels)
+        return Matrix(materialize(self.transform(labelled, [*keys, LABEL])), keys, self.names, self.encoder.levels)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.save(spark, folder)
         parts = {name: asdict(getattr(self, name)) for name in ("targeted", "tiers", "distances")}
-        write_json(spark, f"{folder}/{STATE_FILE}", {"as_of": self.as_of, "features": self.names, **parts})
+        write_state(spark, folder, {"as_of": self.as_of, "features": self.names, **parts})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
-        state = read_json(spark, f"{folder}/{STATE_FILE}")
+        state = read_state(spark, folder)
         return cls(
             state["as_of"],
             TargetedFeatures(**state["targeted"]),

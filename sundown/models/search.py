@@ -70,7 +70,9 @@ def search_linear(
     return result
 
 
-def search(matrix: Matrix, candidates: Mapping[str, Sequence[dict]], seed: int, folds: int = FOLDS) -> dict[str, Search]:
+def search(
+    matrix: Matrix, candidates: Mapping[str, Sequence[dict]], seed: int, folds: int = FOLDS
+) -> dict[str, Search]:
     """Cross-validate each family's candidate settings. The fits of all families run side by side."""
 
     def held_out(family: str, params: dict, fold: int) -> tuple[Model, float | None]:

@@ -74,12 +74,13 @@ class TreeModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().session(spark).save(f"{folder}/trees")
-        write_json(spark, f"{folder}/model.json", {"features": self.features, "params": self.params})
+        state = {"features": self.features, "params": self.params}
+        write_json(spark, f"{folder}/model.json", state | {"boosted": isinstance(self.trees, GBTRegressionModel)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
         state = read_json(spark, f"{folder}/model.json")
-        kind = GBTRegressionModel if "learning_rate" in state["params"] else RandomForestRegressionModel
+        kind = GBTRegressionModel if state.pop("boosted") else RandomForestRegressionModel
         trees = kind.read().session(spark).load(f"{folder}/trees")
         if trees.numFeatures != len(state["features"]):
             raise ValueError(f"The trees take {trees.numFeatures} features, but {len(state['features'])} are named")

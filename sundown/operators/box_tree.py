@@ -159,7 +159,8 @@ class _Leaf:
     def scan(self, searches: Searches, asking: np.ndarray) -> None:
         near, donors = self._near_pairs(searches.points[asking], searches.distances[asking, -1])
         asking = asking[near]
-        differences, values = searches.points[asking] - self.points[donors], self.values[donors, searches.wanted[asking]]
+        differences = searches.points[asking] - self.points[donors]
+        values = self.values[donors, searches.wanted[asking]]
         shared = np.where(np.isnan(values), 0, (~np.isnan(differences)).sum(axis=1))
         searches.offer(asking, _distances(differences, shared), self.ids[donors], values)
 
@@ -168,7 +169,8 @@ class _Leaf:
 
         A pair does if (a - b)^2 - limit^2, expanded and summed over its shared coordinates, is not positive.
         """
-        a, has_a, b, has_b = np.nan_to_num(askers), ~np.isnan(askers), np.nan_to_num(self.points), ~np.isnan(self.points)
+        has_a, has_b = ~np.isnan(askers), ~np.isnan(self.points)
+        a, b = np.where(has_a, askers, 0), np.where(has_b, self.points, 0)
         reach, shrink = np.minimum(limits + 10.0**-DECIMALS, 1e150)[:, None], 1 - 1e-12
         left = np.hstack([shrink * a * a - has_a * reach**2 / shrink, has_a, -2 * a])
         excess = left @ np.hstack([has_b, shrink * b * b, b]).T

@@ -12,12 +12,13 @@ from sundown.execution import materialize
 from sundown.functions.constants import constant_table, mapped, quoted, sql_text
 from sundown.operators.columns import with_expressions
 from sundown.operators.joins import attach
+from sundown.operators.ranking import top_rows
 
 UNKNOWN = "Unknown"
 # Columns with more distinct values than this are target encoded rather than one-hot encoded.
 FEW_CATEGORIES = 10
-# A lookup table of up to this many rows becomes part of the plan; a larger one is joined.
-INLINE_CATEGORIES = 2048
+# The values of a column with up to this many categories become part of the plan; more are joined.
+INLINE_CATEGORIES = 800
 
 
 def category_counts(frame: DataFrame, columns: Sequence[str], target: str | None = None) -> DataFrame:
@@ -98,23 +99,25 @@ class CategoryLookup:
     inline_rows: int = INLINE_CATEGORIES
 
     @cached_property
-    def inlined(self) -> dict[str, dict] | None:
-        """The whole table by column and category, both in order; None if it is too large for that."""
-        rows = self.table.select("column_name", "category", "value").limit(self.inline_rows + 1).collect()
-        if len(rows) > self.inline_rows:
-            return None
+    def _first_rows(self) -> dict[str, dict]:
+        """One row more per column than may be inlined, which shows whether the column has too many."""
         columns = defaultdict(dict)
-        for column, category, value in sorted(rows):
+        first = top_rows(self.table, ["column_name"], ["category"], self.inline_rows + 1)
+        for column, category, value in sorted(first.select("column_name", "category", "value").collect()):
             columns[column][category] = value
         return columns
 
+    def listed(self, column: str) -> dict[str, object] | None:
+        """All of a column's categories, in order, with their values; None if there are too many to inline."""
+        return self._first_rows[column] if len(self._first_rows[column]) <= self.inline_rows else None
+
     def replace(self, frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace the categories in ``columns`` by their values, and unlisted ones by null."""
-        if self.inlined is not None:
-            kind = dict(self.table.dtypes)["value"]
-            values = {name: mapped(F.col(name), self.inlined[name], "string", kind) for name in columns}
-            return frame.withColumns(values)
+        value_type, inlined = dict(self.table.dtypes)["value"], {}
         for name in columns:
-            listed = self.table.where(F.col("column_name") == name).select("category", "value").toDF(name, "_value")
-            frame = attach(frame, listed, [name]).withColumn(name, F.col("_value")).drop("_value")
-        return frame
+            if (values := self.listed(name)) is not None:
+                inlined[name] = mapped(F.col(name), values, "string", value_type)
+                continue
+            joined = self.table.where(F.col("column_name") == name).select("category", "value").toDF(name, "_value")
+            frame = attach(frame, joined, [name]).withColumn(name, F.col("_value")).drop("_value")
+        return frame.withColumns(inlined)

@@ -10,7 +10,7 @@ from sundown.functions.constants import mapped, quoted, sql_text
 from sundown.operators.categories import CategoryLookup, Census, fill_categories
 from sundown.operators.columns import column_names
 from sundown.operators.ranking import top_rows
-from sundown.sources.files import read_json, write_json
+from sundown.sources.files import read_state, write_state
 
 # A category's own mean has half the weight at this many rows, and the weight rises along a logistic curve.
 HALF_WEIGHT_ROWS = 20
@@ -72,11 +72,11 @@ class TargetEncoder:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encodings.table.write.parquet(f"{folder}/encodings")
-        write_json(spark, f"{folder}/state.json", {"modes": self.modes, "prior": self.prior})
+        write_state(spark, folder, {"modes": self.modes, "prior": self.prior})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TargetEncoder":
-        state = read_json(spark, f"{folder}/state.json")
+        state = read_state(spark, folder)
         return cls(**state, encodings=_read_lookup(spark, f"{folder}/encodings", "double"))
 
 
@@ -106,18 +106,19 @@ class OneHotEncoder:
 
     def matrix(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A 0/1 column per indicator, or the sparse form where a table could not have that many columns."""
-        if self.vocabulary.inlined is None:
+        listed = {column: self.vocabulary.listed(column) for column in self.modes}
+        if None in listed.values():
             return self.active(frame, keys)
-        indicators = [(column, category) for column in self.modes for category in self.vocabulary.inlined[column]]
+        indicators = [(column, category) for column, categories in listed.items() for category in categories]
         names = column_names(indicator_name(*indicator) for indicator in indicators)
         cells = [f"{indicator_sql(*indicator)} AS {name}" for indicator, name in zip(indicators, names)]
         return fill_categories(frame, self.modes).selectExpr(*map(quoted, keys), *cells)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
-        write_json(spark, f"{folder}/state.json", {"modes": self.modes, "width": self.width})
+        write_state(spark, folder, {"modes": self.modes, "width": self.width})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OneHotEncoder":
-        state = read_json(spark, f"{folder}/state.json")
+        state = read_state(spark, folder)
         return cls(**state, vocabulary=_read_lookup(spark, f"{folder}/vocabulary", "string"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown.execution import materialize
@@ -41,9 +41,8 @@ def restrict(frame: DataFrame, keys: DataFrame, broadcast_bytes: int = BROADCAST
 def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
     """The frame, computed once, and roughly its size in bytes."""
     row_bytes = [F.lit(BYTES_PER_FIELD * len(frame.columns)), *map(F.octet_length, text_columns(frame))]
-    size = Observation()
-    frame = materialize(frame.observe(size, F.zeroifnull(F.sum(row_sum(row_bytes))).alias("bytes")))
-    return frame, size.get["bytes"]
+    frame = materialize(frame)
+    return frame, frame.agg(F.sum(row_sum(row_bytes))).first()[0] or 0
 
 
 def _salted_join(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def first_row(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return top_rows(frame, keys, order, 1).drop("place")
+    return frame.withColumn("_place", place_within(keys, order)).where("_place = 1").drop("_place")
 
 
 def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:

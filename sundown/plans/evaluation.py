@@ -11,7 +11,7 @@ from sundown.operators import evaluation, predictions
 from sundown.operators.predictions import ACTUAL, PREDICTED, column_of
 from sundown.operators.quantiles import approximate_percentiles
 from sundown.plans import inputs
-from sundown.sources.files import state_path
+from sundown.sources.files import new_state
 from sundown.sources.schemas import LOGGED_MODELS
 from sundown.sources.stored import StoredTable
 
@@ -62,7 +62,7 @@ def duration_range_report(spark: SparkSession, data_dir: str, output: str | None
     runs = materialize(predictions.range_summary(log, [RUN], PREDICTED))
     run_name = F.regexp_replace(F.col(RUN).cast("string"), "[^0-9]", "").alias("run")
     texts = runs.select(run_name, predictions.range_summary_text())
-    texts.write.partitionBy("run").text(state_path(spark, output, "run_summaries", suffix=""))
+    texts.write.partitionBy("run").text(new_state(spark, output, "run_summaries"))
     return runs.select(RUN, F.inline("ranges"))
 
 

@@ -14,7 +14,7 @@ from sundown.operators.binning import DISTANCE_BUCKET, DistanceBuckets, Quintile
 from sundown.operators.categories import category_counts
 from sundown.operators.features import CUSTOMER, CUSTOMER_COLUMNS, DISTANCE
 from sundown.plans import inputs
-from sundown.sources.files import state_path
+from sundown.sources.files import new_state
 from sundown.sources.stored import StoredTable
 
 
@@ -35,7 +35,7 @@ def speed_quintile_tiers(spark: SparkSession, data_dir: str, output: str | None
     """Learn and store quintile tiers of each speed on the training months, and assign them to every row."""
     speeds = materialize(_with_kbps(spark, data_dir).select(*CIRCUIT_KEY, *SPEEDS))
     tiers = QuintileTiers.fit(speeds.where(TRAINING_MONTHS.within()))
-    tiers.save(spark, state_path(spark, output, "speed_tiers"))
+    tiers.save(spark, new_state(spark, output, "speed_tiers"))
     entries = [(F.lit(name), F.col(name), tiers.tier(name), tiers.is_high(name)) for name in tiers.edges]
     return speeds.select(*CIRCUIT_KEY, rows_of(entries, "speed_column string, kbps bigint, tier string, is_high int"))
 
@@ -70,7 +70,7 @@ def endpoint_distance_buckets(spark: SparkSession, data_dir: str, output: str |
     """The distance between each circuit's ends, in one of five buckets learned on the training months."""
     distances = materialize(_keyed(inputs.circuits(spark, data_dir), features.distance_columns()))
     buckets = DistanceBuckets.fit(distances.where(TRAINING_MONTHS.within()))
-    buckets.save(spark, state_path(spark, output, "distance_buckets"))
+    buckets.save(spark, new_state(spark, output, "distance_buckets"))
     return distances.withColumn(DISTANCE_BUCKET, buckets.bucket())
 
 

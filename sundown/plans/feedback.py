@@ -7,7 +7,7 @@ from sundown.domain import ROW
 from sundown.functions.constants import rows_of
 from sundown.operators.feedback import ErrorAnalysis, TargetedFeatures
 from sundown.plans import inputs
-from sundown.sources.files import output_folder, state_path
+from sundown.sources.files import new_state, output_folder
 from sundown.sources.reports import write_report
 
 
@@ -25,7 +25,7 @@ def targeted_features(spark: SparkSession, data_dir: str, output: str | None = N
     """Derive features aimed at the errors for every row, and store their list for later months."""
     rows = inputs.feedback(spark, data_dir)
     targeted = TargetedFeatures.fit(ErrorAnalysis(rows))
-    targeted.save(spark, state_path(spark, output, "targeted_features"))
+    targeted.save(spark, new_state(spark, output, "targeted_features"))
     entries = [(F.lit(name), F.expr(sql)) for name, sql in targeted.expressions().items()]
     return rows.select(ROW, rows_of(entries, "feature string, value double"))
 

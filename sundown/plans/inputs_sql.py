@@ -54,7 +54,5 @@ CIRCUITS = f"""circuits AS (
 SNAPSHOTS = f"snapshots AS ({_tidy(ORDER_SNAPSHOTS)})"
 FEEDBACK = f"feedback AS ({_tidy(FEEDBACK_ROWS)})"
 LOGGED = f"logged AS ({_tidy(PREDICTION_LOG)})"
-PREDICTIONS = f"""{LOGGED},
-predictions AS (
-    {union("SELECT row_id, run_ts, cir_id, actual, '@' AS model, prediction_@ AS prediction FROM logged", LOGGED_MODELS)}
-)"""
+_OF_MODEL = "SELECT row_id, run_ts, cir_id, actual, '@' AS model, prediction_@ AS prediction FROM logged"
+PREDICTIONS = f"{LOGGED}, predictions AS ({union(_OF_MODEL, LOGGED_MODELS)})"

@@ -17,6 +17,7 @@ from sundown.domain import (
     WATCHED_VENDOR,
     Months,
 )
+from sundown.execution import materialize
 from sundown.functions.constants import constant_table
 from sundown.jobs import retraining, scoring, training
 from sundown.jobs.neural_training import train_network
@@ -25,11 +26,11 @@ from sundown.jobs.training import FULL_TRAINING, Examples, Settings
 from sundown.jobs.trimmed_training import train_trimmed
 from sundown.models.matrix import LABEL, unpacked
 from sundown.models.model_set import ModelSet
-from sundown.models.preprocessor import STATE_FILE, Preprocessor
+from sundown.models.preprocessor import Preprocessor
 from sundown.models.stopping import curve
 from sundown.operators.predictions import ACTUAL
 from sundown.plans import inputs
-from sundown.sources.files import newest_with, output_folder, stamp
+from sundown.sources.files import new_state, newest_state, output_folder
 from sundown.sources.schemas import FEEDBACK_ROWS
 from sundown.sources.stored import StoredTable
 from sundown.sources.tables import read_file, table_path
@@ -128,7 +129,7 @@ def training_matrix(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = output_folder(spark, output)
     sample = training.sample_by_month(Examples.from_warehouse(inputs.extracts(spark, data_dir)), FULL_TRAINING)
     preprocessor, matrix = Preprocessor.fit(sample.rows, ORDER_KEY, DURATION, FULL_TRAINING.recipe)
-    preprocessor.save(spark, f"{folder}/preprocessor/{stamp()}")
+    preprocessor.save(spark, new_state(spark, folder, "preprocessor"))
     table = StoredTable.within(spark, folder, "training_matrix")
     table.replace(unpacked(matrix.rows, matrix.names).withColumnRenamed(LABEL, DURATION))
     return table.read()
@@ -139,8 +140,8 @@ def scoring_matrix(
 ) -> DataFrame:
     """The scoring months with exactly the training matrix's features, made by the stored preprocessor."""
     folder = output_folder(spark, output)
-    if not newest_with(spark, f"{folder}/preprocessor", STATE_FILE):
+    if not newest_state(spark, folder, "preprocessor"):
         training_matrix(spark, data_dir, folder)
-    preprocessor = Preprocessor.load(spark, newest_with(spark, f"{folder}/preprocessor", STATE_FILE))
+    preprocessor = Preprocessor.load(spark, newest_state(spark, folder, "preprocessor"))
     circuits = inputs.extracts(spark, data_dir).unstarted(months)
-    return unpacked(preprocessor.transform(circuits, CIRCUIT_KEY), preprocessor.names)
+    return unpacked(materialize(preprocessor.transform(circuits, CIRCUIT_KEY)), preprocessor.names)

@@ -17,7 +17,7 @@ from sundown.operators.outliers import Fences, remove_outliers_in_turn
 from sundown.operators.sampling import MONTHLY_ROWS, MonthlySample, quintile_stratum, random_share
 from sundown.operators.scaling import Scaler
 from sundown.plans import inputs
-from sundown.sources.files import output_folder, state_path
+from sundown.sources.files import new_state, output_folder
 from sundown.sources.reports import value_lines, write_report
 from sundown.sources.stored import StoredTable
 
@@ -69,13 +69,13 @@ def median_mode_imputation(spark: SparkSession, data_dir: str, output: str | Non
     """Fill missing numbers with training medians and missing categories with training modes."""
     circuits = _circuit_columns(spark, data_dir, *MEASURES, *FILLED_CATEGORIES)
     typical = TypicalValues.fit(circuits.where(TRAINING_MONTHS.within()), MEASURES, FILLED_CATEGORIES)
-    typical.save(spark, state_path(spark, output, "typical_values"))
+    typical.save(spark, new_state(spark, output, "typical_values"))
     return typical.transform(circuits)
 
 
 def target_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the categories of columns with many values their smoothed mean duration."""
-    rows, path = inputs.feedback(spark, data_dir), state_path(spark, output, "target_encoder", suffix="")
+    rows, path = inputs.feedback(spark, data_dir), new_state(spark, output, "target_encoder")
     TargetEncoder.fit(inputs.labelled(rows), TARGET_CANDIDATES, DURATION).save(spark, path)
     encoder = TargetEncoder.load(spark, path)
     filled = encoder.fill(rows).select(ROW, *encoder.columns, F.array(*encoder.columns).alias("categories"))
@@ -88,7 +88,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str, output: str | None = No
     """Store the 0/1 matrix of the short codes under a fixed vocabulary, and list each row's indicators."""
     folder, circuits = output_folder(spark, output), _circuit_columns(spark, data_dir, *SHORT_CODES)
     encoder = OneHotEncoder.fit(circuits.where(TRAINING_MONTHS.within()), SHORT_CODES)
-    encoder.save(spark, state_path(spark, folder, "one_hot_encoder", suffix=""))
+    encoder.save(spark, new_state(spark, folder, "one_hot_encoder"))
     StoredTable.within(spark, folder, "one_hot_matrix").replace(encoder.matrix(circuits, CIRCUIT_KEY))
     return encoder.active(circuits, CIRCUIT_KEY)
 
@@ -97,7 +97,7 @@ def robust_scaling(spark: SparkSession, data_dir: str, output: str | None = None
     """Centre the numbers on their training median and divide them by their interquartile range."""
     circuits = _circuit_columns(spark, data_dir, *MEASURES)
     scaler = Scaler.robust(circuits.where(TRAINING_MONTHS.within()), MEASURES)
-    scaler.save(spark, state_path(spark, output, "robust_scaler"))
+    scaler.save(spark, new_state(spark, output, "robust_scaler"))
     return scaler.transform(circuits)
 
 
@@ -105,7 +105,7 @@ def standard_scaling(spark: SparkSession, data_dir: str, output: str | None = No
     """Standardise the numbers with their training mean and deviation. The target is left as it is."""
     rows = inputs.feedback(spark, data_dir)
     scaler = Scaler.standard(rows.where(TRAINING_MONTHS.within()), MEASURES)
-    scaler.save(spark, state_path(spark, output, "standard_scaler"))
+    scaler.save(spark, new_state(spark, output, "standard_scaler"))
     return scaler.transform(rows.select(ROW, *MEASURES, DURATION))
 
 

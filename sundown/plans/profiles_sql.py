@@ -15,7 +15,8 @@ months AS (
            count(*) FILTER ({COMPLETE} AND disco_ord_num <> '') AS with_order
     FROM feedback GROUP BY ALL
 )
-SELECT *, valid_rows - with_order AS without_order, (SELECT min(valid_rows) FROM months WHERE {TRAINING}) AS fewest_valid
+SELECT *, valid_rows - with_order AS without_order,
+       (SELECT min(valid_rows) FROM months WHERE {TRAINING}) AS fewest_valid
 FROM months
 """
 

@@ -1,18 +1,21 @@
-"""A Spark session with the settings the command line uses. The library works with any session."""
+"""The Spark settings that suit this work. The library runs in any session and leaves it as it found it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Fusing the steps over wide rows makes methods too long for the JVM to compile, which more than halves their speed.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "24"}
+
 SETTINGS = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM does not compile longer methods, and the wide circuit rows produce them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for every column expression dominates the time to plan wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -22,3 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("sundown").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those settings that the session has not made itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

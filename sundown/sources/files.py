@@ -9,6 +9,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Whatever stores a learned state in a folder writes this file last.
+STATE_FILE = "state.json"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -31,9 +34,14 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output or f"{shared_folder(spark)}/sundown/{stamp()}_{uuid.uuid4().hex[:8]}"
 
 
-def state_path(spark: SparkSession, output: str | None, name: str, suffix: str = ".json") -> str:
-    """A new time-stamped path in the output folder, so that a rerun keeps what earlier runs have learned."""
-    return f"{output_folder(spark, output)}/{name}_{stamp()}{suffix}"
+def new_state(spark: SparkSession, output: str | None, name: str) -> str:
+    """A new folder ``<output>/<name>/<time stamp>``, so that a rerun keeps what earlier runs have learned."""
+    return f"{output_folder(spark, output)}/{name}/{stamp()}"
+
+
+def newest_state(spark: SparkSession, output: str, name: str) -> str | None:
+    """The last such folder that was completely written, if any."""
+    return newest_with(spark, f"{output}/{name}", STATE_FILE)
 
 
 def stamp() -> str:
@@ -51,6 +59,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the folders directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -101,6 +120,14 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text(spark, path))
 
 
+def write_state(spark: SparkSession, folder: str, state: object) -> None:
+    write_json(spark, f"{folder}/{STATE_FILE}", state)
+
+
+def read_state(spark: SparkSession, folder: str):
+    return read_json(spark, f"{folder}/{STATE_FILE}")
+
+
 def write_csv(frame: DataFrame, stem: str, folder_per: str | None = None) -> str:
     """Write CSV with a header to the new folder ``<stem>_<time stamp>.csv`` and return its path.
 
@@ -116,9 +143,9 @@ def write_csv(frame: DataFrame, stem: str, folder_per: str | None = None) -> str
 class JsonState:
     """Gives a dataclass of plain values a JSON file as its stored form."""
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        write_state(spark, folder, asdict(self))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(**read_json(spark, path))
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(**read_state(spark, folder))

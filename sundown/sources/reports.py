@@ -43,6 +43,7 @@ def write_run_record(spark: SparkSession, folder: str, metrics: Metrics, setting
     """Leave a run's metrics and settings in a folder, for leaderboards and the catalog of experiments."""
     rows = [["", *METRICS]]
     for model, figures in metrics.items():
-        rows.append([model, *("" if figures[name.lower()] is None else repr(figures[name.lower()]) for name in METRICS)])
+        values = (figures[name.lower()] for name in METRICS)
+        rows.append([model, *("" if value is None else repr(value) for value in values)])
     write_text(spark, f"{folder}/metrics_{stamp()}.csv", "".join(",".join(row) + "\n" for row in rows))
     write_report(spark, f"{folder}/config", {"Settings": value_lines(settings)})

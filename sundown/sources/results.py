@@ -24,17 +24,17 @@ def _named(prefix: str, suffix: str) -> Column:
 def summary_sections(results: DataFrame) -> DataFrame:
     """A row per model section of the text files. The text is cut first, so no value crosses sections."""
     content = F.concat(F.lit("\n"), F.replace("content", F.lit("\r\n"), F.lit("\n")))
-    sections = results.where(F.col("file_name").endswith(".txt")).select(
+    pieces = results.where(F.col("file_name").endswith(".txt")).select(
         "file_id", "experiment_id", F.posexplode(F.split(content, BEFORE_SECTION)).alias("section_no", "section")
     )
-    body = F.substring_index("section", "\n\n", 1)
+    sections, body = pieces.where("section_no > 0"), F.substring_index("section", "\n\n", 1)
 
     def metric(name: str) -> Column:
         found = F.regexp_extract(body, rf"\n{name}: ({NUMBER})(?:\n|\z)", 1)
         return F.nullif(found, F.lit("")).cast("double").alias(name.lower())
 
     model = F.substring_index("section", ":\n", 1).alias("model")
-    return sections.where("section_no > 0").select("file_id", "section_no", "experiment_id", model, *map(metric, METRICS))
+    return sections.select("file_id", "section_no", "experiment_id", model, *map(metric, METRICS))
 
 
 def _model_lines(metrics_files: DataFrame) -> DataFrame:

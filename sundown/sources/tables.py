@@ -8,6 +8,7 @@ from sundown.domain import ROW
 from sundown.execution import materialize
 from sundown.functions.constants import quoted
 from sundown.operators.columns import require_columns, tidy, with_expressions
+from sundown.sources.files import is_folder
 from sundown.sources.schemas import FEEDBACK_ROWS, Table
 
 
@@ -31,8 +32,9 @@ def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_bat
     reader = spark.readStream.schema(read_table(spark, data_dir, table).schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{table.name}}}.parquet")
+    # A plain path must be a folder, so a single file is named by a pattern that matches only itself.
+    path = table_path(data_dir, table)
+    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{table.name}}}.parquet")
 
 
 def read_file(
@@ -41,7 +43,7 @@ def read_file(
     """A ``.csv`` or ``.parquet`` file or folder of circuit rows, tidied and with lower-case column names.
 
     Columns are matched to their declared ``types`` by name; a value that doesn't fit becomes null. Rows get a
-    ``row_id`` if the file has none.
+    ``row_id`` if the file has none; one that it brings must be unique.
     """
     match path.rstrip("/").rpartition(".")[2]:
         case "csv":

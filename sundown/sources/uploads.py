@@ -1,7 +1,7 @@
 """Uploaded feedback files: checking them and reading their lines into typed rows.
 
 Every file brings its own header, and a broken line must be told apart from a line of junk values. Spark's CSV
-reader does neither, so lines are read with patterns, all of them free of backtracking.
+reader does neither, so lines are read with patterns that take linear time on any input.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -76,7 +76,7 @@ def _inspected(uploads: DataFrame) -> DataFrame:
 
 def validate(uploads: DataFrame) -> DataFrame:
     """Each file's verdict and, if it can be loaded, its numbers of good and bad lines."""
-    good = F.size(F.filter("lines", lambda line: _fits(line, F.size("header"))))
+    good = F.array_size(F.filter("lines", lambda line: _fits(line, F.size("header"))))
     return (
         _inspected(uploads)
         .withColumn("lines", F.when(F.col("status") == "ok", _data_lines()))
@@ -87,7 +87,7 @@ def validate(uploads: DataFrame) -> DataFrame:
             "status",
             F.when(F.col("status") == "missing_columns", F.col("missing")).alias("missing"),
             "good_lines",
-            (F.size("lines") - F.col("good_lines")).alias("bad_lines"),
+            (F.array_size("lines") - F.col("good_lines")).alias("bad_lines"),
         )
     )
 

@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sundown.session import default_settings
+
 # State that grows with the circuits belongs on disk rather than on the executors' heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,19 +16,10 @@ STATE_SETTINGS = {
 
 
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
-    """Process what has arrived since the checkpoint and return; with ``every``, go on at that interval for ever.
-
-    Settings that the session has made itself are respected, and the session is left as it was found.
-    """
+    """Process what has arrived since the checkpoint and return; with ``every``, go on at that interval for ever."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    with default_settings(spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:

@@ -68,7 +68,9 @@ def order_snapshots(random: Random) -> list[dict]:
         {
             "cir_id": random.choice((None, "C1", "C1 ", "STRAY", *[f"C{random.randrange(60)}"] * 6)),
             "report_date": date(2025, random.randint(1, 3), 1),
-            "disco_ord_num": random.choice((None, "", "  ", *(f"D{random.randrange(90)}{pad}" for pad in ("", "", " ")))),
+            "disco_ord_num": random.choice(
+                (None, "", "  ", *(f"D{random.randrange(90)}{pad}" for pad in ("", "", " ")))
+            ),
             "mig_status": random.choice(statuses),
             "disco_date_ordering_strt": _day(random, days=3),
             "disco_date_bcom": random.choice((None, _day(random, days=3), _day(random), date(2024, 12, 31))),
@@ -129,7 +131,8 @@ def upload_files(random: Random) -> list[dict]:
         *("", " ", '""', '"a,b"', '" x ""y"" "', "C1", "202501", "20251", " 12 ", "+1.5e2", ".5", "5.", "1e999", "NaN"),
         *("1d", "0x10", "2024-02-29", "2023-02-29", "2024-2-9", "0000-01-01", "é", "\\", "a\rb", MARK + "1"),
     )
-    contents = [None, "", MARK, "\n\r\n", "\r", " ", 'CIR_ID,"DISCO_DURATION,PREDICTION\n1,2,3', "cir_id,PREDICTION \n1,2"]
+    contents = [None, "", MARK, "\n\r\n", "\r", " "]
+    contents += ['CIR_ID,"DISCO_DURATION,PREDICTION\n1,2,3', "cir_id,PREDICTION \n1,2"]
     contents.append("CIR_ID,DISCO_DURATION,PREDICTION\n" + '"' + 'long ""text"", ' * 20_000 + '",1,2')
     for _ in range(25):
         header = random.sample([*names, "MARGIN", '"CIR_ID"', "EXTRA"], random.randint(10, 12))
@@ -138,7 +141,8 @@ def upload_files(random: Random) -> list[dict]:
             line = ",".join(random.choice(fields) for _ in header)
             lines.append(random.choice((line, line, line, line, "", line + ",", line[:-5], 'a"b' + line, '"' + line)))
         ending = random.choice(("\n", "\r\n"))
-        contents.append(random.choice(("", MARK, ending, MARK + "\n")) + ending.join(lines) + random.choice(("", ending)))
+        opening = random.choice(("", MARK, ending, MARK + "\n"))
+        contents.append(opening + ending.join(lines) + random.choice(("", ending)))
     rows = [{"file_name": "feedback.csv", "content": content} for content in contents]
     rows += [{"file_name": name, "content": contents[-1]} for name in ("a.CSV", "a.csv ", "a.xlsx")]
     return [row | {"file_id": number} for number, row in enumerate(rows)]
@@ -152,7 +156,9 @@ def feature_importances(random: Random) -> list[dict]:
             "stage": stage,
             "model": model,
             "feature": feature,
-            "importance": random.choice((None, math.nan, 0.0, 0.5, 0.5, *(random.randrange(64) / 64 for _ in range(9)))),
+            "importance": random.choice(
+                (None, math.nan, 0.0, 0.5, 0.5, *(random.randrange(64) / 64 for _ in range(9)))
+            ),
         }
         for experiment in range(4)
         for stage in ("base", "enhanced", "Base")[: experiment + 1]
@@ -164,8 +170,8 @@ def feature_importances(random: Random) -> list[dict]:
 
 def result_files(random: Random) -> list[dict]:
     prose = (
-        *("rf:\n---", "gb:\n-", "a: b::\n--", ":\n-", "", "---", "x:", "-- ", "MAE: 1.5", "MAE: 2", "MSE: nan", "R2: -1e-2"),
-        *("RMSE: 3.", " RMSE: 3", "RMSE: 4.25", "mae: 9", "R2: 0.5 ", "MSE: 7\r"),
+        *("rf:\n---", "gb:\n-", "a: b::\n--", ":\n-", "", "---", "x:", "-- ", "MAE: 1.5", "MAE: 2", "MSE: nan"),
+        *("R2: -1e-2", "RMSE: 3.", " RMSE: 3", "RMSE: 4.25", "mae: 9", "R2: 0.5 ", "MSE: 7\r"),
     )
     cells = ("1.5", "1.5", "-2", "3e2", "", "nan", " 1", "+1", ".5", '"1"')
     rows = []
@@ -188,8 +194,8 @@ def result_files(random: Random) -> list[dict]:
 
 
 def saved_models(random: Random) -> list[dict]:
-    features = ["INTERCEPT", "MARGIN", "MARGIN", "MARGIN ", "margin", "TOTAL_REV", "FIRST_LAT", "GONE", "CIR_BILL_TYPE_"]
-    features += [f"CIR_TECH_TYPE_{code}" for code in CODES[1:]] + ["CIR_TECH_TYPE_A", "PROGRAM_A"]
+    features = ["INTERCEPT", "MARGIN", "MARGIN", "MARGIN ", "margin", "TOTAL_REV", "FIRST_LAT", "GONE"]
+    features += ["CIR_BILL_TYPE_", *(f"CIR_TECH_TYPE_{code}" for code in CODES[1:]), "CIR_TECH_TYPE_A", "PROGRAM_A"]
     rows = [
         {"model": model, "slot": slot, "feature": feature, "weight": random.randrange(-8, 32) / 64}
         for model in ("ridge", "Ridge", "it's.odd")

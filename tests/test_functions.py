@@ -44,7 +44,8 @@ def test_function_of_one_value(spark, function, data_type, expected):
 
 
 def test_clip_lets_null_and_nan_through(spark):
-    low, high, absent, undefined = evaluate(spark, *(numeric.clip(F.lit(v), 0, 365) for v in (-2.8, 400.0, None, math.nan)))
+    clipped = [numeric.clip(F.lit(value), 0, 365) for value in (-2.8, 400.0, None, math.nan)]
+    low, high, absent, undefined = evaluate(spark, *clipped)
     assert (low, high, absent) == (0, 365, None) and math.isnan(undefined)
 
 

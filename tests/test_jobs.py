@@ -51,13 +51,15 @@ def test_full_training(spark, small, extract, tmp_path):
 def test_monthly_scoring_repeats_itself_from_stored_models(spark, small, extract, folder):
     first = jobs.monthly_scoring_job(spark, small, str(folder))
     assert_same_rows(jobs.monthly_scoring_job(spark, small, str(folder)), first)
-    assert len(list(folder.glob("models/*/manifest.json"))) == 1 and len(list(folder.glob("predictions_*/*/*.csv"))) == 4
+    assert len(list(folder.glob("models/*/manifest.json"))) == 1
+    assert len(list(folder.glob("predictions_*/*/*.csv"))) == 4
 
     found = first.toPandas()
     assert_same_keys(found, sql_frame(small, extracts_sql.SCORING_EXTRACT), CIRCUIT_KEY)
     assert found[BASE_COLUMNS].ge(0).all(axis=None) and found[BASE_COLUMNS].le(365).all(axis=None)
     assert np.allclose(found.predicted_duration, found[BASE_COLUMNS].mean(axis=1))
-    assert (found.groupby("prod_yr_mth").predicted_duration.mean() / extract.disco_duration.mean()).between(0.5, 2).all()
+    monthly_means = found.groupby("prod_yr_mth").predicted_duration.mean()
+    assert (monthly_means / extract.disco_duration.mean()).between(0.5, 2).all()
     assert "Predictions for 202502" in report(folder, "scoring_summary_*.txt")
 
 
@@ -91,7 +93,7 @@ def test_completion_forecast_uses_the_closed_month_for_february_only(spark, smal
     waited = (found.estimated_completion - pd.to_datetime(found.disco_date_ordering_strt)).dt.total_seconds()
     assert np.allclose(waited, found[BASE_COLUMNS].mean(axis=1) * 86_400, rtol=0, atol=1)
     base, enhanced = (ModelSet.load(spark, f"{folder}/{name}") for name in ("models", "enhanced/models"))
-    assert enhanced.preprocessor.encoder.training_rows > base.preprocessor.encoder.training_rows
+    assert enhanced.training_rows > base.training_rows
 
 
 def test_feedback_retraining_leaves_the_originals_and_compares_with_them(spark, small, folder):
@@ -149,4 +151,4 @@ def test_the_scoring_matrix_has_the_training_columns(spark, odd, tmp_path):
     assert_same_keys(scoring.toPandas(), sql_frame(odd, extracts_sql.SCORING_EXTRACT), CIRCUIT_KEY)
     assert scoring.dtypes[2:] == training.dtypes and {data_type for _, data_type in training.dtypes} == {"float"}
     assert np.isfinite(training.union(scoring.drop(*CIRCUIT_KEY)).toPandas()).all(axis=None)
-    assert len(list(tmp_path.glob("preprocessor/*/preprocessor.json"))) == 1
+    assert len(list(tmp_path.glob("preprocessor/*/state.json"))) == 1

@@ -19,7 +19,8 @@ def plan_of(frame) -> str:
 def test_a_large_lookup_is_shuffled_with_its_heavy_keys_spread_out(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = session.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN STRING(id % 5000) END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN STRING(id % 5000) END AS key"
+    rows = session.range(30_000).selectExpr("id", key)
     lookup = rows.where("key != '7'").groupBy("key").count()
     salted, broadcast = attach(rows, lookup, ["key"], broadcast_bytes=1000), attach(rows, lookup, ["key"])
     assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
@@ -40,8 +41,9 @@ def test_a_stored_target_encoder_gives_the_same_values_by_join(spark, odd, tmp_p
     encoder.save(spark, str(tmp_path))
     loaded = TargetEncoder.load(spark, str(tmp_path))
     joined = replace(loaded, encodings=replace(loaded.encodings, inline_rows=3))
-    assert encoder.columns == columns[:2] and joined.encodings.inlined is None
-    assert_same_rows(joined.transform(rows.select("row_id", *columns)), encoder.transform(rows.select("row_id", *columns)))
+    assert encoder.columns == columns[:2] and joined.encodings.listed("program") is None
+    categories = rows.select("row_id", *columns)
+    assert_same_rows(joined.transform(categories), encoder.transform(categories))
 
 
 def test_a_one_hot_matrix_is_dense_or_sparse_with_the_same_content(spark, odd, tmp_path):

@@ -6,7 +6,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sundown.jobs import scoring
 from sundown.jobs.training import Settings, fit_models

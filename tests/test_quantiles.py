@@ -68,8 +68,8 @@ def test_distance_edges_are_those_of_the_filled_distances(spark, known, unknown)
 
 def test_tiers_drop_repeated_edges_and_survive_storage(spark, tmp_path):
     frame = spark.createDataFrame([(value, 7) for value in (0, 0, 0, 0, 0, 1, 2, 3)], "speed bigint, fixed bigint")
-    QuintileTiers.fit(frame, frame.columns).save(spark, f"{tmp_path}/tiers.json")
-    assert QuintileTiers.load(spark, f"{tmp_path}/tiers.json").edges == {"speed": [0, 0.2, 1.6]}
+    QuintileTiers.fit(frame, frame.columns).save(spark, str(tmp_path))
+    assert QuintileTiers.load(spark, str(tmp_path)).edges == {"speed": [0, 0.2, 1.6]}
 
 
 def assert_close_in_rank(estimates: pd.DataFrame, values: pd.Series, rank_error: float) -> None:
@@ -105,7 +105,7 @@ def test_estimated_error_percentiles(spark, request, tables):
 def test_estimated_cardinalities(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     circuits = sql_frame(data_dir, f"WITH {CIRCUITS} SELECT * FROM circuits")
-    exact = {"all": circuits.nunique()} | {str(month): rows.nunique() for month, rows in circuits.groupby("prod_yr_mth")}
+    exact = {str(period): rows.nunique() for period, rows in [("all", circuits), *circuits.groupby("prod_yr_mth")]}
     found = profiles.approx_category_cardinality(spark, data_dir).collect()
     assert len(found) == 40 * len(exact)
     for column, period, estimate, is_high in found:

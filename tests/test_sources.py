@@ -18,7 +18,8 @@ from sundown.sources.warehouse import Database, conform, monthly_parts, run_scri
 def test_a_missing_table_or_column_raises(spark, tiny, tmp_path):
     with pytest.raises(AnalysisException):
         extracts.training_extract(spark, str(tmp_path))
-    read_table(spark, tiny, CIRCUIT_MASTER).drop("vendor", "port_speed").write.parquet(f"{tmp_path}/circuit_master.parquet")
+    incomplete = read_table(spark, tiny, CIRCUIT_MASTER).drop("vendor", "port_speed")
+    incomplete.write.parquet(f"{tmp_path}/circuit_master.parquet")
     with pytest.raises(ValueError, match="circuit_master: port_speed, vendor"):
         features.engineered_feature_table(spark, str(tmp_path))
 
@@ -53,7 +54,8 @@ def test_a_database_is_read_in_batches_and_by_month(spark):
 
 
 def test_database_rows_get_the_declared_layout(spark):
-    rows = conform(spark.sql("SELECT 1.50 AS WEIGHT, 'm' AS MODEL, 2BD AS SLOT, 'F' AS FEATURE, 0 AS OTHER"), SAVED_MODELS)
+    fetched = spark.sql("SELECT 1.50 AS WEIGHT, 'm' AS MODEL, 2BD AS SLOT, 'F' AS FEATURE, 0 AS OTHER")
+    rows = conform(fetched, SAVED_MODELS)
     assert dict(rows.dtypes) == SAVED_MODELS.types and rows.collect() == [("m", 2, "F", 1.5)]
 
 

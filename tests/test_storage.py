@@ -7,7 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sundown.domain import FORECAST_MONTH, Months
-from sundown.plans import experiments, experiments_sql, extracts, features, uploads
+from sundown.operators.imputation import TypicalValues
+from sundown.operators.scaling import Scaler
+from sundown.plans import experiments, experiments_sql, extracts, features, inputs, preparation, uploads
 from sundown.sources import files, schemas
 from sundown.sources.stored import StoredTable
 from tests.support import assert_same_rows, run_sql, write_table
@@ -33,6 +35,22 @@ def test_small_files_are_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, f"{tmp_path}/note.txt") == "première"
 
 
+@pytest.mark.parametrize(
+    ("query", "name", "kind", "source"),
+    [
+        (preparation.robust_scaling, "robust_scaler", Scaler, inputs.circuits),
+        (preparation.standard_scaling, "standard_scaler", Scaler, inputs.feedback),
+        (preparation.median_mode_imputation, "typical_values", TypicalValues, inputs.circuits),
+    ],
+)
+def test_the_newest_stored_state_repeats_its_query(spark, odd, tmp_path, query, name, kind, source):
+    assert files.newest_state(spark, str(tmp_path), name) is None
+    files.write_state(spark, files.new_state(spark, str(tmp_path), name), "an earlier state")
+    result = query(spark, odd, str(tmp_path))
+    state = kind.load(spark, files.newest_state(spark, str(tmp_path), name))
+    assert_same_rows(state.transform(source(spark, odd)).select(*result.columns), result)
+
+
 def test_a_rerun_replaces_the_training_extract(spark, tiny, tmp_path):
     whole = extracts.training_extract(spark, tiny, str(tmp_path))
     one_month = extracts.training_extract(spark, tiny, str(tmp_path), Months(202406, 202406))
@@ -77,7 +95,8 @@ def test_uploads_are_loaded_once_and_the_rest_is_quarantined(spark, tmp_path):
         (3, "missing_columns: DISCO_DURATION,PREDICTION", None, None),
     ]
     uploads.upload_validation(spark, str(tmp_path), output)
-    assert sorted(row.file_id for row in StoredTable.within(spark, output, "rejected_uploads").read().collect()) == [2, 3]
+    rejected = StoredTable.within(spark, output, "rejected_uploads").read()
+    assert sorted(row.file_id for row in rejected.collect()) == [2, 3]
 
 
 def test_the_catalog_gains_new_files_only(spark, tmp_path):
