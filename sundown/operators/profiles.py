@@ -37,10 +37,8 @@ def estimated_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFra
     The monthly sketches are merged for the whole table, so the rows are read once. Values are hashed first
     because the sketch would ignore empty text.
     """
-    sketches = [
-        F.expr(f"hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_BITS}) AS {name}")
-        for name in map(quoted, columns)
-    ]
+    hashes = [f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(quoted, columns)]
+    sketches = [F.expr(f"hll_sketch_agg({name}, {SKETCH_BITS}) AS {name}") for name in map(quoted, columns)]
     periods = F.explode(F.array(F.col(MONTH).cast("string"), F.lit(WHOLE_TABLE)))
     every_column = constant_table(
         frame.sparkSession,
@@ -48,7 +46,8 @@ def estimated_cardinalities(frame: DataFrame, columns: Sequence[str]) -> DataFra
         "column_name string, period string, sketch binary",
     )
     return (
-        frame.groupBy(MONTH)
+        frame.selectExpr(MONTH, *hashes)
+        .groupBy(MONTH)
         .agg(*sketches)
         .unpivot(MONTH, list(columns), "column_name", "sketch")
         .select("column_name", periods.alias("period"), "sketch")

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Fusing the steps over wide rows makes methods too long for the JVM to compile, which more than halves their speed.
+# Fusing the steps over wide rows makes methods too long for the JVM to compile, which about halves their speed.
 WIDE_ROWS = {"spark.sql.codegen.maxFields": "24"}
 
 SETTINGS = {
@@ -27,6 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block, those settings that the session has not made itself."""

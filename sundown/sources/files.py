@@ -9,6 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sundown.session import is_local
+
 # Whatever stores a learned state in a folder writes this file last.
 STATE_FILE = "state.json"
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sundown-")
     if not context.getCheckpointDir():

@@ -18,7 +18,9 @@ STATE_SETTINGS = {
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> None:
     """Process what has arrived since the checkpoint and return; with ``every``, go on at that interval for ever."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(spark, STATE_SETTINGS):
+    # Every partition opens a store of its own, and Spark's default of 200 is meant for a cluster.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with default_settings(spark, STATE_SETTINGS | partitions):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
