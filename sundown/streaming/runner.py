@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from sundown.session import default_settings
+from sundown.session import default_settings, is_local
 
 # State that grows with the circuits belongs on disk rather than on the executors' heap.
 STATE_SETTINGS = {

@@ -10,12 +10,13 @@ import pytest
 from sundown.jobs import scoring
 from sundown.jobs.training import Settings, fit_models
 from sundown.models import neural
+from sundown.models.families import NEURAL_GRID, settings_of
 from sundown.models.matrix import FEATURES, Matrix, aligned
 from sundown.models.model_set import ModelSet
 from sundown.models.selection import select_features
 from sundown.models.stopping import Losses, best_step, until_stalled
 from sundown.plans import inputs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, r_squared
 
 SETTINGS = Settings(models=("rf", "gb", "ridge"), trees=2, blends=True)
 
@@ -113,6 +114,16 @@ def test_stopping_counts_from_the_earliest_lowest_loss():
     assert len(until_stalled(Losses(0, -step) for step in range(1000))) == 100
 
 
+def test_a_network_averaged_over_many_tasks_learns_a_curved_surface(spark):
+    rows = spark.range(12_000, numPartitions=6).where("id < 10000")
+    sides = rows.selectExpr("id", "hash(id, 1) / 2e9 AS a", "hash(id, 2) / 2e9 AS b")
+    frame = sides.selectExpr("id", f"array(FLOAT(a), FLOAT(b)) AS {FEATURES}", "30 + 20 * a * b AS label")
+    params = settings_of(NEURAL_GRID)[0] | {"dropout": 0.0}
+    network = neural.NeuralModel.fit(Matrix(frame, ["id"], ["a", "b"]), params, seed=42)
+    scored = network.predict(frame, frame[FEATURES], "days").toPandas()
+    assert r_squared(scored.label, scored.days) > 0.95
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     random, sizes = np.random.default_rng(0), [3, 4, 2, 1]
     weights, features, labels = random.normal(size=29), random.normal(size=(6, 3)), random.normal(size=6)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sundown.domain import TRAINING_MONTHS
+from sundown.jobs.training import Examples, Settings, sample_by_month
 from sundown.operators.sampling import (
     MonthlySample,
     consecutive_folds,
@@ -13,7 +14,7 @@ from sundown.operators.sampling import (
     random_number,
     random_share,
 )
-from sundown.plans import preparation, preparation_sql
+from sundown.plans import inputs, preparation, preparation_sql
 from sundown.sources.schemas import FEEDBACK_ROWS
 from sundown.sources.stored import StoredTable
 from tests.support import assert_same_rows, run_sql
@@ -35,6 +36,14 @@ def test_monthly_sample_fills_every_quota_exactly(spark, request, tmp_path, tabl
     assert "202301: with_order=" in next(tmp_path.glob("sample_summary_*.txt")).read_text()
 
 
+def test_busy_warehouse_months_are_sampled_down_and_fetched_in_full(spark, medium):
+    sample = sample_by_month(Examples.from_warehouse(inputs.extracts(spark, medium)), Settings())
+    months = sample.labels.withColumn("sampled", sample.sampled).toPandas().groupby("prod_yr_mth").sampled
+    busy = months.size() > 2000
+    assert busy.any() and months.sum()[busy].between(1996, 2000).all() and months.all()[~busy].all()
+    assert_same_rows(sample.rows.select(*sample.labels.columns), sample.labels.where(sample.sampled))
+
+
 @pytest.mark.parametrize("tables", ["small", "odd"])
 def test_split_holds_out_a_fifth_of_every_stratum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
