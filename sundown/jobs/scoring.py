@@ -66,7 +66,7 @@ def month_sections(scored: DataFrame) -> dict[str, list[str]]:
 
 
 def backtest(model_set: ModelSet, closed: DataFrame, folder: str) -> tuple[DataFrame, dict]:
-    """Write the errors on completed orders that the models never saw, and return them with their accuracy."""
+    """Write the errors on a later month's completed orders, and return them with their accuracy."""
     actual = "actual_duration"
     scored = model_set.score(closed.withColumn(actual, F.col(DURATION)), [CIRCUIT, ORDER, actual])
     scored = scored.withColumn(PREDICTED, predictions.average(model_set.names))

@@ -85,20 +85,22 @@ def settings_of(grid: Grid) -> list[dict]:
 
 
 def drawn(grid: Grid, count: int, seed: int) -> list[dict]:
-    """Different random settings. No value of a parameter comes twice before each of them has come once, so
-    even a few draws span the grid (Latin hypercube sampling)."""
-    chance, wanted, settings = random.Random(seed), min(count, math.prod(map(len, grid.values()))), set()
+    """Different random settings, by Latin hypercube sampling.
 
-    def dealt(values: Sequence) -> Iterator[int]:
+    No value of a parameter is dealt twice before each has been dealt once, so even a few draws span the grid.
+    """
+    chance = random.Random(seed)
+
+    def dealt(values: Sequence) -> Iterator:
         while True:
-            yield from chance.sample(range(len(values)), len(values))
-
-    draws, chosen = zip(*map(dealt, grid.values())), []
-    while len(chosen) < wanted:
-        if (slots := next(draws)) not in settings:
-            settings.add(slots)
-            chosen.append({name: values[slot] for (name, values), slot in zip(grid.items(), slots)})
-    return chosen
+            yield from chance.sample(values, len(values))
+
+    distinct = [list(dict.fromkeys(values)) for values in grid.values()]
+    draws, chosen = zip(*map(dealt, distinct)), {}
+    while len(chosen) < min(count, math.prod(map(len, distinct))):
+        values = next(draws)
+        chosen[values] = dict(zip(grid, values))
+    return list(chosen.values())
 
 
 def candidates_of(grid: Grid, count: int, seed: int) -> list[dict]:

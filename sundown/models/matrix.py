@@ -16,7 +16,7 @@ LABEL = "label"
 FOLD = "fold"
 
 # Learners pass over the rows hundreds of times, so a task gets enough rows to be worth starting.
-FEWEST_TASK_ROWS = 20_000
+FEWEST_TASK_ROWS = 8000
 MOST_TASK_ROWS = 1_000_000
 
 

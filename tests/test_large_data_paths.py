@@ -2,10 +2,12 @@
 
 import re
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from sundown.domain import CIRCUIT, COMPLETED, ORDER, STARTED
 from sundown.operators.encoding import OneHotEncoder, TargetEncoder
 from sundown.operators.joins import attach, restrict
 from sundown.plans import extracts, features, inputs
@@ -69,6 +71,20 @@ def test_an_extract_pushes_its_months_down_and_reduces_both_sides_first(spark, t
     assert "GreaterThanOrEqual(prod_yr_mth,202501)" in plan and plan.count("row_number(), 1, Partial") == 2
 
 
+def test_a_circuit_with_very_many_orders_is_split_in_the_join(spark, tiny):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    warehouse = inputs.extracts(session, tiny)
+    circuit, ordinary_rows = warehouse.closed().first().cir_id, warehouse.closed().count()
+    dates = {"report_date": date(2024, 2, 1), STARTED: date(2024, 1, 1), COMPLETED: date(2024, 1, 9)}
+    orders = session.range(60_000).select(F.md5(F.col("id").cast("string")).alias(ORDER))
+    orders = orders.withColumns({name: F.lit(value) for name, value in (dates | {CIRCUIT: circuit}).items()})
+    closed = replace(warehouse, snapshots=warehouse.snapshots.unionByName(orders, allowMissingColumns=True)).closed()
+    assert closed.toArrow().num_rows == ordinary_rows + 60_000 and "SortMergeJoin(skew=true)" in plan_of(closed)
+
+
 def test_sampled_keys_filter_the_circuits_before_any_shuffle(spark, tiny):
     warehouse = inputs.extracts(spark, tiny)
     tree = plan_of(warehouse.only(warehouse.labelled()).labelled()).partition("\n\n")[0]

@@ -90,7 +90,7 @@ def test_written_reports_can_be_read_back(spark, tmp_path):
 
 def test_reporting_queries_leave_their_files(spark, tiny, tmp_path):
     runs = evaluation.duration_range_report(spark, tiny, str(tmp_path)).select("run_ts").distinct().count()
-    summaries = [path.read_text() for path in tmp_path.glob("run_summaries_*/run=*/*.txt")]
+    summaries = [path.read_text() for path in tmp_path.glob("run_summaries/*/run=*/*.txt")]
     assert len(summaries) == runs and all("rows: " in text and "181-365 days: " in text for text in summaries)
 
     feedback.feedback_report(spark, tiny, str(tmp_path))
