@@ -1,6 +1,6 @@
 """Queries that sample, split, fill, encode, scale and trim rows for training.
 
-What they learn comes from the training months alone and is stored, so later months are treated the same way.
+Those that learn from the training months store what they learn, so later months can be treated the same way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,9 +124,10 @@ def iqr_outlier_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_outliers_in_turn(_circuit_columns(spark, data_dir, *MEASURES), MEASURES)
 
 
-def iqr_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def iqr_outlier_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Name each row's outlying numbers against fences learned together on the training months."""
     circuits = _circuit_columns(spark, data_dir, *MEASURES)
     fences = Fences.fit(circuits.where(TRAINING_MONTHS.within()), MEASURES)
+    fences.save(spark, new_state(spark, output, "outlier_fences"))
     flagged = circuits.select(*CIRCUIT_KEY, fences.outlying().alias("outlying"))
     return flagged.withColumn("is_outlier", F.size("outlying") > 0)

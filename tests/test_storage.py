@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sundown.domain import FORECAST_MONTH, Months
 from sundown.operators.imputation import TypicalValues
+from sundown.operators.outliers import Fences
 from sundown.operators.scaling import Scaler
 from sundown.plans import experiments, experiments_sql, extracts, features, inputs, preparation, uploads
 from sundown.sources import files, schemas
@@ -51,6 +52,13 @@ def test_the_newest_stored_state_repeats_its_query(spark, odd, tmp_path, query,
     assert_same_rows(state.transform(source(spark, odd)).select(*result.columns), result)
 
 
+def test_stored_fences_flag_the_same_rows(spark, odd, tmp_path):
+    flags = preparation.iqr_outlier_flags(spark, odd, str(tmp_path)).drop("outlying")
+    fences = Fences.load(spark, files.newest_state(spark, str(tmp_path), "outlier_fences"))
+    flagged_again = inputs.circuits(spark, odd).withColumn("is_outlier", fences.is_outlier())
+    assert_same_rows(flagged_again.select(*flags.columns), flags)
+
+
 def test_a_rerun_replaces_the_training_extract(spark, tiny, tmp_path):
     whole = extracts.training_extract(spark, tiny, str(tmp_path))
     one_month = extracts.training_extract(spark, tiny, str(tmp_path), Months(202406, 202406))
