@@ -3,10 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sundown.llm import line_dedup, secret_scan, sharding
+from sundown.llm import line_dedup, packing, secret_scan, sharding
 from sundown.llm.columns import DOC_ID, TEXT, text_or_empty
+from sundown.llm.domains import DOMAIN, DomainClassifier
+from sundown.llm.embedding_dedup import embedding_duplicates
+from sundown.llm.language import LANG, LanguageModel
+from sundown.llm.mixing import SOURCE, Mixture, Targets
+from sundown.llm.near_dedup import near_duplicates
+from sundown.llm.nearest import nearest_neighbours
+from sundown.llm.tokens import tokenizer_file
+from sundown.llm.toxicity import ToxicityModel
+from sundown.llm.vectors import VEC_ID
 
 SHARDS = 16
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+TOKENIZER = "word_bpe_49k.json"
+LOW_QUALITY = "low_quality"
+# Half of the tokens, no document twice, little low-quality text, and small languages and sources lifted.
+MIXTURE_TARGETS = Targets(domains={LOW_QUALITY: 0.05}, smoothing=0.5, budget=0.5, max_rate=1.0)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -45,3 +60,65 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = F.sha2(text_or_empty(f"document.{TEXT}"), 256).alias("kept_sha256")
     cleaned = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
     return cleaned.select(f"document.{DOC_ID}", "n_lines", "n_dropped", digest)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return embedding_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of them marked ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(4) == 2
+    prediction = LanguageModel.train(docs.where(~held_out)).predict().alias("prediction")
+    return docs.select(DOC_ID, held_out.alias("held_out"), prediction).select(DOC_ID, "held_out", "prediction.*")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
+    return packing_plan(read_corpus_table(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies (five-word shingles, 75 %), and whether it is the one kept."""
+    return near_duplicates(read_corpus_table(spark, data_dir)).drop("text_hash")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for those whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col(VEC_ID) % QUERY_EVERY == 0), embeddings, NEIGHBOURS)
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, its rate under ``MIXTURE_TARGETS``, and how often it is drawn."""
+    docs = read_corpus_table(spark, data_dir).select(DOC_ID, TEXT, LANG, SOURCE)
+    mixture = fit_mixture(docs, read_corpus_table(spark, data_dir, "labels"))
+    posteriors = F.map_from_arrays(F.lit(mixture.classifier.domains), "posterior").alias("posteriors")
+    rated = mixture.rate_documents(docs)
+    return rated.select(f"document.{DOC_ID}", f"document.{SOURCE}", "n_tokens", "rate", "copies", posteriors)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the fifth of them marked ``held_out``."""
+    docs, held_out = read_corpus_table(spark, data_dir), _fold(5) == 0
+    model = ToxicityModel.train(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select(DOC_ID, held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """The placed pieces of ``docs``, with a checksum instead of their ids, which therefore aren't shuffled."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER))
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def fit_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """The domains are low-quality text and the good text of each language, as far as ``labels`` tells them apart."""
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col(LANG)).alias(DOMAIN)
+    labelled = labels.select(DOC_ID, "quality").join(docs.select(DOC_ID, LANG), DOC_ID).select(DOC_ID, domain)
+    return Mixture.fit(docs, DomainClassifier.train(docs, labelled), MIXTURE_TARGETS)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col(DOC_ID).cast("string").cast("binary")) % folds
