@@ -34,12 +34,13 @@ class HammingIndex:
     def fit(cls, sample: np.ndarray, population: int, cosine: float, recall: float, seed: int = 0) -> Self:
         """Keys get longer with the ``population``, so that buckets stay small. Tables are then added, each rotation
         giving the bits for a few, until they find the share ``recall`` of trial pairs at exactly ``cosine``. Where that
-        takes too many tables, the keys are shortened.
+        takes too many tables, the keys are shortened. Rotations flatter the vectors that they were learned from, so the
+        trial pairs come from the other half of the sample.
         """
         generator, directions = np.random.default_rng(seed), unit_rows(sample)
         centre = directions.mean(axis=0)
-        learned = _projections(directions - centre, generator)
-        one, other = (side - centre for side in _trial_pairs(directions, cosine, generator))
+        learned = _projections(directions[1::2] - centre, generator)
+        one, other = (side - centre for side in _trial_pairs(directions[::2], cosine, generator))
         projections, differing = [], np.zeros((TRIAL_PAIRS, 0), bool)
         key_bits = int(np.clip(math.ceil(math.log2(population / VECTORS_PER_BUCKET)), *KEY_BITS))
         tables, found = 0, np.zeros(TRIAL_PAIRS, bool)
