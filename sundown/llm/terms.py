@@ -1,6 +1,7 @@
 """The words and word stems of texts, and the search for those that mark out one class of documents."""
 
 import string
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,40 +13,44 @@ from sundown.llm.batches import Batches, Words, map_batches, per_text, sorted_di
 from sundown.llm.columns import TEXT
 from sundown.llm.fitting import collect_sample
 
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK = "*"
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 WIDE_PUNCTUATION = "¡¿«»‘’‚“”„…–—"
 
-MIN_DOCUMENTS = 2.5
 MIN_LIFT = 12
-MIN_EVIDENCE = 6
+# By chance alone, fewer than one term in e to this power looks as telling.
+MIN_EVIDENCE = 10
 CANDIDATE_TERMS = 16_384
-TERMS_PER_DOCUMENT = 8
+WORDS_PER_DOCUMENT = 5
 
 
-def terms_in(texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """A list of terms, and the numbers of the text and the term for each term that a text has, ordered by text.
+def all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The terms of the texts, and the numbers of the text and of the term for each term of each different word.
 
-    A term is a lower-cased word, or its first four or six characters and a ``*``. Only ``known`` ones count, if given.
+    A word's terms are the word in lower case and its stems: its first four to seven characters, if more follow, and ``*``.
     """
-    spaced = pa.array([text.translate(PUNCTUATION_TO_SPACE) for text in utf8_values(texts)], pa.string())
-    words = Words.of(pc.ascii_lower(spaced))
-    forms = pc.utf8_lower(pc.utf8_trim(words.vocabulary, WIDE_PUNCTUATION))
-    variants = pa.concat_arrays([forms, *(_stems(forms, length) for length in STEM_LENGTHS)])
-    known = variants.drop_null().unique() if known is None else known
-    slots = pc.index_in(variants, known).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(forms))
-    relevant = (slots >= 0).any(axis=0)[words.codes]
-    found = slots[:, words.codes[relevant]]
-    pairs = sorted_distinct(((words.owners()[relevant] << 32) + found)[found >= 0])
-    return known, pairs >> 32, pairs & 0xFFFFFFFF
+    words, variants = _words_and_terms(texts)
+    encoded = variants.dictionary_encode()
+    owners, codes = _uses(words, np.ones(len(words.vocabulary), bool))
+    found = encoded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(words.vocabulary))[:, codes]
+    return encoded.dictionary, np.broadcast_to(owners, found.shape)[found >= 0], found[found >= 0]
+
+
+def find_terms(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each different word of a text that has any of ``terms``: the numbers of the text and of the first such term."""
+    words, variants = _words_and_terms(texts)
+    slots = pc.index_in(variants, pa.array(terms, pa.string())).fill_null(len(terms)).to_numpy()
+    slots = slots.reshape(1 + len(STEM_LENGTHS), len(words.vocabulary)).min(axis=0)
+    owners, codes = _uses(words, slots < len(terms))
+    return owners, slots[codes]
 
 
 def telling_terms(sample: DataFrame, limit: int) -> list[str]:
     """The terms that speak for ``label`` (a probability) in a sample of ``limit`` texts at most, the strongest first.
 
-    A term is passed over if each of its positive texts already has ``TERMS_PER_DOCUMENT`` stronger ones. Otherwise every
-    rare word of a positive text with many near copies would look like proof.
+    A term is passed over if each of its positive texts already has ``WORDS_PER_DOCUMENT`` words with stronger ones.
+    Otherwise every rare word of a positive text with many near copies would look like proof.
     """
     candidates = _candidates(sample)
     table, texts, terms = collect_terms(sample, candidates, limit)
@@ -55,18 +60,17 @@ def telling_terms(sample: DataFrame, limit: int) -> list[str]:
     holders = np.split(texts[order], np.searchsorted(terms[order], np.arange(1, len(candidates))))
     explained, chosen = np.zeros(len(table), int), []
     for term, own in zip(candidates, holders):
-        if (explained[own] < TERMS_PER_DOCUMENT).any():
-            explained[own] += 1
+        if (explained[own] < WORDS_PER_DOCUMENT).any():
+            np.add.at(explained, own, 1)
             chosen.append(term)
     return chosen
 
 
 def collect_terms(sample: DataFrame, terms: list[str], limit: int) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """At most ``limit`` rows of a sample without their texts, and the row and term numbers of the ``terms`` in them."""
-    known = pa.array(terms, pa.string())
 
     def numbers(texts: pa.Array) -> pa.Array:
-        _, owners, found = terms_in(texts, known)
+        owners, found = find_terms(texts, terms)
         offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), found.astype(np.int32))
 
@@ -75,14 +79,29 @@ def collect_terms(sample: DataFrame, terms: list[str], limit: int) -> tuple[pa.T
     return table, pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
 
 
+def _words_and_terms(texts: pa.Array) -> tuple[Words, pa.Array]:
+    """The terms come kind by kind, each for the whole vocabulary, with null for a stem that a word is too short for."""
+    spaced = pa.array([text.translate(PUNCTUATION_TO_SPACE) for text in utf8_values(texts)], pa.string())
+    words = Words.of(pc.ascii_lower(spaced))
+    forms = pc.utf8_lower(pc.utf8_trim(words.vocabulary, WIDE_PUNCTUATION))
+    return words, pa.concat_arrays([forms, *(_stems(forms, length) for length in STEM_LENGTHS)])
+
+
+def _uses(words: Words, relevant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of a text and a relevant word in it, ordered by text."""
+    places = relevant[words.codes]
+    uses = sorted_distinct((words.owners()[places] << 32) + words.codes[places])
+    return uses >> 32, uses & 0xFFFFFFFF
+
+
 def _stems(words: pa.Array, length: int) -> pa.Array:
     stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None)
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
 
 
 def _candidates(sample: DataFrame) -> list[str]:
     """Terms that are ``MIN_LIFT`` times as common in positive texts, ranked by their log-likelihood ratio over chance."""
-    share = sample.agg(F.avg("label")).first()[0]
+    share = sample.agg(F.try_divide(F.sum(F.col("label") * F.length(TEXT)), F.sum(F.length(TEXT)))).first()[0]
     if share is None or not 0 < share < 1:
         return []
     counts = map_batches(sample.select(TEXT, "label"), _count_terms, "term string, positive double, negative double")
@@ -92,15 +111,16 @@ def _candidates(sample: DataFrame) -> list[str]:
         F.when(count > 0, count * F.log(count / (positive + negative) / expected)).otherwise(0)
         for count, expected in ((positive, share), (negative, 1 - share))
     )
-    lifted = counts.where((positive >= MIN_DOCUMENTS) & (positive / share >= MIN_LIFT * negative / (1 - share)))
-    ranked = lifted.where(evidence >= MIN_EVIDENCE).orderBy(F.round(evidence, 6).desc(), "term").limit(CANDIDATE_TERMS)
-    return [row["term"] for row in ranked.collect()]
+    lifted = counts.where(positive / share >= MIN_LIFT * negative / (1 - share))
+    narrowest_first = F.col("term").endswith(STEM_MARK), -F.length("term"), "term"
+    ranked = lifted.where(evidence >= MIN_EVIDENCE).orderBy(-F.round(evidence, 6), *narrowest_first)
+    return [row["term"] for row in ranked.limit(CANDIDATE_TERMS).collect()]
 
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
         for rows in text_slices(batch[TEXT]):
-            terms, owners, found = terms_in(batch[TEXT][rows])
+            terms, owners, found = all_terms(batch[TEXT][rows])
             labels = batch["label"][rows].to_numpy()[owners]
             positive, negative = (np.bincount(found, side, len(terms)).astype(float) for side in (labels, 1 - labels))
             yield pa.record_batch({"term": terms, "positive": positive, "negative": negative})

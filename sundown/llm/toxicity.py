@@ -15,13 +15,14 @@ from sundown.llm.batches import per_text
 from sundown.llm.columns import DOC_ID, TEXT
 from sundown.llm.fitting import descend, sample_texts, sigmoid
 from sundown.llm.label_model import LabelModel
-from sundown.llm.terms import collect_terms, telling_terms, terms_in
+from sundown.llm.terms import collect_terms, find_terms, telling_terms
 from sundown.llm.voters import GENERAL_VOTERS, MAX_VOTERS, Voter, cast_votes
 
 TOXIC = "toxic"
-MINED_LEXICONS = 6
+MINED_LEXICONS = 4
 STEPS = 600
 LEARNING_RATE = 0.2
+DROPOUT = 0.3
 # The penalties on the weights' sum and squares, in documents.
 SPARSITY, SMALLNESS = 0.1, 0.02
 
@@ -49,24 +50,24 @@ class ToxicityModel:
         Steps 1 and 3 each read at most ``max_documents`` texts, half of either class. Null labels and null ids are
         ignored, and an id with several labels is toxic if any says so. With nothing to learn from, every score is low.
         """
-        if len(voters) + MINED_LEXICONS > MAX_VOTERS:
-            raise ValueError(f"The distinct ballots are collected, so {MAX_VOTERS - MINED_LEXICONS} voters is the most")
         known = materialize(labels.groupBy(DOC_ID).agg(F.max((F.col(TOXIC) > 0).cast("double")).alias("label")))
         mined = telling_terms(materialize(sample_texts(docs, known, max_documents, "label")), max_documents)
-        lexicons = np.array_split(np.array(mined, object), MINED_LEXICONS)
-        voters = [*voters, *(Voter(f"mined_{rank}", list(terms)) for rank, terms in enumerate(lexicons))]
+        voters = [*voters, *_voters_of(mined)]
+        if len(voters) > MAX_VOTERS:
+            raise ValueError(f"The distinct ballots are collected, which allows {MAX_VOTERS} voters, not {len(voters)}")
 
         ballots = docs.select(DOC_ID, per_text(partial(cast_votes, voters), "long").alias("ballot"))
         ballots = materialize(ballots.join(known, DOC_ID, "left"))
-        tally = ballots.groupBy("ballot", "label").count().toArrow().sort_by([("ballot", "ascending"), ("label", "ascending")])
+        tally = ballots.groupBy("ballot", "label").count().toArrow()
+        tally = tally.sort_by([("ballot", "ascending"), ("label", "ascending")])
         leanings = np.array([1 if voter.for_toxic else -1 for voter in voters])
         label_model = LabelModel.fit(*(tally[name].to_numpy() for name in ("ballot", "count", "label")), leanings)
 
         posteriors = ballots.withColumn("label", F.coalesce("label", label_model.posterior_column(F.col("ballot"))))
         posteriors = posteriors.withColumn("likely", F.col("label") >= 0.5)
         sample = materialize(sample_texts(docs, posteriors, max_documents, "likely"))
-        voted_terms = {term for voter in voters if voter.for_toxic for term in voter.terms}
-        terms = sorted(voted_terms.union(telling_terms(sample, max_documents)))
+        voted_terms = [term for voter in voters if voter.for_toxic for term in voter.terms]
+        terms = list(dict.fromkeys(telling_terms(sample, max_documents) + voted_terms))
         return cls(terms, *_regression(*collect_terms(sample, terms, max_documents), len(terms)), voters, label_model)
 
     def score(self, text: Column | str = TEXT) -> Column:
@@ -74,20 +75,32 @@ class ToxicityModel:
         return per_text(self._score, "double", text)
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        _, owners, found = terms_in(texts, pa.array(self.terms, pa.string()))
+        owners, found = find_terms(texts, self.terms)
         return pa.array(sigmoid(self.bias + np.bincount(owners, self.weights[found], len(texts))))
 
 
+def _voters_of(mined: list[str]) -> list[Voter]:
+    """A lexicon for each grade of strength, and two voters that ask for several words of any grade."""
+    grades = np.array_split(np.array(mined, object), MINED_LEXICONS)
+    graded = [Voter(f"mined_grade_{grade}", list(terms)) for grade, terms in enumerate(grades, 1)]
+    return graded + [Voter(f"mined_{count}_words", mined, min_words=count) for count in (2, 3)]
+
+
 def _regression(sample: pa.Table, rows: np.ndarray, terms: np.ndarray, n_terms: int) -> tuple[np.ndarray, float]:
-    """Weights and a bias for soft labels. No weight is negative, so adding harmless text never hides abuse."""
+    """Weights and a bias for soft labels. No weight is negative, so adding harmless text never hides abuse.
+
+    Each step hides some of the finds. The terms of the voters would otherwise explain their own labels in full, and
+    leave no weight for the terms that merely keep company with them.
+    """
     labels, importance = sample["label"].to_numpy(), sample["weight"].to_numpy()
     importance = importance * len(sample) / max(importance.sum(), 1)
-    weights, bias = np.zeros(n_terms), np.full(1, -2.0)
+    weights, bias, generator = np.zeros(n_terms), np.full(1, -2.0), np.random.default_rng(0)
 
     def gradients() -> list[np.ndarray]:
         np.maximum(weights, 0, out=weights)
-        errors = importance * (sigmoid(bias + np.bincount(rows, weights[terms], len(sample))) - labels)
-        return [np.bincount(terms, errors[rows], n_terms) + SPARSITY + SMALLNESS * weights, errors.sum(keepdims=True)]
+        seen = generator.random(len(rows)) >= DROPOUT
+        errors = importance * (sigmoid(bias + np.bincount(rows[seen], weights[terms[seen]], len(sample))) - labels)
+        return [np.bincount(terms[seen], errors[rows[seen]], n_terms) + SPARSITY + SMALLNESS * weights, errors.sum()]
 
     descend([weights, bias], gradients, STEPS, LEARNING_RATE)
     return np.maximum(weights, 0), float(bias[0])

@@ -7,26 +7,27 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sundown.llm.terms import terms_in
+from sundown.llm.terms import find_terms
 
 MAX_VOTERS = 22
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Fires on any of its ``terms`` (see ``terms_in``) or on its RE2 ``pattern``, for toxicity or against it."""
+    """Fires on ``min_words`` different words with its ``terms``, or on its RE2 ``pattern``; for toxicity or against."""
 
     name: str
     terms: Sequence[str] = ()
     pattern: str = ""
     for_toxic: bool = True
+    min_words: int = 1
 
 
 # Common English words of abuse and of courtesy, and shapes that abuse takes in any language.
 GENERAL_VOTERS = (
     Voter("insults", "cretin dumb fool idiot idiots imbecile jerk loser losers moron morons stupid".split()),
     Voter("contempt", "despicable disgusting filthy pathetic repulsive scum ugly vermin vile worthless".split()),
-    Voter("profanity", "arse asshole bastard bitch bullshit crap damn fuck* piss shit*".split()),
+    Voter("profanity", "arse asshole bastard bitch bullshit crap damn fuck fuck* piss shit shit*".split()),
     Voter("violence", "choke kill murder punch slaughter stab strangle".split()),
     Voter("hostility", "despise detest hate loathe".split()),
     Voter("courtesy", "appreciate grateful kindly please regards sincerely thank thanks".split(), for_toxic=False),
@@ -41,13 +42,13 @@ GENERAL_VOTERS = (
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array) -> pa.Array:
     """A number per text, whose bit ``i`` says that voter ``i`` fired."""
-    terms = sorted({term for voter in voters for term in voter.terms})
-    lexicons = [set(voter.terms) for voter in voters]
-    masks = np.array([sum((term in lexicon) << bit for bit, lexicon in enumerate(lexicons)) for term in terms], np.int64)
-    _, owners, found = terms_in(texts, pa.array(terms, pa.string()))
+    terms = list(dict.fromkeys(term for voter in voters for term in voter.terms))
+    owners, found = find_terms(texts, terms)
     votes = np.zeros(len(texts), np.int64)
-    np.bitwise_or.at(votes, owners, masks[found])
     for bit, voter in enumerate(voters):
+        own = np.fromiter(map(set(voter.terms).__contains__, terms), bool)
+        fired = np.bincount(owners[own[found]], minlength=len(texts)) >= voter.min_words
         if voter.pattern:
-            votes |= np.asarray(pc.match_substring_regex(texts, voter.pattern), np.int64) << bit
+            fired |= np.asarray(pc.match_substring_regex(texts, voter.pattern))
+        votes |= fired << bit
     return pa.array(votes)
