@@ -49,6 +49,19 @@ def map_batches(rows: DataFrame, kernel: Callable[[Batches], Iterable[pa.RecordB
     return rows.mapInArrow(lambda batches: _merged(kernel(batches)), schema)
 
 
+def row_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The rows again, at most ``SLICE_ROWS`` at a time and, if they have texts, cut as ``text_slices`` does."""
+    for batch in batches:
+        if TEXT in batch.column_names:
+            yield from (batch[rows] for rows in text_slices(batch[TEXT]))
+        else:
+            yield from (batch.slice(start, SLICE_ROWS) for start in range(0, len(batch), SLICE_ROWS))
+
+
+def map_slices(rows: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    return map_batches(rows, lambda batches: map(kernel, row_slices(batches)), schema)
+
+
 def map_runs(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], kernel: Callable[[Batches], Batches], schema: str
 ) -> DataFrame:

@@ -19,7 +19,7 @@ LEARNING_RATE = 0.02
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """All filters are columns of one matrix, as wide as the widest; the narrower ones have zeros for their last bytes."""
+    """All filters are columns of one matrix, in which the narrower ones have zeros for their last bytes."""
 
     embedding: np.ndarray
     filters: np.ndarray
@@ -28,7 +28,9 @@ class ByteNetwork:
     biases: np.ndarray
 
     @classmethod
-    def train(cls, windows: np.ndarray, labels: np.ndarray, filters_per_width: int = FILTERS_PER_WIDTH, seed: int = 0) -> Self:
+    def train(
+        cls, windows: np.ndarray, labels: np.ndarray, filters_per_width: int = FILTERS_PER_WIDTH, seed: int = 0
+    ) -> Self:
         """Learn the ``labels`` (0 and up) of rows of bytes. Half of each batch is cut short, like the end of a text."""
         generator, classes = np.random.default_rng(seed), labels.max() + 1
         taps = np.arange(max(WIDTHS) * CHANNELS)[:, None] < np.repeat(WIDTHS, filters_per_width) * CHANNELS
@@ -59,7 +61,7 @@ class ByteNetwork:
         return softmax(np.maximum(pooled - self.thresholds, 0).astype(np.float64) @ self.weights + self.biases)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean cross-entropy, in the order of the fields. Only the position that wins a pooling passes any on."""
+        """Of the mean cross-entropy, in the order of the fields. Only a pooling's winner passes any on."""
         patches, rows = self._patches(windows), np.arange(len(windows))[:, None]
         responses = self._responses(patches)
         winners, features = responses.argmax(axis=2).T, np.maximum(responses.max(axis=2).T - self.thresholds, 0)

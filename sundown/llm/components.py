@@ -9,9 +9,9 @@ from sundown.execution import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it can reach, for each node that is linked to another one.
 
-    ``links`` has two columns of ids; direction, repeats, loops and nulls don't matter. The steps grow with the logarithm
-    of the largest component. A node's neighbours are never gathered: their minimum is aggregated, stored and joined
-    back, which lets Spark split the join of a hub. Every step is checkpointed in the shared folder.
+    ``links`` has two columns of ids; direction, repeats, loops and nulls don't matter. The steps grow with the
+    logarithm of the largest component. A node's neighbours are never gathered: their minimum is aggregated, stored and
+    joined back, which lets Spark split the join of a hub. Every step is checkpointed in the shared folder.
     """
     edges = links.toDF("one", "other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     edges = materialize(edges.where("high > low").distinct())

@@ -60,7 +60,7 @@ class DomainClassifier:
 
 
 def _features(words: Words) -> np.ndarray:
-    """The roots of the shares of a text's words that fall into each bucket: a vector of length 1, whatever the text's."""
+    """The roots of the shares of a text's words that fall into each bucket, which make a unit vector."""
     cells = words.owners() * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).astype(np.int64)
     counts = np.bincount(cells, minlength=len(words.counts()) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     return np.sqrt(counts / np.maximum(words.counts(), 1)[:, None])

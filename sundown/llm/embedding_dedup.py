@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown.execution import materialize
-from sundown.llm.batches import SLICE_ROWS, Batches, binary_rows, byte_matrix, list_rows, map_batches, map_tiles, number_matrix
+from sundown.llm.batches import binary_rows, byte_matrix, list_rows, map_slices, map_tiles, number_matrix
 from sundown.llm.components import connected_components
 from sundown.llm.groups import TILE, flood, home_block, into_tiles, shared_groups
 from sundown.llm.hamming_index import HammingIndex
@@ -36,8 +36,8 @@ def embedding_duplicates(
     """
     digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")))
     vectors = usable_vectors(embeddings).withColumn("digest", digest)
-    distinct = vectors.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    distinct = materialize(distinct)
+    per_vector = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    distinct = materialize(vectors.groupBy("digest").agg(*per_vector))
     links = embeddings.sparkSession.createDataFrame([], LINKS)
     if (population := distinct.count()) > 1:
         index = HammingIndex.fit(sample_vectors(distinct, max_sample), population, cosine, recall)
@@ -58,7 +58,7 @@ def embedding_duplicates(
 
 
 def _links(vectors: DataFrame, index: HammingIndex, cosine: float) -> DataFrame:
-    coded = map_batches(vectors.select("id", "vector"), partial(_encode, index), "id long, code binary, keys array<int>")
+    coded = map_slices(vectors.select("id", "vector"), partial(_encode, index), "id long, code binary, keys array<int>")
     entries = materialize(coded).selectExpr("id", "code", "posexplode(keys) AS (table, key)")
     entries = entries.selectExpr(f"shiftleft(BIGINT(table), {TABLE_SHIFT}) + key AS group", "id", "code", "1 AS weight")
     buckets = shared_groups(entries, VECTORS_PER_BLOCK).withColumn("block", home_block())
@@ -68,12 +68,9 @@ def _links(vectors: DataFrame, index: HammingIndex, cosine: float) -> DataFrame:
     return map_tiles(tiles, TILE, partial(_rerank, index, cosine), LINKS)
 
 
-def _encode(index: HammingIndex, batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            rows = batch.slice(start, SLICE_ROWS)
-            codes = index.codes(number_matrix(rows["vector"]))
-            yield pa.record_batch({"id": rows["id"], "code": binary_rows(codes), "keys": list_rows(index.keys(codes))})
+def _encode(index: HammingIndex, rows: pa.RecordBatch) -> pa.RecordBatch:
+    codes = index.codes(number_matrix(rows["vector"]))
+    return pa.record_batch({"id": rows["id"], "code": binary_rows(codes), "keys": list_rows(index.keys(codes))})
 
 
 def _retrieve(index: HammingIndex, block: pa.RecordBatch) -> pa.RecordBatch:

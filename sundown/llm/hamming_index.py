@@ -21,7 +21,7 @@ TRIAL_PAIRS = 8192
 class HammingIndex:
     """Codes are signs of ``(direction - centre) @ projection``. Table ``t`` is keyed by the ``t``-th ``key_bits`` bits.
 
-    Two vectors are candidates if they share a key in some table and their whole codes differ in ``radius`` bits at most.
+    Two vectors are candidates if they share a key in some table and their codes differ in ``radius`` bits at most.
     """
 
     centre: np.ndarray
@@ -82,7 +82,7 @@ def _projections(centred: np.ndarray, generator: np.random.Generator) -> Iterato
         yield principal @ rotation
 
 
-def _trial_pairs(directions: np.ndarray, cosine: float, generator: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _trial_pairs(directions: np.ndarray, cosine: float, generator: np.random.Generator) -> tuple[np.ndarray, ...]:
     """Directions from the sample, and the same turned roughly towards others until they are at ``cosine``."""
     one, aim = directions[generator.integers(len(directions), size=(2, TRIAL_PAIRS))]
     aim = aim + 0.1 * unit_rows(generator.standard_normal(one.shape))

@@ -22,8 +22,8 @@ PRIOR_DOCUMENTS = 1.0
 class LabelModel:
     """``rates[class, voter, parent fired]`` is the chance that a voter fires. A root is its own parent, and ignores it.
 
-    ``precisions`` is each voter's share of positive documents among those it fires on, and ``correlations`` that of every
-    two voters within a class.
+    ``precisions`` is each voter's share of positive documents among those it fires on, and ``correlations`` has
+    the correlation of every two voters within a class.
     """
 
     prior: float

@@ -37,8 +37,8 @@ class LanguageModel:
         nothing; if there are no others, the model knows no language. ``doc_id`` only helps to draw the sample.
         """
         drawn = thin(labelled.select(DOC_ID, TEXT, F.col(LANG).cast("string")), max_documents, LANG, [DOC_ID, TEXT])
-        excerpts = drawn.where(F.col(TEXT).rlike(LETTER)).select(LANG, "draw", per_text(_excerpts, "binary").alias("bytes"))
-        sample = collect_sample(excerpts, max_documents)
+        excerpts = per_text(_excerpts, "binary").alias("bytes")
+        sample = collect_sample(drawn.where(F.col(TEXT).rlike(LETTER)).select(LANG, "draw", excerpts), max_documents)
         if not len(sample):
             return cls([], None)
         languages, labels = np.unique(sample[LANG].to_pylist(), return_inverse=True)

@@ -73,9 +73,17 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def remove_shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """The same rows and columns, with the shared lines taken out of ``text``."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents)).select("document.*")
+def remove_shared_lines(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS, keep_emptied: bool = True
+) -> DataFrame:
+    """The same rows and columns, with the shared lines taken out of ``text``.
+
+    Without ``keep_emptied``, a document goes if it loses lines and has only white space left.
+    """
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents))
+    if not keep_emptied:
+        cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.btrim(f"document.{TEXT}", F.lit(WHITE_SPACE)) != ""))
+    return cleaned.select("document.*")
 
 
 def _lines(text: str) -> Column:

@@ -1,8 +1,8 @@
 """Sample a corpus so that its domains and sources get their target shares of the tokens.
 
 A document belongs wholly to its source, but to each domain only by its posterior. Its rate is how often it is expected
-in the mixture, so a domain's expected tokens are the sum of rate x tokens x posterior. The rates are fitted to the targets
-by projected gradient descent on the squared misses, with one distributed pass over a narrow table per step.
+in the mixture, so a domain's expected tokens are the sum of rate x tokens x posterior. The rates are fitted to the
+targets by projected gradient descent on the squared misses, with one distributed pass over a narrow table per step.
 
 A step moves every rate by its document's memberships times one small vector. The list of those vectors therefore
 determines all rates: no rate is stored between steps, and none has to be joined to the texts afterwards.
@@ -54,7 +54,7 @@ class Targets:
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. ``wanted`` and ``expected`` are tokens for each domain, for the pooled sources, and for ``sources``."""
+    """Fitted rates. ``wanted`` and ``expected`` are the tokens of the domains, the pool and ``sources``."""
 
     classifier: DomainClassifier
     sources: list[str]
@@ -73,11 +73,11 @@ class Mixture:
         max_steps: int = 100,
         own_sources: int = 255,
     ) -> Self:
-        """Fit on all documents, until no total misses by over ``tolerance`` of the mixture or the misses stop shrinking.
+        """Fit on all documents, until no total misses by over ``tolerance`` of the mixture or progress stalls.
 
-        Targets that rates from 0 to ``max_rate`` can't reach are approached as closely as they allow; compare ``wanted``
-        with ``expected``. Named sources and the ``own_sources`` largest have their own targets. Any others, and null,
-        are pooled into one source. Without any tokens there is nothing to fit, and every rate is the budget.
+        Targets that rates from 0 to ``max_rate`` can't reach are approached as closely as they allow; compare
+        ``wanted`` with ``expected``. Named sources and the ``own_sources`` largest have their own targets. Any others,
+        and null, are pooled into one source. Without any tokens there is nothing to fit, and every rate is the budget.
         """
         read = per_text(lambda texts: _struct(*classifier.read(texts)), "n_tokens long, posterior array<double>")
         table = materialize(docs.select(F.col(SOURCE).cast("string"), read.alias("read")).select(SOURCE, "read.*"))
@@ -89,7 +89,7 @@ class Mixture:
         return mixture._descend(table, tolerance, max_steps)
 
     def rate_documents(self, docs: DataFrame, seed: str = "mixture") -> DataFrame:
-        """For every row: ``document`` (all its columns), ``n_tokens``, ``posterior``, ``rate`` and the ``copies`` drawn.
+        """For every row: ``document`` (all its columns), ``n_tokens``, ``posterior``, ``rate`` and ``copies``.
 
         ``copies`` is the rate rounded up or down at random, by a hash of the id and the text. Null and empty texts have
         no tokens but a rate like any other. Repeated rows all count and draw alike, and ids may be null.

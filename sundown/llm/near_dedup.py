@@ -105,8 +105,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     document, with the text whose hash is smallest; rows without an id aren't documents and get no row. No rows give no
     rows. Other columns are ignored.
     """
-    sketch = per_text(minhash.sketches, "n_shingles long, digest binary, signature binary").alias("sketch")
-    rows = docs.where(F.isnotnull(DOC_ID)).select(F.col(DOC_ID).cast("long").alias("id"), text_hash().alias("text_hash"), sketch)
+    sketch = per_text(minhash.sketches, "n_shingles long, digest binary, signature binary")
+    rows = docs.where(F.isnotnull(DOC_ID)).select(_node(), text_hash().alias("text_hash"), sketch.alias("sketch"))
     sketched = materialize(_least_per(rows.select("id", "text_hash", "sketch.*"), "id"))
     distinct = materialize(_least_per(sketched.where("n_shingles > 0"), "digest"))
 
@@ -117,14 +117,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     candidates = materialize(clusters.join(distinct.select("id", "text_hash", "n_shingles"), "id"))
 
     texts = _rows_of(docs.select(DOC_ID, TEXT), candidates.withColumnRenamed("id", DOC_ID))
-    sets = texts.select(F.col(DOC_ID).cast("long").alias("id"), per_text(minhash.packed_sets, "binary").alias("payload"))
+    sets = texts.select(_node(), per_text(minhash.packed_sets, "binary").alias("payload"))
     members = shared_groups(_groups_to_confirm(candidates, buckets), SHINGLES_PER_BLOCK).join(sets, "id")
     components = connected_components(spanning_links(members, minhash.compare_sets))
 
     classes = distinct.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return sketched.join(classes, "digest", "left").selectExpr(
-        f"id AS {DOC_ID}", "n_shingles", "coalesce(component, id) AS component_id", "component_id = id AS kept", "text_hash"
-    )
+    grouping = "coalesce(component, id) AS component_id", "component_id = id AS kept"
+    return sketched.join(classes, "digest", "left").selectExpr(f"id AS {DOC_ID}", "n_shingles", *grouping, "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -133,20 +132,24 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return _rows_of(docs, keepers).union(docs.where(F.isnull(DOC_ID)))
 
 
+def _node() -> Column:
+    return F.col(DOC_ID).cast("long").alias("id")
+
+
 def _least_per(rows: DataFrame, key: str) -> DataFrame:
     others = [name for name in rows.columns if name != key]
     return rows.groupBy(key).agg(F.min(F.struct(*others)).alias("least")).select(key, "least.*")
 
 
 def _rows_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each wanted id and text hash. Repeats go in the order that the join has sorted them in."""
+    """One row of ``docs`` for each wanted id and text hash. Dropping repeats reuses the order of the join."""
     key = [DOC_ID, "text_hash"]
     rows = docs.select(DOC_ID, text_hash().alias("text_hash"), F.struct("*").alias("row"))
     return rows.join(wanted.select(*key).hint("merge"), key, "left_semi").dropDuplicates(key).select("row.*")
 
 
 def _groups_to_confirm(candidates: DataFrame, buckets: DataFrame) -> DataFrame:
-    """A small or dense cluster is one group, so that its sets travel once. A long chain is confirmed bucket by bucket."""
+    """A small or dense cluster is one group, so that its sets travel once. A long chain goes by its buckets."""
     members = buckets.join(candidates, "id")
     work = members.groupBy("component").agg(F.sum("size").alias("pairs"), F.count_distinct("id").alias("members"))
     chains = materialize(work.where(f"members > {SETS_PER_BLOCK} AND pairs / members < members"))

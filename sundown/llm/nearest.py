@@ -1,8 +1,8 @@
 """Largest inner products through randomly rotated one-bit codes with error bounds (Gao and Long, 2024).
 
 A code and two scalars give an estimate of an inner product and a margin around it. Only vectors whose estimate plus
-margin reaches a query's current ``k``-th best are multiplied out exactly. Each task holds one block of queries and streams
-one stripe of the index past it, so the work is queries times vectors, in bounded memory.
+margin reaches a query's current ``k``-th best are multiplied out exactly. Each task holds one block of queries and
+streams one stripe of the index past it, so the work is queries times vectors, in bounded memory.
 """
 
 import math
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sundown.llm.batches import SLICE_ROWS, Batches, binary_rows, byte_matrix, map_batches, map_runs, number_matrix
+from sundown.llm.batches import Batches, binary_rows, byte_matrix, map_runs, map_slices, number_matrix, row_slices
 from sundown.llm.vectors import VEC_ID, sample_vectors, unit_rows, usable_vectors
 
 MIN_CODE_BITS = 256
@@ -43,7 +43,8 @@ class OneBitQuantiser:
     def fit(cls, sample: np.ndarray, seed: int = 0) -> Self:
         dimensions = sample.shape[1]
         bits = max(MIN_CODE_BITS, 64 * math.ceil(dimensions / 64))
-        return cls(sample.mean(axis=0), np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions))).Q.T)
+        rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, dimensions))).Q
+        return cls(sample.mean(axis=0), rotation.T)
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The packed codes, the scales that make estimates unbiased, and the margins for a query of length 1."""
@@ -72,8 +73,8 @@ def nearest_neighbours(queries: DataFrame, embeddings: DataFrame, k: int, max_sa
     query gets all vectors if there are no more than ``k``. The codes' centre is the mean of at most ``max_sample``
     vectors; all are indexed.
 
-    Vectors that ``usable_vectors`` leaves out take no part on either side, and rows that share an id count once. No rows
-    give no rows. Other columns are ignored.
+    Vectors that ``usable_vectors`` leaves out take no part on either side, and rows that share an id count once.
+    No rows give no rows. Other columns are ignored.
     """
     vectors = usable_vectors(embeddings)
     found = embeddings.sparkSession.createDataFrame([], FOUND)
@@ -84,7 +85,7 @@ def nearest_neighbours(queries: DataFrame, embeddings: DataFrame, k: int, max_sa
         most, fewest = (math.ceil(population / size) for size in STRIPE_VECTORS)
         stripes = min(most, max(fewest, FEWEST_STRIPES))
         schema = f"{vectors.schema.toDDL()}, code binary, scale double, margin double"
-        index = map_batches(vectors, partial(_encode, quantiser), schema)
+        index = map_slices(vectors, partial(_encode, quantiser), schema)
         index = index.withColumn("stripe", _one_of(stripes)).withColumn("block", _each_of(blocks))
         queries = queries.withColumn("block", _one_of(blocks)).withColumn("stripe", _each_of(stripes))
         tiles = queries.unionByName(index, allowMissingColumns=True).withColumn("indexed", F.isnotnull("code"))
@@ -101,13 +102,10 @@ def _each_of(parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
-def _encode(quantiser: OneBitQuantiser, batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), SLICE_ROWS):
-            rows = batch.slice(start, SLICE_ROWS)
-            codes, scales, margins = quantiser.encode(number_matrix(rows["vector"]))
-            columns = {"code": binary_rows(codes), "scale": scales, "margin": margins}
-            yield pa.record_batch({"id": rows["id"], "vector": rows["vector"], **columns})
+def _encode(quantiser: OneBitQuantiser, rows: pa.RecordBatch) -> pa.RecordBatch:
+    codes, scales, margins = quantiser.encode(number_matrix(rows["vector"]))
+    columns = {"code": binary_rows(codes), "scale": scales, "margin": margins}
+    return pa.record_batch({"id": rows["id"], "vector": rows["vector"], **columns})
 
 
 def _search(quantiser: OneBitQuantiser, k: int, tile: Batches) -> Batches:
@@ -121,12 +119,10 @@ def _search(quantiser: OneBitQuantiser, k: int, tile: Batches) -> Batches:
             starts = range(0, len(queries), QUERIES_AT_ONCE)
             leaders = [_Leaders(quantiser, queries.slice(start, QUERIES_AT_ONCE), k) for start in starts]
             continue
-        for batch in batches:
-            for start in range(0, len(batch), SLICE_ROWS):
-                rows = batch.slice(start, SLICE_ROWS)
-                signs, vectors = signs_of(byte_matrix(rows["code"])), number_matrix(rows["vector"])
-                for part in leaders:
-                    part.consider(rows, signs, vectors)
+        for rows in row_slices(batches):
+            signs, vectors = signs_of(byte_matrix(rows["code"])), number_matrix(rows["vector"])
+            for part in leaders:
+                part.consider(rows, signs, vectors)
     return (part.found() for part in leaders)
 
 
@@ -162,5 +158,6 @@ class _Leaders:
         self.ids, self.scores = ids[best], scores[best]
 
     def found(self) -> pa.RecordBatch:
-        columns = {"query_id": np.repeat(self.query_ids, self.k), VEC_ID: self.ids.ravel(), "score": self.scores.ravel()}
-        return pa.record_batch(columns).filter(~np.isneginf(self.scores.ravel()))
+        query_ids, scores = np.repeat(self.query_ids, self.k), self.scores.ravel()
+        found = pa.record_batch({"query_id": query_ids, VEC_ID: self.ids.ravel(), "score": scores})
+        return found.filter(~np.isneginf(scores))

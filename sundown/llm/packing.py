@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown.execution import materialize
-from sundown.llm.batches import Batches, map_batches, map_runs, text_slices
+from sundown.llm.batches import Batches, map_runs, map_slices
 from sundown.llm.columns import DOC_ID, TEXT, text_or_empty
 from sundown.llm.tokens import ID, encoder_for
 
@@ -26,17 +26,18 @@ WAVE_PER_OPEN_BIN = 2
 def cut_pieces(
     docs: DataFrame, tokenizer_path: Path | str, capacity: int = CAPACITY, end_id: int = END_OF_DOCUMENT
 ) -> DataFrame:
-    """A row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian 32-bit numbers).
+    """A row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``.
 
-    A document is its token ids followed by ``end_id``. Only one longer than ``capacity`` is cut, into full pieces and a
-    rest. The tokenizer's file is read here and travels with the job, so executors don't need it.
+    A document is its token ids followed by ``end_id``, as little-endian 32-bit numbers. Only one longer than
+    ``capacity`` is cut, into full pieces and a rest. The tokenizer's file is read here and travels with the job, so
+    executors don't need it.
 
     Null and empty texts are one piece of just ``end_id``. Every row is a document, also with a null or repeated id. No
     rows give no rows. Other columns are ignored.
     """
     kernel = partial(_cut, Path(tokenizer_path).read_text("utf-8"), capacity, end_id)
     texts = docs.select(F.col(DOC_ID).cast("long"), text_or_empty().alias(TEXT))
-    return map_batches(texts, kernel, f"{DOC_ID} long, piece int, start long, length long, ids binary")
+    return map_slices(texts, kernel, f"{DOC_ID} long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:
@@ -111,23 +112,21 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def _cut(definition: str, capacity: int, end_id: int, batches: Batches) -> Batches:
-    encoder, ending, size = encoder_for(definition), np.array(end_id, ID).tobytes(), capacity * ID.itemsize
-    for batch in batches:
-        for rows in text_slices(batch[TEXT]):
-            documents = [ids + ending for ids in encoder.encode(batch[TEXT][rows])]
-            cuts = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), size)]
-            pieces = [documents[row][start : start + size] for row, start in cuts]
-            owners, starts = np.array(cuts).T
-            yield pa.record_batch(
-                {
-                    DOC_ID: batch[DOC_ID][rows].take(owners),
-                    "piece": (starts // size).astype(np.int32),
-                    "start": starts // ID.itemsize,
-                    "length": [len(ids) // ID.itemsize for ids in pieces],
-                    "ids": pieces,
-                }
-            )
+def _cut(definition: str, capacity: int, end_id: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+    ending, size = np.array(end_id, ID).tobytes(), capacity * ID.itemsize
+    documents = [ids + ending for ids in encoder_for(definition).encode(rows[TEXT])]
+    cuts = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), size)]
+    pieces = [documents[row][start : start + size] for row, start in cuts]
+    owners, starts = np.array(cuts).T
+    return pa.record_batch(
+        {
+            DOC_ID: rows[DOC_ID].take(owners),
+            "piece": (starts // size).astype(np.int32),
+            "start": starts // ID.itemsize,
+            "length": [len(ids) // ID.itemsize for ids in pieces],
+            "ids": pieces,
+        }
+    )
 
 
 def _place(capacity: int, open_bins: int, lane: Batches) -> Batches:

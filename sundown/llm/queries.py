@@ -76,7 +76,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens, with a checksum of its ids."""
-    return packing_plan(read_corpus_table(spark, data_dir))
+    return packing.place_pieces(token_pieces(read_corpus_table(spark, data_dir)).drop("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +107,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of ``docs``, with a checksum instead of their ids, which therefore aren't shuffled."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(TOKENIZER))
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of the documents under ``TOKENIZER``, each with a checksum of its ids."""
+    return packing.cut_pieces(docs, tokenizer_file(TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def fit_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:

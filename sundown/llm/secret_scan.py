@@ -33,6 +33,8 @@ class Part:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _SECRET_NAME = "(?i)(?:password|passwd|secret|token|api_?key)"
+_ACCOUNT_NAME = "(?i)(?:user(?:_?name)?|login|account(?:_?name)?|(?:client|app|key)_?id)"
+_SHORT_VALUE = f"{_VALUE}{{1,5}}+(?!{_VALUE})"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
 STRONG_PARTS = (
@@ -43,8 +45,8 @@ STRONG_PARTS = (
 )
 WEAK_PARTS = (
     Part("opaque", SECRET, f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{32,}}=*", check="^(?=.*[0-9])(?=.*[a-z]).*[A-Z]"),
-    Part("short_password", SECRET, rf"(?i)\b(?:(?:pwd|pass){_IS}{_VALUE}+|passw(?:or)?d{_IS}{_VALUE}{{1,5}}+(?!{_VALUE}))"),
-    Part("account", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|account(?:_?name)?|(?:client|app|key)_?id){_IS}[\w.@-]+"),
+    Part("short_password", SECRET, rf"(?i)\b(?:(?:pwd|pass){_IS}{_VALUE}+|passw(?:or)?d{_IS}{_SHORT_VALUE})"),
+    Part("account", IDENTIFIER, rf"{_ACCOUNT_NAME}{_IS}[\w.@-]+"),
     Part("url", ENDPOINT, r"\b[a-z][a-z0-9+]{1,15}://[\w.:@-]+"),
     Part("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_IS}[\w-]+\.[\w.-]+(?::[0-9]+)?"),
 )

@@ -1,10 +1,12 @@
 """Cut a corpus into contiguous shards of nearly equal byte size, with DataFrame operations only."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sundown.execution import materialize
-from sundown.llm.columns import DOC_ID, TEXT, text_or_empty
+from sundown.llm.columns import DOC_ID, TEXT, text_hash, text_or_empty, with_verdicts
 
 SHARD_COLUMNS = ("size", "byte_offset", "shard", "slot")
 
@@ -35,14 +37,23 @@ def assign_shards(rows: DataFrame, shards: int, size: Column | None = None, orde
     )
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
     placed = placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("position") - F.col("first"))
-    carried = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in SHARD_COLUMNS]
-    return placed.select(*carried, *SHARD_COLUMNS)
+    return placed.select(*_carried(rows, but=SHARD_COLUMNS), *SHARD_COLUMNS)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
-    """Write the documents as Parquet to a new folder, with one subfolder ``shard=<n>`` per shard, in slot order."""
-    placed = assign_shards(docs, shards).repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
-    placed.write.partitionBy("shard").parquet(folder)
+    """Write the documents as Parquet to a new folder, with one subfolder ``shard=<n>`` per shard, in slot order.
+
+    The shards are worked out from ids and sizes alone. Repeated rows are all written at the place of the first.
+    """
+    sizes = docs.select(DOC_ID, text_hash().alias("text_hash"), stored_size().alias("size"))
+    first = F.min(F.struct("shard", "slot")).alias("place")
+    placed = with_verdicts(docs, assign_shards(sizes, shards, F.col("size")).groupBy(DOC_ID, "text_hash").agg(first))
+    placed = placed.select(*_carried(docs, but=["shard", "slot"]), "verdict.place.*").repartitionById(shards, "shard")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
+def _carried(rows: DataFrame, but: Sequence[str]) -> list[Column]:
+    return [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in but]
 
 
 def _with_offsets(sized: DataFrame) -> DataFrame:

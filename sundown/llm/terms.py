@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sundown.llm.batches import Batches, Words, map_batches, per_text, sorted_distinct, text_slices, utf8_values
+from sundown.llm.batches import Words, map_slices, per_text, sorted_distinct, utf8_values
 from sundown.llm.columns import TEXT
 from sundown.llm.fitting import collect_sample
 
@@ -28,7 +28,8 @@ WORDS_PER_DOCUMENT = 5
 def all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The terms of the texts, and the numbers of the text and of the term for each term of each different word.
 
-    A word's terms are the word in lower case and its stems: its first four to seven characters, if more follow, and ``*``.
+    A word's terms are the word in lower case and its stems. A stem is its first four to seven characters, if more
+    follow, and a ``*``.
     """
     words, variants = _words_and_terms(texts)
     encoded = variants.dictionary_encode()
@@ -38,7 +39,7 @@ def all_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def find_terms(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each different word of a text that has any of ``terms``: the numbers of the text and of the first such term."""
+    """For each different word of a text that has any of ``terms``: the numbers of the text and the first term."""
     words, variants = _words_and_terms(texts)
     slots = pc.index_in(variants, pa.array(terms, pa.string())).fill_null(len(terms)).to_numpy()
     slots = slots.reshape(1 + len(STEM_LENGTHS), len(words.vocabulary)).min(axis=0)
@@ -100,11 +101,11 @@ def _stems(words: pa.Array, length: int) -> pa.Array:
 
 
 def _candidates(sample: DataFrame) -> list[str]:
-    """Terms that are ``MIN_LIFT`` times as common in positive texts, ranked by their log-likelihood ratio over chance."""
+    """Terms that are ``MIN_LIFT`` times as common in positive texts, by their log-likelihood ratio over chance."""
     share = sample.agg(F.try_divide(F.sum(F.col("label") * F.length(TEXT)), F.sum(F.length(TEXT)))).first()[0]
     if share is None or not 0 < share < 1:
         return []
-    counts = map_batches(sample.select(TEXT, "label"), _count_terms, "term string, positive double, negative double")
+    counts = map_slices(sample.select(TEXT, "label"), _count_terms, "term string, positive double, negative double")
     counts = counts.groupBy("term").agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
     positive, negative = F.col("positive"), F.col("negative")
     evidence = sum(
@@ -117,10 +118,8 @@ def _candidates(sample: DataFrame) -> list[str]:
     return [row["term"] for row in ranked.limit(CANDIDATE_TERMS).collect()]
 
 
-def _count_terms(batches: Batches) -> Batches:
-    for batch in batches:
-        for rows in text_slices(batch[TEXT]):
-            terms, owners, found = all_terms(batch[TEXT][rows])
-            labels = batch["label"][rows].to_numpy()[owners]
-            positive, negative = (np.bincount(found, side, len(terms)).astype(float) for side in (labels, 1 - labels))
-            yield pa.record_batch({"term": terms, "positive": positive, "negative": negative})
+def _count_terms(rows: pa.RecordBatch) -> pa.RecordBatch:
+    terms, owners, found = all_terms(rows[TEXT])
+    labels = rows["label"].to_numpy()[owners]
+    positive, negative = (np.bincount(found, side, len(terms)).astype(float) for side in (labels, 1 - labels))
+    return pa.record_batch({"term": terms, "positive": positive, "negative": negative})

@@ -29,7 +29,7 @@ SPARSITY, SMALLNESS = 0.1, 0.02
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on which of ``terms`` a text has. The voters and their label model are kept for inspection."""
+    """Logistic regression on a text's words with each of ``terms``. The voters and label model stay for inspection."""
 
     terms: list[str]
     weights: np.ndarray
@@ -71,7 +71,7 @@ class ToxicityModel:
         return cls(terms, *_regression(*collect_terms(sample, terms, max_documents), len(terms)), voters, label_model)
 
     def score(self, text: Column | str = TEXT) -> Column:
-        """The probability that a text is toxic, from all of it and nothing else. Null and empty texts get the lowest."""
+        """The probability that a text is toxic, from all of it and nothing else. Null and empty get the lowest."""
         return per_text(self._score, "double", text)
 
     def _score(self, texts: pa.Array) -> pa.Array:

@@ -15,8 +15,8 @@ EMBEDDING = "embedding"
 def usable_vectors(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
     """``id`` and ``vector`` of the rows that have an id and a direction, once per id, stored in the shared folder.
 
-    Vectors that are null or zero, or hold a null or non-finite number, are left out, and so are those whose length isn't
-    ``dimensions``: by default the commonest length. Of several vectors under one id, the smallest counts.
+    Vectors that are null or zero, or hold a null or non-finite number, are left out, and so are those whose length
+    isn't ``dimensions``: by default the commonest length. Of several vectors under one id, the smallest counts.
     """
     finite = F.forall("vector", lambda number: F.abs(number) < float("inf"))
     rows = embeddings.select(F.col(VEC_ID).cast("long").alias("id"), F.col(EMBEDDING).alias("vector"))

@@ -62,7 +62,8 @@ def test_duplicates_among_odd_vectors(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [1e300, 1e299, 0.0]), (3, [0.0, 1.0, 0.0])]
     rows += [(None, [1.0, 0.0, 0.0]), *enumerate(UNUSABLE + UNUSABLE, 10)]
     expected = [(1, 1, 1, True)] * 2 + [(2, 1, 1, False)] + [(row[0], 0, row[0], True) for row in rows[3:]]
-    assert sorted(map(tuple, embedding_duplicates(embeddings(spark, rows)).collect()), key=repr) == sorted(expected, key=repr)
+    found = embedding_duplicates(embeddings(spark, rows)).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     assert embedding_duplicates(embeddings(spark, [])).count() == 0
 
 
@@ -71,7 +72,8 @@ def test_the_queries_match_brute_force(spark, medium):
     ids, vectors = table.vec_id.to_numpy(), np.stack(table.embedding).astype(float)
     best = best_by_brute_force(ids, vectors, ids[ids % 20 == 0], 20)
     found = {tuple(row[:3]): row.score for row in queries.nearest_embeddings(spark, medium).collect()}
-    assert len(found) == len(best) and len({key[::2] for key in found} & {key[::2] for key in best}) >= 0.995 * len(best)
+    recalled = {key[::2] for key in found} & {key[::2] for key in best}
+    assert len(found) == len(best) and len(recalled) >= 0.995 * len(best)
     assert all(found[key] == pytest.approx(best[key], abs=1e-14) for key in found.keys() & best.keys())
     groups = queries.embedding_groups(spark, medium).toPandas().sort_values("vec_id")
     assert list(groups.n_links) == list((unit_rows(vectors) @ unit_rows(vectors).T >= 0.9).sum(axis=1) - 1)

@@ -23,7 +23,8 @@ def prose(language: str, words: int, seed: int = 0) -> str:
 def model(spark):
     rows = [(seed, prose(language, 60, seed), language) for seed in range(1, 30) for language in ALPHABETS]
     rows += [(None, None, "none"), (99, "123", "digits"), (100, "abc", None)]
-    return LanguageModel.train(with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return LanguageModel.train(with_clashing_columns(labelled))
 
 
 def test_held_out_accuracy(spark, small):

@@ -32,7 +32,8 @@ def test_null_ids_repeated_rows_and_empty_texts(spark):
     rows = [(None, SHARED), (1, SHARED), (1, SHARED), (1, f"own\n{SHARED}"), (2, SHARED), (5, None), (6, "")]
     assert cleaned(spark, rows) == sorted([(None, ""), (1, ""), (1, ""), (1, "own"), *rows[4:]], key=repr)
     assert cleaned(spark, rows[1:]) == sorted(rows[1:], key=repr)
-    assert cleaned(spark, []) == []
+    left = remove_shared_lines(documents(spark, [*rows, (0, f"\n{SHARED}\n ")]), keep_emptied=False).collect()
+    assert sorted(row.doc_id for row in left) == [1, 2, 5, 6] and cleaned(spark, []) == []
 
 
 def test_a_line_in_every_document_stays_in_the_last(spark):

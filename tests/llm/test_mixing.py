@@ -18,11 +18,13 @@ SCHEMA = "doc_id long, text string, source string, domain string"
 def corpus(spark):
     """Short texts that mostly use common words, so that their domain is uncertain. One source holds half of them."""
     generator = random.Random(1)
-    common, own = random_words(generator, 60), {domain: random_words(generator, 15) for domain in ("code", "law", "news")}
+    common = random_words(generator, 60)
+    own = {domain: random_words(generator, 15) for domain in ("code", "law", "news")}
     rows = []
     for doc_id in range(4000):
         domain, source = generator.choices(list(own), [1, 2, 7])[0], generator.choice(["hot", "hot", "cold", None])
-        rows.append((doc_id, " ".join(generator.choices(common + own[domain], k=generator.randint(3, 12))), source, domain))
+        words = generator.choices(common + own[domain], k=generator.randint(3, 12))
+        rows.append((doc_id, " ".join(words), source, domain))
     rows += [(None, None, None, None), (5000, "", "empty", None), rows[1], rows[1]]
     return with_clashing_columns(spark.createDataFrame(rows, SCHEMA)).cache()
 
@@ -49,7 +51,7 @@ def test_the_true_domains_of_the_sample_follow_the_targets(corpus, classifier):
     assert sample.columns == corpus.columns
     sample = sample.toPandas()
     shares = sample.text.str.split().str.len() / mixture.wanted[:3].sum()
-    assert shares.groupby(sample.domain).sum().to_dict() == pytest.approx({"code": 0.3, "law": 0.3, "news": 0.4}, abs=0.04)
+    assert dict(shares.groupby(sample.domain).sum()) == pytest.approx({"code": 0.3, "law": 0.3, "news": 0.4}, abs=0.04)
     assert shares[sample.source == "hot"].sum() == pytest.approx(0.2, abs=0.02)
 
 

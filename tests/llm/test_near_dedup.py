@@ -43,7 +43,8 @@ def test_thresholds_chains_and_large_groups_in_small_blocks(spark, monkeypatch):
     for _ in range(150):
         changed = set(generator.sample(range(70), generator.randint(1, 3)))
         texts.append([f"new{len(texts)}" if place in changed else word for place, word in enumerate(base)])
-    texts = [" ".join(words) for words in texts] + [None, "", " \n", " \n", "A b", "a\tB\n", "b a", "É", "é", "a b c d e"]
+    texts = [" ".join(words) for words in texts]
+    texts += [None, "", " \n", " \n", "A b", "a\tB\n", "b a", "É", "é", "a b c d e"]
     rows = list(zip(generator.sample(range(1000), len(texts)), texts))
     expected = brute_force(rows)
     component = {row[0]: row[2] for row in expected}

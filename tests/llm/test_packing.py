@@ -58,7 +58,8 @@ def test_the_query_holds_every_token_in_few_sequences(spark, small):
 def test_open_bins_match_a_plain_list():
     generator, bins, free, begun = random.Random(1), OpenBins(50, 4), [], 0
     for length in (generator.randint(1, 50) for _ in range(3000)):
-        space, number = min((entry for entry in free if entry[0] >= length), key=lambda entry: entry[0], default=(50, begun))
+        fitting = [entry for entry in free if entry[0] >= length]
+        space, number = min(fitting, key=lambda entry: entry[0], default=(50, begun))
         begun, free = max(begun, number + 1), [entry for entry in free if entry[1] != number]
         if space > length:
             if len(free) == 4:
@@ -75,7 +76,8 @@ def test_sequences_give_back_odd_documents(spark):
     path = tokenizer_file(queries.TOKENIZER)
     placed = place_pieces(cut_pieces(with_clashing_columns(documents(spark, rows)), path, 16), 16)
     sequences = {row.sequence_id: np.frombuffer(row.ids, ID).tolist() for row in join_sequences(placed).collect()}
-    found = [(row.doc_id, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in placed.collect()]
+    pieces = placed.collect()
+    found = [(row.doc_id, row.start, sequences[row.sequence_id][row.offset :][: row.length]) for row in pieces]
     expected = [
         (doc_id, start, [*ids, 1][start : start + 16])
         for (doc_id, _), ids in zip(rows, token_ids(queries.TOKENIZER, [text for _, text in rows]))

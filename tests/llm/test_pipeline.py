@@ -1,3 +1,6 @@
+import zlib
+from hashlib import sha256
+
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -27,12 +30,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny, tmp_path):
     assert set(identified.doc_id) == set(docs["doc_id"].to_pylist()) - {-1, -2, -3}
     (tmp_path / "identified").mkdir()
     identified.to_parquet(tmp_path / "identified" / "documents.parquet")
-    lines = cleaned.merge(sql_frame(tmp_path / "identified", queries_sql.DEDUPLICATED_LINES), "outer")
-    assert lines.n_dropped.sum() > 0
-    assert list(lines.text.str.count("\n") + 1) == list((lines.n_lines - lines.n_dropped).clip(lower=1))
+    lines = sql_frame(tmp_path / "identified", queries_sql.DEDUPLICATED_LINES).set_index("doc_id")
+    assert [sha256(text.encode()).hexdigest() for text in cleaned.text] == list(lines.kept_sha256[cleaned.doc_id])
+    assert lines.n_dropped.sum() > 0 and set(cleaned.doc_id) == set(lines.index[lines.n_dropped < lines.n_lines])
     assert sorted(unique.doc_id) == [row[0] for row in brute_force(zip(cleaned.doc_id, cleaned.text)) if row[3]]
     assert len(unique) < len(cleaned) and 0.35 < len(mixed) / len(unique) < 0.65
     assert mixed.doc_id.is_unique and set(packed.doc_id) == set(mixed.doc_id) <= set(unique.doc_id)
+    assert list(map(zlib.crc32, packed.ids)) == list(packed.ids_crc32)
 
 
 def test_empty_tables_pass_through(spark, tiny, tmp_path):

@@ -73,5 +73,6 @@ def test_a_long_text_full_of_credentials(spark):
 def test_odd_rows(spark):
     rows = [(None, ACCESS), (1, None), (2, ""), (3, ACCESS), (3, ACCESS), (3, OPAQUE)]
     found = find_secrets(with_clashing_columns(documents(spark, rows))).collect()
-    assert sorted((row.doc_id or 0, len(row.spans)) for row in found) == [(0, 1), (1, 0), (2, 0), (3, 0), (3, 1), (3, 1)]
+    counts = sorted((row.doc_id or 0, len(row.spans)) for row in found)
+    assert counts == [(0, 1), (1, 0), (2, 0), (3, 0), (3, 1), (3, 1)]
     assert find_secrets(documents(spark, [])).count() == 0
