@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sundown.llm.language import LanguageModel, keep_identified
 from sundown.llm.line_dedup import remove_shared_lines
 from sundown.llm.near_dedup import drop_near_duplicates
-from sundown.llm.queries import fit_mixture, packing_plan, read_corpus_table
+from sundown.llm.packing import place_pieces
+from sundown.llm.queries import fit_mixture, read_corpus_table, token_pieces
 from sundown.sources.files import output_folder
 
 
@@ -19,8 +20,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave a line that three documents or more share in only one of them. Every row stays, even if left empty."""
-    return remove_shared_lines(docs)
+    """Leave a line that three documents or more share in only one of them, and drop those left blank."""
+    return remove_shared_lines(docs, keep_emptied=False)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4096: long texts in several pieces, empty ones as their end mark."""
-    return packing_plan(docs)
+    """Place every row's token ``ids`` in sequences of 4096: long texts in several pieces, empty ones as their end mark.
+
+    A row is a piece with its ``sequence_id`` and ``offset``; ``packing.join_sequences`` makes whole sequences of them.
+    """
+    return place_pieces(token_pieces(docs))
 
 
 STAGES = [
