@@ -2,9 +2,11 @@
 
 1. Of rows with identical numbers, only those that can win a tie stay donors.
 2. A pilot group of bounded size is broadcast. Its tree cuts the other donors into cells of similar size.
-3. Every gap finds its nearest pilot donors. Their distance bounds the search, so the gap is sent only to the
-   cells that could hold something nearer.
-4. Each cell is searched in its own task, crowded cells in several, and the best finds of a gap are kept.
+3. Neighbouring cells form regions, which grow with the data until one fills a task. Rows with a rare set of gaps make
+   many small cells that nearly every search must look into; they share a few regions.
+4. Every gap finds its nearest pilot donors. Their distance bounds the search, so the gap is sent only to the
+   regions with a cell that could hold something nearer.
+5. Each region is searched in its own task, crowded ones in several, and the best finds of a gap are kept.
 
 Every donor is either in the pilot group or in a cell, so the result is exact. With a ``slack`` above 1, only
 places that could hold a donor nearer by that factor are searched. That is much less work, and no returned donor
@@ -12,6 +14,7 @@ is more than ``slack`` times as far as the true last neighbour.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,9 +25,9 @@ from pyspark.sql import functions as F
 
 from sundown.domain import SEED
 from sundown.execution import materialize, ship_package
-from sundown.functions.constants import mapped
-from sundown.functions.numeric import strict_sum
+from sundown.functions.constants import constant, mapped, quoted, sql_text
 from sundown.operators.box_tree import Box, BoxTree, Donors, Searches
+from sundown.operators.columns import with_expressions
 from sundown.operators.ranking import top_rows
 from sundown.operators.sampling import draw, random_number
 from sundown.operators.scaling import Scaler
@@ -44,14 +47,21 @@ class Layout:
     pilot_rows: int = 1 << 18
     cell_rows: int = 1 << 14
     fewest_pilot_rows_per_cell: int = 16
+    regions: int = 32
     donors_per_task: int = 1 << 19
-    gaps_per_task: int = 1 << 15
+    gaps_per_task: int = 1 << 17
 
     def pilot_for(self, donors: int) -> tuple[int, int]:
         """The size of the pilot group, and how many of its rows outline one cell."""
         rows = min(self.pilot_rows, math.ceil(donors * self.pilot_share))
         return rows, max(self.fewest_pilot_rows_per_cell, self.cell_rows * rows // max(1, donors))
 
+    def regions_of(self, cell_donors: dict[int, int]) -> list[int]:
+        """Each cell's region. Cells are numbered along the tree, so a run of them lies close together."""
+        sizes = np.array([cell_donors.get(cell, 0) for cell in range(max(cell_donors, default=0) + 1)])
+        region_rows = np.clip(math.ceil(sizes.sum() / self.regions), 1, self.donors_per_task // 2)
+        return ((sizes.cumsum() - sizes) // region_rows).tolist()
+
     def tasks_for(self, gaps: int, parallelism: int) -> int:
         """Searching costs far more per byte than Spark assumes, so the tasks are counted here."""
         return max(1, min(parallelism, gaps // FEWEST_GAPS_PER_TASK), math.ceil(gaps / self.gaps_per_task))
@@ -81,29 +91,53 @@ class _Space:
 
 @dataclass(frozen=True)
 class NeighbourImputer:
-    """Distances are taken over ``columns``, each in units of its interquartile range."""
+    """Distances are taken over ``columns``, each in units of its interquartile range or of a given ``scaler``."""
 
     columns: Sequence[str]
     neighbours: int = NEIGHBOURS
     slack: float = 1.0
     layout: Layout = Layout()
+    scaler: Scaler | None = None
+
+    def points(self, frame: DataFrame, key: Column | str) -> DataFrame:
+        """The rows as the search takes them: a unique integer ``id`` and the array of their ``numbers``."""
+        numbers = F.expr(f"array({', '.join(map(quoted, self.columns))})").cast("array<double>")
+        return frame.select(key, numbers).toDF("id", "numbers")
 
     def gaps(self, frame: DataFrame, key: str) -> DataFrame:
         """A row per missing value: the unique integer ``key``, ``feature``, its ``donors`` and their mean.
 
         A gap that no row can fill gets the column's mean as ``imputed``.
         """
-        ship_package(frame.sparkSession)
-        rows = materialize(frame.select(key, *(F.col(name).cast("double") for name in self.columns)))
-        missing = strict_sum(F.count_if(F.isnull(name)) for name in self.columns)
-        gap_count, *means = rows.agg(missing, *map(F.avg, self.columns)).first()
-        tasks = self.layout.tasks_for(gap_count, frame.sparkSession.sparkContext.defaultParallelism)
-        scaler = Scaler.robust(rows, self.columns)
+        rows = materialize(self.points(frame, key))
+        return self._gaps(rows, rows).withColumnRenamed("id", key)
+
+    def fill(self, frame: DataFrame, key: str) -> DataFrame:
+        """The frame with its gaps filled from its own rows."""
+        return self.fill_from(frame, materialize(self.points(frame, key)))
+
+    def fill_from(self, frame: DataFrame, donors: DataFrame) -> DataFrame:
+        """The frame, which is read twice, with its gaps filled from stored ``points``. Equal rows ask only once."""
+        content = F.expr(f"xxhash64({', '.join(f'isnull({name}), {name}' for name in map(quoted, self.columns))})")
+        asking = self.points(frame, content).where("exists(numbers, number -> number IS NULL)").distinct()
+        fills = F.map_from_entries(F.collect_list(F.struct("feature", "imputed"))).alias("_fills")
+        fills = self._gaps(materialize(asking), donors).groupBy(F.col("id").alias("_content")).agg(fills)
+        filled = {name: f"coalesce({quoted(name)}, _fills[{sql_text(name)}])" for name in self.columns}
+        joined = frame.withColumn("_content", content).join(materialize(fills), "_content", "left")
+        return with_expressions(joined, filled).drop("_content", "_fills")
+
+    def _gaps(self, asking: DataFrame, donors: DataFrame) -> DataFrame:
+        spark = asking.sparkSession
+        ship_package(spark)
+        gaps = asking.selectExpr("*", "posexplode(numbers) AS (wanted, value)").where("value IS NULL").drop("value")
+        tasks = self.layout.tasks_for(gaps.count(), spark.sparkContext.defaultParallelism)
+        named = donors.selectExpr(*(f"numbers[{slot}] AS {quoted(name)}" for slot, name in enumerate(self.columns)))
+        means, scaler = named.groupBy().avg().first(), self.scaler or Scaler.robust(named, self.columns)
         space = _Space(
             np.array([scaler.centres.get(name, 0.0) for name in self.columns]),
             np.array([scaler.spreads.get(name, 1.0) for name in self.columns]),
         )
-        finds = self._search(rows.select(key, F.array(*self.columns)).toDF("id", "numbers"), space, tasks)
+        finds = self._search(gaps, donors, space, tasks)
         nearest = top_rows(finds, ["id", "wanted"], ["distance", "donor"], self.neighbours)
         taken = F.array_sort(F.collect_list(F.when(F.isnotnull("value"), F.struct("donor", "value"))))
         mean = F.try_divide(F.aggregate("taken.value", F.lit(0.0), lambda total, value: total + value), F.size("taken"))
@@ -111,22 +145,14 @@ class NeighbourImputer:
             nearest.groupBy("id", "wanted")
             .agg(taken.alias("taken"))
             .select(
-                F.col("id").alias(key),
+                "id",
                 mapped(F.col("wanted"), dict(enumerate(self.columns)), "int", "string").alias("feature"),
                 F.col("taken.donor").alias("donors"),
                 F.coalesce(mean, mapped(F.col("wanted"), dict(enumerate(means)), "int", "double")).alias("imputed"),
             )
         )
 
-    def fill(self, frame: DataFrame, key: str) -> DataFrame:
-        """The frame with its gaps filled."""
-        fills = self.gaps(frame, key).groupBy(key).agg(
-            F.map_from_entries(F.collect_list(F.struct("feature", "imputed"))).alias("_fills")
-        )
-        filled = {name: F.coalesce(name, F.col("_fills")[name]) for name in self.columns}
-        return frame.join(fills, key, "left").withColumns(filled).drop("_fills")
-
-    def _search(self, rows: DataFrame, space: _Space, tasks: int) -> DataFrame:
+    def _search(self, gaps: DataFrame, rows: DataFrame, space: _Space, tasks: int) -> DataFrame:
         donors = materialize(top_rows(rows, ["numbers"], ["id"], self.neighbours).drop("place"))
         pilot_rows, pilot_rows_per_cell = self.layout.pilot_for(donors.count())
         in_pilot, _ = draw(donors, F.lit(0), random_number(["id"], SEED, "pilot"), lambda _: {0: pilot_rows})
@@ -136,15 +162,19 @@ class NeighbourImputer:
         boxes, cell_donors = _measure(placed, space)
         cells.enclose(boxes)
 
-        gaps = rows.selectExpr("*", "posexplode(numbers) AS (wanted, value)").where("value IS NULL").drop("value")
-        routed = materialize(self._route(gaps.repartition(tasks, "id"), space.donors(pilot), cells, space))
-        visits = routed.selectExpr("id", "wanted", "numbers", "limit", "limit_id", "explode(cells) AS cell")
+        regions, region_donors = self.layout.regions_of(cell_donors), Counter()
+        for cell, size in cell_donors.items():
+            region_donors[regions[cell]] += size
+        placed = placed.withColumn("region", constant(regions, "array<int>")[F.col("cell")])
+
+        routed = materialize(self._route(gaps.repartition(tasks, "id"), space.donors(pilot), cells, regions, space))
+        visits = routed.selectExpr("id", "wanted", "numbers", "limit", "limit_id", "explode(regions) AS region")
         pilot_finds = routed.selectExpr("id", "wanted", "inline(arrays_zip(distance, donor, value))")
-        finds = pilot_finds.unionByName(self._search_cells(placed, cell_donors, visits, space, tasks))
+        finds = pilot_finds.unionByName(self._search_regions(placed, region_donors, visits, space, tasks))
         return finds.withColumn("value", F.nanvl("value", F.lit(None)))
 
-    def _route(self, gaps: DataFrame, pilot: Donors, cells: BoxTree, space: _Space) -> DataFrame:
-        """Add each gap's nearest pilot donors, the limit they set and the cells that may beat it."""
+    def _route(self, gaps: DataFrame, pilot: Donors, cells: BoxTree, regions: list[int], space: _Space) -> DataFrame:
+        """Add each gap's nearest pilot donors, the limit they set and the regions that may beat it."""
         shared = gaps.sparkSession.sparkContext.broadcast((pilot, cells))
 
         def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,34 +183,34 @@ class NeighbourImputer:
                 searches = Searches.begin(space.points(batch), batch["wanted"].to_numpy(), self.neighbours, self.slack)
                 donors.improve(searches)
                 found = {"distance": searches.distances, "donor": searches.donors, "value": searches.values}
-                reached = [[] for _ in range(len(batch))]
+                reached = [set() for _ in range(len(batch))]
                 for cell, asking in tree.reach(searches):
                     for row in asking.tolist():
-                        reached[row].append(cell)
+                        reached[row].add(regions[cell])
                 yield batch.assign(
                     **{name: list(columns) for name, columns in found.items()},
                     limit=searches.distances[:, -1],
                     limit_id=searches.donors[:, -1],
-                    cells=reached,
+                    regions=list(map(sorted, reached)),
                 )
 
         found = "distance array<double>, donor array<bigint>, value array<double>"
         asked = "id bigint, numbers array<double>, wanted int"
-        return gaps.mapInPandas(route, f"{asked}, {found}, limit double, limit_id bigint, cells array<int>")
+        return gaps.mapInPandas(route, f"{asked}, {found}, limit double, limit_id bigint, regions array<int>")
 
-    def _search_cells(
-        self, donors: DataFrame, cell_donors: dict[int, int], visits: DataFrame, space: _Space, tasks: int
+    def _search_regions(
+        self, donors: DataFrame, region_donors: dict[int, int], visits: DataFrame, space: _Space, tasks: int
     ) -> DataFrame:
-        """A crowded cell is cut into shards of donors and slices of visitors; every shard meets every slice."""
+        """A crowded region is cut into shards of donors and slices of visitors; every shard meets every slice."""
         pieces = {
-            "shard": _pieces(cell_donors, self.layout.donors_per_task),
-            "slice": _pieces(dict(visits.groupBy("cell").count().collect()), self.layout.gaps_per_task),
+            "shard": _pieces(region_donors, self.layout.donors_per_task),
+            "slice": _pieces(dict(visits.groupBy("region").count().collect()), self.layout.gaps_per_task),
         }
 
         def grouped(rows: DataFrame, cut_into: str, repeated_for: str) -> GroupedData:
             rows = rows.withColumn(cut_into, F.pmod(F.hash("id"), pieces[cut_into]))
             rows = rows.withColumn(repeated_for, F.explode(F.sequence(F.lit(0), pieces[repeated_for] - 1)))
-            return rows.repartition(tasks, "cell", *pieces).groupBy("cell", *pieces)
+            return rows.repartition(tasks, "region", *pieces).groupBy("region", *pieces)
 
         def search(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
             limits = asking["limit"].to_numpy(dtype=float), asking["limit_id"].to_numpy(dtype=np.int64)
@@ -219,6 +249,6 @@ def _measure(placed: DataFrame, space: _Space) -> tuple[dict[int, Box], dict[int
     return boxes, sizes
 
 
-def _pieces(cell_rows: dict[int, int], rows_per_piece: int) -> Column:
-    crowded = {cell: math.ceil(rows / rows_per_piece) for cell, rows in cell_rows.items() if rows > rows_per_piece}
-    return F.coalesce(mapped(F.col("cell"), crowded, "int", "int"), F.lit(1))
+def _pieces(sizes: dict[int, int], rows_per_piece: int) -> Column:
+    crowded = {region: math.ceil(rows / rows_per_piece) for region, rows in sizes.items() if rows > rows_per_piece}
+    return F.coalesce(mapped(F.col("region"), crowded, "int", "int"), F.lit(1))
