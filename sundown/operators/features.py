@@ -152,6 +152,6 @@ def customer_totals(circuits: DataFrame) -> DataFrame:
 
 def with_customer_features(circuits: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the ``customer_totals`` of each row's customer. No task ever holds all rows of a customer."""
-    return attach(circuits, customers, [CUSTOMER]).withColumn(
+    return attach(circuits, customers, [CUSTOMER], rows_per_key="customer_circuit_count").withColumn(
         "margin_vs_customer_avg", F.col("margin") - F.col("customer_avg_margin")
     )

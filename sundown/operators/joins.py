@@ -17,18 +17,24 @@ SALTS = 512
 
 
 def attach(
-    frame: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    frame: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Left-join a lookup table of plain columns that has at most one row per key.
 
     The lookup is computed once and measured on the way. It is broadcast if it is small enough; otherwise both
-    sides are shuffled, with the most frequent keys of ``frame`` spread over many tasks.
+    sides are shuffled, with the most frequent keys of ``frame`` spread over many tasks. Finding those takes a pass
+    over ``frame``, unless the lookup has their counts in the column ``rows_per_key``.
     """
     lookup, size = _measured(lookup)
     if size <= broadcast_bytes:
         joined = frame.join(F.broadcast(lookup), list(keys), "left")
     else:
-        joined = _salted_join(frame, lookup, keys)
+        counts = lookup.withColumnRenamed(rows_per_key, "count") if rows_per_key else frame.groupBy(*keys).count()
+        joined = _salted_join(frame, lookup, keys, counts)
     return joined.selectExpr(*map(quoted, dict.fromkeys(frame.columns + lookup.columns)))
 
 
@@ -45,12 +51,12 @@ def _measured(frame: DataFrame) -> tuple[DataFrame, int]:
     return frame, frame.agg(F.sum(row_sum(row_bytes))).first()[0] or 0
 
 
-def _salted_join(frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salted_join(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
     """Any key outside the ``HEAVY_KEYS`` most frequent ones holds under a thousandth of the rows."""
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    heavy = frame.groupBy(F.expr(key_hash)).count().orderBy(F.desc("count")).limit(HEAVY_KEYS).collect()
+    heavy = counts.orderBy(F.desc("count")).limit(HEAVY_KEYS).selectExpr(key_hash).collect()
     is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{row[0]}L' for row in heavy) or 'NULL'})")
-    salts = F.when(is_heavy, SALTS).otherwise(1)
+    salts = F.when(is_heavy | F.expr(" OR ".join(f"isnull({quoted(key)})" for key in keys)), SALTS).otherwise(1)
     # The salt follows from the row's content, so a retried task sends every row to the same place again.
     salted = frame.withColumn("_salt", F.pmod(F.hash("*"), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sundown.execution import materialize
 from sundown.functions.constants import constant, constant_table, quoted
+from sundown.operators.joins import attach
 
 QUARTILES = (25, 50, 75)
 QUINTILES = (20, 40, 60, 80)
@@ -50,6 +51,11 @@ class _Histogram:
         return _Cell(start + int(self.ends[at]) - size, size, self.lows[at].item(), self.highs[at].item())
 
 
+def _first_cell(column: str) -> list[Column]:
+    number = F.col(column).cast("double")
+    return [number > 0, F.floor(F.log(F.abs(number)) * CELLS_PER_LOG_UNIT)]
+
+
 def _histograms(values: DataFrame, owner: str, *cell: Column) -> dict[int, _Histogram]:
     figures = F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     cells = values.groupBy(owner, *cell).agg(*figures).select(owner, "size", "low", "high").toArrow().to_pandas()
@@ -66,8 +72,7 @@ class SortedSeries:
 
     def __init__(self, values: DataFrame, names: Sequence[str] | None = None):
         self._values = values.where("series IS NOT NULL AND value IS NOT NULL")
-        number = F.col("value").cast("double")
-        histograms = _histograms(self._values, "series", number > 0, F.floor(F.log(F.abs(number)) * CELLS_PER_LOG_UNIT))
+        histograms = _histograms(self._values, "series", *_first_cell("value"))
         self._numbers = {names[series] if names else series: series for series in histograms}
         self._histograms = {key: histograms[series] for key, series in self._numbers.items()}
         self.sizes = {key: int(histogram.ends[-1]) for key, histogram in self._histograms.items()}
@@ -140,22 +145,32 @@ def column_percentiles(frame: DataFrame, columns: Sequence[str], percents: Seque
 def group_medians(frame: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The exact ``median`` of each group that has values, for any number of groups of any size.
 
-    The distinct values are counted and cut into ranges of equal size; only the ranges that hold a group's
-    middle are looked into.
+    A histogram per group, aggregated before the shuffle, finds the cells around its middle. Only their distinct values
+    are shuffled: they are cut into ranges of equal size, and the ranges that hold a middle are looked into.
     """
-    counts = frame.where(F.isnotnull(column)).groupBy(*keys, column).count()
+    values, group = frame.select(*keys, column).dropna(subset=column), Window.partitionBy(*keys)
+    middle_cells = (
+        values.groupBy(*keys, *_first_cell(column))
+        .agg(F.count("*").alias("size"), F.min(column).alias("low"), F.max(column).alias("high"))
+        .withColumns({"end": F.sum("size").over(group.orderBy("low")), "total": F.sum("size").over(group)})
+        .where("total BETWEEN 2 * (end - size) AND 2 * end")
+        .groupBy(*keys, "total")
+        .agg(F.expr("min(end - size) AS below"), F.min("low").alias("low"), F.max("high").alias("high"))
+    )
+    inside = attach(values, middle_cells, keys).where(F.col(column).between(F.col("low"), F.col("high")))
+    counts = inside.groupBy(*keys, "total", "below", column).count()
     counts = materialize(counts.repartitionByRange(*keys, column).withColumn("range", F.spark_partition_id()))
-    group = Window.partitionBy(*keys)
     middle_ranges = (
-        counts.groupBy(*keys, "range")
+        counts.groupBy(*keys, "total", "below", "range")
         .agg(F.sum("count").alias("size"))
-        .withColumns({"end": F.sum("size").over(group.orderBy("range")), "total": F.sum("size").over(group)})
+        .withColumn("end", F.col("below") + F.sum("size").over(group.orderBy("range")))
         .withColumn("start", F.col("end") - F.col("size"))
         .where("total BETWEEN 2 * start AND 2 * end")
     )
     within_range = Window.partitionBy(*keys, "range").orderBy(column)
     return (
-        counts.join(middle_ranges, [*keys, "range"])
+        counts.drop("total", "below")
+        .join(middle_ranges, [*keys, "range"])
         .withColumn("through", F.col("start") + F.sum("count").over(within_range))
         .where("total BETWEEN 2 * (through - count) AND 2 * through")
         .groupBy(*keys)

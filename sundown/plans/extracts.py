@@ -1,12 +1,21 @@
 """Queries that get data out of the warehouse and into the tables that training and scoring read."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sundown.domain import CIRCUIT, CIRCUIT_KEY, DIVISIONS, FEEDBACK_MONTH, MONTH, ROW, TRAINING_MONTHS, Months
+from sundown.domain import (
+    CIRCUIT,
+    CIRCUIT_KEY,
+    DIVISION,
+    DIVISIONS,
+    FEEDBACK_MONTH,
+    MONTH,
+    ROW,
+    TRAINING_MONTHS,
+    Months,
+)
 from sundown.execution import materialize
 from sundown.operators.columns import tidy
 from sundown.operators.extracts import distinct_circuits, latest_orders, merge_actuals
@@ -115,8 +124,9 @@ def staged_period_table(
     name: str = "staged_period",
 ) -> DataFrame:
     """Stage a period's circuits under a name that later SQL can use, and summarise them by month and division."""
-    circuits = f"circuits_{uuid.uuid4().hex}"
-    distinct_circuits(read_table(spark, data_dir, CIRCUIT_MASTER)).createTempView(circuits)
+    circuits, master = f"{name}_source", read_table(spark, data_dir, CIRCUIT_MASTER)
+    # Copies are equal throughout, so other divisions can go before the shuffle that removes copies.
+    distinct_circuits(master.where(F.rtrim(DIVISION).isin(list(divisions)))).createOrReplaceTempView(circuits)
     values = {"first_month": months.first, "last_month": months.last, "divisions": list(divisions)}
     return run_script(spark, STAGING_SCRIPT, {"circuits": circuits, "staged": name, **values})
 

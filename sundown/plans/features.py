@@ -114,5 +114,5 @@ def engineered_feature_table(
     derived.insert(derived.index(DISTANCE) + 1, DISTANCE_BUCKET)
     engineered = engineered.withColumn(DISTANCE_BUCKET, buckets.bucket()).selectExpr(*derived, *CUSTOMER_COLUMNS)
     table = StoredTable.within(spark, output, "engineered_features", partition=MONTH)
-    table.replace(engineered.hint("rebalance", MONTH), {"as_of": as_of, "distance_buckets": asdict(buckets)})
+    table.replace(engineered, {"as_of": as_of, "distance_buckets": asdict(buckets)})
     return table.read()

@@ -1,5 +1,7 @@
 """The Spark settings that suit this work. The library runs in any session and leaves it as it found it."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +22,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
@@ -33,12 +38,18 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those settings that the session has not made itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Apply those settings that the session has not made itself, until the last thread has left its block."""
+    with _lock:
+        held = [name for name in settings if (spark, name) in _users or spark.conf.get(name, None) is None]
+        for name in held:
+            spark.conf.set(name, settings[name])
+            _users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _lock:
+            for name in held:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)
