@@ -1,20 +1,19 @@
-"""Linear models that were fitted elsewhere and arrive as a table of named weights.
+"""Linear models that were fitted elsewhere and arrive as a table of ``model``, ``slot``, ``feature`` and ``weight``.
 
 A feature is named ``INTERCEPT``, after a number such as ``MARGIN``, or ``COLUMN_value`` for a category. A feature
 that circuits don't supply is 0, and so is a missing value, so a model always gets the inputs it was fitted on.
+
+The weights stay a table of any size: a circuit joins those of its own five categories. Only one row per model reaches
+every task, as the result has a row per model for every circuit anyway.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sundown.domain import MAX_DAYS, MONTH
-from sundown.functions.constants import constant, constant_rows, rows_of, sql_number, sql_text
-from sundown.functions.numeric import clip, finite
+from sundown.functions.numeric import clip, finite, strict_sum
 from sundown.operators.predictions import PREDICTED
 from sundown.sources.schemas import CIRCUIT_MASTER
 
@@ -22,109 +21,91 @@ INTERCEPT = "INTERCEPT"
 NUMBERS = {name.upper(): name for name in ("margin", *CIRCUIT_MASTER.columns_of("double"))}
 CATEGORIES = ("cir_tech_type", "cir_bill_type", "vrtcl_mrkt_name", "dom_intl_flag", "int_ext_flag")
 
-# The weights become part of the query plan, which is no place for more than this many.
-MOST_WEIGHTS = 100_000
+
+def damage(weights: DataFrame) -> DataFrame:
+    """The ``model`` and the ``reason`` for each model that cannot predict."""
+    reason = F.format_string("no weight for %d of its features, such as %s", F.count("*"), F.min_by("feature", "slot"))
+    return weights.where(finite(F.col("weight")).isNull()).groupBy("model").agg(reason.alias("reason"))
 
 
-def _category_of(feature: str) -> tuple[str, str] | None:
+def with_predictions(circuits: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``predictions``, each ``model`` with its clipped ``prediction`` (null if damaged), and the mean of those."""
+    weights, plain = weights.withColumn("weight", finite(F.col("weight"))), _plain_features()
+    models = weights.groupBy("model").agg(
+        F.every(F.isnotnull("weight")).alias("sound"),
+        *(F.sum(F.when(F.col("feature") == name, F.col("weight")).otherwise(0)).alias(name) for name in plain),
+    )
+    by_model = F.map_from_entries(F.collect_list(F.struct("model", "weight")))
+    summed = weights.groupBy("feature", "model").agg(F.sum("weight").alias("weight"))
+    joined, by_feature = circuits, summed.groupBy("feature").agg(by_model)
     for column in CATEGORIES:
-        if feature.startswith(prefix := f"{column.upper()}_"):
-            return column, feature.removeprefix(prefix)
-    return None
-
-
-def _value_sql(feature: str) -> str:
-    if feature in NUMBERS:
-        return f"ifnull({NUMBERS[feature]}, 0)"
-    if category := _category_of(feature):
-        return f"INT({category[0]} <=> {sql_text(category[1])})"
-    return "1" if feature == INTERCEPT else "0"
-
-
-@dataclass(frozen=True)
-class ImportedModel:
-    name: str
-    features: list[str]
-    weights: list[float | None]
-
-    @property
-    def damage(self) -> str | None:
-        """Why the model cannot predict, if it cannot."""
-        lost = [feature for feature, weight in zip(self.features, self.weights) if weight is None]
-        return f"no weight for {', '.join(lost)}" if lost else None
-
-    def inputs(self) -> Column:
-        """The model's features in its own order, in single precision."""
-        return F.expr(f"array({', '.join(f'FLOAT({_value_sql(feature)})' for feature in self.features)})")
-
-    def prediction(self) -> Column:
-        """The days, clipped to the possible durations; null if the model is damaged."""
-        if self.damage:
-            return F.lit(None).cast("double")
-        plain, by_category = defaultdict(float), defaultdict(lambda: defaultdict(float))
-        for feature, weight in zip(self.features, self.weights):
-            if category := _category_of(feature):
-                by_category[category[0]][category[1]] += weight
-            else:
-                plain[_value_sql(feature)] += weight
-        terms = [f"{sql_number(weight)} * {value}" for value, weight in plain.items()]
-        for column, weights in by_category.items():
-            branches = " ".join(f"WHEN {sql_text(value)} THEN {sql_number(w)}" for value, w in weights.items())
-            terms.append(f"CASE {column} {branches} ELSE 0 END")
-        return clip(F.expr(" + ".join(terms)), 0.0, float(MAX_DAYS))
-
-
-def load_models(weights: DataFrame) -> list[ImportedModel]:
-    """The models in a table of ``model``, ``slot``, ``feature`` and ``weight``, sorted by name."""
-    rows = weights.withColumn("weight", finite(F.col("weight"))).limit(MOST_WEIGHTS + 1).collect()
-    if len(rows) > MOST_WEIGHTS:
-        raise ValueError(f"Models with more than {MOST_WEIGHTS} weights in all must be scored in several runs")
-    models = []
-    for name, group in groupby(sorted(rows, key=lambda row: (row.model, row.slot)), key=lambda row: row.model):
-        slots = list(group)
-        models.append(ImportedModel(name, [slot.feature for slot in slots], [slot.weight for slot in slots]))
-    return models
-
-
-def aligned(circuits: DataFrame, keys: Sequence[str], models: Sequence[ImportedModel]) -> DataFrame:
-    """A row per circuit and ``model`` with exactly the ``features`` that the model expects."""
-    entries = [(F.lit(model.name), model.inputs()) for model in models]
-    return circuits.select(*keys, rows_of(entries, "model string, features array<float>"))
-
-
-def scored(circuits: DataFrame, keys: Sequence[str], models: Sequence[ImportedModel]) -> DataFrame:
+        own = by_feature.toDF(f"{column}_feature", f"{column}_weights")
+        joined = joined.join(own, _indicator(column) == F.col(f"{column}_feature"), "left")
+
+    def predict(model: Column) -> Column:
+        terms = [model[name] * value for name, value in plain.items()]
+        terms += [F.coalesce(F.col(f"{column}_weights")[model["model"]], F.lit(0.0)) for column in CATEGORIES]
+        days = F.when(model["sound"], clip(strict_sum(terms), 0.0, float(MAX_DAYS)))
+        return F.struct(model["model"].alias("model"), days.alias("prediction"))
+
+    days = F.array_compact("predictions.prediction")
+    mean = F.try_divide(F.aggregate(days, F.lit(0.0), lambda total, one: total + one), F.size(days))
+    return (
+        joined.withColumn("models", _gathered(models, F.struct("*")))
+        .select(*circuits.columns, F.transform("models", predict).alias("predictions"))
+        .withColumn(PREDICTED, mean)
+    )
+
+
+def scored(circuits: DataFrame, keys: Sequence[str], weights: DataFrame) -> DataFrame:
     """A row per circuit and ``model`` with its ``status`` and ``prediction``, and the working models' mean."""
-    working = [model for model in models if not model.damage]
-    days = {model.name: F.col(f"days_{number}") for number, model in enumerate(working)}
-    predicted = circuits.select(*keys, *(model.prediction().alias(f"days_{n}") for n, model in enumerate(working)))
-    entries = [
-        (F.lit(model.name), F.lit("failed" if model.damage else "ok"), days.get(model.name, F.lit(None)))
-        for model in models
-    ]
-    total = F.aggregate(F.array(*days.values()).cast("array<double>"), F.lit(0.0), lambda so_far, one: so_far + one)
-    return predicted.withColumn(PREDICTED, F.try_divide(total, F.lit(len(working)))).select(
-        *keys, rows_of(entries, "model string, status string, prediction double"), PREDICTED
+    rows = with_predictions(circuits, weights).select(*keys, F.inline("predictions"), PREDICTED)
+    return rows.selectExpr(*keys, "model", "IF(prediction IS NULL, 'failed', 'ok') AS status", "prediction", PREDICTED)
+
+
+def aligned(circuits: DataFrame, keys: Sequence[str], weights: DataFrame) -> DataFrame:
+    """A row per circuit and ``model`` with exactly the ``features`` that the model expects, in single precision."""
+    in_order = F.array_sort(F.collect_list(F.struct("slot", "feature")))["feature"]
+    models = _gathered(weights.groupBy("model").agg(in_order.alias("expected")), F.struct("*"))
+    entries = [(F.lit(name), value) for name, value in _plain_features().items()]
+    entries += [(_indicator(column), F.lit(1.0)) for column in CATEGORIES]
+    entries = F.array(*(F.struct(name.alias("feature"), value.alias("value")) for name, value in entries))
+    supplied = F.map_from_entries(F.filter(entries, lambda entry: entry["feature"].isNotNull()))
+    return (
+        circuits.select(*keys, supplied.alias("supplied"), models.alias("models"))
+        .select(*keys, "supplied", F.inline("models"))
+        .selectExpr(*keys, "model", "transform(expected, name -> FLOAT(coalesce(supplied[name], 0))) AS features")
     )
 
 
-def alignment_audit(circuits: DataFrame, models: Sequence[ImportedModel]) -> DataFrame:
+def alignment_audit(circuits: DataFrame, weights: DataFrame) -> DataFrame:
     """Per month, model and feature: ``kept`` if both have it, ``added`` as zeros, or ``excluded`` as unknown."""
-    indicators = [F.concat(F.lit(f"{column.upper()}_"), column) for column in CATEGORIES]
-    categories = circuits.select(MONTH, F.explode(F.array(*indicators)).alias("feature")).dropna().distinct()
+    categories = circuits.select(MONTH, F.explode(F.array(*map(_indicator, CATEGORIES))).alias("feature"))
     months = circuits.select(MONTH).distinct()
-    numbers = months.withColumn("feature", F.explode(constant(list(NUMBERS), "array<string>")))
-    names = constant([model.name for model in models], "array<string>")
-    supplied = categories.union(numbers).withColumn("model", F.explode(names)).withColumn("status", F.lit("excluded"))
-    wanted = constant_rows(
-        (
-            {"feature": feature, "model": model.name, "status": "added"}
-            for model in models
-            for feature in sorted(set(model.features) - {INTERCEPT})
-        ),
-        "feature string, model string, status string",
-    )
+    supplied = categories.dropna().distinct().union(months.withColumn("feature", F.explode(F.lit(list(NUMBERS)))))
+    wanted = weights.where(F.col("feature") != INTERCEPT).select("model", "feature").distinct()
     return (
-        supplied.unionByName(months.select(MONTH, wanted))
+        _for_each(supplied.withColumn("status", F.lit("excluded")), weights.select("model").distinct())
+        .unionByName(_for_each(wanted.withColumn("status", F.lit("added")), months))
         .groupBy(MONTH, "model", "feature")
         .agg(F.when(F.count("*") > 1, "kept").otherwise(F.min("status")).alias("status"))
     )
+
+
+def _plain_features() -> dict[str, Column]:
+    return {INTERCEPT: F.lit(1.0)} | {name: F.coalesce(column, F.lit(0.0)) for name, column in NUMBERS.items()}
+
+
+def _indicator(column: str) -> Column:
+    """The name of the feature that is 1 for the row's category."""
+    return F.concat(F.lit(f"{column.upper()}_"), column)
+
+
+def _gathered(few: DataFrame, value: Column) -> Column:
+    return few.select(value.alias("value")).agg(F.sort_array(F.collect_list("value"))).scalar()
+
+
+def _for_each(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """Each row once for every value in the only column of ``few``: the models or the months."""
+    (name,) = few.columns
+    return rows.withColumn(name, _gathered(few, F.col(name))).withColumn(name, F.explode(name))

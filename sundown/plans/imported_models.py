@@ -13,8 +13,8 @@ from sundown.sources.schemas import CIRCUIT_MASTER, SAVED_MODELS
 from sundown.sources.tables import read_table
 
 
-def _models(spark: SparkSession, data_dir: str) -> list[imported.ImportedModel]:
-    return imported.load_models(read_table(spark, data_dir, SAVED_MODELS))
+def _models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SAVED_MODELS)
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -22,7 +22,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     folder, models = output_folder(spark, output), _models(spark, data_dir)
     circuits = inputs.circuits(spark, data_dir).where(SCORING_MONTHS.within())
     scored = materialize(imported.scored(circuits, CIRCUIT_KEY, models))
-    failures = {model.name: model.damage for model in models if model.damage}
+    failures = dict(sorted(imported.damage(models).collect()))
     write_report(spark, f"{folder}/scoring_status", {"Failed models": value_lines(failures)})
     write_csv(scored, f"{folder}/predictions", folder_per=MONTH)
     return scored

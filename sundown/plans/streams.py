@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sundown.models.imported import load_models
 from sundown.sources.files import output_folder
 from sundown.sources.schemas import CIRCUIT_MASTER, FEEDBACK_ROWS, ORDER_SNAPSHOTS, SAVED_MODELS
 from sundown.sources.tables import read_table, stream_table
@@ -32,7 +31,6 @@ def stream_circuit_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = "ridge"
 ) -> DataFrame:
     """Score each circuit and month once, as it arrives, with an imported linear model; null without the model."""
-    found = load_models(read_table(spark, data_dir, SAVED_MODELS).where(F.col("model") == model))
-    prediction = found[0].prediction() if found else F.lit(None).cast("double")
+    weights = read_table(spark, data_dir, SAVED_MODELS).where(F.col("model") == model)
     master = stream_table(spark, data_dir, CIRCUIT_MASTER)
-    return live_tables.scored_circuits(master, prediction, f"{output_folder(spark, output)}/scored_circuits")
+    return live_tables.scored_circuits(master, weights, f"{output_folder(spark, output)}/scored_circuits")

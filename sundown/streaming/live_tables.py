@@ -8,12 +8,13 @@ replayed after a stop changes nothing. Rows may be any amount late, which is why
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown import domain
-from sundown.domain import CIRCUIT_KEY, DIVISION, DURATION, MONTH, ORDER, PREDICTION
+from sundown.domain import CIRCUIT_KEY, DIVISION, DURATION, MONTH, PREDICTION
 from sundown.functions import errors
+from sundown.models.imported import with_predictions
 from sundown.operators.categories import UNKNOWN
 from sundown.operators.columns import tidy
 from sundown.operators.extracts import ORDER_COLUMNS, newest_per_order
@@ -21,7 +22,7 @@ from sundown.operators.predictions import PREDICTED
 from sundown.sources.stored import StoredTable
 from sundown.streaming.runner import run_stream
 
-ORDER_BUCKETS = 16
+BATCHES_PER_COMPACTION = 64
 
 
 def _current(table: StoredTable, like: DataFrame) -> DataFrame:
@@ -44,29 +45,28 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
 
 
 def current_orders(
-    snapshots: DataFrame, folder: str, every: str | None = None, buckets: int = ORDER_BUCKETS
+    snapshots: DataFrame, folder: str, every: str | None = None, compact_every: int = BATCHES_PER_COMPACTION
 ) -> DataFrame:
-    """Upsert each order's newest state. A batch rewrites only the buckets of order numbers that it touches.
+    """Upsert each order's newest state, at a cost that follows the batch and not the table.
 
-    The number of ``buckets`` is fixed when the table is first written.
+    A batch appends its own newest row per order, and ``read_orders`` lets the newest of all win. Every
+    ``compact_every`` batches, the table is written anew without the rows that have lost.
     """
-    table = StoredTable(snapshots.sparkSession, f"{folder}/table", "bucket")
-    buckets = table.properties()["buckets"] if table.exists() else buckets
-    bucket = F.pmod(F.xxhash64(ORDER), F.lit(buckets)).cast("int")
+    table = StoredTable(snapshots.sparkSession, f"{folder}/table")
 
-    def bucketed(orders: DataFrame) -> DataFrame:
-        return newest_per_order(orders).withColumn("bucket", bucket).hint("rebalance", "bucket")
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        if not table.exists():
-            table.replace(bucketed(batch), {"buckets": buckets})
-            return
-        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-        table.replace_partitions(bucketed(batch.unionByName(table.read(touched).select(*batch.columns))))
+    def upsert(batch: DataFrame, number: int) -> None:
+        table.append(newest_per_order(batch))
+        if (number + 1) % compact_every == 0:
+            table.replace(read_orders(table))
 
     orders = tidy(snapshots.select(*ORDER_COLUMNS)).where(domain.has_order())
     run_stream(table.spark, orders.writeStream.foreachBatch(upsert), f"{folder}/checkpoint", every)
-    return _current(table, orders.withColumn(DURATION, domain.order_days()))
+    return read_orders(table) if table.exists() else _current(table, orders.withColumn(DURATION, domain.order_days()))
+
+
+def read_orders(table: StoredTable) -> DataFrame:
+    """One row per order from the table that ``current_orders`` keeps."""
+    return newest_per_order(table.read())
 
 
 def _keep_totals(totals: DataFrame, folder: str, every: str | None) -> DataFrame:
@@ -100,9 +100,10 @@ def monthly_errors(feedback: DataFrame, folder: str, every: str | None = None) -
     return _keep_totals(totals, folder, every)
 
 
-def scored_circuits(master: DataFrame, prediction: Column, folder: str, every: str | None = None) -> DataFrame:
-    """Append one prediction per circuit and month. Rows are scored first, so only three columns are shuffled."""
-    scored = tidy(master).withColumn("margin", domain.margin()).select(*CIRCUIT_KEY, prediction.alias(PREDICTED))
+def scored_circuits(master: DataFrame, weights: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+    """Append the mean prediction of imported models per circuit and month. Only three columns enter the state."""
+    circuits = tidy(master).withColumn("margin", domain.margin())
+    scored = with_predictions(circuits, weights).select(*CIRCUIT_KEY, PREDICTED)
     writer = _first_arrivals(scored).writeStream.format("parquet").option("path", f"{folder}/table")
     run_stream(master.sparkSession, writer, f"{folder}/checkpoint", every)
     return master.sparkSession.read.schema(scored.schema).parquet(f"{folder}/table")

@@ -1,12 +1,16 @@
 """Streams end with the batch result however the rows are cut into batches, stopped and replayed."""
 
 import os
+from datetime import date
 from random import Random
 
 import pytest
 
 from sundown.plans import streams, streams_sql
 from sundown.sources import schemas
+from sundown.sources.stored import StoredTable
+from sundown.sources.tables import stream_table
+from sundown.streaming.live_tables import current_orders
 from sundown.streaming.runner import STATE_SETTINGS
 from tests import odd_tables
 from tests.support import assert_same_rows, run_sql, write_table
@@ -42,3 +46,17 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, name)
 
     assert_same_rows(catch_up(), run_sql(data_dir, getattr(streams_sql, name.upper())))
     assert not spark.streams.active and not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
+
+
+def test_a_batch_of_orders_writes_only_its_own_rows_until_the_table_is_compacted(spark, tmp_path):
+    def catch_up(orders: range, day: int) -> tuple[int, int]:
+        rows = ({"disco_ord_num": f"D{number}", "report_date": date(2024, 1, day)} for number in orders)
+        write_table(tmp_path, schemas.ORDER_SNAPSHOTS, rows)
+        snapshots = stream_table(spark, str(tmp_path), schemas.ORDER_SNAPSHOTS)
+        current = current_orders(snapshots, f"{tmp_path}/out", compact_every=3)
+        assert current.count() == 2000
+        return StoredTable(spark, f"{tmp_path}/out/table").read().count(), current.where("day(report_date) = 9").count()
+
+    assert catch_up(range(2000), 5) == (2000, 0)
+    assert catch_up(range(100), 9) == (2100, 100)
+    assert catch_up(range(100), 1) == (2000, 100)
