@@ -30,12 +30,6 @@ def materialize(frame: DataFrame) -> DataFrame:
         return frame.checkpoint()
 
 
-def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread an input that is too small to occupy the cluster ahead of costly row work. A large one stays put."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame, column by column, for the passes made inside the block. Lost blocks are recomputed."""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from sundown.operators import importances
 from sundown.sources import results
+from sundown.sources.files import new_state
+from sundown.sources.result_folders import read_result_folder, write_result_folder
 from sundown.sources.schemas import FEATURE_IMPORTANCES, FEEDBACK_ROWS, RESULT_FILES
 from sundown.sources.stored import StoredTable
 from sundown.sources.tables import read_table, table_path
@@ -29,7 +31,7 @@ def importance_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_metrics_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each model's metrics from the text summaries."""
-    return results.summary_sections(read_table(spark, data_dir, RESULT_FILES))
+    return results.summary_sections(read_table(spark, data_dir, RESULT_FILES)).drop("file_name")
 
 
 def model_metric_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +58,18 @@ def latest_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_artifact_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the metrics and settings files that aren't in it yet to one tidy stored catalog."""
     table = StoredTable.within(spark, output, "artifact_catalog")
-    table.append_unseen(read_table(spark, data_dir, RESULT_FILES), "file_id", results.catalog)
+    table.append(results.catalog(table.unseen(read_table(spark, data_dir, RESULT_FILES), "file_id")))
     return table.read()
+
+
+def results_folder_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Rank the models of every summary and of each experiment's newest metrics file in a results folder.
+
+    Without a ``folder``, the table of result files is first written out as one.
+    """
+    if folder is None:
+        folder = new_state(spark, output, "results")
+        write_result_folder(read_table(spark, data_dir, RESULT_FILES), folder)
+    return results.file_rankings(read_result_folder(spark, folder))

@@ -118,3 +118,25 @@ FROM lines
 WHERE file_name GLOB 'config_*.txt' AND contains(line, ': ')
 GROUP BY file_id, experiment_id, name
 """
+
+RESULTS_FOLDER_JOB = f"""
+WITH {_MODELS},
+written AS (
+    SELECT experiment_id, file_name, max(file_id) AS file_id
+    FROM result_files WHERE regexp_full_match(file_name, '[A-Za-z0-9][A-Za-z0-9_.-]*') GROUP BY ALL
+),
+newest AS (
+    SELECT arg_max(file_id, file_name) AS file_id FROM written WHERE file_name GLOB 'metrics_*.csv'
+    GROUP BY experiment_id
+),
+figures AS (
+    SELECT file_id, model, 'summary' AS source, {each("@", _METRICS)} FROM ({SUMMARY_METRICS_PARSE})
+    QUALIFY section_no = min(section_no) OVER (PARTITION BY file_id, model)
+    UNION ALL
+    SELECT file_id, model, 'metrics', {each("numbers[list_position(names, upper('@'))]", _METRICS)}
+    FROM models JOIN newest USING (file_id)
+)
+SELECT experiment_id, file_name, model, source, r2, mae, mse, rmse,
+       row_number() OVER (PARTITION BY file_id ORDER BY r2 DESC NULLS LAST, model)::INT AS place, place = 1 AS is_best
+FROM figures JOIN written USING (file_id)
+"""

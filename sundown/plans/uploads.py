@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sundown.execution import on_all_cores
+from sundown.execution import materialize
 from sundown.sources import uploads
 from sundown.sources.files import output_folder
 from sundown.sources.schemas import UPLOAD_FILES
@@ -11,7 +11,7 @@ from sundown.sources.tables import read_table
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_table(spark, data_dir, UPLOAD_FILES), "file_id")
+    return read_table(spark, data_dir, UPLOAD_FILES)
 
 
 def upload_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -23,8 +23,11 @@ def upload_validation(spark: SparkSession, data_dir: str, output: str | None = N
 
 def upload_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploads that aren't loaded yet into one typed table, and quarantine what cannot be read."""
-    files, folder = _files(spark, data_dir), output_folder(spark, output)
-    StoredTable.within(spark, folder, "upload_quarantine").append_unseen(files, "file_id", uploads.quarantined)
-    rows = StoredTable.within(spark, folder, "upload_rows")
-    rows.append_unseen(files, "file_id", uploads.typed_rows)
+    folder = output_folder(spark, output)
+    rows, quarantine = (StoredTable.within(spark, folder, name) for name in ("upload_rows", "upload_quarantine"))
+    files = rows.unseen(_files(spark, data_dir), "file_id")
+    lines = materialize(uploads.parsed_lines(files))
+    # The quarantine comes first, so a file whose rows are stored has nothing left to do.
+    quarantine.append(quarantine.unseen(uploads.quarantined(files, lines), "file_id"))
+    rows.append(uploads.typed_rows(lines))
     return rows.read()

@@ -66,6 +66,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder. An existing one is an error."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system spelled out."""
     file_system, location = _locate(spark, path)

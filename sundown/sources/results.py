@@ -10,6 +10,7 @@ from sundown.functions import text
 from sundown.operators.ranking import first_row, place_within
 
 METRICS = ("MAE", "MSE", "RMSE", "R2")
+FILE_COLUMNS = ("file_id", "experiment_id", "file_name")
 
 NUMBER = r"-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # The line break before a line that ends in a colon and is underlined with dashes.
@@ -25,7 +26,7 @@ def summary_sections(results: DataFrame) -> DataFrame:
     """A row per model section of the text files. The text is cut first, so no value crosses sections."""
     content = F.concat(F.lit("\n"), F.replace("content", F.lit("\r\n"), F.lit("\n")))
     pieces = results.where(F.col("file_name").endswith(".txt")).select(
-        "file_id", "experiment_id", F.posexplode(F.split(content, BEFORE_SECTION)).alias("section_no", "section")
+        *FILE_COLUMNS, F.posexplode(F.split(content, BEFORE_SECTION)).alias("section_no", "section")
     )
     sections, body = pieces.where("section_no > 0"), F.substring_index("section", "\n\n", 1)
 
@@ -34,7 +35,7 @@ def summary_sections(results: DataFrame) -> DataFrame:
         return F.nullif(found, F.lit("")).cast("double").alias(name.lower())
 
     model = F.substring_index("section", ":\n", 1).alias("model")
-    return sections.select("file_id", "section_no", "experiment_id", model, *map(metric, METRICS))
+    return sections.select("file_id", "section_no", "experiment_id", "file_name", model, *map(metric, METRICS))
 
 
 def _model_lines(metrics_files: DataFrame) -> DataFrame:
@@ -90,14 +91,27 @@ def catalog(results: DataFrame) -> DataFrame:
     return entries.select("file_id", "experiment_id", "kind", "model", "name", "number", "setting")
 
 
-def leaderboard(results: DataFrame) -> DataFrame:
-    """The models of each experiment's newest metrics file, ranked by R2. A ranking covers a single file."""
+def _newest_metrics(results: DataFrame) -> DataFrame:
     newest_first = [F.desc("file_name"), F.desc("file_id")]
     newest = first_row(results.where(_named("metrics_", ".csv")), ["experiment_id"], newest_first)
-    figures = [_cell_under(name).alias(name.lower()) for name in ("R2", "MAE", "RMSE")]
-    return (
-        _model_lines(newest)
-        .select("experiment_id", "model", "file_name", *figures)
-        .withColumn("place", place_within(["experiment_id"], [F.desc_nulls_last("r2"), "model"]))
-        .withColumn("is_best", F.col("place") == 1)
-    )
+    figures = [_cell_under(name).alias(name.lower()) for name in METRICS]
+    return _model_lines(newest).select(*FILE_COLUMNS, "model", *figures)
+
+
+def _ranked(models: DataFrame, *columns: str) -> DataFrame:
+    """A ranking covers a single file."""
+    place = place_within(["file_id"], [F.desc_nulls_last("r2"), "model"]).alias("place")
+    return models.select(*columns, place).withColumn("is_best", F.col("place") == 1)
+
+
+def leaderboard(results: DataFrame) -> DataFrame:
+    """The models of each experiment's newest metrics file, ranked by R2."""
+    return _ranked(_newest_metrics(results), "experiment_id", "model", "file_name", "r2", "mae", "rmse")
+
+
+def file_rankings(results: DataFrame) -> DataFrame:
+    """The models of every text file and of each experiment's newest metrics file, ranked by R2 within the file."""
+    summaries = first_row(summary_sections(results), ["file_id", "model"], ["section_no"]).drop("section_no")
+    metrics = _newest_metrics(results).withColumn("source", F.lit("metrics"))
+    models = summaries.withColumn("source", F.lit("summary")).unionByName(metrics)
+    return _ranked(models, "experiment_id", "file_name", "model", "source", "r2", "mae", "mse", "rmse")

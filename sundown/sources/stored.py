@@ -5,7 +5,7 @@ consists of. A write that stops midway lists nothing and is ignored. Earlier fol
 removed, so a job may read a table while it writes the next state. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +60,9 @@ class StoredTable:
     def append(self, frame: DataFrame) -> None:
         self._write(frame, self._contents() or _nothing())
 
-    def append_unseen(self, inputs: DataFrame, key: str, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Append the rows made from those inputs whose key the table doesn't hold yet."""
-        if self.exists():
-            inputs = inputs.join(self.read().select(key).distinct(), key, "left_anti")
-        self.append(rows_of(inputs))
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key the table doesn't hold yet."""
+        return rows.join(self.read().select(key).distinct(), key, "left_anti") if self.exists() else rows
 
     def _write(self, frame: DataFrame, before: dict, replacing: bool = False) -> None:
         load = f"{LOAD}={max(self._loads(), default=0) + 1}"

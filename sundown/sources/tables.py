@@ -11,6 +11,10 @@ from sundown.operators.columns import require_columns, tidy, with_expressions
 from sundown.sources.files import is_folder
 from sundown.sources.schemas import FEEDBACK_ROWS, Table
 
+# A backlog is worked off in batches of so many files, each of which is safe once it is done.
+FILES_PER_BATCH = 1000
+WHOLE_NUMBERS = ("int", "bigint")
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """A table is one Parquet file or a folder of them, named after it."""
@@ -27,43 +31,59 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema()).parquet(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The table's files as a stream, including files that arrive with an old modification time."""
     reader = spark.readStream.schema(read_table(spark, data_dir, table).schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder, so a single file is named by a pattern that matches only itself.
     path = table_path(data_dir, table)
     return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{table.name}}}.parquet")
 
 
 def read_file(
-    spark: SparkSession, path: str, required: Iterable[str] = (), types: Mapping[str, str] = FEEDBACK_ROWS.types
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    types: Mapping[str, str] = FEEDBACK_ROWS.types,
+    multi_line: bool = False,
 ) -> DataFrame:
     """A ``.csv`` or ``.parquet`` file or folder of circuit rows, tidied and with lower-case column names.
 
-    Columns are matched to their declared ``types`` by name; a value that doesn't fit becomes null. Rows get a
-    ``row_id`` if the file has none; one that it brings must be unique.
+    Columns are matched to their declared ``types`` by name; a value that doesn't fit becomes null, but a column of
+    whole numbers that turns out to hold fractions is read as doubles. Rows get a ``row_id`` if the file has none; one
+    that it brings must be unique.
+
+    A CSV record with the wrong number of fields is an error. So is a line break within quotes, unless ``multi_line`` is
+    set, which has each file read by a single task.
     """
     match path.rstrip("/").rpartition(".")[2]:
         case "csv":
-            frame = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+            options = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+            # Spark counts a record's fields only when all of them are read.
+            frame = materialize(spark.read.csv(path, multiLine=multi_line, **options))
         case "parquet":
             frame = spark.read.parquet(path)
         case _:
             raise ValueError(f"Only .csv and .parquet files can be read, not {path}")
     frame = frame.toDF(*(name.lower() for name in frame.columns))
     require_columns(frame, required, path)
-    retyped = {name: _coerced(name, types[name]) for name, found in frame.dtypes if types.get(name, found) != found}
+    wanted = {name: types[name] for name, found in frame.dtypes if types.get(name, found) != found}
+    wanted |= dict.fromkeys(_fractional(frame, [name for name in wanted if wanted[name] in WHOLE_NUMBERS]), "double")
+    retyped = {name: _coerced(name, data_type) for name, data_type in wanted.items()}
     frame = tidy(with_expressions(frame, retyped) if retyped else frame)
     if ROW in frame.columns:
         return frame
     return materialize(with_expressions(frame, {ROW: "monotonically_increasing_id()"}))
 
 
+def _fractional(frame: DataFrame, names: list[str]) -> list[str]:
+    checks = [f"any(try_cast({quoted(name)} AS decimal(38, 6)) % 1 != 0)" for name in names]
+    return [name for name, found in zip(names, frame.selectExpr(*checks).first()) if found] if names else []
+
+
 def _coerced(name: str, data_type: str) -> str:
     # Spreadsheets and pandas write whole numbers with gaps among them as 12.0.
-    value = f"try_cast({quoted(name)} AS decimal(38, 6))" if data_type in ("int", "bigint") else quoted(name)
+    value = f"try_cast({quoted(name)} AS decimal(38, 6))" if data_type in WHOLE_NUMBERS else quoted(name)
     return f"try_cast({value} AS {data_type})"
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sundown.functions import text
 
 SUFFIX = ".csv"
+LINES_PER_PIECE = 1000
 REQUIRED = ("CIR_ID", "DISCO_DURATION", "PREDICTION")
 
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
@@ -53,7 +54,7 @@ def _unquoted(field: Column) -> Column:
 
 def _data_lines() -> Column:
     lines = F.array_remove(text.lines(F.regexp_replace("content", BYTE_ORDER_MARK, "")), "")
-    return F.transform(F.filter(lines, lambda _, position: position > 0), _parsed)
+    return F.filter(lines, lambda _, position: position > 0)
 
 
 def _inspected(uploads: DataFrame) -> DataFrame:
@@ -76,38 +77,43 @@ def _inspected(uploads: DataFrame) -> DataFrame:
 
 def validate(uploads: DataFrame) -> DataFrame:
     """Each file's verdict and, if it can be loaded, its numbers of good and bad lines."""
-    good = F.array_size(F.filter("lines", lambda line: _fits(line, F.size("header"))))
+    tallies = F.expr("count_if(fits) AS good"), F.expr("count_if(NOT fits) AS bad")
+    counts = parsed_lines(uploads).groupBy("file_id").agg(*tallies)
     return (
         _inspected(uploads)
-        .withColumn("lines", F.when(F.col("status") == "ok", _data_lines()))
-        .withColumn("good_lines", good.cast("bigint"))
-        .select(
+        .join(counts, "file_id", "left")
+        .selectExpr(
             "file_id",
             "file_name",
             "status",
-            F.when(F.col("status") == "missing_columns", F.col("missing")).alias("missing"),
-            "good_lines",
-            (F.array_size("lines") - F.col("good_lines")).alias("bad_lines"),
+            "IF(status = 'missing_columns', missing, NULL) AS missing",
+            *(f"IF(status = 'ok', coalesce({kind}, 0), NULL) AS {kind}_lines" for kind in ("good", "bad")),
         )
     )
 
 
-def _lines(uploads: DataFrame) -> DataFrame:
-    """A row per data line of the loadable files, with where its header has the wanted columns."""
+def parsed_lines(uploads: DataFrame) -> DataFrame:
+    """A row per data line of the loadable files, with where its header has the wanted columns.
+
+    The raw lines are dealt out before they are parsed, so one huge file occupies many tasks.
+    """
     slots = F.array(*(F.array_position("header", name.upper()).cast("int") - 1 for name in READERS))
+    tasks = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         _inspected(uploads)
         .where(F.col("status") == "ok")
         .select("file_id", F.size("header").alias("width"), slots.alias("slots"), "content")
-        .select("file_id", "width", "slots", F.posexplode(_data_lines()).alias("position", "parsed"))
-        .withColumns({"line_no": F.col("position") + 2, "fits": _fits(F.col("parsed"), F.col("width"))})
+        .select("file_id", "width", "slots", F.posexplode(_data_lines()).alias("position", "line"))
+        .repartition(tasks, "file_id", F.floor(F.col("position") / LINES_PER_PIECE))
+        .withColumns({"line_no": F.col("position") + 2, "parsed": _parsed(F.col("line"))})
+        .select("file_id", "line_no", "slots", "parsed", _fits(F.col("parsed"), F.col("width")).alias("fits"))
     )
 
 
-def typed_rows(uploads: DataFrame) -> DataFrame:
-    """The good lines of the loadable files. Empty, absent and unreadable values are null."""
+def typed_rows(lines: DataFrame) -> DataFrame:
+    """The good ones among ``parsed_lines``. Empty, absent and unreadable values are null."""
     cells = F.transform("slots", lambda slot: F.nullif(F.trim(_unquoted(F.get("parsed.fields", slot))), F.lit("")))
-    good = _lines(uploads).where("fits").withColumn("cells", cells)
+    good = lines.where("fits").withColumn("cells", cells)
     columns = []
     for slot, (name, reader) in enumerate(READERS.items()):
         cell = F.col("cells")[slot]
@@ -120,8 +126,8 @@ def rejected_files(uploads: DataFrame) -> DataFrame:
     return _inspected(uploads).where(F.col("status") != "ok").select("file_id", "file_name", reason.alias("reason"))
 
 
-def quarantined(uploads: DataFrame) -> DataFrame:
+def quarantined(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """All that ``typed_rows`` leaves out, with the reason: whole files, and single lines with their text."""
     reason = F.when(_is_well_formed(F.col("parsed")), "wrong_field_count").otherwise("malformed_quotes")
-    broken = _lines(uploads).where("NOT fits").select("file_id", reason.alias("reason"), "line_no", "parsed.line")
+    broken = lines.where("NOT fits").select("file_id", reason.alias("reason"), "line_no", "parsed.line")
     return rejected_files(uploads).drop("file_name").unionByName(broken, allowMissingColumns=True)

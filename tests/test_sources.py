@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from sundown.domain import Months
-from sundown.plans import evaluation, extracts, features, feedback, imported_models
+from sundown.plans import evaluation, experiments, extracts, features, feedback, imported_models
 from sundown.sources import results
 from sundown.sources.reports import metric_lines, write_report, write_run_record
 from sundown.sources.schemas import CIRCUIT_MASTER, SAVED_MODELS
@@ -42,6 +42,39 @@ def test_a_csv_file_is_typed_by_column_name(spark, tmp_path):
         read_file(spark, str(tmp_path / "january.xlsx"))
 
 
+def test_a_quoted_line_break_needs_its_option_and_fractions_are_kept(spark, tmp_path):
+    path = tmp_path / "january.csv"
+    path.write_text('row_id,cir_id,vendor,disco_duration\n1,a,"two\nlines",12.7\n2,b,plain,0.9\n3,c,,4\n')
+    with pytest.raises((Py4JJavaError, PySparkException), match="MALFORMED"):
+        read_file(spark, str(path))
+    rows = read_file(spark, str(path), multi_line=True).collect()
+    assert rows == [(1, "a", "two\nlines", 12.7), (2, "b", "plain", 0.9), (3, "c", None, 4)]
+
+
+def test_a_results_folder_is_ranked_file_by_file(spark, tmp_path):
+    contents = {
+        "1/training_summary_1.txt": "rf:\n--\nR2: 0.5\n\ngb:\n--\nR2: 0.5\nMSE: 4\n\nrf:\n--\nR2: 0.9\n\nab:\n--\n",
+        "1/metrics_1.csv": ",R2\nold,0.1\n",
+        "1/metrics_2.csv": "",
+        "2/metrics_1.csv": ",MSE,R2\nrf,9,-1\n",
+        "2/metrics_2.csv.tmp": ",R2\nleftover,1\n",
+        "2/.hidden.txt": "x:\n--\nR2: 1\n",
+        "notes/other.txt": "x:\n--\nR2: 1\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / "past runs" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "past runs" / name).write_text(content)
+    ranked = experiments.results_folder_job(spark, "unused", folder=f"{tmp_path}/past runs")
+    assert sorted(ranked.select("experiment_id", "place", "model", "source", "r2", "mse").collect()) == [
+        (1, 1, "gb", "summary", 0.5, 4),
+        (1, 2, "rf", "summary", 0.5, None),
+        (1, 3, "ab", "summary", None, None),
+        (2, 1, "rf", "metrics", -1, 9),
+    ]
+    with pytest.raises(FileNotFoundError):
+        experiments.results_folder_job(spark, "unused", folder=f"{tmp_path}/absent")
+
+
 def test_a_database_is_read_in_batches_and_by_month(spark):
     # The address and the login are made up; no JDBC library answers to the address.
     database = Database("jdbc:nowhere://warehouse", {"password": "made-up"})
