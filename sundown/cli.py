@@ -2,10 +2,12 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +15,14 @@ from sundown import domain, plans
 from sundown.domain import CIRCUIT, Months
 from sundown.functions.errors import LARGE_MISS
 from sundown.jobs import retraining, scoring, training
-from sundown.models.families import FAMILIES
+from sundown.models.families import DEEP_GRIDS, FAMILIES, MODEL_TYPES, families_of
 from sundown.models.model_set import ModelSet
 from sundown.models.selection import SELECTORS
 from sundown.operators import evaluation
 from sundown.plans import extracts, inputs, jobs
 from sundown.session import build_session
+from sundown.sources import results
+from sundown.sources.result_folders import read_result_folder
 from sundown.sources.schemas import CIRCUIT_MASTER, FEEDBACK_ROWS
 from sundown.sources.tables import read_file
 from sundown.sources.warehouse import Database, monthly_parts
@@ -35,10 +39,14 @@ def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split(","))
 
 
+def _grids(text: str) -> dict:
+    return DEEP_GRIDS if text == "deep" else json.loads(Path(text).read_text())
+
+
 def _read(spark: SparkSession, path: str, args: argparse.Namespace, required: Sequence[str] = ()) -> DataFrame:
     """Columns that are named on the command line are numbers, unless they have a declared type already."""
     named = dict.fromkeys([args.target, getattr(args, "prediction", domain.PREDICTION)], "double")
-    return read_file(spark, path, required, named | dict(FEEDBACK_ROWS.types))
+    return read_file(spark, path, required, named | dict(FEEDBACK_ROWS.types), args.multi_line)
 
 
 def _labelled(spark: SparkSession, args: argparse.Namespace) -> training.Examples:
@@ -48,8 +56,9 @@ def _labelled(spark: SparkSession, args: argparse.Namespace) -> training.Example
 
 
 def _settings(args: argparse.Namespace, defaults: training.Settings) -> training.Settings:
-    chosen = ("target", "months", "models", "seed", "trees", "candidates", "selection", "monthly_rows")
-    return replace(defaults, **{name: getattr(args, name) for name in chosen})
+    chosen = ("target", "months", "seed", "trees", "candidates", "grids", "selection", "selector_trees", "monthly_rows")
+    recipe, models = replace(defaults.recipe, partitions=args.partitions), families_of(args.models)
+    return replace(defaults, models=models, recipe=recipe, **{name: getattr(args, name) for name in chosen})
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,15 +86,17 @@ def monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Analyse a feedback file's errors, retrain with it, and predict an upcoming file."""
-    return retraining.retrain_with_feedback(
-        _read(spark, args.training, args, [args.target]),
-        _read(spark, args.feedback, args, [CIRCUIT, args.target, args.prediction]),
-        _read(spark, args.upcoming, args),
-        args.output,
-        _settings(args, retraining.RETRAINING),
-        args.prediction,
-        args.threshold,
-    )
+    required = [CIRCUIT, args.target] if args.originals else [CIRCUIT, args.target, args.prediction]
+    needs = (args.training, [args.target]), (args.feedback, required), (args.upcoming, [])
+    files, settings = [_read(spark, path, args, names) for path, names in needs], _settings(args, retraining.RETRAINING)
+    if args.originals:
+        return retraining.retrain_from_originals(*files, args.originals, args.output, settings, args.threshold)
+    return retraining.retrain_with_feedback(*files, args.output, settings, args.prediction, args.threshold)
+
+
+def rank(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank the models in the summaries and metrics files of a folder of past experiments."""
+    return results.file_rankings(read_result_folder(spark, args.folder))
 
 
 def land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,11 +132,15 @@ def _add_labelled_source(command: argparse.ArgumentParser) -> None:
 
 
 def _add_training_options(command: argparse.ArgumentParser, defaults: training.Settings) -> None:
-    command.add_argument("--models", type=_names, default=defaults.models, help=f"some of {','.join(FAMILIES)}")
+    choices = ",".join([*FAMILIES, *MODEL_TYPES])
+    command.add_argument("--models", type=_names, default=defaults.models, help=f"some of {choices}")
     command.add_argument("--seed", type=int, default=defaults.seed)
     command.add_argument("--trees", type=int, default=defaults.trees, help="trees per model")
     command.add_argument("--candidates", type=int, default=defaults.candidates, help="settings to try per model")
     command.add_argument("--selection", choices=SELECTORS, default=defaults.selection, help="what picks the features")
+    command.add_argument("--selector-trees", type=int, default=defaults.selector_trees, help="trees that pick features")
+    command.add_argument("--grids", type=_grids, default={}, help="'deep', or a JSON file of search spaces by model")
+    command.add_argument("--partitions", type=int, default=defaults.recipe.partitions, help="tasks that share a fit")
     command.add_argument("--monthly-rows", type=int, default=defaults.monthly_rows, help="sample size per month")
 
 
@@ -134,14 +149,16 @@ def build_parser() -> argparse.ArgumentParser:
     modes = parser.add_subparsers(dest="mode", required=True)
     modes.add_parser("list", help="Describe the ready-made queries.")
     commands = {}
-    for run in (train, evaluate, predict, monthly, retrain, land, query):
+    for run in (train, evaluate, predict, monthly, retrain, rank, land, query):
         command = commands[run] = modes.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--output", required=run is not query, help="folder for models, tables and reports")
+        if run is not rank:
+            command.add_argument("--output", required=run is not query, help="folder for models, tables and reports")
         command.add_argument("--save", help="new folder to write the shown result to, as Parquet")
         command.add_argument("--master", help="Spark master; left to spark-submit by default")
         if run in (train, evaluate, predict, retrain):
             command.add_argument("--target", type=str.lower, default=domain.DURATION, help="column of the true days")
+            command.add_argument("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
 
     _add_labelled_source(commands[train])
     _add_training_options(commands[train], training.FULL_TRAINING)
@@ -154,11 +171,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--training", required=True, help="file of the original training rows")
     command.add_argument("--feedback", required=True, help="file with true and predicted durations")
     command.add_argument("--upcoming", required=True, help="file to score with the retrained models")
+    command.add_argument("--originals", help="output folder of the models to improve; they then score the feedback")
     command.add_argument("--prediction", type=str.lower, default=domain.PREDICTION, help="column of the predicted days")
     command.add_argument("--threshold", type=float, default=LARGE_MISS, help="relative error of a large miss")
     command.add_argument("--months", type=_months, default=retraining.RETRAINING.months, help="months to train on")
     _add_training_options(command, retraining.RETRAINING)
 
+    commands[rank].add_argument("--folder", required=True, help="folder with a numbered subfolder per experiment")
+
     command = commands[land]
     command.add_argument("--url", required=True, help=f"JDBC URL; a password is taken from ${PASSWORD_VARIABLE}")
     command.add_argument("--table", required=True, help="the circuit table's name in the database")

@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from sundown.domain import DURATION, PREDICTION, SEED
 from sundown.execution import materialize
-from sundown.jobs.training import ROLE, TEST, TRAIN
+from sundown.jobs.training import ROLE, TEST, TRAIN, VALIDATION
 from sundown.models.families import NEURAL, NEURAL_GRID, settings_of
 from sundown.models.model_set import ModelSet
-from sundown.models.neural import NeuralModel
+from sundown.models.neural import NeuralModel, validation_rows
 from sundown.models.preprocessor import Preprocessor
 from sundown.operators.evaluation import model_accuracy
 from sundown.operators.predictions import ACTUAL, column_of
 from sundown.operators.sampling import random_share
 from sundown.sources.reports import metric_lines, value_lines, write_report
 
-VALIDATION = "validation"
-
 
 def train_network(
     rows: DataFrame, keys: Sequence[str], folder: str, target: str = DURATION, seed: int = SEED
@@ -27,13 +25,13 @@ def train_network(
     """Train with early stopping and store the network. Returns it and each row's role and prediction."""
     spark = rows.sparkSession
     is_test = random_share(rows, keys, seed=seed)
-    held = random_share(rows.where(~is_test), keys, seed=seed, purpose=VALIDATION)
+    held = validation_rows(rows.where(~is_test), keys, seed)
     role = F.when(is_test, TEST).when(held, VALIDATION).otherwise(TRAIN)
     rows = rows.withColumns({ROLE: role, ACTUAL: F.col(target)})
 
     preprocessor, matrix = Preprocessor.fit(rows.where(F.col(ROLE) == TRAIN), keys, target)
     validation = preprocessor.matrix(rows.where(F.col(ROLE) == VALIDATION), keys, target)
-    both = replace(matrix, rows=matrix.rows.unionByName(validation.rows)).settled(preprocessor.encoder.training_rows)
+    both = replace(matrix, rows=matrix.rows.unionByName(validation.rows))
     network = NeuralModel.fit(both, settings_of(NEURAL_GRID)[0], seed, held)
 
     model_set = ModelSet(preprocessor, {NEURAL: network})

@@ -5,9 +5,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sundown.domain import FEEDBACK_MONTH, FORECAST_MONTH, MONTH, ORDER_KEY, PREDICTION, ROW, TRAINING_MONTHS, Months
+from sundown.domain import (
+    CIRCUIT,
+    CIRCUIT_KEY,
+    FEEDBACK_MONTH,
+    FORECAST_MONTH,
+    MONTH,
+    ORDER_KEY,
+    PREDICTION,
+    ROW,
+    TRAINING_MONTHS,
+    Months,
+)
 from sundown.execution import concurrently, materialize
-from sundown.functions.constants import constant_table
+from sundown.functions.constants import constant_table, mapped
 from sundown.functions.errors import LARGE_MISS
 from sundown.jobs import scoring
 from sundown.jobs.training import Examples, Settings, summary_sections, train
@@ -17,7 +28,9 @@ from sundown.models.preprocessor import INPUTS
 from sundown.operators import importances
 from sundown.operators.columns import numeric_columns
 from sundown.operators.extracts import Extracts
-from sundown.operators.feedback import ErrorAnalysis, TargetedFeatures
+from sundown.operators.feedback import BIAS_TERM, SOLE_MODEL, ErrorAnalysis, ModelErrors, TargetedFeatures
+from sundown.operators.joins import attach
+from sundown.operators.predictions import ACTUAL, column_of, per_model
 from sundown.sources.files import new_state, write_csv, write_state
 from sundown.sources.reports import metric_lines, value_lines, write_report
 
@@ -34,6 +47,15 @@ def base_models(extracts: Extracts, folder: str, settings: Settings = Settings()
     return ModelSet.load(spark, f"{folder}/models")
 
 
+def analyse_models(log: DataFrame, circuits: DataFrame, folder: str, threshold: float = LARGE_MISS) -> DataFrame:
+    """Report how the errors of each ``prediction_<model>`` in a log go with the numbers of its circuit and month."""
+    numbers = _input_numbers(circuits)
+    cases = attach(log, circuits.select(*dict.fromkeys([*CIRCUIT_KEY, *numbers])), CIRCUIT_KEY)
+    errors = ModelErrors.of(cases, ACTUAL, numbers, threshold)
+    write_report(log.sparkSession, f"{folder}/model_error_report", errors.report_sections())
+    return errors.table(log.sparkSession)
+
+
 def retrain_with_feedback(
     training: DataFrame | None,
     feedback: DataFrame,
@@ -47,32 +69,93 @@ def retrain_with_feedback(
 
     Everything goes to ``<folder>/enhanced``; the models in ``folder`` itself are only read, for comparison.
     """
+    spark, stored = feedback.sparkSession, f"{folder}/models"
+    analysis = ErrorAnalysis(feedback, settings.target, prediction, threshold, _input_numbers(feedback))
+    originals = ModelSet.load(spark, stored) if ModelSet.is_stored(spark, stored) else None
+    errors, enhanced = ModelErrors({SOLE_MODEL: analysis}), f"{folder}/{importances.ENHANCED}"
+    return _retrain(_examples(training, feedback), upcoming, errors, originals, enhanced, settings)
+
+
+def retrain_from_originals(
+    training: DataFrame,
+    feedback: DataFrame,
+    upcoming: DataFrame,
+    originals_folder: str,
+    folder: str,
+    settings: Settings = RETRAINING,
+    threshold: float = LARGE_MISS,
+) -> DataFrame:
+    """Score the feedback with another folder's models, and learn each anew with features aimed at their errors.
+
+    Everything goes to ``folder``. Returns a row per model and feedback or upcoming row, with the model's original
+    days, what was targeted for it and, for upcoming rows, its new days.
+    """
+    originals, target = ModelSet.load(feedback.sparkSession, f"{originals_folder}/models"), settings.target
+    models, numbers = list(originals.models), _input_numbers(feedback)
+    keep = list(dict.fromkeys(["is_feedback", ROW, CIRCUIT, MONTH, target, *numbers]))
+    scored = originals.score(_with_feedback(upcoming, feedback), keep)
+    scored = materialize(scored.select(*keep, *map(column_of, models)))
+    errors = ModelErrors.of(scored.where("is_feedback"), target, numbers, threshold)
+    settings = replace(settings, models=models, blends=False)
+    predicted = _retrain(_examples(training, feedback), upcoming, errors, originals, folder, settings)
+
+    targeted, model = TargetedFeatures.fit(errors.analyses), F.col("model")
+    before = per_model(scored, models, ["is_feedback", ROW, MONTH, target]).withColumnRenamed(PREDICTION, "original")
+    after = per_model(predicted, models, [ROW]).withColumn("is_feedback", F.lit(False))
+    return before.join(after, ["is_feedback", ROW, "model"], "left").select(
+        ROW,
+        model,
+        MONTH,
+        F.col(target).alias(ACTUAL),
+        F.col("original").alias(column_of("original")),
+        F.sort_array(mapped(model, targeted.bases, "string", "array<string>")).alias("targeted"),
+        mapped(model, targeted.bias_terms, "string", "double").alias(BIAS_TERM),
+        F.col(PREDICTION).alias(column_of(importances.ENHANCED)),
+    )
+
+
+def _input_numbers(rows: DataFrame) -> list[str]:
+    return [name for name in numeric_columns(rows) if name in INPUTS]
+
+
+def _with_feedback(rows: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Two files number their rows independently, so ``is_feedback`` becomes part of the key."""
+    marked = feedback.withColumn("is_feedback", F.lit(True))
+    return rows.withColumn("is_feedback", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+
+
+def _examples(training: DataFrame | None, feedback: DataFrame) -> Examples:
     if training is None or training.isEmpty():
         raise ValueError("Retraining needs the original training rows as well as the feedback")
-    spark, enhanced = feedback.sparkSession, f"{folder}/{importances.ENHANCED}"
-    numbers = [name for name in numeric_columns(feedback) if name in INPUTS]
-    analysis = ErrorAnalysis(feedback, settings.target, prediction, threshold, numbers)
-    targeted = TargetedFeatures.fit(analysis)
-    write_state(spark, new_state(spark, enhanced, "error_analysis"), analysis.findings)
-    targeted.save(spark, new_state(spark, enhanced, "targeted_features"))
-
-    rows = training.withColumn("is_feedback", F.lit(False)).unionByName(
-        feedback.withColumn("is_feedback", F.lit(True)), allowMissingColumns=True
-    )
-    settings = replace(settings, recipe=replace(settings.recipe, targeted=targeted))
-    model_set = train(Examples(rows, ["is_feedback", ROW]), enhanced, settings).model_set
-    predicted = scoring.predict(model_set, upcoming, enhanced, settings.target, average="ensemble")
+    return Examples(_with_feedback(training, feedback), ["is_feedback", ROW])
 
-    sections = analysis.report_sections() | {"Targeted features": list(targeted.expressions())}
-    sections |= summary_sections(model_set) | {"Importance shifts": _shift_lines(spark, folder, model_set)}
-    write_report(spark, f"{enhanced}/enhancement_report", sections)
+
+def _retrain(
+    examples: Examples,
+    upcoming: DataFrame,
+    errors: ModelErrors,
+    originals: ModelSet | None,
+    folder: str,
+    settings: Settings,
+) -> DataFrame:
+    spark, targeted = upcoming.sparkSession, TargetedFeatures.fit(errors.analyses)
+    findings = {name: analysis.findings for name, analysis in errors.analyses.items()}
+    write_state(spark, new_state(spark, folder, "error_analysis"), findings)
+    targeted.save(spark, new_state(spark, folder, "targeted_features"))
+
+    model_set = train(examples, folder, replace(settings, recipe=replace(settings.recipe, targeted=targeted))).model_set
+    predicted = scoring.predict(model_set, upcoming, folder, settings.target, average="ensemble")
+
+    sections = errors.report_sections() | {"Targeted features": list(targeted.expressions())}
+    sections |= summary_sections(model_set) | {"Importance shifts": _shift_lines(spark, originals, model_set)}
+    write_report(spark, f"{folder}/enhancement_report", sections)
     return predicted
 
 
-def _shift_lines(spark: SparkSession, folder: str, retrained: ModelSet) -> list[str]:
-    if not ModelSet.is_stored(spark, f"{folder}/models"):
+def _shift_lines(spark: SparkSession, originals: ModelSet | None, retrained: ModelSet) -> list[str]:
+    if originals is None:
         return ["There are no original models to compare with."]
-    before = ModelSet.load(spark, f"{folder}/models").importance_table(spark, importances.BASE)
+    before = originals.importance_table(spark, importances.BASE)
     shifts = importances.largest_shifts(before.union(retrained.importance_table(spark, importances.ENHANCED)))
     moves = shifts.orderBy("place").select("feature", F.struct("change_pct", "old_rank", "new_rank"))
     return value_lines({feature: move.asDict() for feature, move in moves.collect()})

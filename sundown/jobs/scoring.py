@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown.domain import CIRCUIT, CIRCUIT_KEY, DURATION, MONTH, ORDER, ORDER_KEY, PREDICTION, ROW, STARTED
-from sundown.execution import materialize
+from sundown.execution import concurrently, materialize
 from sundown.functions import errors
 from sundown.functions.dates import days_after
 from sundown.models.model_set import ModelSet
@@ -14,6 +14,7 @@ from sundown.operators import predictions
 from sundown.operators.columns import require_columns, with_absent_as_null
 from sundown.operators.evaluation import with_errors
 from sundown.operators.predictions import ACTUAL, PREDICTED, column_of
+from sundown.operators.quantiles import SortedSeries
 from sundown.sources.files import write_csv
 from sundown.sources.reports import value_lines, write_report
 
@@ -55,11 +56,27 @@ def score_months(model_set: ModelSet, circuits: DataFrame, folder: str) -> DataF
     """Write each month's clipped predictions and their mean, and a summary of how each month's are spread."""
     scored = predictions.clipped(model_set.score(circuits, CIRCUIT_KEY), model_set.names)
     scored = materialize(scored.withColumn(PREDICTED, predictions.average(model_set.names)))
-    write_csv(scored, f"{folder}/predictions", folder_per=MONTH)
-    _report(circuits, f"{folder}/scoring_summary", month_sections(scored), model_set)
+    steps = [
+        lambda: write_csv(scored, f"{folder}/predictions", folder_per=MONTH),
+        lambda: _report(circuits, f"{folder}/scoring_summary", month_sections(scored), model_set),
+        lambda: write_report(circuits.sparkSession, f"{folder}/prediction_analysis", _spread_sections(scored)),
+    ]
+    list(concurrently(circuits.sparkSession, steps))
     return scored
 
 
+def _spread_sections(scored: DataFrame) -> dict[str, list[str]]:
+    """Each month's median, standard deviation, and percentage in each duration bucket."""
+    medians = SortedSeries.of_groups(scored, F.col(MONTH), F.col(PREDICTED)).percentiles([50])
+    figures = {
+        month: {"median": medians.get(month), "standard deviation": deviation}
+        for month, deviation in sorted(scored.groupBy(MONTH).agg(F.stddev_samp(PREDICTED)).collect())
+    }
+    for row in predictions.bucket_distribution(scored, [MONTH], PREDICTED).collect():
+        figures[row[MONTH]][f"percent in {row.bucket}"] = row.percent
+    return {f"Spread of {month}": value_lines(values) for month, values in figures.items()}
+
+
 def month_sections(scored: DataFrame) -> dict[str, list[str]]:
     months = predictions.range_summary(scored, [MONTH], PREDICTED).select(MONTH, predictions.range_summary_text())
     return {f"Predictions for {month}": [text] for month, text in sorted(months.collect())}

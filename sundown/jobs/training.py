@@ -15,22 +15,23 @@ from sundown.domain import COMPLETED, DURATION, MONTH, ORDER, ORDER_KEY, ROW, SE
 from sundown.execution import concurrently, materialize
 from sundown.models import families
 from sundown.models.ensembles import fit_blends
-from sundown.models.families import BASE_FAMILIES, LINEAR_FAMILIES, TREE_FAMILIES, Grid, Model
+from sundown.models.families import BASE_FAMILIES, LINEAR_FAMILIES, NEURAL, TREE_FAMILIES, Grid, Model
 from sundown.models.matrix import Matrix
 from sundown.models.model_set import ModelSet
+from sundown.models.neural import validation_rows
 from sundown.models.preprocessor import INPUTS, Preprocessor, Recipe
 from sundown.models.search import out_of_fold, search
-from sundown.models.selection import select_features
+from sundown.models.selection import SELECTOR_TREES, select_features
 from sundown.operators.columns import require_columns
-from sundown.operators.evaluation import best_model, model_accuracy
+from sundown.operators.evaluation import model_accuracy
 from sundown.operators.extracts import Extracts
 from sundown.operators.importances import TOP_FEATURES
 from sundown.operators.predictions import ACTUAL
-from sundown.operators.sampling import MONTHLY_ROWS, MonthlySample, quintile_stratum, random_share
+from sundown.operators.sampling import MONTHLY_ROWS, MonthlySample, quintile_stratum, random_folds, random_share
 from sundown.sources.reports import metric_lines, value_lines, write_report, write_run_record
 
 ROLE = "role"
-TRAIN, TEST, UNUSED = "train", "test", "unused"
+TRAIN, VALIDATION, TEST, UNUSED = "train", "validation", "test", "unused"
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +41,8 @@ class Settings:
     """What to train and how hard to try. The defaults are quick; more ``trees`` and ``candidates`` buy accuracy.
 
     ``candidates`` is the number of settings that are cross-validated per model, taken from ``grids`` or else from
-    the model's default grid. ``selection`` names the kind of model that picks the features, if any does.
+    the model's default grid. ``selection`` names the kind of model that picks the features, if any does; it has
+    ``selector_trees`` trees. The network stands apart: it stops by its own validation rows and joins no blend.
     """
 
     models: Sequence[str] = BASE_FAMILIES
@@ -51,23 +53,28 @@ class Settings:
     trees: int = 16
     candidates: int = 1
     selection: str | None = None
+    selector_trees: int = SELECTOR_TREES
     blends: bool = False
     recipe: Recipe = Recipe()
     grids: Mapping[str, Grid] = field(default_factory=dict)
 
     def candidate_settings(self) -> dict[str, list[dict]]:
         """Linear models are always tried over their whole grid, which costs nothing extra."""
-        grids = {name: self.grids.get(name) or families.default_grid(name, self.trees) for name in self.models}
-        return {
-            name: families.settings_of(grid)
-            if name in LINEAR_FAMILIES
-            else families.candidates_of(grid, self.candidates, self.seed)
-            for name, grid in grids.items()
-        }
+        candidates = {}
+        for name in families.families_of(self.models):
+            grid = self.grids.get(name) or families.default_grid(name, self.trees)
+            if name in LINEAR_FAMILIES:
+                candidates[name] = families.settings_of(grid)
+            elif name == NEURAL:
+                candidates[name] = families.settings_of(families.NEURAL_GRID | grid)[:1]
+            else:
+                candidates[name] = families.candidates_of({"trees": (self.trees,)} | grid, self.candidates, self.seed)
+        return candidates
 
     def described(self) -> dict[str, object]:
         plain = {name: value for name, value in vars(self).items() if name not in ("months", "recipe", "grids")}
-        return plain | {"months": (self.months.first, self.months.last), "encoding": self.recipe.encoding.value}
+        recipe = {"encoding": self.recipe.encoding.value, "partitions": self.recipe.partitions}
+        return plain | {"months": (self.months.first, self.months.last)} | recipe
 
 
 FULL_TRAINING = Settings(
@@ -105,6 +112,11 @@ class Training:
     roles: DataFrame
     tested: DataFrame
 
+    def outcomes(self) -> DataFrame:
+        """Every usable row with its role and, if it was tested, its predictions."""
+        predictions = self.tested.drop(ACTUAL)
+        return self.roles.join(predictions, self.roles.drop(ROLE, ACTUAL).columns, "left")
+
 
 def fit_each(matrix: Matrix, params: Mapping[str, dict], seed: int) -> dict[str, Model]:
     fits = [partial(families.fit_model, matrix, name, chosen, seed) for name, chosen in params.items()]
@@ -114,16 +126,18 @@ def fit_each(matrix: Matrix, params: Mapping[str, dict], seed: int) -> dict[str,
 def fit_models(rows: DataFrame, keys: Sequence[str], settings: Settings) -> ModelSet:
     """Learn the preprocessor and the models from all the given rows."""
     candidates, seed = settings.candidate_settings(), settings.seed
-    preprocessor, matrix = Preprocessor.fit(rows, keys, settings.target, settings.recipe)
+    members = [name for name in candidates if name != NEURAL]
+    blended = settings.blends and len(members) > 1
+    contested = {name: candidates[name] for name in members if blended or len(candidates[name]) > 1}
+    fold = random_folds(rows, keys, seed=seed) if contested else None
+    preprocessor, matrix = Preprocessor.fit(rows, keys, settings.target, settings.recipe, fold)
     if settings.selection:
-        matrix = select_features(matrix, settings.selection, seed, settings.trees)
+        derived = settings.recipe.targeted.expressions()
+        matrix = select_features(matrix, settings.selection, seed, settings.selector_trees, derived)
     logger.info("Training on %d rows and %d features", preprocessor.encoder.training_rows, len(matrix.names))
 
-    blended = settings.blends and len(candidates) > 1
-    contested = {name: tried for name, tried in candidates.items() if blended or len(tried) > 1}
     if not contested:
         return ModelSet(preprocessor, fit_each(matrix, {name: tried[0] for name, tried in candidates.items()}, seed))
-    matrix = matrix.with_random_folds(seed)
     searches = search(matrix, contested, seed)
     chosen = {name: searches[name].best.params if name in searches else tried[0] for name, tried in candidates.items()}
     steps = [
@@ -171,7 +185,10 @@ def train(examples: Examples, folder: str, settings: Settings = Settings()) -> T
     sections = {"Settings": value_lines(settings.described())} | summary_sections(model_set) | timing
     write_report(spark, f"{folder}/training_summary", sections)
 
-    role = F.when(~sample.sampled, UNUSED).when(is_test, TEST).otherwise(TRAIN).alias(ROLE)
+    role = F.when(~sample.sampled, UNUSED).when(is_test, TEST)
+    if NEURAL in model_set.models:
+        role = role.when(validation_rows(sample.rows.where(~is_test), keys, settings.seed), VALIDATION)
+    role = role.otherwise(TRAIN).alias(ROLE)
     return Training(model_set, sample.labels.select(*keys, role, F.col(settings.target).alias(ACTUAL)), tested)
 
 
@@ -187,7 +204,7 @@ def summary_sections(model_set: ModelSet) -> dict[str, list[str]]:
     return {
         "Data": value_lines(data),
         "Held-out accuracy": metric_lines(model_set.metrics),
-        "Best model": value_lines({"by R2": best_model(model_set.metrics)}),
+        "Best model": value_lines({"by R2": model_set.best}),
         "Parameters": value_lines({name: each.params for name, each in model_set.models.items()}),
         "Cross-validated R2": value_lines(model_set.cv_r2),
         f"Leading features of {first}": value_lines(leading),

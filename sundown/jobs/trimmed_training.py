@@ -9,7 +9,6 @@ from sundown.jobs.training import ROLE, TEST, TRAIN, UNUSED, Examples, Settings
 from sundown.models.encoder import Encoding
 from sundown.models.families import TREE_FAMILIES
 from sundown.models.preprocessor import Recipe
-from sundown.operators.evaluation import best_model
 from sundown.operators.outliers import Fences
 from sundown.operators.predictions import ACTUAL, column_of
 from sundown.operators.sampling import random_share
@@ -33,7 +32,7 @@ def train_trimmed(examples: Examples, folder: str, settings: Settings = TRIMMED_
 
     model_set = training.fit_models(rows.where(F.col(ROLE) == TRAIN), keys, settings)
     model_set, tested = training.tested_on(model_set, rows.where(F.col(ROLE) == TEST), keys, settings.target)
-    best = best_model(model_set.metrics) or model_set.names[0]
+    best = model_set.best or model_set.names[0]
     model_set.only(best).save(spark, f"{folder}/models")
 
     counts = F.count("*").alias("usable"), F.count_if(sample.sampled).alias("sampled")

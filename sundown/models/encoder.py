@@ -4,30 +4,28 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from functools import cached_property
+from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sundown.functions.constants import quoted, sql_text
+from sundown.functions.constants import constant, quoted
 from sundown.models.matrix import FEATURES
-from sundown.operators.categories import FEW_CATEGORIES, Census, fill_categories
+from sundown.operators.categories import Census, fill_categories
 from sundown.operators.columns import column_names
-from sundown.operators.encoding import TargetEncoder, frequent_categories, indicator_name, indicator_sql
+from sundown.operators.encoding import CodeEncoder, TargetEncoder, all_categories, indicator_name
 from sundown.operators.scaling import Scaler
 from sundown.sources.files import read_json, write_json
 
-# Without target encoding, a column's most frequent categories are told apart and the rare ones count as one.
-DISTINGUISHED_CATEGORIES = 31
-RARE_CATEGORY_ROWS = 5
 # Scaled values are bounded so that single precision cannot overflow.
 LARGEST_VALUE = "1e30"
 
 
 class Encoding(StrEnum):
-    """How categories become numbers.
+    """How categories become numbers. In each way, every category of the training rows is told apart.
 
     ``TARGET`` uses the smoothed mean label where a column has many values and indicators elsewhere. The others
-    never look at a label, so nothing leaks between folds. ``CODES`` numbers the categories and suits only trees.
+    never look at a label. ``CODES`` numbers the categories from the most frequent on, and suits only trees.
     """
 
     TARGET = "target"
@@ -37,13 +35,16 @@ class Encoding(StrEnum):
 
 @dataclass(frozen=True)
 class MatrixEncoder:
-    """Missing numbers become the training median and missing categories the mode; unseen ones set no indicator."""
+    """Missing numbers become the training median and missing categories the mode; unseen ones set no indicator.
+
+    ``lookup`` turns some columns into one number each. The columns in ``vocabularies`` become indicators.
+    """
 
     encoding: Encoding
     training_rows: int
     modes: dict[str, str]
     vocabularies: dict[str, list[str]]
-    targets: TargetEncoder | None
+    lookup: TargetEncoder | CodeEncoder | None
     robust: Scaler
     standard: Scaler | None = None
 
@@ -62,15 +63,13 @@ class MatrixEncoder:
         if not size:
             raise ValueError("There are no usable rows to train on")
         if encoding is Encoding.TARGET:
-            targets = TargetEncoder.from_census(census)
-            listed = [name for name in categories if name not in targets.columns]
-            vocabularies = frequent_categories(census, listed, FEW_CATEGORIES)
-            robust = Scaler.robust(targets.transform(training), [*numbers, *targets.columns])
+            lookup = TargetEncoder.from_census(census)
+            robust = Scaler.robust(lookup.transform(training), [*numbers, *lookup.columns])
         else:
-            vocabularies = frequent_categories(census, categories, DISTINGUISHED_CATEGORIES, RARE_CATEGORY_ROWS)
-            targets, robust = None, Scaler.robust(training, numbers)
-        modes = {name: census.modes[name] for name in vocabularies}
-        encoder = cls(encoding, size, modes, vocabularies, targets, robust)
+            lookup = CodeEncoder.from_census(census) if encoding is Encoding.CODES else None
+            robust = Scaler.robust(training, numbers)
+        vocabularies = all_categories(census, [name for name in categories if not lookup or name not in lookup.modes])
+        encoder = cls(encoding, size, {name: census.modes[name] for name in vocabularies}, vocabularies, lookup, robust)
         if not standardise:
             return encoder
         standard = Scaler.standard(encoder.transform(training, []), encoder.names, F.col(FEATURES))
@@ -78,38 +77,60 @@ class MatrixEncoder:
 
     @property
     def names(self) -> list[str]:
-        return list(self._expressions)
+        return list(self._sources)
 
     @property
     def levels(self) -> dict[str, int]:
-        coded = self.vocabularies if self.encoding is Encoding.CODES else {}
-        return {name: len(categories) + 1 for name, categories in coded.items() if categories}
+        return self.lookup.levels if self.encoding is Encoding.CODES else {}
 
     def transform(self, frame: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
         """The columns to ``keep`` and the array of all features, or of those in ``names``."""
-        filled = fill_categories(self.targets.transform(frame) if self.targets else frame, self.modes)
-        values = ", ".join(f"FLOAT({self._expressions[name]})" for name in (self.names if names is None else names))
-        return filled.selectExpr(*map(quoted, keep), f"array({values}) AS {FEATURES}")
+        return self.assemble(self.lookup.transform(frame) if self.lookup else frame, keep, names)
+
+    def assemble(self, looked_up: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
+        """The rest of ``transform``, for a frame whose looked-up columns are numbers already."""
+
+        def indicated_column(name: str) -> str | None:
+            column, category = self._sources[name]
+            return None if category is None else column
+
+        runs = groupby(self.names if names is None else names, indicated_column)
+        parts = [self._indicators(column, list(run)) if column else self._numbers(list(run)) for column, run in runs]
+        return fill_categories(looked_up, self.modes).select(*map(quoted, keep), F.concat(*parts).alias(FEATURES))
 
     @cached_property
-    def _expressions(self) -> dict[str, str]:
-        cells = [
-            (name, f"greatest(least(coalesce({self.robust.sql(name)}, 0D), {LARGEST_VALUE}), -{LARGEST_VALUE})")
-            for name in self.robust.columns
-        ]
-        for name, categories in self.vocabularies.items():
-            if self.encoding is Encoding.CODES:
-                cells.append((name, f"array_position(array({', '.join(map(sql_text, categories))}), {quoted(name)})"))
-            else:
-                cells += [(indicator_name(name, value), indicator_sql(name, value)) for value in categories[1:]]
-        expressions = dict(zip(column_names(label for label, _ in cells), (sql for _, sql in cells)))
-        if self.standard:
-            return {name: self.standard.sql(name, sql) for name, sql in expressions.items()}
-        return expressions
+    def _sources(self) -> dict[str, tuple[str, str | None]]:
+        """The column of each feature and, for an indicator, its category."""
+        sources = [(name, None) for name in (*self.robust.columns, *self.levels)]
+        sources += [(name, category) for name, categories in self.vocabularies.items() for category in categories[1:]]
+        labels = (name if category is None else indicator_name(name, category) for name, category in sources)
+        return dict(zip(column_names(labels), sources))
+
+    def _numbers(self, names: Sequence[str]) -> Column:
+        def value(name: str) -> str:
+            column = self._sources[name][0]
+            sql = quoted(column) if column in self.levels else f"coalesce({self.robust.sql(column)}, 0D)"
+            sql = f"greatest(least({sql}, {LARGEST_VALUE}), -{LARGEST_VALUE})"
+            return f"FLOAT({self.standard.sql(name, sql) if self.standard else sql})"
+
+        return F.expr(f"array({', '.join(map(value, names))})")
+
+    def _indicators(self, column: str, names: Sequence[str]) -> Column:
+        """One expression for any number of a column's indicators, so that the plan doesn't grow with them."""
+
+        def value(name: str, bit: int) -> float:
+            return (bit - self.standard.centres[name]) / self.standard.spreads[name] if self.standard else bit
+
+        cells = [{"category": self._sources[name][1], "on": value(name, 1), "off": value(name, 0)} for name in names]
+        return F.zip_with(
+            F.array_repeat(quoted(column), len(cells)),
+            constant(cells, "array<struct<category string, on float, off float>>"),
+            lambda category, cell: F.when(category == cell["category"], cell["on"]).otherwise(cell["off"]),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        if self.targets:
-            self.targets.save(spark, f"{folder}/targets")
+        if self.lookup:
+            self.lookup.save(spark, f"{folder}/lookup")
         scalers = {"robust": asdict(self.robust), "standard": self.standard and asdict(self.standard)}
         plain = {name: getattr(self, name) for name in ("encoding", "training_rows", "modes", "vocabularies")}
         write_json(spark, f"{folder}/encoder.json", plain | scalers)
@@ -118,6 +139,6 @@ class MatrixEncoder:
     def load(cls, spark: SparkSession, folder: str) -> "MatrixEncoder":
         state = read_json(spark, f"{folder}/encoder.json")
         encoding = Encoding(state.pop("encoding"))
-        targets = TargetEncoder.load(spark, f"{folder}/targets") if encoding is Encoding.TARGET else None
+        kind = {Encoding.TARGET: TargetEncoder, Encoding.CODES: CodeEncoder}.get(encoding)
         scalers = {name: state[name] and Scaler(**state[name]) for name in ("robust", "standard")}
-        return cls(encoding, targets=targets, **(state | scalers))
+        return cls(encoding, lookup=kind and kind.load(spark, f"{folder}/lookup"), **(state | scalers))

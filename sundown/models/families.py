@@ -3,7 +3,7 @@
 import itertools
 import math
 import random
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,14 +28,49 @@ NEURAL_GRID = {
     "hidden_units": ((128, 64, 32),),
     "dropout": (0.3, 0.1),
     "learning_rate": (0.001, 0.0003),
-    "batch_rows": (128,),
+    "batch_rows": (32,),
+    "replicas": (4,),
 }
+# Short names for several families at once.
+MODEL_TYPES = {"ml": TREE_FAMILIES, "dl": (NEURAL,), "all": (*TREE_FAMILIES, NEURAL)}
+
+# The full-depth search spaces of the tree families, for runs that have the time. A depth of None is unlimited.
+BOOSTING_GRID = {
+    "learning_rate": (0.01, 0.05, 0.1, 0.2),
+    "max_depth": (3, 5, 7, 9),
+    "subsample": (0.8, 0.9, 1.0),
+    "min_samples_leaf": (1, 2, 4),
+}
+_SAMPLED_BOOSTING = {
+    "learning_rate": (0.01, 0.05, 0.1),
+    "max_depth": (5, 7, 9),
+    "subsample": (0.8, 0.9, 1.0),
+    "max_features": ("0.8", "0.9", "all"),
+}
+DEEP_GRIDS = {
+    FOREST: {
+        "max_depth": (20, 30, 40, None),
+        "min_samples_leaf": (1, 2, 4),
+        "max_features": ("sqrt", "log2"),
+        "bootstrap": (True, False),
+    },
+    "gb": BOOSTING_GRID | {"max_features": ("sqrt", "log2", "all")},
+    "xgb": _SAMPLED_BOOSTING | {"min_samples_leaf": (1, 3, 5)},
+    "lgb": _SAMPLED_BOOSTING | {"min_samples_leaf": (10, 20, 30)},
+    "cat": {"learning_rate": (0.01, 0.05, 0.1), "max_depth": (4, 6, 8, 10)},
+}
+
+
+def families_of(names: Iterable[str], allowed: Sequence[str] = FAMILIES) -> tuple[str, ...]:
+    """The families that are named, one by one or as a model type. Any other name is an error."""
+    chosen = tuple(dict.fromkeys(family for name in names for family in MODEL_TYPES.get(name, [name])))
+    if unknown := [family for family in chosen if family not in allowed]:
+        raise ValueError(f"Unknown model {', '.join(unknown)}; choose from {', '.join(allowed)}")
+    return chosen
 
 
 def default_grid(family: str, trees: int) -> Grid:
     """The values to search for each parameter, the default first. Fewer trees get higher learning rates."""
-    if family not in FAMILIES:
-        raise ValueError(f"Unknown model {family}; choose from {', '.join(FAMILIES)}")
     if family not in TREE_FAMILIES:
         return NEURAL_GRID if family == NEURAL else LINEAR_GRID
 

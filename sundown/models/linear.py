@@ -18,8 +18,10 @@ from sundown.sources.files import read_json, write_json
 
 # The share of each family's penalty that falls on absolute rather than on squared coefficients.
 L1_SHARES = {"ridge": 0.0, "lasso": 1.0, "elastic": 0.5}
-MOST_STEPS = 5000
 TOLERANCE = 1e-12
+# Nearly collinear features slow the last digits down, so after so many steps fewer digits will do.
+PATIENT_STEPS, LOOSE_TOLERANCE = 5000, 1e-7
+MOST_STEPS = 500_000
 
 
 @dataclass(frozen=True)
@@ -121,11 +123,12 @@ def _sparse_weights(gram: np.ndarray, with_label: np.ndarray, l1: float, l2: flo
     step = 1 / max(1.0, np.linalg.eigvalsh(gram)[-1])
     threshold, run = step * l1 / lengths, 0
     weights = ahead = np.zeros(len(gram))
-    for _ in range(MOST_STEPS):
+    for taken in range(MOST_STEPS):
         moved = ahead - step * (gram @ ahead - with_label)
         moved -= moved.clip(-threshold, threshold)
-        if np.abs(moved - ahead).max() <= TOLERANCE * np.abs(moved).max():
-            break
+        tolerance = TOLERANCE if taken < PATIENT_STEPS else LOOSE_TOLERANCE
+        if np.abs(moved - ahead).max() <= tolerance * np.abs(moved).max():
+            return moved / lengths
         run = 0 if (ahead - moved) @ (moved - weights) > 0 else run + 1
         weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
-    return moved / lengths
+    raise ArithmeticError(f"The weights have not settled after {MOST_STEPS} steps; a larger alpha settles sooner")

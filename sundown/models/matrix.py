@@ -15,8 +15,7 @@ FEATURES = "features"
 LABEL = "label"
 FOLD = "fold"
 
-# Learners pass over the rows hundreds of times, so a task gets enough rows to be worth starting.
-FEWEST_TASK_ROWS = 8000
+PARTITIONS = 2
 MOST_TASK_ROWS = 1_000_000
 
 
@@ -51,10 +50,12 @@ class Matrix:
     names: Sequence[str]
     levels: Mapping[str, int] = field(default_factory=dict)
 
-    def settled(self, size: int) -> "Matrix":
-        """Store the ``size`` rows in an order that follows from their keys, which makes seeded fits repeatable."""
-        parallelism = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(parallelism, size // FEWEST_TASK_ROWS), math.ceil(size / MOST_TASK_ROWS))
+    def settled(self, size: int, partitions: int = PARTITIONS) -> "Matrix":
+        """Store the ``size`` rows in ``partitions`` parts, or in as many more as keep a part to a million rows."""
+        return self.in_parts(max(partitions, math.ceil(size / MOST_TASK_ROWS)))
+
+    def in_parts(self, tasks: int) -> "Matrix":
+        """Seeded fits draw part by part. Parts and order follow from the keys alone, so any cluster learns the same."""
         ordered = self.rows.repartition(tasks, *self.keys).sortWithinPartitions(*self.keys)
         return replace(self, rows=materialize(ordered))
 

@@ -1,6 +1,7 @@
 """Trained models together with their preprocessor: what is stored after training and loaded for scoring."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -13,17 +14,18 @@ from pyspark.sql import functions as F
 from sundown.execution import concurrently
 from sundown.functions.constants import constant_table
 from sundown.models.ensembles import with_blend
-from sundown.models.families import Model, load_model
+from sundown.models.families import NEURAL, Model, load_model
 from sundown.models.linear import LinearModel
 from sundown.models.matrix import FEATURES, aligned
 from sundown.models.preprocessor import Preprocessor
 from sundown.models.selection import by_falling_importance
+from sundown.operators.evaluation import best_model
 from sundown.operators.predictions import column_of
 from sundown.sources import files
 from sundown.sources.schemas import FEATURE_IMPORTANCES
 
 MANIFEST = "manifest.json"
-# What reading a damaged model can raise.
+# What reading or applying a damaged model can raise.
 DAMAGE = (Py4JJavaError, PySparkException, OSError, ValueError, KeyError, TypeError)
 
 logger = logging.getLogger(__name__)
@@ -31,7 +33,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelSet:
-    """``blends`` combine the ``models``. ``failures`` tells why stored models could not be loaded."""
+    """``blends`` combine the ``models``. ``failures`` tells why stored models could not be loaded or applied."""
 
     preprocessor: Preprocessor
     models: dict[str, Model]
@@ -43,13 +45,18 @@ class ModelSet:
 
     @property
     def names(self) -> list[str]:
-        """Everything that gets a prediction column, failed models included."""
-        return list(self.stored_order or [*self.models, *self.blends])
+        """Everything that gets a prediction column, failed models included. The network comes last."""
+        return sorted(self.stored_order or [*self.models, *self.blends], key=lambda name: name == NEURAL)
 
     @property
     def training_rows(self) -> int:
         return self.preprocessor.encoder.training_rows
 
+    @property
+    def best(self) -> str | None:
+        """The model or blend with the best held-out R2. The network competes only if it is alone."""
+        return best_model({name: each for name, each in self.metrics.items() if name != NEURAL} or self.metrics)
+
     def only(self, name: str) -> "ModelSet":
         return replace(self, models={name: self.models[name]}, blends={}, stored_order=())
 
@@ -98,8 +105,11 @@ class ModelSet:
         files.write_json(spark, f"{path}/{MANIFEST}", manifest)
 
     @staticmethod
-    def is_stored(spark: SparkSession, folder: str) -> bool:
-        return files.newest_with(spark, folder, MANIFEST) is not None
+    def is_stored(spark: SparkSession, folder: str, names: Sequence[str] = ()) -> bool:
+        """Whether a folder has a complete set, and its newest one has the models and blends in ``names``."""
+        path = files.newest_with(spark, folder, MANIFEST)
+        manifest = path and files.read_json(spark, f"{path}/{MANIFEST}")
+        return bool(manifest) and set(names) <= {*manifest["models"], *manifest["blends"]}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ModelSet":
@@ -112,7 +122,7 @@ class ModelSet:
 
         def attempt(name: str) -> Model | None:
             try:
-                return load_model(spark, f"{path}/{name}", name)
+                return _tried(spark, load_model(spark, f"{path}/{name}", name))
             except DAMAGE as error:
                 failures[name] = " ".join(f"{type(error).__name__} {error}".splitlines()[:2])
                 logger.warning("Model %s in %s cannot be used: %s", name, path, failures[name])
@@ -126,3 +136,12 @@ class ModelSet:
             raise RuntimeError(f"None of the models in {path} can be used: {failures}")
         preprocessor = Preprocessor.load(spark, f"{path}/preprocessor")
         return cls(preprocessor, models, blends, manifest["cv_r2"], manifest["metrics"], failures, names)
+
+
+def _tried(spark: SparkSession, model: Model) -> Model:
+    """The model, once it has predicted one row. Left to scoring, its failure would end the job for all models."""
+    zeros = F.array_repeat(F.lit(0).cast("float"), len(model.features))
+    days = model.predict(spark.range(1, numPartitions=1), zeros, "days").first().days
+    if days is None or not math.isfinite(days):
+        raise ValueError(f"It predicts {days} days")
+    return model

@@ -26,11 +26,15 @@ from sundown.sources.files import read_json, write_json
 # At most this many tasks train side by side, which bounds the weights that come back from an epoch.
 MOST_REPLICAS = 256
 ADAM_DECAYS = (0.9, 0.999)
-INPUT_LIMIT = 5.0
 
 EPOCH_RESULT = "state binary, rows array<bigint>, squared_errors array<double>"
 
 
+def validation_rows(rows: DataFrame, keys: Sequence[str], seed: int) -> Column:
+    """The fifth of the rows that a network doesn't learn from but stops by."""
+    return random_share(rows, keys, seed=seed, purpose="validation")
+
+
 def _layers(weights: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each layer's matrix and bias, as views into one flat array."""
     layers, start = [], 0
@@ -50,8 +54,8 @@ def _initial_weights(sizes: Sequence[int], seed: int) -> np.ndarray:
 
 
 def _tamed(features: np.ndarray) -> np.ndarray:
-    """Scaled features still have long tails, which would swamp the gradients."""
-    return np.clip(np.arcsinh(features), -INPUT_LIMIT, INPUT_LIMIT)
+    """Scaled features still have long tails, which would swamp the gradients. They are compressed, not cut."""
+    return np.arcsinh(np.arcsinh(features))
 
 
 def forward(
@@ -132,15 +136,19 @@ class NeuralModel:
 
     @classmethod
     def fit(cls, matrix: Matrix, params: Mapping, seed: int, held: Column | None = None) -> "NeuralModel":
-        """Train on the rows that aren't ``held`` for validation, by default a random fifth."""
+        """Train on the rows that aren't ``held`` for validation, by default a random fifth.
+
+        ``params["replicas"]`` tasks share the rows, or more if the matrix has more parts.
+        """
         ship_package(matrix.rows.sparkSession)
         if held is None:
-            held = random_share(matrix.rows, matrix.keys, seed=seed, purpose="validation")
+            held = validation_rows(matrix.rows, matrix.keys, seed)
         scaler = Scaler.standard(matrix.rows.where(~held), [LABEL])
         centre, spread = scaler.centres[LABEL], scaler.spreads[LABEL]
-        rows = matrix.rows.select(
+        replicas = min(max(params["replicas"], matrix.rows.rdd.getNumPartitions()), MOST_REPLICAS)
+        rows = matrix.in_parts(replicas).rows.select(
             F.col(FEATURES).cast("array<float>"), F.expr(f"FLOAT({scaler.sql(LABEL)}) AS {LABEL}"), held.alias("held")
-        ).coalesce(MOST_REPLICAS)
+        )
         sizes, weights_by_epoch = cls._sizes(matrix.names, params), []
 
         def epochs() -> Iterator[Losses]:

@@ -1,16 +1,16 @@
 """The whole way from circuit rows to model inputs. Everything it learns is stored and never refitted in scoring."""
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sundown.domain import AS_OF, MEASURES, MONTH
+from sundown.domain import AS_OF, MONTH
 from sundown.execution import concurrently, materialize
 from sundown.functions.constants import quoted
 from sundown.models.encoder import Encoding, MatrixEncoder
-from sundown.models.matrix import FEATURES, LABEL, Matrix
+from sundown.models.matrix import FEATURES, FOLD, LABEL, PARTITIONS, Matrix
 from sundown.operators.binning import DISTANCE_BUCKET, DistanceBuckets, QuintileTiers
 from sundown.operators.categories import UNKNOWN
 from sundown.operators.columns import numeric_columns, require_columns, text_columns, tidy, with_absent_as_null
@@ -43,43 +43,76 @@ _KEPT = "_kept"
 
 @dataclass(frozen=True)
 class Recipe:
-    """``neighbours`` fills the training rows' missing measures from similar rows rather than with medians."""
+    """How rows are prepared.
+
+    ``neighbours`` fills every missing numeric feature from the most similar training rows rather than with medians.
+    ``partitions`` is the least number of tasks that share a fit; raise it on a cluster. Like the seed, it decides
+    which rows each tree draws.
+    """
 
     encoding: Encoding = Encoding.TARGET
     standardise: bool = False
     neighbours: bool = False
+    partitions: int = PARTITIONS
     as_of: str = AS_OF
     targeted: TargetedFeatures = field(default_factory=TargetedFeatures.none)
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Engineers, bins, fills, encodes and scales. A row's features don't depend on the rows beside it."""
+    """Engineers, bins, fills, encodes, scales and imputes. A row's features don't depend on the rows beside it.
+
+    ``donors`` holds the training rows' numbers, if gaps are filled from neighbours.
+    """
 
     as_of: str
     targeted: TargetedFeatures
     tiers: QuintileTiers
     distances: DistanceBuckets
     encoder: MatrixEncoder
+    donors: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, training: DataFrame, keys: Sequence[str], target: str, recipe: Recipe = Recipe()
+        cls,
+        training: DataFrame,
+        keys: Sequence[str],
+        target: str,
+        recipe: Recipe = Recipe(),
+        fold: Column | None = None,
     ) -> tuple["Preprocessor", Matrix]:
-        """Learn from rows with unique ``keys``, and return their matrix as well."""
+        """Learn from rows with unique ``keys``, and return their matrix as well.
+
+        Given each row's ``fold``, the matrix has that column too, and no row's encoding has seen its fold's labels.
+        """
         require_columns(training, [*keys, target, *INPUTS], "the training rows")
-        rows = _inputs(training, keys, f"DOUBLE({quoted(target)}) AS {LABEL}")
-        if recipe.neighbours:
-            rows = NeighbourImputer(MEASURES).fill(rows.withColumn("_id", F.xxhash64(_KEPT)), "_id").drop("_id")
+        keep = keys if fold is None else [*keys, FOLD]
+        training = training if fold is None else training.withColumn(FOLD, fold)
+        rows = _inputs(training, keep, f"DOUBLE({quoted(target)}) AS {LABEL}")
         rows = materialize(_engineered(rows, recipe.targeted, recipe.as_of))
         fits = [lambda: QuintileTiers.fit(rows), lambda: DistanceBuckets.fit(rows)]
         tiers, distances = concurrently(rows.sparkSession, fits)
         binned = _binned(rows, tiers, distances)
         numbers, categories = numeric_columns(binned, but=[LABEL]), text_columns(binned)
         encoder = MatrixEncoder.fit(binned, numbers, categories, LABEL, recipe.encoding, recipe.standardise)
-        encoded = encoder.transform(binned, [_KEPT, LABEL]).select(f"{_KEPT}.*", LABEL, FEATURES)
-        matrix = Matrix(encoded, keys, encoder.names, encoder.levels).settled(encoder.training_rows)
-        return cls(recipe.as_of, recipe.targeted, tiers, distances, encoder), matrix
+        fitted = cls(recipe.as_of, recipe.targeted, tiers, distances, encoder)
+        if recipe.neighbours:
+            key = F.xxhash64(*(F.col(_KEPT)[name] for name in keys))
+            fitted = replace(fitted, donors=materialize(fitted._imputer.points(rows, key)))
+            binned = fitted._imputer.fill_from(binned, fitted.donors)
+        if fold is not None and recipe.encoding is Encoding.TARGET:
+            encoded = encoder.assemble(encoder.lookup.out_of_fold(binned, LABEL, f"{_KEPT}.{FOLD}"), [_KEPT, LABEL])
+        else:
+            encoded = encoder.transform(binned, [_KEPT, LABEL])
+        matrix = Matrix(encoded.select(f"{_KEPT}.*", LABEL, FEATURES), keys, encoder.names, encoder.levels)
+        return fitted, matrix.settled(encoder.training_rows, recipe.partitions)
+
+    @property
+    def _imputer(self) -> NeighbourImputer:
+        """Rows are compared on all scaled numbers but the encoded targets, which would bring labels into it."""
+        scaler, lookup = self.encoder.robust, self.encoder.lookup
+        numbers = [name for name in scaler.columns if not lookup or name not in lookup.modes]
+        return NeighbourImputer(numbers, scaler=scaler)
 
     @property
     def names(self) -> list[str]:
@@ -88,8 +121,10 @@ class Preprocessor:
     def transform(self, rows: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
         """The columns to ``keep`` and the array of all features or of ``names``. Absent attributes are missing."""
         engineered = _engineered(_inputs(rows, keep), self.targeted, self.as_of)
-        encoded = self.encoder.transform(_binned(engineered, self.tiers, self.distances), [_KEPT], names)
-        return encoded.select(f"{_KEPT}.*", FEATURES)
+        binned = _binned(engineered, self.tiers, self.distances)
+        if self.donors is not None:
+            binned = self._imputer.fill_from(materialize(binned), self.donors)
+        return self.encoder.transform(binned, [_KEPT], names).select(f"{_KEPT}.*", FEATURES)
 
     def matrix(self, rows: DataFrame, keys: Sequence[str], target: str) -> Matrix:
         """Labelled rows that weren't among the training rows, as a matrix."""
@@ -98,8 +133,10 @@ class Preprocessor:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encoder.save(spark, folder)
+        if imputes := self.donors is not None:
+            self.donors.write.parquet(f"{folder}/donors")
         parts = {name: asdict(getattr(self, name)) for name in ("targeted", "tiers", "distances")}
-        write_state(spark, folder, {"as_of": self.as_of, "features": self.names, **parts})
+        write_state(spark, folder, {"as_of": self.as_of, "features": self.names, "imputes": imputes, **parts})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preprocessor":
@@ -110,6 +147,7 @@ class Preprocessor:
             QuintileTiers(**state["tiers"]),
             DistanceBuckets(**state["distances"]),
             MatrixEncoder.load(spark, folder),
+            spark.read.parquet(f"{folder}/donors") if state["imputes"] else None,
         )
 
 

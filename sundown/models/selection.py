@@ -1,5 +1,6 @@
 """Choosing the features that are worth learning from."""
 
+from collections.abc import Collection
 from itertools import combinations
 
 import numpy as np
@@ -41,8 +42,11 @@ def uncorrelated(matrix: Matrix) -> list[str]:
     return without_redundant(strongest_with_earlier(names, {(names[a], names[b]): found[a, b] for a, b in defined}))
 
 
-def select_features(matrix: Matrix, method: str, seed: int, trees: int = SELECTOR_TREES) -> Matrix:
-    """Keep the features that matter, then drop those that repeat an earlier one. Their order stays."""
+def select_features(
+    matrix: Matrix, method: str, seed: int, trees: int = SELECTOR_TREES, wanted: Collection[str] = ()
+) -> Matrix:
+    """Keep the features that matter or are ``wanted``, then drop those that repeat an earlier one. The order stays."""
     importances = rank_features(matrix, method, seed, trees)
-    important = matrix.narrowed([name for name in matrix.names if importances[name] > NEGLIGIBLE] or matrix.names)
+    names = [name for name in matrix.names if importances[name] > NEGLIGIBLE or name in wanted]
+    important = matrix.narrowed(names or matrix.names)
     return important.narrowed(uncorrelated(important))

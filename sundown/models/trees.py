@@ -1,8 +1,10 @@
 """Random forests and boosted trees, learned by MLlib."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cache
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,46 +25,87 @@ PARAMETERS = {
     "bootstrap": "bootstrap",
 }
 
+# MLlib grows no deeper than this, and splits no more categories than this as sets.
+DEEPEST = 30
+MOST_SET_CATEGORIES = 32
+
 _VECTOR, _DAYS = "_vector", "_days"
 
 
 def _vectors(matrix: Matrix) -> DataFrame:
-    """The metadata spares MLlib a look at the rows, and makes it split coded categories as sets."""
-    coded = [{"idx": slot, "num_vals": matrix.levels[n]} for slot, n in enumerate(matrix.names) if n in matrix.levels]
+    """The metadata spares MLlib a look at the rows. Few categories are split as sets, and many by their codes."""
+    levels = {slot: matrix.levels[name] for slot, name in enumerate(matrix.names) if name in matrix.levels}
+    coded = [{"idx": slot, "num_vals": count} for slot, count in levels.items() if count <= MOST_SET_CATEGORIES]
     attributes = {"num_attrs": len(matrix.names)} | ({"attrs": {"nominal": coded}} if coded else {})
     return matrix.rows.select(array_to_vector(F.col(FEATURES)).alias(_VECTOR, metadata={"ml_attr": attributes}), LABEL)
 
 
 @dataclass(frozen=True)
 class TreeModel:
+    """A forest, or boosted trees that start from the mean label ``centre``.
+
+    MLlib's boosting gives its first tree the full weight whatever the learning rate. Its prediction is therefore drawn
+    back towards the centre, to the share of the way that as many steps at that rate would have covered.
+
+    ``gains`` gives the training loss that each boosted tree took away; the pass for it is made on first use.
+    """
+
     features: list[str]
     params: dict
     trees: RandomForestRegressionModel | GBTRegressionModel
+    centre: float = 0.0
+    gains: Callable[[], list[float]] = list
 
     @classmethod
     def fit(cls, matrix: Matrix, family: str, params: Mapping, seed: int) -> "TreeModel":
-        """A forest for the family ``rf`` and boosted trees for any other."""
+        """A forest for the family ``rf`` and boosted trees for any other. A ``max_depth`` of None means the deepest."""
         settings = {PARAMETERS[name]: value for name, value in params.items() if name not in ("trees", "learning_rate")}
         settings |= {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": _DAYS, "seed": seed}
+        if "max_depth" in params:
+            settings["maxDepth"] = min(params["max_depth"] or DEEPEST, DEEPEST)
+        rows, features = _vectors(matrix), list(matrix.names)
         if family == FOREST:
-            learner = RandomForestRegressor(numTrees=params["trees"], **settings)
-        else:
-            # MLlib fits each tree to twice the residual, so half the rate corrects that share of the residual.
-            learner = GBTRegressor(maxIter=params["trees"], stepSize=params["learning_rate"] / 2, **settings)
-        return cls(list(matrix.names), dict(params), learner.fit(_vectors(matrix)))
+            return cls(features, dict(params), RandomForestRegressor(numTrees=params["trees"], **settings).fit(rows))
+        # MLlib fits each tree to twice the residual, so half the rate corrects that share of the residual.
+        trees = GBTRegressor(maxIter=params["trees"], stepSize=params["learning_rate"] / 2, **settings).fit(rows)
+        centre, variance = matrix.rows.agg(F.avg(LABEL), F.var_pop(LABEL)).first()
+        gains = cache(lambda: (-np.diff([variance, *trees.evaluateEachIteration(rows, "squared")])).tolist())
+        return cls(features, dict(params), trees, centre, gains)
+
+    @property
+    def boosted(self) -> bool:
+        return isinstance(self.trees, GBTRegressionModel)
 
     def predict(self, frame: DataFrame, inputs: Column, output: str) -> DataFrame:
         scored = self.trees.transform(frame.withColumn(_VECTOR, array_to_vector(inputs)))
-        return scored.withColumnRenamed(_DAYS, output).drop(_VECTOR)
+        days = self.centre + self._covered(self.params["trees"]) * (F.col(_DAYS) - self.centre)
+        return scored.withColumn(output, days).drop(_VECTOR, _DAYS)
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the error reduction; equal shares if no tree has a split."""
-        shares = self.trees.featureImportances.toArray().tolist()
-        return dict(zip(self.features, shares if any(shares) else [1 / len(shares)] * len(shares)))
+        """Each feature's share of the error reduction; equal shares if no tree has a split.
+
+        MLlib's own figures for boosted trees overlook that the first tree does far more than any other.
+        """
+        shares = np.zeros(len(self.features))
+        for model, gain in zip(self.trees.trees, self.gains()) if self.boosted else [(self.trees, 1.0)]:
+            shares += max(gain, 0.0) * model.featureImportances.toArray()
+        shares = shares if shares.any() else shares + 1
+        return dict(zip(self.features, (shares / shares.sum()).tolist()))
 
     def loss_per_tree(self, matrix: Matrix) -> list[float]:
-        """The mean squared error of boosted trees after each tree, from one pass over the rows."""
-        return list(self.trees.evaluateEachIteration(_vectors(matrix), "squared"))
+        """The mean squared error of boosted trees after each tree.
+
+        A prediction lies between the centre and MLlib's, so its error follows from theirs and from their distance.
+        """
+        rows = _vectors(matrix)
+        at_centre = rows.agg(F.avg((F.col(LABEL) - self.centre) ** 2)).first()[0]
+        labelled = rows, rows.withColumn(LABEL, F.lit(self.centre))
+        at_trees, apart = (np.array(self.trees.evaluateEachIteration(each, "squared")) for each in labelled)
+        covered = self._covered(np.arange(1, len(apart) + 1))
+        return ((1 - covered) * at_centre + covered * at_trees - covered * (1 - covered) * apart).tolist()
+
+    def _covered(self, steps: int | np.ndarray) -> float | np.ndarray:
+        return 1 - (1 - self.params["learning_rate"]) ** steps if self.boosted else 1.0
 
     def first_trees(self, count: int) -> "TreeModel":
         """Boosted trees as they were after ``count`` trees. Only the JVM side has a constructor for this."""
@@ -74,8 +117,8 @@ class TreeModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().session(spark).save(f"{folder}/trees")
-        state = {"features": self.features, "params": self.params}
-        write_json(spark, f"{folder}/model.json", state | {"boosted": isinstance(self.trees, GBTRegressionModel)})
+        state = {"features": self.features, "params": self.params, "centre": self.centre, "gains": self.gains()}
+        write_json(spark, f"{folder}/model.json", state | {"boosted": self.boosted})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TreeModel":
@@ -84,4 +127,4 @@ class TreeModel:
         trees = kind.read().session(spark).load(f"{folder}/trees")
         if trees.numFeatures != len(state["features"]):
             raise ValueError(f"The trees take {trees.numFeatures} features, but {len(state['features'])} are named")
-        return cls(**state, trees=trees)
+        return cls(state["features"], state["params"], trees, state["centre"], state["gains"].copy)

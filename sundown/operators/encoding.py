@@ -1,15 +1,16 @@
 """Turning categories into numbers with what was learned from the training rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sundown.functions.constants import mapped, quoted, sql_text
-from sundown.operators.categories import CategoryLookup, Census, fill_categories
-from sundown.operators.columns import column_names
-from sundown.operators.ranking import top_rows
+from sundown.execution import materialize
+from sundown.functions.constants import mapped
+from sundown.operators.categories import CategoryLookup, Census, category_counts, fill_categories
+from sundown.operators.ranking import place_within
 from sundown.sources.files import read_state, write_state
 
 # A category's own mean has half the weight at this many rows, and the weight rises along a logistic curve.
@@ -21,15 +22,15 @@ def indicator_name(column: str, category: str) -> str:
     return f"{column.upper()}_{category}"
 
 
-def indicator_sql(column: str, category: str) -> str:
-    return f"TINYINT({quoted(column)} <=> {sql_text(category)})"
+def all_categories(census: Census, columns: Sequence[str]) -> dict[str, list[str]]:
+    """The categories of columns that get a named feature for each, sorted by code point."""
+    found = census.filled_counts(columns).collect() if columns else []
+    return {name: sorted(row.category for row in found if row.column_name == name) for name in columns}
 
 
-def frequent_categories(census: Census, columns: Sequence[str], limit: int, min_rows: int = 1) -> dict[str, list[str]]:
-    """Each column's ``limit`` most frequent categories among those with enough rows, sorted by code point."""
-    counts = census.filled_counts(columns).where(F.col("rows") >= min_rows)
-    found = top_rows(counts, ["column_name"], [F.desc("rows"), "category"], limit).collect()
-    return {name: sorted(row.category for row in found if row.column_name == name) for name in columns}
+def _smoothed_mean(rows: Column, total: Column, prior: float | None) -> Column:
+    weight = 1 / (1 + F.exp((HALF_WEIGHT_ROWS - rows) / SMOOTHING))
+    return (weight * F.try_divide(total, rows) + (1 - weight) * F.lit(prior)).alias("value")
 
 
 def _read_lookup(spark: SparkSession, path: str, value_type: str) -> CategoryLookup:
@@ -52,9 +53,8 @@ class TargetEncoder:
     @classmethod
     def from_census(cls, census: Census) -> "TargetEncoder":
         columns, prior = census.with_many_values(), next(iter(census.columns.values())).mean_target
-        weight = 1 / (1 + F.exp((HALF_WEIGHT_ROWS - F.col("rows")) / SMOOTHING))
-        value = weight * (F.col("total") / F.col("rows")) + (1 - weight) * F.lit(prior)
-        table = census.filled_counts(columns).select("column_name", "category", value.alias("value"))
+        value = _smoothed_mean(F.col("rows"), F.col("total"), prior)
+        table = census.filled_counts(columns).select("column_name", "category", value)
         return cls({name: census.modes[name] for name in columns}, prior, CategoryLookup(table))
 
     @property
@@ -70,6 +70,17 @@ class TargetEncoder:
             return frame
         return self.encodings.replace(self.fill(frame), self.columns).fillna(self.prior, self.columns)
 
+    def out_of_fold(self, training: DataFrame, target: str, fold: str) -> DataFrame:
+        """Encode the training rows in place, each from the other folds only, so that none holds its own label."""
+        if not self.columns:
+            return training
+        tagged = self.fill(training).withColumns({name: F.concat_ws(" ", fold, name) for name in self.columns})
+        all_folds = Window.partitionBy("column_name", F.split("category", " ", 2)[1])
+        rows, total = (F.sum(name).over(all_folds) - F.col(name) for name in ("rows", "total"))
+        counts = category_counts(tagged, self.columns, target)
+        table = materialize(counts.select("column_name", "category", _smoothed_mean(rows, total, self.prior)))
+        return CategoryLookup(table).replace(tagged, self.columns).fillna(self.prior, self.columns)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         self.encodings.table.write.parquet(f"{folder}/encodings")
         write_state(spark, folder, {"modes": self.modes, "prior": self.prior})
@@ -80,45 +91,76 @@ class TargetEncoder:
         return cls(**state, encodings=_read_lookup(spark, f"{folder}/encodings", "double"))
 
 
+@dataclass(frozen=True)
+class CodeEncoder:
+    """Numbers each column's categories from 1 by falling frequency; unseen ones are 0. ``levels`` counts the codes."""
+
+    modes: dict[str, str]
+    levels: dict[str, int]
+    codes: CategoryLookup
+
+    @classmethod
+    def from_census(cls, census: Census) -> "CodeEncoder":
+        code = place_within(["column_name"], [F.desc("rows"), "category"]).alias("value")
+        table = census.filled_counts(list(census.columns)).select("column_name", "category", code)
+        levels = {name: max(profile.distinct_values, 1) + 1 for name, profile in census.columns.items()}
+        return cls(census.modes, levels, CategoryLookup(table))
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        return self.codes.replace(fill_categories(frame, self.modes), list(self.modes)).fillna(0, list(self.modes))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.codes.table.write.parquet(f"{folder}/codes")
+        write_state(spark, folder, {"modes": self.modes, "levels": self.levels})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CodeEncoder":
+        return cls(**read_state(spark, folder), codes=_read_lookup(spark, f"{folder}/codes", "int"))
+
+
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """An indicator for every training category but each column's lowest, which the others imply."""
+    """An indicator for every training category but each column's lowest, which the others imply.
+
+    ``vocabulary`` has a row per indicator: its ``column_name``, ``category``, ``name`` and ``slot`` in the matrix.
+    """
 
     modes: dict[str, str]
     width: int
-    vocabulary: CategoryLookup
+    vocabulary: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
         census = Census.of(training, columns)
-        lowest = {name: profile.lowest_value for name, profile in census.columns.items()}
-        kept = census.counts.where(F.col("category") != mapped(F.col("column_name"), lowest, "string", "string"))
-        prefix = mapped(F.col("column_name"), {name: indicator_name(name, "") for name in columns}, "string", "string")
-        table = kept.select("column_name", "category", F.concat(prefix, "category").alias("value"))
-        width = sum(max(0, profile.distinct_values - 1) for profile in census.columns.values())
-        return cls(census.modes, width, CategoryLookup(table))
+
+        def by_column(values: Iterable, value_type: str) -> Column:
+            return mapped(F.col("column_name"), dict(zip(columns, values)), "string", value_type)
+
+        profiles = census.columns.values()
+        *firsts, width = accumulate((max(0, profile.distinct_values - 1) for profile in profiles), initial=0)
+        kept = census.counts.where(F.col("category") != by_column((each.lowest_value for each in profiles), "string"))
+        name = F.concat(by_column((indicator_name(column, "") for column in columns), "string"), "category")
+        slot = by_column(firsts, "int") + place_within(["column_name"], ["category"]) - 1
+        return cls(census.modes, width, kept.select("column_name", "category", name.alias("name"), slot.alias("slot")))
 
     def active(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The matrix in sparse form: its ``width`` and the names of each row's indicators that are 1."""
-        named = self.vocabulary.replace(fill_categories(frame, self.modes), list(self.modes))
-        active = F.array_compact(F.array(*self.modes))
-        return named.select(*keys, F.lit(self.width).alias("width"), active.alias("active"))
+        """The matrix's ``width`` and the names of each row's indicators that are 1."""
+        return self._ones(frame, "name").select(*keys, F.lit(self.width).alias("width"), F.col("ones").alias("active"))
 
     def matrix(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """A 0/1 column per indicator, or the sparse form where a table could not have that many columns."""
-        listed = {column: self.vocabulary.listed(column) for column in self.modes}
-        if None in listed.values():
-            return self.active(frame, keys)
-        indicators = [(column, category) for column, categories in listed.items() for category in categories]
-        names = column_names(indicator_name(*indicator) for indicator in indicators)
-        cells = [f"{indicator_sql(*indicator)} AS {name}" for indicator, name in zip(indicators, names)]
-        return fill_categories(frame, self.modes).selectExpr(*map(quoted, keys), *cells)
+        """The 0/1 matrix as sparse rows of ``size``, ``indices`` and ``values``, however many categories there are."""
+        values = "array_repeat(1Y, size(ones)) AS values"
+        return self._ones(frame, "slot").selectExpr(*keys, f"{self.width} AS size", "ones AS indices", values)
+
+    def _ones(self, frame: DataFrame, known_by: str) -> DataFrame:
+        lookup = CategoryLookup(self.vocabulary.select("column_name", "category", F.col(known_by).alias("value")))
+        found = lookup.replace(fill_categories(frame, self.modes), list(self.modes))
+        return found.withColumn("ones", F.array_compact(F.array(*self.modes)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
         write_state(spark, folder, {"modes": self.modes, "width": self.width})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OneHotEncoder":
-        state = read_state(spark, folder)
-        return cls(**state, vocabulary=_read_lookup(spark, f"{folder}/vocabulary", "string"))
+        return cls(**read_state(spark, folder), vocabulary=spark.read.parquet(f"{folder}/vocabulary"))

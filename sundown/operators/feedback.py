@@ -1,20 +1,21 @@
 """Learning from reported outcomes: where predictions go wrong, and the features that address it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sundown.domain import CIRCUIT, DURATION, PREDICTION, ROW
+from sundown.execution import concurrently, materialize
 from sundown.functions.constants import constant_table, mapped, quoted, rows_of, sql_number
 from sundown.functions.errors import LARGE_MISS
 from sundown.functions.numeric import flag, pearson, strict_sum
 from sundown.operators.columns import numeric_columns, require_columns, with_expressions
 from sundown.operators.evaluation import bias_summary
-from sundown.operators.predictions import ACTUAL
+from sundown.operators.predictions import ACTUAL, column_of, models_in
 from sundown.operators.quantiles import QUARTILES, column_percentiles
 from sundown.sources.files import JsonState
 from sundown.sources.reports import value_lines
@@ -24,9 +25,12 @@ RANGED_FEATURES = 3
 # Features are derived from correlations beyond this magnitude, and a bias term from a bias beyond these days.
 NOTABLE_CORRELATION = 0.1
 NOTABLE_BIAS = 5
-BIAS_FEATURE = "bias_correction_model"
+BIAS_TERM = "bias_correction"
+# The name of the model behind a plain ``prediction`` column.
+SOLE_MODEL = "model"
 
 RANGES = "feature string, quartile string, lower_edge double, upper_edge double"
+FINDINGS = "section string, item string, metric string, value double"
 
 
 class ErrorAnalysis:
@@ -61,6 +65,12 @@ class ErrorAnalysis:
     def summary(self) -> Row:
         return bias_summary(self.cases, [], self.threshold).first()
 
+    @property
+    def bias_term(self) -> float | None:
+        """Half the mean error, if that is notable."""
+        bias = self.summary.bias or 0.0
+        return bias / 2 if abs(bias) > NOTABLE_BIAS else None
+
     def correlations(self) -> DataFrame:
         """The features most correlated with the size of the error: ``place``, ``n``, ``r`` and ``lowest`` value."""
         strongest_first = F.round(F.abs("r"), 9).desc(), "feature"
@@ -122,8 +132,7 @@ class ErrorAnalysis:
         return [dict(zip(("section", "item", "metric", "value"), entry)) for entry in entries]
 
     def table(self) -> DataFrame:
-        schema = "section string, item string, metric string, value double"
-        return constant_table(self.cases.sparkSession, self.findings, schema)
+        return constant_table(self.cases.sparkSession, self.findings, FINDINGS)
 
     def report_sections(self) -> dict[str, list[str]]:
         titles = {"summary": "Error summary", "correlation": "Correlation with error", "range": "Mean error by range"}
@@ -133,38 +142,77 @@ class ErrorAnalysis:
         }
 
 
+@dataclass(frozen=True)
+class ModelErrors:
+    """An ``ErrorAnalysis`` for each model, from that model's predictions alone."""
+
+    analyses: dict[str, ErrorAnalysis]
+
+    @classmethod
+    def of(cls, cases: DataFrame, target: str, features: Sequence[str], threshold: float = LARGE_MISS) -> "ModelErrors":
+        """Analyse every ``prediction_<model>`` column, side by side, from one stored copy of the columns in use."""
+        models = models_in(cases)
+        if not models:
+            raise ValueError(f"There is no {column_of('<model>')} column to analyse")
+        require_columns(cases, [CIRCUIT, target, *features], "the predictions")
+        cases = materialize(cases.dropna(subset=target).select(CIRCUIT, target, *features, *map(column_of, models)))
+        analyses = {name: ErrorAnalysis(cases, target, column_of(name), threshold, features) for name in models}
+        list(concurrently(cases.sparkSession, [partial(getattr, each, "findings") for each in analyses.values()]))
+        return cls(analyses)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        entries = []
+        for name, analysis in self.analyses.items():
+            term = {"section": "summary", "item": "model", "metric": BIAS_TERM, "value": analysis.bias_term}
+            entries += [{"model": name} | entry for entry in (*analysis.findings, term)]
+        return constant_table(spark, entries, f"model string, {FINDINGS}")
+
+    def report_sections(self) -> dict[str, list[str]]:
+        sections = {}
+        for name, analysis in self.analyses.items():
+            parts = analysis.report_sections() | {"Bias term": value_lines({"days": analysis.bias_term})}
+            sections |= {f"{title} of {name}": lines for title, lines in parts.items()}
+        return sections
+
+
 @dataclass(frozen=True)
 class TargetedFeatures(JsonState):
-    """Powers, products and logarithms of the features that go with error, decided once for all later months."""
+    """Powers, products and logarithms of the features that go with error, decided once for all later months.
 
-    bases: list[str]
-    logged: list[str]
-    bias_term: float | None
+    Each field has an entry per model. Products are formed among one model's ``bases`` only.
+    """
+
+    bases: dict[str, list[str]]
+    logged: dict[str, list[str]]
+    bias_terms: dict[str, float | None]
 
     @classmethod
     def none(cls) -> "TargetedFeatures":
-        return cls([], [], None)
+        return cls({}, {}, {})
 
     @classmethod
-    def fit(cls, analysis: ErrorAnalysis) -> "TargetedFeatures":
-        targeted = [row for row in analysis.correlated if abs(row.r) > NOTABLE_CORRELATION]
-        bias = analysis.summary.bias or 0.0
+    def fit(cls, analyses: Mapping[str, ErrorAnalysis]) -> "TargetedFeatures":
+        targeted = {
+            model: [row for row in analysis.correlated if abs(row.r) > NOTABLE_CORRELATION]
+            for model, analysis in analyses.items()
+        }
         return cls(
-            bases=[row.feature for row in targeted],
-            logged=[row.feature for row in targeted if row.lowest > 0],
-            bias_term=bias / 2 if abs(bias) > NOTABLE_BIAS else None,
+            bases={model: [row.feature for row in rows] for model, rows in targeted.items()},
+            logged={model: [row.feature for row in rows if row.lowest > 0] for model, rows in targeted.items()},
+            bias_terms={model: analysis.bias_term for model, analysis in analyses.items()},
         )
 
     def expressions(self) -> dict[str, str]:
         """Each derived feature as SQL text."""
-        values = {name: f"DOUBLE({quoted(name)})" for name in self.bases}
         derived = {}
-        for name, value in values.items():
-            derived |= {f"{name}_squared": f"{value} * {value}", f"{name}_cubed": f"{value} * {value} * {value}"}
-            derived |= {f"{name}_x_{other}": f"{value} * {values[other]}" for other in values if other != name}
-        derived |= {f"log_{name}": f"log1p({values[name]})" for name in self.logged}
-        if self.bias_term is not None:
-            derived[BIAS_FEATURE] = sql_number(self.bias_term)
+        for model, bases in self.bases.items():
+            values = {name: f"DOUBLE({quoted(name)})" for name in bases}
+            for name, value in values.items():
+                derived |= {f"{name}_squared": f"{value} * {value}", f"{name}_cubed": f"{value} * {value} * {value}"}
+                derived |= {f"{name}_x_{other}": f"{value} * {values[other]}" for other in values if other != name}
+            derived |= {f"log_{name}": f"log1p({values[name]})" for name in self.logged[model]}
+            if self.bias_terms[model] is not None:
+                derived[f"{BIAS_TERM}_{model}"] = sql_number(self.bias_terms[model])
         return derived
 
     def transform(self, frame: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ def column_of(model: str) -> str:
     return f"{PREDICTION}_{model}"
 
 
+def models_in(frame: DataFrame) -> list[str]:
+    return [name.removeprefix(column_of("")) for name in frame.columns if name.startswith(column_of(""))]
+
+
 def per_model(frame: DataFrame, models: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """A row per input row and ``model``, with that model's ``prediction``."""
     renamed = frame.selectExpr(*map(quoted, keep), *(f"{quoted(column_of(m))} AS {quoted(m)}" for m in models))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from sundown.domain import ROW
 from sundown.functions.constants import rows_of
-from sundown.operators.feedback import ErrorAnalysis, TargetedFeatures
+from sundown.functions.errors import LARGE_MISS
+from sundown.jobs.retraining import analyse_models
+from sundown.operators.feedback import SOLE_MODEL, ErrorAnalysis, TargetedFeatures
 from sundown.plans import inputs
 from sundown.sources.files import new_state, output_folder
 from sundown.sources.reports import write_report
@@ -24,7 +26,7 @@ def error_by_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
 def targeted_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Derive features aimed at the errors for every row, and store their list for later months."""
     rows = inputs.feedback(spark, data_dir)
-    targeted = TargetedFeatures.fit(ErrorAnalysis(rows))
+    targeted = TargetedFeatures.fit({SOLE_MODEL: ErrorAnalysis(rows)})
     targeted.save(spark, new_state(spark, output, "targeted_features"))
     entries = [(F.lit(name), F.expr(sql)) for name, sql in targeted.expressions().items()]
     return rows.select(ROW, rows_of(entries, "feature string, value double"))
@@ -35,3 +37,11 @@ def feedback_report(spark: SparkSession, data_dir: str, output: str | None = Non
     analysis = ErrorAnalysis(inputs.feedback(spark, data_dir))
     write_report(spark, f"{output_folder(spark, output)}/feedback_report", analysis.report_sections())
     return analysis.table()
+
+
+def per_model_error_analysis_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, threshold: float = LARGE_MISS
+) -> DataFrame:
+    """Analyse each model's logged errors against the circuits' attributes, and write a report with a part for each."""
+    log, circuits = inputs.prediction_log(spark, data_dir), inputs.circuits(spark, data_dir)
+    return analyse_models(log, circuits, output_folder(spark, output), threshold)

@@ -1,12 +1,12 @@
 """The error analysis in DuckDB SQL."""
 
-from sundown.plans.inputs_sql import FEEDBACK, correlation, union
-from sundown.sources.schemas import FEEDBACK_ROWS
+from sundown.plans.inputs_sql import CIRCUITS, FEEDBACK, LOGGED, correlation, each, union
+from sundown.sources.schemas import FEEDBACK_ROWS, LOGGED_MODELS
 
 _FEATURES = ["prod_yr_mth", *(name for name in FEEDBACK_ROWS.columns_of("double") if name != "prediction")]
 _CELL = "SELECT row_id, '@' AS feature, @::DOUBLE AS x, abs(prediction - disco_duration) AS miss FROM feedback"
 
-_ANALYSIS = f"""{FEEDBACK},
+_STEPS = f"""
 cells AS ({union(_CELL, _FEATURES)}),
 cases AS (SELECT * FROM cells WHERE x IS NOT NULL AND miss IS NOT NULL),
 ranked AS (
@@ -29,6 +29,7 @@ ranges AS (
                                       AND x <= upper_edge AND (x > lower_edge OR quartile = 'Q1')
     GROUP BY ALL
 )"""
+_ANALYSIS = f"{FEEDBACK}, {_STEPS}"
 
 ERROR_FEATURE_CORRELATION = f"WITH {_ANALYSIS} SELECT feature, place, n, r FROM ranked"
 
@@ -48,8 +49,7 @@ SELECT row_id, 'bias_correction_model', bias / 2
 FROM (SELECT row_id, avg(prediction - disco_duration) OVER () AS bias FROM feedback) WHERE abs(bias) > 5
 """
 
-FEEDBACK_REPORT = f"""
-WITH {_ANALYSIS}
+_FINDINGS = """
 SELECT 'summary' AS section, 'model' AS item, unnest(['n', 'bias', 'over', 'under', 'high_errors']) AS metric,
        unnest([
            count(miss), avg(miss), count(*) FILTER (miss > 0), count(*) FILTER (miss < 0),
@@ -59,3 +59,18 @@ FROM (SELECT *, prediction - disco_duration AS miss FROM feedback)
 UNION ALL SELECT 'correlation', feature, 'r', r FROM ranked
 UNION ALL SELECT 'range', feature, quartile, mean_abs_error FROM ranges
 """
+
+FEEDBACK_REPORT = f"WITH {_ANALYSIS} {_FINDINGS}"
+
+_ERRORS_OF_MODEL = f"""
+SELECT '@' AS model, * FROM (
+    WITH feedback AS (
+        SELECT row_id, prediction_@ AS prediction, actual AS disco_duration, {each("@", _FEATURES)}
+        FROM logged LEFT JOIN circuits USING (cir_id, prod_yr_mth)
+    ), {_STEPS}
+    {_FINDINGS}
+    UNION ALL SELECT 'summary', 'model', 'bias_correction', CASE WHEN abs(bias) > 5 THEN bias / 2 END
+    FROM (SELECT avg(prediction - disco_duration) AS bias FROM feedback)
+)"""
+
+PER_MODEL_ERROR_ANALYSIS_JOB = f"WITH {LOGGED}, {CIRCUITS} {union(_ERRORS_OF_MODEL, LOGGED_MODELS)}"

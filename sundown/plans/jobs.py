@@ -3,6 +3,8 @@
 Jobs that are given the same ``output`` share their models: one that finds stored models doesn't train again.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sundown.domain import (
@@ -13,6 +15,7 @@ from sundown.domain import (
     ORDER_KEY,
     ROW,
     SCORING_MONTHS,
+    SEED,
     TRAINING_MONTHS,
     WATCHED_VENDOR,
     Months,
@@ -24,11 +27,12 @@ from sundown.jobs.neural_training import train_network
 from sundown.jobs.retraining import base_models
 from sundown.jobs.training import FULL_TRAINING, Examples, Settings
 from sundown.jobs.trimmed_training import train_trimmed
+from sundown.models.ensembles import STACK, VOTE
+from sundown.models.families import families_of
 from sundown.models.matrix import LABEL, unpacked
 from sundown.models.model_set import ModelSet
 from sundown.models.preprocessor import Preprocessor
 from sundown.models.stopping import curve
-from sundown.operators.predictions import ACTUAL
 from sundown.plans import inputs
 from sundown.sources.files import new_state, newest_state, output_folder
 from sundown.sources.schemas import FEEDBACK_ROWS
@@ -44,8 +48,26 @@ def train_models_job(
     Returns every usable row with its role in training, and the predictions for the test rows.
     """
     examples = Examples.from_warehouse(inputs.extracts(spark, data_dir), settings.months)
-    result = training.train(examples, output_folder(spark, output), settings)
-    return result.roles.join(result.tested.drop(ACTUAL), list(ORDER_KEY), "left")
+    return training.train(examples, output_folder(spark, output), settings).outcomes()
+
+
+def trees_and_network_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    file: str | None = None,
+    target: str = DURATION,
+    model_type: str = "all",
+    seed: int = SEED,
+) -> DataFrame:
+    """Train the trees, their blends and the network on one split of a file, in ``<output>/compared``.
+
+    ``file`` defaults to the feedback table. ``model_type`` is ``ml`` for the trees, ``dl`` for the network, or ``all``.
+    """
+    path = file or table_path(data_dir, FEEDBACK_ROWS)
+    rows = read_file(spark, path, [target], {target: "double", **FEEDBACK_ROWS.types})
+    settings = replace(FULL_TRAINING, models=families_of([model_type]), target=target, seed=seed)
+    return training.train(Examples(rows), f"{output_folder(spark, output)}/compared", settings).outcomes()
 
 
 def evaluate_models_job(
@@ -64,6 +86,17 @@ def monthly_scoring_job(
     return scoring.score_months(base_models(extracts, folder), extracts.unstarted(months), folder)
 
 
+def seven_model_scoring_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, months: Months = SCORING_MONTHS
+) -> DataFrame:
+    """The monthly run with all that ``train_models_job`` stores: five tree models, their stack and their vote."""
+    folder = output_folder(spark, output)
+    if not ModelSet.is_stored(spark, f"{folder}/models", [*FULL_TRAINING.models, STACK, VOTE]):
+        train_models_job(spark, data_dir, folder)
+    circuits = inputs.extracts(spark, data_dir).unstarted(months)
+    return scoring.score_months(ModelSet.load(spark, f"{folder}/models"), circuits, folder)
+
+
 def closed_month_backtest_job(
     spark: SparkSession, data_dir: str, output: str | None = None, months: Months = FEEDBACK_MONTH
 ) -> DataFrame:
@@ -87,9 +120,26 @@ def vendor_scoring_job(
 
 def feedback_retraining_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Study January's errors, retrain with January and features aimed at them, and predict February."""
+    return retraining.retrain_with_feedback(*_three_periods(spark, data_dir), output_folder(spark, output))
+
+
+def retrain_from_originals_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, originals: str | None = None
+) -> DataFrame:
+    """Improve the models of another folder on January's errors, and predict February with the old and the new.
+
+    Without models in ``originals``, by default ``<output>/originals``, ``predict_file_job`` first learns them there.
+    """
+    folder = output_folder(spark, output)
+    originals = originals or f"{folder}/originals"
+    if not ModelSet.is_stored(spark, f"{originals}/models"):
+        predict_file_job(spark, data_dir, originals)
+    return retraining.retrain_from_originals(*_three_periods(spark, data_dir), originals, folder)
+
+
+def _three_periods(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     rows = inputs.feedback(spark, data_dir)
-    parts = (rows.where(months.within()) for months in (TRAINING_MONTHS, FEEDBACK_MONTH, FORECAST_MONTH))
-    return retraining.retrain_with_feedback(*parts, output_folder(spark, output))
+    return [rows.where(months.within()) for months in (TRAINING_MONTHS, FEEDBACK_MONTH, FORECAST_MONTH)]
 
 
 def predict_file_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """The jobs from end to end, judged by held-out accuracy and by what they leave in their folder."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -32,20 +34,59 @@ def folder(tmp_path_factory):
     return tmp_path_factory.mktemp("monthly")
 
 
-def test_full_training(spark, small, extract, tmp_path):
-    found = jobs.train_models_job(spark, small, str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def fully_trained(spark, small, tmp_path_factory):
+    output = tmp_path_factory.mktemp("full")
+    return jobs.train_models_job(spark, small, str(output)).toPandas(), output
+
+
+def test_full_training(spark, extract, fully_trained):
+    found, output = fully_trained
     assert_same_keys(found, extract[extract.disco_duration.between(1, 365)], ORDER_KEY)
     predictions, is_test = found.filter(like="prediction_"), found.role == "test"
     assert abs(is_test.sum() - len(found) / 5) <= 5 and predictions[~is_test].isna().all(axis=None)
     assert predictions.shape[1] == 7 and np.isfinite(predictions[is_test]).all(axis=None)
 
-    stored = ModelSet.load(spark, f"{tmp_path}/models")
+    stored = ModelSet.load(spark, f"{output}/models")
     for name in stored.names:
         r2 = r_squared(found.actual[is_test], found[f"prediction_{name}"][is_test])
         assert r2 > 0.2 and stored.metrics[name]["r2"] == pytest.approx(r2)
     assert len(stored.models["rf"].features) < len(stored.preprocessor.names) and len(stored.cv_r2) == 5
     best = max(stored.names, key=lambda name: stored.metrics[name]["r2"])
-    assert f"by R2: {best}" in report(tmp_path, "training_summary_*.txt")
+    assert f"by R2: {best}" in report(output, "training_summary_*.txt")
+    assert "selector_trees: 100" in report(output, "config_*.txt")
+
+
+def test_monthly_scoring_with_all_seven_models(spark, small, extract, fully_trained):
+    _, output = fully_trained
+    found = jobs.seven_model_scoring_job(spark, small, str(output)).toPandas()
+    assert_same_keys(found, sql_frame(small, extracts_sql.SCORING_EXTRACT), CIRCUIT_KEY)
+    days = found.filter(like="prediction_")
+    assert days.shape[1] == 7 and np.allclose(found.predicted_duration, days.mean(axis=1, skipna=False))
+    (manifest,) = output.glob("models/*/manifest.json")
+    unclipped = days[(days.gt(0) & days.lt(365)).all(axis=1)]
+    for name in ("stacked_ensemble", "voting_ensemble"):
+        blend = json.loads((manifest.parent / name / "model.json").read_text())
+        blended = unclipped[blend["features"]] @ blend["weights"] + blend["intercept"]
+        assert len(unclipped) and np.allclose(unclipped[f"prediction_{name}"], blended)
+    for _, month in found.groupby("prod_yr_mth").predicted_duration:
+        assert 0.5 < month.mean() / extract.disco_duration.mean() < 2
+        spread = f"median: {month.median():.4f}\nstandard deviation: {month.std():.4f}\npercent in "
+        assert spread in report(output, "prediction_analysis_*.txt")
+
+
+def test_trees_and_network_share_one_split_and_one_set_of_features(spark, small, tmp_path):
+    found = jobs.trees_and_network_job(spark, small, str(tmp_path)).toPandas()
+    rows = sql_frame(small, f"{USABLE_FEEDBACK} AND disco_date_bcom - disco_date_ordering_strt IS NOT NULL")
+    assert_same_keys(found, rows, ["row_id"])
+    roles, tested = found.role.value_counts(), found[found.role == "test"]
+    assert abs(roles.test - len(found) / 5) <= 5 and abs(roles.validation - (len(found) - roles.test) / 5) <= 5
+    stored = ModelSet.load(spark, f"{tmp_path}/compared/models")
+    assert list(found)[3:] == [f"prediction_{name}" for name in stored.names] and stored.names[7:] == ["nn"]
+    assert all(r_squared(tested.actual, tested[column]) > 0.1 for column in list(found)[3:])
+    assert found.iloc[:, 3:].count().eq(len(tested)).all()
+    assert len({tuple(model.features) for model in stored.models.values()}) == 1 and stored.models["nn"].history
+    assert stored.best != "nn" and f"by R2: {stored.best}" in report(tmp_path, "compared/training_summary_*.txt")
 
 
 def test_monthly_scoring_repeats_itself_from_stored_models(spark, small, extract, folder):
@@ -108,12 +149,39 @@ def test_feedback_retraining_leaves_the_originals_and_compares_with_them(spark,
     assert "_cubed" in text and "change_pct=" in text and len(list(folder.glob("models/*/manifest.json"))) == 1
 
 
-def test_file_prediction(spark, small, tmp_path):
-    found = jobs.predict_file_job(spark, small, str(tmp_path)).toPandas()
+@pytest.fixture(scope="module")
+def file_models(spark, small, tmp_path_factory):
+    output = tmp_path_factory.mktemp("file")
+    return jobs.predict_file_job(spark, small, str(output)).toPandas(), output
+
+
+def test_file_prediction(small, file_models):
+    found, output = file_models
     assert_same_keys(found, sql_frame(small, "FROM feedback_rows WHERE prod_yr_mth > 202412"), ["row_id"])
     known = found[found.actual.between(1, 365)]
     assert all(r_squared(known.actual, known[column]) > 0.2 for column in BASE_COLUMNS)
-    assert_same_keys(pd.read_csv(next(tmp_path.glob("predictions_*.csv/*.csv"))), found, ["row_id"])
+    assert_same_keys(pd.read_csv(next(output.glob("predictions_*.csv/*.csv"))), found, ["row_id"])
+
+
+def test_retraining_from_another_folder_targets_each_models_errors(spark, small, file_models, tmp_path):
+    predicted, originals = file_models
+    before = sorted(originals.rglob("*"))
+    found = jobs.retrain_from_originals_job(spark, small, str(tmp_path), str(originals)).toPandas()
+    assert sorted(originals.rglob("*")) == before and set(found.model) == {"rf", "gb", "xgb"}
+    rows = sql_frame(small, "FROM feedback_rows WHERE prod_yr_mth IN (202501, 202502)").set_index("row_id")
+    numbers = rows.select_dtypes("float").drop(columns=["prediction", "disco_duration"], errors="ignore")
+    for model, own in found.set_index("row_id").groupby("model"):
+        assert sorted(own.index) == sorted(rows.index)
+        assert np.allclose(own.prediction_original, predicted.set_index("row_id")[f"prediction_{model}"][own.index])
+        assert (own.prediction_enhanced.notna() == (own.prod_yr_mth == 202502)).all()
+        errors = (own.prediction_original - own.actual)[own.prod_yr_mth == 202501].dropna()
+        correlations = numbers.loc[errors.index].corrwith(errors.abs())
+        assert {tuple(names) for names in own.targeted} == {tuple(sorted(correlations.index[correlations.abs() > 0.1]))}
+        assert np.allclose(own.bias_correction.fillna(0), errors.mean() / 2 if abs(errors.mean()) > 5 else 0)
+        february = own[own.actual.between(1, 365) & (own.prod_yr_mth == 202502)]
+        assert r_squared(february.actual, february.prediction_enhanced) > 0.1
+    text = report(tmp_path, "enhancement_report_*.txt")
+    assert "Error summary of xgb" in text and "change_pct=" in text and list(tmp_path.glob("models/*/manifest.json"))
 
 
 def test_trimmed_training_keeps_only_its_best_model(spark, small, tmp_path):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sundown.domain import CIRCUIT, COMPLETED, ORDER, STARTED
+from sundown.models import imported
 from sundown.operators.encoding import OneHotEncoder, TargetEncoder
 from sundown.operators.joins import attach, restrict
 from sundown.plans import extracts, features, inputs
+from sundown.sources import uploads
 from tests.support import assert_same_rows
 
 
@@ -48,16 +50,46 @@ def test_a_stored_target_encoder_gives_the_same_values_by_join(spark, odd, tmp_p
     assert_same_rows(joined.transform(categories), encoder.transform(categories))
 
 
-def test_a_one_hot_matrix_is_dense_or_sparse_with_the_same_content(spark, odd, tmp_path):
-    rows = inputs.feedback(spark, odd)
-    encoder = OneHotEncoder.fit(inputs.labelled(rows), ["program", "biz_case", "cir_bill_type"])
-    encoder.save(spark, str(tmp_path))
-    loaded = OneHotEncoder.load(spark, str(tmp_path))
-    sparse = replace(loaded, vocabulary=replace(loaded.vocabulary, inline_rows=3)).matrix(rows, ["row_id"])
-    assert_same_rows(sparse, encoder.active(rows, ["row_id"]))
-    dense = encoder.matrix(rows, ["row_id"]).toPandas().set_index("row_id")
-    assert dense.shape[1] == encoder.width
-    assert dense.sum(axis=1).to_dict() == {row.row_id: len(row.active) for row in sparse.collect()}
+@pytest.mark.parametrize("categories", [5, 2000])
+def test_a_one_hot_matrix_has_one_layout_for_any_number_of_categories(spark, tmp_path, categories):
+    rows = spark.range(categories + 1).selectExpr("id", "format_string('%05d', id) AS code", "STRING(id % 2) AS flag")
+    OneHotEncoder.fit(rows.where(f"id < {categories}"), ["code", "flag"]).save(spark, str(tmp_path))
+    encoder = OneHotEncoder.load(spark, str(tmp_path))
+    matrix, names = encoder.matrix(rows, ["id"]), {row.slot: row.name for row in encoder.vocabulary.collect()}
+    assert matrix.dtypes == [("id", "bigint"), ("size", "int"), ("indices", "array<int>"), ("values", "array<tinyint>")]
+    assert sorted(names) == list(range(categories))
+    for number, size, indices, values in matrix.collect():
+        ones = [f"CODE_{number:05d}"] * (0 < number < categories) + ["FLAG_1"] * (number % 2)
+        assert (size, [names[slot] for slot in indices], values) == (categories, ones, [1] * len(ones))
+
+
+def test_imported_models_may_have_any_number_of_weights(spark, tiny):
+    weights = spark.range(200_000).selectExpr(
+        "IF(id % 2 = 0, 'even', 'odd') AS model",
+        "INT(id) AS slot",
+        "'CIR_TECH_TYPE_' || id AS feature",
+        "id / 1e3 AS weight",
+    )
+    weights = weights.union(spark.sql("SELECT 'odd', -1, 'INTERCEPT', 10D"))
+    circuit = inputs.circuits(spark, tiny).limit(1).withColumn("cir_tech_type", F.lit("150000"))
+    assert sorted(imported.scored(circuit, [], weights).collect()) == [("even", "ok", 150, 80), ("odd", "ok", 10, 80)]
+    inputs_of = dict(imported.aligned(circuit, [], weights).collect())
+    assert [(len(ones), sum(ones), ones.index(1)) for _, ones in sorted(inputs_of.items())] == [
+        (100_000, 1, 75_000),
+        (100_001, 1, 0),
+    ]
+
+
+def test_heavy_keys_can_come_from_the_lookup_without_a_pass_over_the_rows(spark):
+    unreadable = spark.range(9).selectExpr("id % 3 + 1 DIV (id - id) AS key")
+    attach(unreadable, spark.sql("SELECT 1L AS key, 5 AS n"), ["key"], broadcast_bytes=0, rows_per_key="n")
+
+
+def test_one_large_upload_is_parsed_by_several_tasks(spark):
+    content = "CIR_ID,DISCO_DURATION,PREDICTION\n" + "a,1,2\n" * 20_000
+    lines = uploads.parsed_lines(spark.createDataFrame([(1, "big.csv", content)], ["file_id", "file_name", "content"]))
+    per_task = [row[1] for row in lines.groupBy(F.spark_partition_id()).agg(F.count_if("fits")).collect()]
+    assert sum(per_task) == 20_000 and max(per_task) <= 8000
 
 
 def test_copies_are_dropped_before_the_shuffle_and_unused_columns_are_not_read(spark, tiny):

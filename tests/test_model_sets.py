@@ -77,6 +77,15 @@ def test_a_damaged_model_is_reported_and_the_others_are_averaged(spark, stored,
         scoring.evaluate(damaged, rows.drop("disco_duration"), str(tmp_path))
 
 
+def test_a_model_that_loads_but_cannot_predict_is_left_out(spark, stored, rows, tmp_path):
+    shutil.copytree(stored, tmp_path / "models", ignore=shutil.ignore_patterns("*.crc"))
+    (path,) = tmp_path.glob("models/*/ridge/model.json")
+    path.write_text(json.dumps(json.loads(path.read_text()) | {"weights": ["made-up damage"]}))
+    damaged = ModelSet.load(spark, f"{tmp_path}/models")
+    assert set(damaged.failures) == {"ridge", "stacked_ensemble", "voting_ensemble"}
+    assert damaged.score(rows, ["row_id"]).where("prediction_rf + prediction_gb IS NULL").isEmpty()
+
+
 def test_the_manifest_has_parameters_and_importances(stored, model_set):
     manifest = json.loads(next(stored.glob("*/manifest.json")).read_text())
     assert manifest["params"]["gb"]["trees"] == 2 and sum(manifest["importances"]["rf"].values()) == pytest.approx(1)

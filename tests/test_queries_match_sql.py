@@ -27,6 +27,8 @@ NOT_ROW_BY_ROW = (
     "iqr_outlier_flags",
     "knn_imputation",
     "one_hot_encoding",
+    "per_model_error_analysis_job",
+    "results_folder_job",
     "saved_model_scoring",
     "speed_quintile_tiers",
     "stream_latest_orders",
