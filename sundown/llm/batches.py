@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sundown.execution import ship_package
-from sundown.llm.columns import TEXT, text_or_empty
+from sundown.llm.columns import TEXT, valid_text
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 2048
@@ -41,7 +41,7 @@ def per_text(kernel: Callable[..., pa.Array], data_type: str, text: Column | str
         return pa.concat_arrays([kernel(*(column[rows] for column in columns)) for rows in text_slices(columns[0])])
 
     ship_package(SparkSession.active())
-    return F.arrow_udf(apply, data_type)(text_or_empty(text), *others)
+    return F.arrow_udf(apply, data_type)(valid_text(text), *others)
 
 
 def map_batches(rows: DataFrame, kernel: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:

@@ -12,6 +12,11 @@ def text_or_empty(text: Column | str = TEXT) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str = TEXT) -> Column:
+    """A text as Python tasks can take it: never null, and with U+FFFD for bytes that aren't UTF-8."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def text_hash(text: Column | str = TEXT) -> Column:
     """Tells apart rows that share an id, without carrying their texts around."""
     return F.xxhash64(text_or_empty(text))

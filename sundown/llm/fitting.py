@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sundown.llm.columns import DOC_ID, TEXT, text_or_empty, uniform
+from sundown.llm.columns import DOC_ID, TEXT, uniform, valid_text
 
 MAX_CLASSES = 1000
 
@@ -37,7 +37,7 @@ def collect_sample(rows: DataFrame, limit: int) -> pa.Table:
 def sample_texts(docs: DataFrame, labelled: DataFrame, limit: int, label: str) -> DataFrame:
     """The texts of at most ``limit`` rows of a table of labels. Only the sample is broadcast, and no text shuffled."""
     chosen = first_drawn(thin(labelled, limit, label, [DOC_ID]), limit)
-    return docs.select(DOC_ID, text_or_empty().alias(TEXT)).join(F.broadcast(chosen), DOC_ID)
+    return docs.select(DOC_ID, valid_text().alias(TEXT)).join(F.broadcast(chosen), DOC_ID)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

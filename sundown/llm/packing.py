@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sundown.execution import materialize
 from sundown.llm.batches import Batches, map_runs, map_slices
-from sundown.llm.columns import DOC_ID, TEXT, text_or_empty
+from sundown.llm.columns import DOC_ID, TEXT, valid_text
 from sundown.llm.tokens import ID, encoder_for
 
 CAPACITY = 4096
@@ -36,7 +36,7 @@ def cut_pieces(
     rows give no rows. Other columns are ignored.
     """
     kernel = partial(_cut, Path(tokenizer_path).read_text("utf-8"), capacity, end_id)
-    texts = docs.select(F.col(DOC_ID).cast("long"), text_or_empty().alias(TEXT))
+    texts = docs.select(F.col(DOC_ID).cast("long"), valid_text().alias(TEXT))
     return map_slices(texts, kernel, f"{DOC_ID} long, piece int, start long, length long, ids binary")
 
 

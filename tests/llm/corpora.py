@@ -36,8 +36,3 @@ def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dic
         low, high = sorted(map(root, link))
         parent[high] = low
     return {node: root(node) for node in parent}
-
-
-def runs_python(frame: DataFrame) -> bool:
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -1,12 +1,15 @@
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from sundown.llm import queries_sql
+from tests.llm.corpora import with_clashing_columns
 from tests.llm.test_near_dedup import brute_force
 from tests.support import run_sql, sql_frame
 
@@ -39,6 +42,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny, tmp_path):
     assert list(map(zlib.crc32, packed.ids)) == list(packed.ids_crc32)
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        ("language_id", [None, 3, 3, 4, 5, 6]),
+        ("line_dedup", [1, 2, 4, 5, 6]),
+        ("near_dedup", [None, 1, 2, 3, 5, 6]),
+        ("mixing", None),
+        ("packing", [None, 1, 2, 3, 3, 4, *[5] * 49, 6]),
+    ],
+)
+def test_each_stage_takes_odd_rows_itself(spark, tiny, stage, expected):
+    shared = b"one line that several documents share"
+    # The last text is made up to be broken UTF-8.
+    rows = [(None, shared), (1, None), (2, b""), (3, shared), (3, shared), (4, shared)]
+    rows += [(5, b"a " * 200_000), (6, b"a\xff")]
+    docs = spark.createDataFrame(rows, "doc_id long, bytes binary")
+    docs = docs.selectExpr("doc_id", "STRING(bytes) AS text", "IF(doc_id > 3, 'en', NULL) AS lang", "lang AS source")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, with_clashing_columns(docs), tiny)
+    assert stage == "packing" or result.columns == with_clashing_columns(docs).columns
+    found = Counter(row.doc_id for row in result.collect())
+    assert found == Counter(expected) if expected else found < Counter(doc_id for doc_id, _ in rows)
+
+
 def test_empty_tables_pass_through(spark, tiny, tmp_path):
     stages = run_on(spark, tmp_path, run_sql(tiny, "FROM documents LIMIT 0"), run_sql(tiny, "FROM labels LIMIT 0"))
     assert all(stage.empty for stage in stages.values())
