@@ -2,8 +2,12 @@
 
 Equal vectors are indexed once. Only codes go into the tables; a vector follows its code to those buckets where another
 code is near. Buckets are compared in tiles, which report counts and a spanning forest instead of their pairs.
+
+A huge cluster of near copies would still cost time by its square. But vectors within half the linking angle of one
+centre are all linked with each other, so such a clique's own links are counted from its size, and tiles skip them.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -14,12 +18,15 @@ from pyspark.sql import functions as F
 from sundown.execution import materialize
 from sundown.llm.batches import binary_rows, byte_matrix, list_rows, map_slices, map_tiles, number_matrix
 from sundown.llm.components import connected_components
-from sundown.llm.groups import TILE, flood, home_block, into_tiles, shared_groups
+from sundown.llm.groups import TILE, flood, home_block, into_tiles, shared_groups, unsettled_groups
 from sundown.llm.hamming_index import HammingIndex
-from sundown.llm.vectors import VEC_ID, rescaled, sample_vectors, usable_vectors
+from sundown.llm.vectors import VEC_ID, rescaled, sample_vectors, unit_rows, usable_vectors
 
 VECTORS_PER_BLOCK = 1024
 TABLE_SHIFT = 32
+CLIQUE_SEEDS = 512
+MIN_SAMPLED_PER_CLIQUE = 8
+NO_CLIQUE = -1
 LINKS = "id long, root long, links long"
 
 
@@ -40,8 +47,9 @@ def embedding_duplicates(
     distinct = materialize(vectors.groupBy("digest").agg(*per_vector))
     links = embeddings.sparkSession.createDataFrame([], LINKS)
     if (population := distinct.count()) > 1:
-        index = HammingIndex.fit(sample_vectors(distinct, max_sample), population, cosine, recall)
-        links = materialize(_links(distinct.drop("digest"), index, cosine))
+        sample = sample_vectors(distinct, max_sample)
+        index, centres = HammingIndex.fit(sample, population, cosine, recall), _dense_spots(sample, population, cosine)
+        links = materialize(_links(distinct.drop("digest"), index, centres, cosine))
 
     classes = (
         distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -57,34 +65,59 @@ def embedding_duplicates(
     )
 
 
-def _links(vectors: DataFrame, index: HammingIndex, cosine: float) -> DataFrame:
-    coded = map_slices(vectors.select("id", "vector"), partial(_encode, index), "id long, code binary, keys array<int>")
-    entries = materialize(coded).selectExpr("id", "code", "posexplode(keys) AS (table, key)")
-    entries = entries.selectExpr(f"shiftleft(BIGINT(table), {TABLE_SHIFT}) + key AS group", "id", "code", "1 AS weight")
+def _dense_spots(sample: np.ndarray, population: int, cosine: float) -> np.ndarray:
+    """The centres of clusters that seem to fill more than a block. They save work and never decide a link."""
+    rest, centres = unit_rows(sample), []
+    for seed in rest[:CLIQUE_SEEDS]:
+        near = rest @ seed >= cosine
+        if near.sum() > max(MIN_SAMPLED_PER_CLIQUE, VECTORS_PER_BLOCK * len(sample) / population):
+            centres.append(rest[near].mean(axis=0))
+            rest = rest[~near]
+    return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
+
+
+def _links(vectors: DataFrame, index: HammingIndex, centres: np.ndarray, cosine: float) -> DataFrame:
+    schema = "id long, copies long, clique long, code binary, keys array<int>"
+    coded = materialize(map_slices(vectors, partial(_encode, index, centres, cosine), schema))
+    entries = coded.selectExpr("id", "clique", "code", "1 AS weight", "posexplode(keys) AS (table, key)")
+    entries = entries.selectExpr(f"shiftleft(BIGINT(table), {TABLE_SHIFT}) + key AS group", "* EXCEPT (table, key)")
     buckets = shared_groups(entries, VECTORS_PER_BLOCK).withColumn("block", home_block())
-    schema = "group long, id long, blocks long, code binary"
-    retrieved = map_tiles(buckets, ["group", "block"], partial(_retrieve, index), schema)
-    tiles = into_tiles(retrieved.join(vectors, "id"), home_block(), F.col("blocks"))
-    return map_tiles(tiles, TILE, partial(_rerank, index, cosine), LINKS)
+    schema = "group long, id long, blocks long, clique long, code binary"
+    retrieved = materialize(map_tiles(buckets, ["group", "block"], partial(_retrieve, index), schema))
+
+    in_clique = F.col("clique") != NO_CLIQUE
+    main_cliques = retrieved.where(in_clique).groupBy("group").agg(F.mode("clique", deterministic=True).alias("main"))
+    members = retrieved.join(materialize(main_cliques), "group", "left")
+    members = members.selectExpr("* EXCEPT (main)", "NOT (clique <=> main) AS loose")
+    tiles = into_tiles(members, unsettled_groups(members)).join(vectors, "id")
+    reranked = map_tiles(tiles, TILE, partial(_rerank, index, cosine), LINKS)
+
+    cliques = coded.where(in_clique).groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("size"))
+    return reranked.union(coded.join(F.broadcast(cliques), "clique").selectExpr("id", "root", "size - copies"))
 
 
-def _encode(index: HammingIndex, rows: pa.RecordBatch) -> pa.RecordBatch:
-    codes = index.codes(number_matrix(rows["vector"]))
-    return pa.record_batch({"id": rows["id"], "code": binary_rows(codes), "keys": list_rows(index.keys(codes))})
+def _encode(index: HammingIndex, centres: np.ndarray, cosine: float, rows: pa.RecordBatch) -> pa.RecordBatch:
+    vectors, cliques = number_matrix(rows["vector"]), np.full(len(rows), NO_CLIQUE)
+    for number, closeness in enumerate(centres @ unit_rows(vectors).T):
+        cliques[(cliques == NO_CLIQUE) & (closeness > math.cos(math.acos(cosine) / 2) + 1e-9)] = number
+    codes = index.codes(vectors)
+    coding = {"clique": cliques, "code": binary_rows(codes), "keys": list_rows(index.keys(codes))}
+    return pa.record_batch({"id": rows["id"], "copies": rows["copies"], **coding})
 
 
 def _retrieve(index: HammingIndex, block: pa.RecordBatch) -> pa.RecordBatch:
     """The members with another code within the radius. In a bucket of several blocks, the tiles will tell."""
-    block, codes = block.select(["group", "id", "blocks", "code"]), byte_matrix(block["code"])
+    block, codes = block.select(["group", "id", "blocks", "clique", "code"]), byte_matrix(block["code"])
     return block if block["blocks"][0].as_py() > 1 else block.filter(index.within_radius(codes, codes).sum(axis=1) > 1)
 
 
 def _rerank(index: HammingIndex, cosine: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     """A pair belongs to the first table in which it shares a key, and there to one tile, so it is counted once."""
-    ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
+    ids, copies, block, clique = (tile[name].to_numpy() for name in ("id", "copies", "block", "clique"))
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
     codes, vectors = byte_matrix(tile["code"]), rescaled(number_matrix(tile["vector"]))
     pairs = index.within_radius(codes[left], codes[right])
+    pairs &= (clique[left, None] != clique[right]) | (clique[right] == NO_CLIQUE)
     for keys in index.keys(codes).T[: tile["group"][0].as_py() >> TABLE_SHIFT]:
         pairs &= keys[left, None] != keys[right]
     norms = np.linalg.norm(vectors, axis=1)

@@ -40,11 +40,21 @@ def home_block(blocks: Column | str = "blocks") -> Column:
     return F.pmod(F.xxhash64(F.lit("block"), "id"), blocks)
 
 
-def into_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each member to the tiles where its ``block`` meets the first ``partners`` blocks of its group."""
-    met = members.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+def unsettled_groups(members: DataFrame) -> DataFrame:
+    """The groups with a ``loose`` member, and how many of their ``blocks`` the loose and the settled members fill."""
+    shares = members.groupBy("group", "blocks").agg(F.avg(F.col("loose").cast("int")).alias("share"))
+    counts = "ceil(blocks * share) AS loose_blocks", "ceil(blocks * (1 - share)) AS settled_blocks"
+    return materialize(shares.where("share > 0").selectExpr("group", *counts))
+
+
+def into_tiles(members: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Copy members to tiles of two blocks, so that each loose ``block`` meets every block of its group once."""
+    loose_blocks = F.col("loose_blocks")
+    block = F.when(F.col("loose"), home_block(loose_blocks)).otherwise(loose_blocks + home_block("settled_blocks"))
+    other = F.expr("explode(sequence(0, loose_blocks + IF(loose, settled_blocks, 0) - 1))")
+    met = members.join(unsettled, "group").withColumn("block", block).withColumn("other", other)
     sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return met.withColumns(sides).drop("other")
+    return met.withColumns(sides).drop("other", "blocks", "loose", "loose_blocks", "settled_blocks")
 
 
 def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
@@ -63,17 +73,10 @@ def spanning_links(members: DataFrame, comparer: Comparer) -> DataFrame:
     links = compared.select("id", "root")
 
     crowded = compared.where(F.isnotnull("payload"))
-    unsettled = crowded.groupBy("group", "blocks").agg(F.avg(F.col("loose").cast("int")).alias("share"))
-    unsettled = materialize(
-        unsettled.where("share > 0").selectExpr(
-            "group", "ceil(blocks * share) AS loose_blocks", "ceil(blocks * (1 - share)) AS settled_blocks"
-        )
-    )
+    unsettled = unsettled_groups(crowded)
     if not unsettled.count():
         return links
-    loose, loose_blocks = F.col("loose"), F.col("loose_blocks")
-    block = F.when(loose, home_block(loose_blocks)).otherwise(loose_blocks + home_block("settled_blocks"))
-    tiles = into_tiles(crowded.join(unsettled, "group"), block, F.expr("loose_blocks + IF(loose, settled_blocks, 0)"))
+    tiles = into_tiles(crowded, unsettled)
     return links.unionByName(map_tiles(tiles, TILE, partial(_across_blocks, comparer), "id long, root long"))
 
 

@@ -47,6 +47,17 @@ def test_links_and_groups_match_brute_force(spark, monkeypatch):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_huge_tight_cluster_is_counted_without_meeting_itself(spark, monkeypatch):
+    tiled, tiling = [], embedding_dedup.into_tiles
+    monkeypatch.setattr(embedding_dedup, "into_tiles", lambda *frames: tiled.append(tiling(*frames)) or tiled[-1])
+    generator = np.random.default_rng(5)
+    spread = unit_rows(generator.standard_normal((100, 64)))
+    vectors = np.vstack([spread[1:], turned(generator, np.tile(spread[0], (8000, 1)), 0.995)])
+    found = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())))
+    assert dict(found.groupBy("n_links").count().collect()) == {0: 99, 7999: 8000}
+    assert found.where("kept").count() == 100 and tiled[0].count() < 30 * 8000
+
+
 @pytest.mark.parametrize("population, shift", [(2000, 0.0), (50_000_000, 0.0), (2000, 1.0)])
 def test_the_index_keeps_its_recall_and_prunes(population, shift):
     generator = np.random.default_rng(2)
