@@ -1,6 +1,7 @@
 """Turning numbers and categories into the complete, scaled, single-precision features of a matrix."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from functools import cached_property
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sundown.functions.constants import constant, quoted
-from sundown.models.matrix import FEATURES
+from sundown.models.matrix import FEATURES, MOST_SET_CODES
 from sundown.operators.categories import Census, fill_categories
 from sundown.operators.columns import column_names
 from sundown.operators.encoding import CodeEncoder, TargetEncoder, all_categories, indicator_name
@@ -25,7 +26,8 @@ class Encoding(StrEnum):
     """How categories become numbers. In each way, every category of the training rows is told apart.
 
     ``TARGET`` uses the smoothed mean label where a column has many values and indicators elsewhere. The others
-    never look at a label. ``CODES`` numbers the categories from the most frequent on, and suits only trees.
+    never look at a label. ``CODES`` numbers the categories from the most frequent on, and suits only trees. They
+    split the most frequent codes as sets; a column with more gets a second feature that has all its codes in order.
     """
 
     TARGET = "target"
@@ -81,7 +83,14 @@ class MatrixEncoder:
 
     @property
     def levels(self) -> dict[str, int]:
-        return self.lookup.levels if self.encoding is Encoding.CODES else {}
+        return {name: min(count, MOST_SET_CODES) for name, count in self._codes.items()}
+
+    def per_column(self, shares: Mapping[str, float]) -> dict[str, float]:
+        """The features' shares, added up for each column that they come from."""
+        totals = Counter()
+        for name, share in shares.items():
+            totals[self._sources[name][0]] += share
+        return dict(totals)
 
     def transform(self, frame: DataFrame, keep: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
         """The columns to ``keep`` and the array of all features, or of those in ``names``."""
@@ -98,19 +107,27 @@ class MatrixEncoder:
         parts = [self._indicators(column, list(run)) if column else self._numbers(list(run)) for column, run in runs]
         return fill_categories(looked_up, self.modes).select(*map(quoted, keep), F.concat(*parts).alias(FEATURES))
 
+    @property
+    def _codes(self) -> dict[str, int]:
+        return self.lookup.levels if self.encoding is Encoding.CODES else {}
+
     @cached_property
     def _sources(self) -> dict[str, tuple[str, str | None]]:
         """The column of each feature and, for an indicator, its category."""
-        sources = [(name, None) for name in (*self.robust.columns, *self.levels)]
-        sources += [(name, category) for name, categories in self.vocabularies.items() for category in categories[1:]]
-        labels = (name if category is None else indicator_name(name, category) for name, category in sources)
-        return dict(zip(column_names(labels), sources))
+        sources = [(name, name, None) for name in (*self.robust.columns, *self._codes)]
+        sources += [(f"{name}_code", name, None) for name, count in self._codes.items() if count > MOST_SET_CODES]
+        for name, categories in self.vocabularies.items():
+            sources += [(indicator_name(name, category), name, category) for category in categories[1:]]
+        return dict(zip(column_names(label for label, *_ in sources), (source[1:] for source in sources)))
 
     def _numbers(self, names: Sequence[str]) -> Column:
         def value(name: str) -> str:
             column = self._sources[name][0]
-            sql = quoted(column) if column in self.levels else f"coalesce({self.robust.sql(column)}, 0D)"
-            sql = f"greatest(least({sql}, {LARGEST_VALUE}), -{LARGEST_VALUE})"
+            sql = quoted(column)
+            if name in self.levels:
+                sql = f"IF({sql} < {MOST_SET_CODES}, {sql}, 0)"
+            elif column not in self._codes:
+                sql = f"greatest(least(coalesce({self.robust.sql(column)}, 0D), {LARGEST_VALUE}), -{LARGEST_VALUE})"
             return f"FLOAT({self.standard.sql(name, sql) if self.standard else sql})"
 
         return F.expr(f"array({', '.join(map(value, names))})")

@@ -15,6 +15,8 @@ FEATURES = "features"
 LABEL = "label"
 FOLD = "fold"
 
+# Trees split so many codes at most as sets, and more by their order.
+MOST_SET_CODES = 32
 PARTITIONS = 2
 MOST_TASK_ROWS = 1_000_000
 
@@ -42,7 +44,7 @@ def aligned(available: Sequence[str], wanted: Sequence[str]) -> Column:
 class Matrix:
     """``rows`` has the ``keys``, a ``label`` and the array ``features``, whose elements ``names`` names.
 
-    ``levels`` gives the number of codes of each feature that is a coded category rather than a quantity.
+    ``levels`` gives the number of codes of each feature whose values are split as sets rather than by size.
     """
 
     rows: DataFrame

@@ -25,17 +25,15 @@ PARAMETERS = {
     "bootstrap": "bootstrap",
 }
 
-# MLlib grows no deeper than this, and splits no more categories than this as sets.
+# MLlib grows no deeper than this.
 DEEPEST = 30
-MOST_SET_CATEGORIES = 32
 
 _VECTOR, _DAYS = "_vector", "_days"
 
 
 def _vectors(matrix: Matrix) -> DataFrame:
-    """The metadata spares MLlib a look at the rows. Few categories are split as sets, and many by their codes."""
-    levels = {slot: matrix.levels[name] for slot, name in enumerate(matrix.names) if name in matrix.levels}
-    coded = [{"idx": slot, "num_vals": count} for slot, count in levels.items() if count <= MOST_SET_CATEGORIES]
+    """The metadata spares MLlib a look at the rows, and makes it split coded categories as sets."""
+    coded = [{"idx": slot, "num_vals": matrix.levels[n]} for slot, n in enumerate(matrix.names) if n in matrix.levels]
     attributes = {"num_attrs": len(matrix.names)} | ({"attrs": {"nominal": coded}} if coded else {})
     return matrix.rows.select(array_to_vector(F.col(FEATURES)).alias(_VECTOR, metadata={"ml_attr": attributes}), LABEL)
 
