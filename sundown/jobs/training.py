@@ -92,6 +92,7 @@ class Examples:
 
     @classmethod
     def from_warehouse(cls, extracts: Extracts, months: Months = TRAINING_MONTHS) -> "Examples":
+        extracts = extracts.with_stored_orders()
         return cls(extracts.labelled(months), ORDER_KEY, lambda wanted: extracts.only(wanted).labelled(months))
 
 

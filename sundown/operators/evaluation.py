@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sundown.domain import PREDICTION
+from sundown.execution import materialize
 from sundown.functions import errors
 from sundown.functions.bins import DURATION_BUCKETS, duration_bucket
 from sundown.functions.constants import constant_table, mapped
@@ -83,8 +84,8 @@ def _bin_start(value: str, width: int) -> Column:
 
 def error_histogram(paired: DataFrame, keys: Sequence[str], width: int = BIN_DAYS) -> DataFrame:
     """The signed errors of each group in bins of ``width`` days, with each bin's share."""
-    bins = with_errors(paired).groupBy(*keys, _bin_start("error", width)).agg(F.count("*").alias("n"))
-    totals = paired.groupBy(*keys).agg(F.count("*").alias("total"))
+    bins = materialize(with_errors(paired).groupBy(*keys, _bin_start("error", width)).agg(F.count("*").alias("n")))
+    totals = bins.groupBy(*keys).agg(F.sum("n").alias("total"))
     return attach(bins, totals, keys).selectExpr(*keys, "bin_start", "n", "n / total AS share")
 
 

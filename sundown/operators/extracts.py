@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sundown import domain
 from sundown.domain import CIRCUIT, CIRCUIT_KEY, COMPLETED, DIVISION, DURATION, ORDER, ROW, STARTED, STATUS, Months
+from sundown.execution import materialize
 from sundown.operators.columns import tidy
 from sundown.operators.joins import attach, restrict
 from sundown.operators.ranking import drop_copies, first_row
@@ -41,12 +42,17 @@ class Extracts:
 
     Copies are removed from both sides before they meet, so a circuit brings one row per month to a join however
     often it was delivered. Both sides are shuffled by circuit just for the join, which lets adaptive execution
-    split a circuit that has very many orders.
+    split a circuit that has very many orders. ``stored_orders`` holds the latest orders once they are worked out.
     """
 
     master: DataFrame
     snapshots: DataFrame
     divisions: Sequence[str] = domain.DIVISIONS
+    stored_orders: DataFrame | None = None
+
+    def with_stored_orders(self) -> "Extracts":
+        """The same extracts, for a job that takes several of them and should reduce the snapshots only once."""
+        return replace(self, stored_orders=materialize(self._orders())) if self.stored_orders is None else self
 
     def only(self, wanted: DataFrame) -> "Extracts":
         """The extracts for just the circuits and months that occur in ``wanted``."""
@@ -66,7 +72,7 @@ class Extracts:
 
     def unstarted(self, months: Months = domain.SCORING_MONTHS) -> DataFrame:
         """A row per circuit and month for the circuits whose migration has not started."""
-        waiting = latest_orders(self.snapshots).where(F.col(STATUS) == domain.NOT_STARTED)
+        waiting = self._orders().where(F.col(STATUS) == domain.NOT_STARTED)
         return _named_in(self._modelled(months), waiting).withColumn(STATUS, F.lit(domain.NOT_STARTED))
 
     def of_vendor(self, vendor: str = domain.WATCHED_VENDOR, months: Months = domain.FEEDBACK_MONTH) -> DataFrame:
@@ -74,6 +80,9 @@ class Extracts:
         circuits = self._circuits(months.within() & F.col("vendor").contains(vendor))
         return _named_in(circuits, self.snapshots.where(F.isnull(ORDER)))
 
+    def _orders(self) -> DataFrame:
+        return latest_orders(self.snapshots) if self.stored_orders is None else self.stored_orders
+
     def _circuits(self, condition: Column) -> DataFrame:
         return distinct_circuits(self.master.where(condition)).selectExpr(*CIRCUIT_COLUMNS)
 
@@ -81,7 +90,7 @@ class Extracts:
         return self._circuits(months.within() & F.rtrim(DIVISION).isin(list(self.divisions)))
 
     def _with_orders(self, months: Months, condition: Column, outcome: Sequence[str]) -> DataFrame:
-        orders = latest_orders(self.snapshots).where(domain.has_order() & condition)
+        orders = self._orders().where(domain.has_order() & condition)
         return self._modelled(months).join(orders.select(CIRCUIT, STATUS, ORDER, STARTED, *outcome), CIRCUIT)
 
 
