@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sundown.execution import ship_package
 from sundown.llm.columns import TEXT, valid_text
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 RESULTS_PER_BATCH = 256
 

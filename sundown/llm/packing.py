@@ -45,22 +45,24 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = O
 
     Pieces are dealt by a hash to lanes of equal size, and each lane streams past its own ``open_bins`` sequences. The
     stream comes in waves from long to short, so that short pieces find the gaps that long ones have left. The result
-    depends on the pieces alone, not on their partitions. All columns are shuffled; those named like the new ones go.
+    depends on the pieces alone, not on their partitions. Only lengths go through the lanes, and the places are joined
+    back to the other columns; those named like the new ones go.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row")))
+    serial = F.monotonically_increasing_id().alias("serial")
+    pieces = materialize(pieces.drop("sequence_id", "offset").select(serial, F.struct("*").alias("row")))
     count = max(pieces.count(), 1)
     lanes = math.ceil(count / PIECES_PER_LANE)
     waves = math.ceil(count / lanes / (WAVE_PER_OPEN_BIN * open_bins))
     dealt = pieces.selectExpr(
-        "row",
+        "serial",
         "xxhash64(row) AS draw",
         f"pmod(draw, {lanes}) AS lane",
         f"pmod(shiftright(draw, 32), {waves}) AS wave",
         f"{capacity} - row.length AS room",
     )
-    schema = f"{pieces.schema.toDDL()}, sequence_id long, offset long"
+    schema = "serial long, sequence_id long, offset long"
     placed = map_runs(dealt, ["lane"], ["wave", "room", "draw"], partial(_place, capacity, open_bins), schema)
-    return placed.select("row.*", "sequence_id", "offset")
+    return pieces.join(placed.hint("shuffle_hash"), "serial").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
@@ -134,4 +136,4 @@ def _place(capacity: int, open_bins: int, lane: Batches) -> Batches:
     for batch in lane:
         numbers, offsets = np.array([bins.place(capacity - room) for room in batch["room"].to_pylist()]).T
         sequence_ids = (batch["lane"].to_numpy() << 32) + numbers
-        yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
+        yield pa.record_batch({"serial": batch["serial"], "sequence_id": sequence_ids, "offset": offsets})

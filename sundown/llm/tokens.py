@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from sundown.llm.batches import Words
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 170_000
 WORDS_PER_CALL = 200
 
 # A tokenizer with these steps folds case and takes every run of letters as a word, whatever stands around it.
