@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sundown.domain import CIRCUIT_KEY, MONTH, SCORING_MONTHS
-from sundown.execution import materialize
+from sundown.execution import concurrently, materialize
 from sundown.models import imported
 from sundown.operators.columns import tidy
 from sundown.plans import inputs
@@ -21,8 +21,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """Score the new months with every model, note the damaged ones, and write the predictions per month."""
     folder, models = output_folder(spark, output), _models(spark, data_dir)
     circuits = inputs.circuits(spark, data_dir).where(SCORING_MONTHS.within())
-    scored = materialize(imported.scored(circuits, CIRCUIT_KEY, models))
-    failures = dict(sorted(imported.damage(models).collect()))
+    steps = [lambda: materialize(imported.scored(circuits, CIRCUIT_KEY, models)), imported.damage(models).collect]
+    scored, damaged = concurrently(spark, steps)
+    failures = dict(sorted(damaged))
     write_report(spark, f"{folder}/scoring_status", {"Failed models": value_lines(failures)})
     write_csv(scored, f"{folder}/predictions", folder_per=MONTH)
     return scored
