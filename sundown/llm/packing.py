@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sundown.execution import materialize
-from sundown.llm.batches import Batches, map_runs, map_slices
+from sundown.llm.batches import Batches, map_batches, map_runs, row_slices
 from sundown.llm.columns import DOC_ID, TEXT, valid_text
-from sundown.llm.tokens import ID, encoder_for
+from sundown.llm.tokens import ID, Encoder
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -35,9 +35,14 @@ def cut_pieces(
     Null and empty texts are one piece of just ``end_id``. Every row is a document, also with a null or repeated id. No
     rows give no rows. Other columns are ignored.
     """
-    kernel = partial(_cut, Path(tokenizer_path).read_text("utf-8"), capacity, end_id)
+    definition = Path(tokenizer_path).read_text("utf-8")
+
+    def kernel(batches: Batches) -> Batches:
+        # The encoder ends with its task, so an idle worker doesn't hold its memory through other stages.
+        return map(partial(_cut, Encoder(definition), capacity, end_id), row_slices(batches))
+
     texts = docs.select(F.col(DOC_ID).cast("long"), valid_text().alias(TEXT))
-    return map_slices(texts, kernel, f"{DOC_ID} long, piece int, start long, length long, ids binary")
+    return map_batches(texts, kernel, f"{DOC_ID} long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:
@@ -114,9 +119,9 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def _cut(definition: str, capacity: int, end_id: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _cut(encoder: Encoder, capacity: int, end_id: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     ending, size = np.array(end_id, ID).tobytes(), capacity * ID.itemsize
-    documents = [ids + ending for ids in encoder_for(definition).encode(rows[TEXT])]
+    documents = [ids + ending for ids in encoder.encode(rows[TEXT])]
     cuts = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), size)]
     pieces = [documents[row][start : start + size] for row, start in cuts]
     owners, starts = np.array(cuts).T

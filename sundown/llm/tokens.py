@@ -2,7 +2,6 @@
 
 import json
 import os
-from functools import lru_cache
 from itertools import islice, pairwise
 from pathlib import Path
 
@@ -38,12 +37,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> "Encoder":
-    """One encoder per Python worker, so that later tasks profit from the words that earlier ones have met."""
-    return Encoder(definition)
-
-
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, whole, as little-endian 32-bit numbers.
 
