@@ -88,7 +88,8 @@ def _links(vectors: DataFrame, index: HammingIndex, centres: np.ndarray, cosine:
     in_clique = F.col("clique") != NO_CLIQUE
     main_cliques = retrieved.where(in_clique).groupBy("group").agg(F.mode("clique", deterministic=True).alias("main"))
     members = retrieved.join(materialize(main_cliques), "group", "left")
-    members = members.selectExpr("* EXCEPT (main)", "NOT (clique <=> main) AS loose")
+    # Stored, because a count by bucket right above the join would keep Spark from splitting a crowded bucket in it.
+    members = materialize(members.selectExpr("* EXCEPT (main)", "NOT (clique <=> main) AS loose"))
     tiles = into_tiles(members, unsettled_groups(members)).join(vectors, "id")
     reranked = map_tiles(tiles, TILE, partial(_rerank, index, cosine), LINKS)
 
