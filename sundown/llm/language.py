@@ -68,14 +68,19 @@ class LanguageModel:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, in which one known language has at least ``min_score``.
+    """The rows in which one known language has at least ``min_score``. A null ``lang`` becomes that language.
 
-    A model that knows no language can't doubt any text, and rejects only those without a letter.
+    All else is unchanged, and rows without the column ``lang`` don't get one. A model that knows no language can't
+    doubt any text, and rejects only those without a letter.
     """
     if not model.languages:
         return docs.where(F.col(TEXT).rlike(LETTER))
-    prediction = model.predict()
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    # No filter is pushed through a generator, so the network reads each text once for both the filter and the label.
+    predicted = docs.select(F.struct("*").alias("row"), F.inline(F.array(model.predict())))
+    kept, row = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)), F.col("row")
+    if LANG in docs.columns:
+        row = row.withField(LANG, F.coalesce(row[LANG], F.col("lang_pred").try_cast(docs.schema[LANG].dataType)))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -54,6 +54,14 @@ def test_only_doubtful_documents_are_rejected(spark, model):
     assert keep_identified(docs, untaught).count() == 4 and keep_identified(docs.limit(0), model).count() == 0
 
 
+def test_missing_languages_are_filled_in_the_same_pass(spark, model):
+    rows = [(1, prose("late", 50), None), (2, prose("greek", 50), None), (3, prose("late", 50), "own"), (4, "?", None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    kept = keep_identified(docs.withColumn("lang_pred", F.lit(0)), model)
+    assert [(row.lang, row.lang_pred) for row in kept.collect()] == [("late", 0), ("greek", 0), ("own", 0)]
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_gradients_match_finite_differences():
     generator = np.random.default_rng(1)
     windows, labels = generator.integers(97, 105, (6, 20)).astype(np.uint8), np.arange(6) % 3
