@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sundown.execution import materialize
 from sundown.llm.columns import DOC_ID, TEXT, WHITE_SPACE, text_hash, text_or_empty, uniform, with_verdicts
 
+N_CHARS = "n_chars"
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
 # A line's identity is a 128-bit hash; 64 bits would collide among the lines of a large corpus.
@@ -78,11 +79,16 @@ def remove_shared_lines(
 ) -> DataFrame:
     """The same rows and columns, with the shared lines taken out of ``text``.
 
-    Without ``keep_emptied``, a document goes if it loses lines and has only white space left.
+    If there is a column ``n_chars``, a document that loses lines gets its new length there. Without ``keep_emptied``,
+    such a document goes if it has only white space left.
     """
     cleaned = apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents))
     if not keep_emptied:
         cleaned = cleaned.where((F.col("n_dropped") == 0) | (F.btrim(f"document.{TEXT}", F.lit(WHITE_SPACE)) != ""))
+    if N_CHARS in docs.columns:
+        document = F.col("document")
+        length = F.when(F.col("n_dropped") > 0, F.length(document[TEXT]).try_cast(docs.schema[N_CHARS].dataType))
+        cleaned = cleaned.withColumn("document", document.withField(N_CHARS, length.otherwise(document[N_CHARS])))
     return cleaned.select("document.*")
 
 

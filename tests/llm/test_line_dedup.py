@@ -36,6 +36,14 @@ def test_null_ids_repeated_rows_and_empty_texts(spark):
     assert sorted(row.doc_id for row in left) == [1, 2, 5, 6] and cleaned(spark, []) == []
 
 
+def test_the_stored_length_follows_a_shortened_text(spark):
+    rows = [(1, f"é😀\n{SHARED}", 30), (2, SHARED, None), (3, SHARED, 27), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    result = remove_shared_lines(docs)
+    assert result.dtypes == docs.dtypes
+    assert sorted(result.collect()) == [(1, "é😀", 2), (2, "", 0), *rows[2:]]
+
+
 def test_a_line_in_every_document_stays_in_the_last(spark):
     rows = [(number, f"{SHARED}\nthe own line of document {number}") for number in range(3000)]
     docs = with_clashing_columns(documents(spark, rows))

@@ -36,6 +36,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny, tmp_path):
     lines = sql_frame(tmp_path / "identified", queries_sql.DEDUPLICATED_LINES).set_index("doc_id")
     assert [sha256(text.encode()).hexdigest() for text in cleaned.text] == list(lines.kept_sha256[cleaned.doc_id])
     assert lines.n_dropped.sum() > 0 and set(cleaned.doc_id) == set(lines.index[lines.n_dropped < lines.n_lines])
+    assert (cleaned.n_chars == cleaned.text.str.len())[cleaned.doc_id >= 0].all()
     assert sorted(unique.doc_id) == [row[0] for row in brute_force(zip(cleaned.doc_id, cleaned.text)) if row[3]]
     assert len(unique) < len(cleaned) and 0.35 < len(mixed) / len(unique) < 0.65
     assert mixed.doc_id.is_unique and set(packed.doc_id) == set(mixed.doc_id) <= set(unique.doc_id)
