@@ -5,11 +5,14 @@ instead of several per column. ``quoted``, ``sql_number`` and ``sql_text`` make
 """
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+KEYS_PER_LIST = 8
+
 
 def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -30,10 +33,17 @@ def constant(value: object, data_type: str) -> Column:
 
 
 def mapped(key: Column, mapping: Mapping, key_type: str, value_type: str) -> Column:
-    """``mapping[key]``, or null for a key that it lacks."""
-    keys = constant(list(mapping), f"array<{key_type}>")
-    values = constant(list(mapping.values()), f"array<{value_type}>")
-    return F.try_element_at(F.map_from_arrays(keys, values), key.cast(key_type))
+    """``mapping[key]``, or null for a key that it lacks. The keys are texts or integers.
+
+    Spark searches a map from end to end, so many entries are dealt to short lists by a checksum of their keys.
+    """
+    key, lists = key.cast(key_type), [[] for _ in range(max(1, len(mapping) // KEYS_PER_LIST))]
+    for known in mapping:
+        lists[zlib.crc32(str(known).encode()) % len(lists)].append(known)
+    keys = constant(lists, f"array<array<{key_type}>>")
+    values = constant([[mapping[known] for known in part] for part in lists], f"array<array<{value_type}>>")
+    number = (F.crc32(key.cast("string").cast("binary")) % len(lists)).cast("int") if len(lists) > 1 else 0
+    return F.get(F.get(values, number), F.array_position(F.get(keys, number), key).cast("int") - 1)
 
 
 def constant_rows(rows: Iterable[Mapping], schema: str) -> Column:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sundown.functions import bins, dates, numeric, text
-from sundown.functions.constants import sql_number, sql_text
+from sundown.functions.constants import mapped, sql_number, sql_text
 from sundown.operators.columns import column_names
 from sundown.operators.predictions import voting_weights
 
@@ -79,6 +79,15 @@ def test_any_value_is_safe_in_sql_text(spark):
     assert evaluate(spark, *columns) == texts + numbers
 
 
+@pytest.mark.parametrize("size", [0, 3, 800])
+@pytest.mark.parametrize("key_type, key_of", [("string", "é\"{}".format), ("bigint", lambda number: (number - 2) << 40)])
+def test_a_mapping_of_any_size_gives_each_key_its_value(spark, size, key_type, key_of):
+    mapping = {key_of(number): [number / 2] if number else None for number in range(size)}
+    keys = spark.createDataFrame([(None,), *((key_of(number),) for number in range(size + 9))], f"key {key_type}")
+    found = dict(keys.select("key", mapped(F.col("key"), mapping, key_type, "array<double>")).collect())
+    assert len(found) == size + 10 and found == dict.fromkeys(found) | mapping
+
+
 def test_column_names_differ_in_more_than_case():
     assert column_names(["A_x", "A_X", "A x", "A_x_2"]) == ["A_x", "A_X_2", "A_x_3", "A_x_2_2"]
 
