@@ -3,7 +3,7 @@
 A feature is named ``INTERCEPT``, after a number such as ``MARGIN``, or ``COLUMN_value`` for a category. A feature
 that circuits don't supply is 0, and so is a missing value, so a model always gets the inputs it was fitted on.
 
-The weights stay a table of any size: a circuit joins those of its own five categories. Only one row per model reaches
+The weights stay a table of any size: a circuit joins those of its own five categories. One row per model reaches
 every task, as the result has a row per model for every circuit anyway.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sundown.domain import MAX_DAYS, MONTH
 from sundown.functions.numeric import clip, finite, strict_sum
+from sundown.operators.joins import BROADCAST_BYTES, BYTES_PER_FIELD
 from sundown.operators.predictions import PREDICTED
 from sundown.sources.schemas import CIRCUIT_MASTER
 
@@ -28,19 +29,14 @@ def damage(weights: DataFrame) -> DataFrame:
     return weights.where(finite(F.col("weight")).isNull()).groupBy("model").agg(reason.alias("reason"))
 
 
-def with_predictions(circuits: DataFrame, weights: DataFrame) -> DataFrame:
+def with_predictions(circuits: DataFrame, weights: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add ``predictions``, each ``model`` with its clipped ``prediction`` (null if damaged), and the mean of those."""
     weights, plain = weights.withColumn("weight", finite(F.col("weight"))), _plain_features()
     models = weights.groupBy("model").agg(
         F.every(F.isnotnull("weight")).alias("sound"),
         *(F.sum(F.when(F.col("feature") == name, F.col("weight")).otherwise(0)).alias(name) for name in plain),
     )
-    by_model = F.map_from_entries(F.collect_list(F.struct("model", "weight")))
-    summed = weights.groupBy("feature", "model").agg(F.sum("weight").alias("weight"))
-    joined, by_feature = circuits, summed.groupBy("feature").agg(by_model)
-    for column in CATEGORIES:
-        own = by_feature.toDF(f"{column}_feature", f"{column}_weights")
-        joined = joined.join(own, _indicator(column) == F.col(f"{column}_feature"), "left")
+    joined = _with_category_weights(circuits, weights, broadcast_bytes)
 
     def predict(model: Column) -> Column:
         terms = [model[name] * value for name, value in plain.items()]
@@ -92,13 +88,40 @@ def alignment_audit(circuits: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
+def _with_category_weights(circuits: DataFrame, weights: DataFrame, broadcast_bytes: int) -> DataFrame:
+    """Add ``<column>_weights``, a map from each model to its weight for the row's category in that column.
+
+    A shuffle by a flag would send all circuits to two tasks. Each column's weights are therefore measured apart and
+    broadcast if they fit its share of ``broadcast_bytes``. Only a column with very many values is joined by a shuffle.
+    """
+    owner = F.coalesce(*(F.when(F.col("feature").startswith(_prefix(column)), column) for column in CATEGORIES))
+    size = F.sum(F.octet_length("feature") + F.octet_length("model") + 3 * BYTES_PER_FIELD)
+    sizes = dict(weights.groupBy(owner).agg(size).collect())
+    small = [column for column in CATEGORIES if sizes.get(column, 0) <= broadcast_bytes / len(CATEGORIES)]
+
+    def by_feature(columns: list[str]) -> DataFrame:
+        own = weights.where(owner.isin(columns)).repartition("feature")
+        summed = own.groupBy("feature", "model").agg(F.sum("weight").alias("weight"))
+        return summed.groupBy("feature").agg(F.map_from_entries(F.collect_list(F.struct("model", "weight"))))
+
+    shared = F.broadcast(by_feature(small))
+    for column in CATEGORIES:
+        lookup = (shared if column in small else by_feature([column])).toDF(f"{column}_feature", f"{column}_weights")
+        circuits = circuits.join(lookup, _indicator(column) == F.col(f"{column}_feature"), "left")
+    return circuits
+
+
 def _plain_features() -> dict[str, Column]:
     return {INTERCEPT: F.lit(1.0)} | {name: F.coalesce(column, F.lit(0.0)) for name, column in NUMBERS.items()}
 
 
+def _prefix(column: str) -> str:
+    return f"{column.upper()}_"
+
+
 def _indicator(column: str) -> Column:
     """The name of the feature that is 1 for the row's category."""
-    return F.concat(F.lit(f"{column.upper()}_"), column)
+    return F.concat(F.lit(_prefix(column)), column)
 
 
 def _gathered(few: DataFrame, value: Column) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sundown.domain import CIRCUIT, COMPLETED, ORDER, STARTED
+from sundown.execution import materialize
 from sundown.models import imported
 from sundown.operators.encoding import OneHotEncoder, TargetEncoder
 from sundown.operators.joins import attach, restrict
@@ -63,6 +64,19 @@ def test_a_one_hot_matrix_has_one_layout_for_any_number_of_categories(spark, tmp
         assert (size, [names[slot] for slot in indices], values) == (categories, ones, [1] * len(ones))
 
 
+def test_only_a_column_with_many_weights_shuffles_the_circuits(spark, tiny):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    weights = session.range(1000).selectExpr("'m' AS model", "'CIR_TECH_TYPE_' || id AS feature", "id / 10 AS weight")
+    weights = weights.union(session.sql("SELECT 'm', 'DOM_INTL_FLAG_D', 2D"))
+    categories = {"cir_tech_type": F.lit("70"), "dom_intl_flag": F.lit("D")}
+    circuits = inputs.circuits(session, tiny).withColumns(categories)
+    scored = imported.with_predictions(materialize(circuits), weights, broadcast_bytes=5000)
+    joins = re.findall(r"^\(\d+\) (\w+Join)", plan_of(scored), re.MULTILINE)
+    assert sorted(joins) == ["BroadcastHashJoin"] * 4 + ["SortMergeJoin"]
+    assert scored.select("predicted_duration").distinct().collect() == [(9,)]
+
+
 def test_imported_models_may_have_any_number_of_weights(spark, tiny):
     weights = spark.range(200_000).selectExpr(
         "IF(id % 2 = 0, 'even', 'odd') AS model",
