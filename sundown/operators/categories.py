@@ -78,6 +78,10 @@ class Census:
     def modes(self) -> dict[str, str]:
         return {name: profile.top_value for name, profile in self.columns.items()}
 
+    @property
+    def categories(self) -> int:
+        return sum(profile.distinct_values for profile in self.columns.values())
+
     def with_many_values(self) -> list[str]:
         return [name for name, profile in self.columns.items() if profile.distinct_values > FEW_CATEGORIES]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sundown.execution import materialize
 from sundown.functions.constants import mapped
 from sundown.operators.categories import CategoryLookup, Census, category_counts, fill_categories
-from sundown.operators.ranking import place_within
+from sundown.operators.ranking import numbered
 from sundown.sources.files import read_state, write_state
 
 # A category's own mean has half the weight at this many rows, and the weight rises along a logistic curve.
@@ -101,8 +101,9 @@ class CodeEncoder:
 
     @classmethod
     def from_census(cls, census: Census) -> "CodeEncoder":
-        code = place_within(["column_name"], [F.desc("rows"), "category"]).alias("value")
-        table = census.filled_counts(list(census.columns)).select("column_name", "category", code)
+        counts = census.filled_counts(list(census.columns))
+        codes = numbered(counts, ["column_name"], [F.desc("rows"), "category"], census.categories)
+        table = codes.selectExpr("column_name", "category", "place AS value")
         levels = {name: max(profile.distinct_values, 1) + 1 for name, profile in census.columns.items()}
         return cls(census.modes, levels, CategoryLookup(table))
 
@@ -140,7 +141,8 @@ class OneHotEncoder:
         *firsts, width = accumulate((max(0, profile.distinct_values - 1) for profile in profiles), initial=0)
         kept = census.counts.where(F.col("category") != by_column((each.lowest_value for each in profiles), "string"))
         name = F.concat(by_column((indicator_name(column, "") for column in columns), "string"), "category")
-        slot = by_column(firsts, "int") + place_within(["column_name"], ["category"]) - 1
+        kept = numbered(kept, ["column_name"], ["category"], census.categories)
+        slot = by_column(firsts, "int") + F.col("place") - 1
         return cls(census.modes, width, kept.select("column_name", "category", name.alias("name"), slot.alias("slot")))
 
     def active(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,16 +1,37 @@
-"""The first rows of each group."""
+"""The places of rows in their groups, and the first rows of each group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sundown.execution import materialize
+
+ROWS_PER_RANGE = 1_000_000
+
 
 def place_within(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """A row's position from 1. On its own this is for groups of a bounded size; see ``top_rows`` otherwise."""
+    """A row's position from 1. This is for groups of a bounded size; see ``numbered`` and ``top_rows`` otherwise."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
 
 
+def numbered(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rows: int) -> DataFrame:
+    """Add each row's ``place`` in its group, however large. The frame has about ``rows`` rows, and no null keys.
+
+    Rows that are too many for one task are sorted in ranges, and each range counts on from those before it.
+    """
+    if rows <= ROWS_PER_RANGE:
+        return frame.withColumn("place", place_within(keys, order))
+    ranged, part = frame.repartitionByRange(math.ceil(rows / ROWS_PER_RANGE), *keys, *order), [*keys, "_range"]
+    # Stored, so that the sizes and the places agree on ranges that a rerun would draw differently.
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    starts = ranged.groupBy(*part).count().select(*part, before.cast("int").alias("_before"))
+    place = F.col("_before") + place_within(part, order)
+    return ranged.join(starts, part).select(*frame.columns, place.alias("place"))
+
+
 def top_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``place``.
 

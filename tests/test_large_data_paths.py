@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from sundown.domain import CIRCUIT, COMPLETED, ORDER, STARTED
 from sundown.execution import materialize
 from sundown.models import imported
-from sundown.operators.encoding import OneHotEncoder, TargetEncoder
+from sundown.operators import ranking
+from sundown.operators.categories import Census
+from sundown.operators.encoding import CodeEncoder, OneHotEncoder, TargetEncoder
 from sundown.operators.joins import attach, restrict
 from sundown.plans import extracts, features, inputs
 from sundown.sources import uploads
@@ -51,6 +53,20 @@ def test_a_stored_target_encoder_gives_the_same_values_by_join(spark, odd, tmp_p
     assert_same_rows(joined.transform(categories), encoder.transform(categories))
 
 
+def test_a_large_vocabulary_is_numbered_in_ranges_with_the_same_result(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("STRING(id % 1700) AS code", "nullif(STRING(id % 3), '0') AS flag")
+
+    def vocabularies():
+        codes = CodeEncoder.from_census(Census.of(rows, rows.columns)).codes.table
+        return codes, OneHotEncoder.fit(rows, rows.columns).vocabulary
+
+    in_one_task = vocabularies()
+    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 200)
+    for ranged, expected in zip(vocabularies(), in_one_task):
+        assert "_range" in plan_of(ranged) and ranged.dtypes == expected.dtypes
+        assert_same_rows(ranged, expected)
+
+
 @pytest.mark.parametrize("categories", [5, 2000])
 def test_a_one_hot_matrix_has_one_layout_for_any_number_of_categories(spark, tmp_path, categories):
     rows = spark.range(categories + 1).selectExpr("id", "format_string('%05d', id) AS code", "STRING(id % 2) AS flag")
