@@ -15,8 +15,8 @@ from sundown.sources.files import output_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in no one language for the most part. Fill null ``lang``."""
-    return keep_identified(docs, LanguageModel.train(docs))
+    """Drop texts that are null, have no letter, or whose passages fit no known language. Fill null ``lang``."""
+    return keep_identified(docs, LanguageModel.train(docs), mixed=True)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

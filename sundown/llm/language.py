@@ -1,4 +1,4 @@
-"""Tell the language of a text with a byte network that is trained on labelled documents and reads every byte."""
+"""Tell the language of a text with a byte network that is trained on labelled documents and reads all of it."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -18,6 +18,8 @@ from sundown.llm.fitting import collect_sample, thin
 LANG = "lang"
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
+# Addresses, links, keys and numbers, which are in no language.
+CODE = r"[!-~]*(?:[0-9@]|://)[!-~]*"
 WINDOW = 128
 # Windows overlap by just enough for every filter to see every position.
 STRIDE = WINDOW - max(WIDTHS) + 1
@@ -49,27 +51,35 @@ class LanguageModel:
     def predict(self, text: Column | str = TEXT) -> Column:
         """A struct of ``lang_pred`` and its ``score``: its probability over all windows, weighted by their letters.
 
-        A null text, one without a letter, and any text if no language is known, is ``und`` with score 0. Ties go to the
-        language that sorts first. The result depends on the text alone, however long it is.
+        ``recognised`` is the same mean of each window's own likeliest language, so it stays high where a text changes
+        between known languages. Addresses, links and words with digits count only if no other word has a letter.
+
+        A null text, one without a letter, and any text if no language is known, is ``und`` with both at 0. Ties go to
+        the language that sorts first. The result depends on the text alone, however long it is.
         """
-        return per_text(self._predict, "lang_pred string, score double", text)
+        return per_text(self._predict, "lang_pred string, score double, recognised double", text)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, (scores, recognised) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, LETTER))
         if self.network and len(lettered):
             windows, firsts = _windows(texts.take(lettered))
             # In lower-cased text, the bytes of letters are a-z and those beyond ASCII.
             letters = (((windows >= ord("a")) & (windows <= ord("z"))) | (windows > 127)).sum(axis=1, keepdims=True)
-            votes = np.add.reduceat(self.network.probabilities(windows) * letters, firsts)
+            weighted = self.network.probabilities(windows) * letters
+            votes = np.add.reduceat(weighted, firsts)
             names[lettered] = np.array(self.languages, object)[votes.argmax(axis=1)]
             scores[lettered] = votes.max(axis=1) / votes.sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+            recognised[lettered] = np.add.reduceat(weighted.max(axis=1), firsts) / votes.sum(axis=1)
+        fields = [pa.array(names, pa.string()), scores, recognised]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "recognised"])
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, mixed: bool = False) -> DataFrame:
     """The rows in which one known language has at least ``min_score``. A null ``lang`` becomes that language.
 
+    With ``mixed``, a text in several known languages stays too, and counts as the likeliest of them.
+
     All else is unchanged, and rows without the column ``lang`` don't get one. A model that knows no language can't
     doubt any text, and rejects only those without a letter.
     """
@@ -77,15 +87,22 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         return docs.where(F.col(TEXT).rlike(LETTER))
     # No filter is pushed through a generator, so the network reads each text once for both the filter and the label.
     predicted = docs.select(F.struct("*").alias("row"), F.inline(F.array(model.predict())))
-    kept, row = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)), F.col("row")
+    sure = F.col("recognised" if mixed else "score") >= min_score
+    kept, row = predicted.where((F.col("lang_pred") != UNDETERMINED) & sure), F.col("row")
     if LANG in docs.columns:
         row = row.withField(LANG, F.coalesce(row[LANG], F.col("lang_pred").try_cast(docs.schema[LANG].dataType)))
     return kept.select(row.alias("row")).select("row.*")
 
 
+def _prose(texts: pa.Array) -> pa.Array:
+    """The texts without their codes. One that would have no letter left stays as it is."""
+    prose = pc.replace_substring_regex(texts, CODE, "")
+    return pc.if_else(pc.match_substring_regex(prose, LETTER), prose, texts)
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The windows that cover the lower-cased texts, filled up with blanks, and the number of each text's first one."""
-    values = utf8_values(pc.utf8_lower(texts))
+    values = utf8_values(pc.utf8_lower(_prose(texts)))
     counts = np.array([len(value) // STRIDE + 1 for value in values])
     padded = b"".join((b" " + value).ljust((count - 1) * STRIDE + WINDOW) for value, count in zip(values, counts))
     starts = STRIDE * np.arange(counts.sum()) + (WINDOW - STRIDE) * np.repeat(np.arange(len(texts)), counts)

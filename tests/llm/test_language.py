@@ -54,6 +54,23 @@ def test_only_doubtful_documents_are_rejected(spark, model):
     assert keep_identified(docs, untaught).count() == 4 and keep_identified(docs.limit(0), model).count() == 0
 
 
+def test_texts_in_several_known_languages_can_stay(spark, model):
+    mixed = " ".join([prose("early", 600), prose("late", 600), prose("greek", 300)])
+    docs = documents(spark, [(1, prose("late", 50)), (2, mixed), (3, None), (4, "?")])
+    plain, several, null, _ = (row[0] for row in docs.select(model.predict()).collect())
+    assert several.score < 0.5 and several.recognised > 0.95 and plain.recognised > 0.95 and null.recognised == 0
+    kept = keep_identified(docs.withColumn("recognised", F.lit(-1)), model, mixed=True)
+    assert [(row.doc_id, row.recognised) for row in kept.collect()] == [(1, -1), (2, -1)]
+
+
+def test_addresses_and_keys_do_not_outvote_a_short_text(spark, model):
+    # The address, the link and the key are made up for the test.
+    codes = "abcd.dcba@cab.bad.ad abc://dab.cad/badcab 0abcdabbacadabcdbadcabddcabbadac"
+    texts = [f"{prose('late', 4)} {codes}", codes]
+    found = documents(spark, enumerate(texts)).select(model.predict()).collect()
+    assert [row[0].lang_pred for row in found] == ["late", "early"]
+
+
 def test_missing_languages_are_filled_in_the_same_pass(spark, model):
     rows = [(1, prose("late", 50), None), (2, prose("greek", 50), None), (3, prose("late", 50), "own"), (4, "?", None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
