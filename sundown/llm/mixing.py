@@ -4,13 +4,15 @@ A document belongs wholly to its source, but to each domain only by its posterio
 in the mixture, so a domain's expected tokens are the sum of rate x tokens x posterior. The rates are fitted to the
 targets by projected gradient descent on the squared misses, with one distributed pass over a narrow table per step.
 
-A step moves every rate by its document's memberships times one small vector. The list of those vectors therefore
-determines all rates: no rate is stored between steps, and none has to be joined to the texts afterwards.
+A step moves every rate by its document's posterior times one small vector, and by one number of its source. The lists
+of those therefore determine all rates, and no rate is stored between steps. The sources' totals, targets and steps stay
+in a table that is joined to the documents; only sums of the size of the domains are collected.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -25,9 +27,15 @@ from sundown.llm.domains import DomainClassifier
 
 SOURCE = "source"
 DOCUMENTS_PER_TASK = 2_000_000
+# A table of sources that fits one task is broadcast. A name and its totals take about the room of 16 numbers.
+NUMBERS_PER_TASK = 1 << 21
+NUMBERS_PER_SOURCE = 16
+# A source gets its share of the documents times this many salts, rounded up.
+SALTS = 4096
 # Keeps the steps finite along directions in which the memberships hardly vary.
 DAMPING = 0.01
 STALLED = 0.999
+SOURCE_TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
@@ -44,20 +52,38 @@ class Targets:
     budget: float = 1.0
     max_rate: float = 4.0
 
-    def shares(self, named: Mapping[str, float], names: Sequence[str | None], natural: np.ndarray) -> np.ndarray:
-        present, is_named = natural > 0, np.array([name in named for name in names])
-        fixed = np.array([named.get(name, 0.0) for name in names]) * present
+    def domain_shares(self, names: Sequence[str], natural: np.ndarray) -> np.ndarray:
+        present, is_named = natural > 0, np.array([name in self.domains for name in names])
+        fixed = np.array([self.domains.get(name, 0.0) for name in names]) * present
         free = natural**self.smoothing * (present & ~is_named)
-        shares = fixed + max(1 - fixed.sum(), 0) * free / (free.sum() or 1)
-        return shares / (shares.sum() or 1)
+        per_fixed, per_free = _scales(fixed.sum(), free.sum())
+        return fixed * per_fixed + free * per_free
+
+    def source_shares(self, sources: DataFrame) -> DataFrame:
+        """Add ``share`` to a table that has a row for each ``source``, with its ``tokens``."""
+        named = {SOURCE: pa.array(self.sources, pa.string()), "share": pa.array(self.sources.values(), pa.float64())}
+        sources = sources.join(F.broadcast(sources.sparkSession.createDataFrame(pa.table(named))), SOURCE, "left")
+        present, is_named = F.col("tokens") > 0, F.isnotnull("share")
+        fixed = F.when(present & is_named, F.col("share")).otherwise(0.0)
+        free = F.when(present & ~is_named, F.col("tokens") ** self.smoothing).otherwise(0.0)
+        per_fixed, per_free = _scales(*sources.agg(_sum(fixed), _sum(free)).first())
+        return sources.withColumn("share", fixed * per_fixed + free * per_free)
+
+    @property
+    def first_rate(self) -> float:
+        return float(min(self.budget, self.max_rate))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates. ``wanted`` and ``expected`` are the tokens of the domains, the pool and ``sources``."""
+    """Fitted rates. ``steps``, and the ``wanted`` and ``expected`` tokens, are those of the domains.
+
+    ``sources`` has the same three as columns, in a row for each ``source`` of the corpus.
+    """
 
     classifier: DomainClassifier
-    sources: list[str]
+    sources: DataFrame
+    n_sources: int
     targets: Targets
     steps: tuple[np.ndarray, ...] = ()
     wanted: np.ndarray | None = None
@@ -71,94 +97,185 @@ class Mixture:
         targets: Targets,
         tolerance: float = 5e-4,
         max_steps: int = 100,
-        own_sources: int = 255,
     ) -> Self:
         """Fit on all documents, until no total misses by over ``tolerance`` of the mixture or progress stalls.
 
+        Every source has its own target, and null is one source. Among many sources a whole share may be smaller than
+        ``tolerance``, so each must also come within ``SOURCE_TOLERANCE`` of its own target.
+
         Targets that rates from 0 to ``max_rate`` can't reach are approached as closely as they allow; compare
-        ``wanted`` with ``expected``. Named sources and the ``own_sources`` largest have their own targets. Any others,
-        and null, are pooled into one source. Without any tokens there is nothing to fit, and every rate is the budget.
+        ``wanted`` with ``expected``. Without any tokens there is nothing to fit, and every rate is the budget.
         """
         read = per_text(lambda texts: _struct(*classifier.read(texts)), "n_tokens long, posterior array<double>")
-        table = materialize(docs.select(F.col(SOURCE).cast("string"), read.alias("read")).select(SOURCE, "read.*"))
-        sizes = table.where(F.isnotnull(SOURCE)).groupBy(SOURCE).agg(F.sum("n_tokens").alias("tokens"))
-        largest = {row[SOURCE] for row in sizes.orderBy(F.desc("tokens"), SOURCE).limit(own_sources).collect()}
-        mixture = cls(classifier, sorted(largest | set(targets.sources)), targets)
-        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(table.count() / DOCUMENTS_PER_TASK))
-        table = table.select("n_tokens", "posterior", mixture._slot(F.col(SOURCE)).alias("slot")).coalesce(tasks)
-        return mixture._descend(table, tolerance, max_steps)
+        table = docs.select(F.col(SOURCE).cast("string"), read.alias("read")).select(SOURCE, "read.*")
+        table = materialize(table.withColumn("row", F.monotonically_increasing_id()))
+        documents = table.count()
+        sources = table.groupBy(SOURCE).agg(
+            F.ceil(F.count("*") * SALTS / max(documents, 1)).alias("salts"),
+            F.sum("n_tokens").alias("tokens"),
+            _sums("posterior", len(classifier.domains), F.col("n_tokens")).alias("natural"),
+        )
+        sources = materialize(sources.withColumn("slot", F.monotonically_increasing_id()))
+        tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(documents / DOCUMENTS_PER_TASK))
+        return cls(classifier, sources, sources.count(), targets)._descend(table.coalesce(tasks), tolerance, max_steps)
 
     def rate_documents(self, docs: DataFrame, seed: str = "mixture") -> DataFrame:
         """For every row: ``document`` (all its columns), ``n_tokens``, ``posterior``, ``rate`` and ``copies``.
 
         ``copies`` is the rate rounded up or down at random, by a hash of the id and the text. Null and empty texts have
-        no tokens but a rate like any other. Repeated rows all count and draw alike, and ids may be null.
+        no tokens but a rate like any other. Repeated rows all count and draw alike, and ids may be null. A document of
+        a source that the fit didn't see is rated by its domains alone.
         """
+        classifier, rates = self.classifier, partial(_rates, self.targets, self.steps)
+
+        def rate_texts(texts: pa.Array, source_steps: pa.Array) -> pa.Array:
+            tokens, posteriors = classifier.read(texts)
+            return _struct(tokens, posteriors, rate=rates(posteriors, source_steps))
+
         data_type = "n_tokens long, posterior array<double>, rate double"
-        rated = per_text(self._rate_texts, data_type, TEXT, self._slot(F.col(SOURCE).cast("string")))
+        rated = per_text(rate_texts, data_type, f"document.{TEXT}", F.col("steps"))
         draw = uniform(seed, DOC_ID, text_hash())
-        rows = docs.select(F.struct("*").alias("document"), rated.alias("rated"), draw.alias("draw"))
+        rows = docs.select(F.struct("*").alias("document"), F.col(SOURCE).cast("string"), draw.alias("draw"))
+        rows = self._with_steps(rows, "draw").select("document", rated.alias("rated"), "draw")
         return rows.selectExpr("document", "rated.*", "INT(ceil(rated.rate - draw)) AS copies")
 
     def sample(self, docs: DataFrame, seed: str = "mixture") -> DataFrame:
-        """The mixture itself: each row, with its columns unchanged, as often as it was drawn. Nothing is shuffled."""
+        """The mixture itself: each row, with its columns unchanged, as often as it was drawn.
+
+        The rows are shuffled only if the sources are too many to broadcast.
+        """
         rated = self.rate_documents(docs, seed)
         return rated.select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("document.*")
 
     def _descend(self, table: DataFrame, tolerance: float, max_steps: int) -> Self:
-        """Misses are weighed by the inverse of the memberships' second moments, which makes 1 a safe and long step."""
+        """Misses are weighed by the inverse of the memberships' second moments, which makes 1 a safe and long step.
+
+        No document has two sources, so their block of the moments is diagonal and can be eliminated exactly. What is
+        left (the Schur complement) has the size of the domains, and each source's step follows from theirs.
+        """
         domains, targets = len(self.classifier.domains), self.targets
-        moments = self._totals(table, lambda memberships: memberships)
-        natural = moments[:, :domains].sum(axis=1)
-        size = targets.budget * natural[:domains].sum()
-        by_domain = targets.shares(targets.domains, self.classifier.domains, natural[:domains])
-        by_source = targets.shares(targets.sources, [None, *self.sources], natural[domains:])
-        wanted = size * np.concatenate([by_domain, by_source])
+        natural = np.array(self.sources.agg(_sums("natural", domains)).first()[0])
+        size = float(targets.budget * natural.sum())
+        wanted = size * targets.domain_shares(self.classifier.domains, natural)
+        sources = targets.source_shares(self.sources).withColumns(
+            {
+                "wanted": F.col("share") * size,
+                "expected": F.col("tokens") * targets.first_rate,
+                "by_domain": F.transform("natural", lambda tokens: tokens * targets.first_rate),
+                "steps": F.array().cast("array<double>"),
+            }
+        )
+        inverse = F.when(F.col("tokens") > 0, 1 / ((1 + DAMPING) * F.col("tokens"))).otherwise(0.0)
+        weighted = table.select("posterior", "n_tokens").union(self.sources.select("natural", -inverse))
+        moments = _second_moments(weighted.toDF("vector", "weight"), domains)
         metric = np.linalg.pinv(moments + DAMPING * np.diag(natural), hermitian=True)
 
-        mixture = replace(self, wanted=wanted, expected=min(targets.budget, targets.max_rate) * natural)
-        loss = math.inf
-        for _ in range(max_steps):
+        miss = F.col("expected") - F.col("wanted")
+        # No step can make up for this part of a miss. Left in the loss, it would hide the other sources' progress.
+        unreachable = F.greatest(F.col("wanted") - F.col("tokens") * targets.max_rate, F.lit(0.0))
+        allowed = F.least(F.col("wanted") * SOURCE_TOLERANCE, F.lit(tolerance * size))
+        lacking = sources.agg(_sums("natural", domains, F.try_divide(unreachable, "tokens"))).first()[0]
+        summary = [
+            _sums("by_domain", domains).alias("expected"),
+            _sums("natural", domains, miss * inverse).alias("explained"),
+            _sum((miss**2 - unreachable**2) * inverse).alias("loss"),
+            F.count_if(F.abs(miss + unreachable) > allowed).alias("off"),
+        ]
+        mixture, loss = replace(self, sources=sources, wanted=wanted), math.inf
+        while True:
+            totals = mixture.sources.agg(*summary).first()
+            mixture = replace(mixture, expected=np.array(totals.expected))
             misses = mixture.expected - wanted
-            before, loss = loss, misses @ metric @ misses
-            if np.abs(misses).max() <= tolerance * size or loss > STALLED * before:
-                break
-            mixture = replace(mixture, steps=(*mixture.steps, metric @ misses))
-            mixture = replace(mixture, expected=mixture._totals(table, mixture._rates)[:, 0])
-        return mixture
-
-    def _totals(self, table: DataFrame, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum over all documents of tokens x memberships (rows) x ``values(memberships)`` (columns)."""
-        width = len(self.classifier.domains) + 1 + len(self.sources)
-        nothing = np.zeros((width, values(np.zeros((0, width))).shape[1]))
+            rest = misses - totals.explained
+            before, loss = loss, rest @ metric @ rest + totals.loss
+            close = np.abs(misses + lacking).max() <= tolerance * size and not totals.off
+            if close or loss > STALLED * before or len(mixture.steps) >= max_steps:
+                return mixture
+            step = metric @ rest
+            own_step = (miss - _dot("natural", step)) * inverse
+            sources = mixture.sources.withColumn("steps", F.array_append("steps", own_step))
+            mixture = replace(mixture, sources=sources, steps=(*mixture.steps, step))._recounted(table)
+
+    def _recounted(self, table: DataFrame) -> Self:
+        """With each source's ``expected`` tokens under the present steps, in all and ``by_domain``."""
+        rates = partial(_rates, self.targets, self.steps)
 
         def add_up(batches: Batches) -> Batches:
-            total = nothing
-            for batch in batches:
-                memberships = self._memberships(number_matrix(batch["posterior"]), batch["slot"])
-                total = total + (memberships.T * batch["n_tokens"].to_numpy()) @ values(memberships)
-            yield pa.record_batch({"cell": np.flatnonzero(total), "part": total[total != 0]})
-
-        cells = map_batches(table, add_up, "cell long, part double").groupBy("cell").agg(F.sum("part")).collect()
-        totals = nothing.copy()
-        totals.put([cell for cell, _ in cells], [total for _, total in cells])
-        return totals
-
-    def _slot(self, source: Column) -> Column:
-        return F.coalesce(F.array_position(F.lit(self.sources).cast("array<string>"), source), F.lit(0))
-
-    def _memberships(self, posteriors: np.ndarray, slots: pa.Array) -> np.ndarray:
-        return np.hstack([posteriors, slots.to_numpy()[:, None] == np.arange(1 + len(self.sources))])
-
-    def _rates(self, memberships: np.ndarray) -> np.ndarray:
-        rates = np.full(len(memberships), float(min(self.targets.budget, self.targets.max_rate)))
-        for step in self.steps:
-            rates = np.clip(rates - memberships @ step, 0, self.targets.max_rate)
-        return rates[:, None]
-
-    def _rate_texts(self, texts: pa.Array, slots: pa.Array) -> pa.Array:
-        tokens, posteriors = self.classifier.read(texts)
-        return _struct(tokens, posteriors, rate=self._rates(self._memberships(posteriors, slots))[:, 0])
+            for batch in filter(len, batches):
+                posteriors = number_matrix(batch["posterior"])
+                tokens = rates(posteriors, batch["steps"]) * batch["n_tokens"].to_numpy()
+                slots, places = np.unique(batch["slot"].to_numpy(), return_inverse=True)
+                parts = np.column_stack([np.bincount(places, tokens * shares) for shares in posteriors.T])
+                yield pa.record_batch({"slot": slots, "part": parts.sum(axis=1), "parts": list_rows(parts)})
+
+        rows = self._with_steps(table, "row").select("slot", "n_tokens", "posterior", "steps")
+        sums = F.sum("part").alias("expected"), _sums("parts", len(self.classifier.domains)).alias("by_domain")
+        totals = map_batches(rows, add_up, "slot long, part double, parts array<double>").groupBy("slot").agg(*sums)
+        sources = totals.join(self._hinted(self.sources.drop("expected", "by_domain")), "slot")
+        return replace(self, sources=materialize(sources.coalesce(self._source_tasks())))
+
+    def _with_steps(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add the ``slot`` and ``steps`` of each row's source. In a shuffle, a large source is split by a salt."""
+        sources = self.sources.select(F.col(SOURCE).alias("key"), "slot", "steps", "salts")
+        matching = F.col(SOURCE).eqNullSafe(F.col("key"))
+        if self._source_tasks() > 1:
+            large = F.broadcast(sources.where("salts > 1").select("key", "salts"))
+            salt = F.pmod(F.xxhash64(spread_by), F.coalesce("salts", F.lit(1)))
+            rows = rows.join(large, matching, "left").select(*rows.columns, salt.alias("salt"))
+            sources = sources.withColumn("each_salt", F.expr("explode(sequence(0, salts - 1))"))
+            matching &= F.col("salt") == F.col("each_salt")
+        steps = F.coalesce("steps", F.array_repeat(F.lit(0.0), len(self.steps)))
+        return rows.join(self._hinted(sources), matching, "left").withColumn("steps", steps)
+
+    def _source_tasks(self) -> int:
+        numbers = NUMBERS_PER_SOURCE + len(self.steps) + 2 * len(self.classifier.domains)
+        return max(1, math.ceil(self.n_sources * numbers / NUMBERS_PER_TASK))
+
+    def _hinted(self, sources: DataFrame) -> DataFrame:
+        return sources.hint("broadcast" if self._source_tasks() == 1 else "merge")
+
+
+def _rates(targets: Targets, steps: Sequence[np.ndarray], posteriors: np.ndarray, source_steps: pa.Array) -> np.ndarray:
+    rates = np.full(len(posteriors), targets.first_rate)
+    for step, own in zip(steps, number_matrix(source_steps).T, strict=True):
+        rates = np.clip(rates - posteriors @ step - own, 0, targets.max_rate)
+    return rates
+
+
+def _scales(fixed: float, free: float) -> tuple[float, float]:
+    """The factors that turn named shares and free weights with these sums into shares with a sum of 1."""
+    left = max(1 - fixed, 0) if free else 0
+    whole = (fixed + left) or 1
+    return 1 / whole, left / (free or 1) / whole
+
+
+def _second_moments(rows: DataFrame, width: int) -> np.ndarray:
+    """The sum over all rows of ``weight`` times the outer product of ``vector`` with itself."""
+
+    def add_up(batches: Batches) -> Batches:
+        total = np.zeros((width, width))
+        for batch in filter(len, batches):
+            vectors = number_matrix(batch["vector"])
+            total += (vectors.T * batch["weight"].to_numpy()) @ vectors
+        yield pa.record_batch({"cell": np.flatnonzero(total), "part": total[total != 0]})
+
+    cells = map_batches(rows, add_up, "cell long, part double").groupBy("cell").agg(F.sum("part")).collect()
+    totals = np.zeros((width, width))
+    totals.put([cell for cell, _ in cells], [total for _, total in cells])
+    return totals
+
+
+def _sum(values: Column) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0.0))
+
+
+def _sums(arrays: str, width: int, weight: Column | float = 1.0) -> Column:
+    return F.array(*(_sum(F.col(arrays)[place] * weight) for place in range(width)))
+
+
+def _dot(arrays: str, vector: np.ndarray) -> Column:
+    products = F.zip_with(arrays, F.lit(vector.tolist()), lambda one, other: one * other)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _struct(tokens: np.ndarray, posteriors: np.ndarray, **more: np.ndarray) -> pa.Array:

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sundown.llm import queries
+from sundown.llm import mixing, queries
 from sundown.llm.domains import DomainClassifier
 from sundown.llm.mixing import Mixture, Targets
 from tests.llm.corpora import random_words, with_clashing_columns
@@ -47,6 +47,7 @@ def test_the_query_meets_its_targets(spark, small):
 def test_the_true_domains_of_the_sample_follow_the_targets(corpus, classifier):
     mixture = Mixture.fit(corpus, classifier, Targets({"code": 0.3, "law": 0.3, "absent": 0.2}, {"hot": 0.2}))
     assert np.abs(mixture.expected - mixture.wanted).max() <= 5e-4 * mixture.wanted[:3].sum()
+    assert all(abs(row.expected - row.wanted) <= 5e-4 * mixture.wanted.sum() for row in mixture.sources.collect())
     sample = mixture.sample(corpus)
     assert sample.columns == corpus.columns
     sample = sample.toPandas()
@@ -56,10 +57,36 @@ def test_the_true_domains_of_the_sample_follow_the_targets(corpus, classifier):
 
 
 def test_unreachable_targets_keep_rates_within_their_bounds(corpus, classifier):
-    mixture = Mixture.fit(corpus, classifier, Targets({"code": 0.9}, max_rate=1.5), max_steps=6, own_sources=1)
+    mixture = Mixture.fit(corpus, classifier, Targets({"code": 0.9}, max_rate=1.5), max_steps=6)
     rated = mixture.rate_documents(corpus).toPandas()
     assert len(rated) == corpus.count() and (rated.rate.min(), rated.rate.max()) == (0, 1.5)
-    assert mixture.sources == ["hot"] and 0.12 < mixture.expected[0] / rated.n_tokens.sum() < 0.2
+    assert {row.source for row in mixture.sources.collect()} == {"hot", "cold", "empty", None}
+    assert 0.12 < mixture.expected[0] / rated.n_tokens.sum() < 0.2
+
+
+def test_a_thousand_equal_sources_get_equal_rates(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'one two three' AS text", "STRING(id) AS source")
+    classifier = DomainClassifier.train(docs, docs.withColumn("domain", F.lit(None)))
+    rated = Mixture.fit(docs, classifier, Targets(budget=0.5, max_rate=1.0)).rate_documents(docs).toPandas()
+    assert (len(rated), rated.rate.min(), rated.rate.max()) == pytest.approx((1000, 0.5, 0.5))
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_each_of_thousands_of_sources_gets_its_share(spark, corpus, classifier, monkeypatch, shuffled):
+    if shuffled:
+        monkeypatch.setattr(mixing, "NUMBERS_PER_TASK", 20_000)
+    texts = [row.text for row in corpus.where("text != ''").select("text").collect()]
+    names = [f"site{number}" for number in range(3000) for _ in range(1 + number % 4)] + ["hot"] * 5000 + [None] * 50
+    docs = spark.createDataFrame([(n, texts[n % len(texts)], name, None) for n, name in enumerate(names)], SCHEMA)
+    mixture = Mixture.fit(docs, classifier, Targets({"code": 0.15}, {"hot": 0.2}, budget=0.5))
+    rated = mixture.rate_documents(docs).select("document.source", "n_tokens", "rate", "posterior").toPandas()
+    assert len(rated) == len(names)
+    shares, source = rated.rate * rated.n_tokens / (0.5 * rated.n_tokens.sum()), rated.source.fillna("null")
+    roots = np.sqrt(rated.n_tokens.groupby(source).sum().drop("hot"))
+    wanted = pd.Series({**(0.8 * roots / roots.sum()), "hot": 0.2})
+    assert (shares.groupby(source).sum() / wanted - 1).abs().max(skipna=False) < 0.01
+    assert (shares * rated.posterior.str[0]).sum() == pytest.approx(0.15, abs=5e-4)
+    assert mixture.rate_documents(docs.withColumn("source", F.lit("unseen"))).where("rate >= 0").count() == len(names)
 
 
 def test_no_labels_no_tokens_and_no_rows(spark, corpus):
