@@ -1,7 +1,7 @@
 """Find credentials in texts by linking their parts, with DataFrame operations only.
 
 Some matches are secrets on sight. Others, such as a user name, a host or a random-looking word, mean nothing alone
-and are reported only where the rest of a credential stands close by.
+and are reported only where the rest of a credential stands in the same scope.
 """
 
 from collections.abc import Sequence
@@ -9,14 +9,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sundown.execution import materialize
 from sundown.llm.columns import DOC_ID, TEXT, text_or_empty
 
 IDENTIFIER, SECRET, ENDPOINT, BORDER = "identifier", "secret", "endpoint", "border"
-REACH = 200
 
 
 @dataclass(frozen=True)
@@ -54,19 +53,19 @@ WEAK_PARTS = (
 SCOPE_BORDER = Part("border", BORDER, r"\n[ \t\r]*(?=\n|\[[\w. -]{1,80}\]\r?\n)")
 
 
-def find_secrets(docs: DataFrame, parts: Sequence[Part] = STRONG_PARTS + WEAK_PARTS, reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, parts: Sequence[Part] = STRONG_PARTS + WEAK_PARTS) -> DataFrame:
     """``doc_id`` and ``spans`` for every row: structs of ``kind``, ``start``, ``end``, ``strong`` and ``partner``.
 
     Positions count code points from 0 and the end is exclusive; spans are ordered by start, then as in ``parts``.
     Strong parts are always reported. A weak one is reported if a complementary part (a secret for an identifier or
-    an endpoint, and the other way round) lies in the same scope, at most ``reach`` characters away and not overlapping
-    it. ``partner`` is the start of the nearest such part, or null.
+    an endpoint, and the other way round) lies anywhere in the same scope without overlapping it. ``partner`` is the
+    start of the nearest such part (of equally near ones, the first), or null.
 
     Null and empty texts have no spans. Every row is scanned whole and on its own, so repeated rows and null ids give
     repeated rows and null ids. No rows give no rows. Other columns are ignored.
     """
     located = materialize(_locate(materialize(_matches(docs, [*parts, SCOPE_BORDER]))))
-    spans = located.join(_nearest_partners(located.where(F.isnotnull("kind")), reach), ["row", "rank", "start"], "left")
+    spans = located.join(_nearest_partners(located.where(F.isnotnull("kind"))), ["row", "rank", "start"], "left")
     span = F.struct("start", "rank", F.struct("kind", "start", "end", "strong", "partner").alias("span"))
     reported = F.collect_list(F.when(F.col("strong") | F.isnotnull("partner"), span))
     return spans.groupBy("row", DOC_ID).agg(F.array_sort(reported)["span"].alias("spans")).drop("row")
@@ -117,18 +116,22 @@ def _locate(matches: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_partners(spans: DataFrame, reach: int) -> DataFrame:
-    """An interval join through cells of ``reach`` characters. A cell has room for few spans, however long the text."""
-
-    def cells(margin: int) -> Column:
-        return F.expr(f"explode(sequence((start - {margin}) DIV {reach}, (end + {margin}) DIV {reach})) AS cell")
-
-    is_secret = F.col("role") == SECRET
-    seekers = spans.select("row", "scope", is_secret.alias("side"), "rank", "start", "end", cells(0))
-    partners = spans.select(
-        "row", "scope", (~is_secret).alias("side"), F.struct("start", "end").alias("other"), cells(reach)
-    )
-    distance = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
-    links = seekers.join(partners, ["row", "scope", "side", "cell"]).where(distance.between(0, reach))
-    nearest = F.min(F.struct(distance, "other.start"))["start"]
-    return links.groupBy("row", "rank", "start").agg(nearest.alias("partner"))
+def _nearest_partners(spans: DataFrame) -> DataFrame:
+    """Sweep over the edges of a scope's spans in both directions: a start looks back, and an end looks ahead."""
+    edges = spans.select("*", F.explode(F.lit([True, False])).alias("opens"))
+    opens, is_secret, start, end = F.col("opens"), F.col("role") == SECRET, F.col("start"), F.col("end")
+    place = F.when(opens, start).otherwise(end)
+    scope = Window.partitionBy("row", "scope").rowsBetween(Window.unboundedPreceding, 0)
+
+    def best_passed(candidate: Column, sweep: WindowSpec) -> Column:
+        secret, other = (F.min(F.when(side, candidate)).over(sweep) for side in (is_secret, ~is_secret))
+        return F.when(is_secret, other).otherwise(secret)
+
+    # Ends sort before starts at the same place, so spans that touch are partners.
+    ended = F.when(~opens, F.struct((-end).alias("minus_end"), start))
+    edges = edges.withColumn("behind", best_passed(ended, scope.orderBy(place, opens)))
+    edges = edges.withColumn("ahead", best_passed(F.when(opens, start), scope.orderBy(place.desc(), opens.desc())))
+    partner = F.when(opens, F.col("behind.start")).otherwise(F.col("ahead"))
+    distance = F.when(opens, start + F.col("behind.minus_end")).otherwise(F.col("ahead") - end)
+    nearest = F.min(F.struct(distance, partner.alias("partner")))["partner"]
+    return edges.where(F.isnotnull(partner)).groupBy("row", "rank", "start").agg(nearest.alias("partner"))

@@ -54,7 +54,7 @@ def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
         f"{ACCESS}\n \n{OPAQUE}": ["access"],
         f"{ACCESS}\n[other]\n{OPAQUE}": ["access"],
         f"{ACCESS}{' ' * 200}{OPAQUE}": ["access", "opaque"],
-        f"{ACCESS}{' ' * 201}{OPAQUE}": ["access"],
+        f"{ACCESS}{' ' * 201}{OPAQUE}": ["access", "opaque"],
         f"{ACCESS} {'plainlowercase' * 3}": ["access"],
         "host=db.example.org:5432 user=anna password=abc": ["host", "account", "short_password"],
         "password=abc": [],
@@ -65,6 +65,25 @@ def test_weak_parts_need_a_complementary_part_in_their_scope(spark):
     assert [(span.start, span.end, span.partner) for span in found[3]] == [(0, 20, 21), (21, 61, 0)]
 
 
+def test_a_long_value_does_not_part_a_key_from_its_id(spark):
+    text = f"[default]\nid = {ACCESS}\naws_session_token = {'madeup' * 150}\naws_secret_access_key = {OPAQUE}"
+    [spans] = scan(spark, [text])
+    assert [span.kind for span in spans] == ["access", "assign", "opaque"]
+    assert (spans[-1].start, spans[-1].partner) == (text.index(OPAQUE), text.index(ACCESS))
+
+
+def test_partners_are_the_nearest_of_all_pairs(spark):
+    fragments = [ACCESS, OPAQUE, "user=", "user=anna", "pwd=abc", "token=", "ab" * 12, "ftp://a.b", " ", ";", " " * 300]
+    generator = random.Random(2)
+    texts = [f"{ACCESS} {''.join(generator.choices(fragments, k=25))} pwd=abc" for _ in range(200)]
+    secrets = {"assign", "hex", "opaque", "short_password"}
+    for spans in scan(spark, texts):
+        for span in spans:
+            others = [other for other in spans if (other.kind in secrets) != (span.kind in secrets)]
+            links = [(max(other.start - span.end, span.start - other.end), other.start) for other in others]
+            assert span.partner == min(link for link in links if link[0] >= 0)[1]
+
+
 def test_a_long_text_full_of_credentials(spark):
     [spans] = scan(spark, ["user=anna pwd=abc; " * 5000])
     assert len(spans) == 10_000 and spans[-1].end == 19 * 5000 - 2
