@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sundown.llm.batches import per_text, utf8_values
 from sundown.llm.byte_network import FILTERS_PER_WIDTH, WIDTHS, ByteNetwork
 from sundown.llm.columns import DOC_ID, TEXT
+from sundown.llm.familiarity import Familiarity, is_letter
 from sundown.llm.fitting import collect_sample, thin
 
 LANG = "lang"
@@ -30,6 +31,7 @@ TRAINING_WINDOWS_PER_TEXT = 8
 class LanguageModel:
     languages: list[str]
     network: ByteNetwork | None
+    familiarity: Familiarity | None
 
     @classmethod
     def train(cls, labelled: DataFrame, max_documents: int = 4000, filters_per_width: int = FILTERS_PER_WIDTH) -> Self:
@@ -42,17 +44,19 @@ class LanguageModel:
         excerpts = per_text(_excerpts, "binary").alias("bytes")
         sample = collect_sample(drawn.where(F.col(TEXT).rlike(LETTER)).select(LANG, "draw", excerpts), max_documents)
         if not len(sample):
-            return cls([], None)
+            return cls([], None, None)
         languages, labels = np.unique(sample[LANG].to_pylist(), return_inverse=True)
         windows = np.frombuffer(b"".join(sample["bytes"].to_pylist()), np.uint8).reshape(-1, WINDOW)
         labels = np.repeat(labels, pc.binary_length(sample["bytes"]).to_numpy() // WINDOW)
-        return cls(languages.tolist(), ByteNetwork.train(windows, labels, filters_per_width))
+        network = ByteNetwork.train(windows, labels, filters_per_width)
+        return cls(languages.tolist(), network, Familiarity.fit(windows, labels))
 
     def predict(self, text: Column | str = TEXT) -> Column:
         """A struct of ``lang_pred`` and its ``score``: its probability over all windows, weighted by their letters.
 
         ``recognised`` is the same mean of each window's own likeliest language, so it stays high where a text changes
-        between known languages. Addresses, links and words with digits count only if no other word has a letter.
+        between known languages. A window that is spelled like none of them counts as 0 there, however few they are.
+        Addresses, links and words with digits count only if no other word has a letter.
 
         A null text, one without a letter, and any text if no language is known, is ``und`` with both at 0. Ties go to
         the language that sorts first. The result depends on the text alone, however long it is.
@@ -64,13 +68,12 @@ class LanguageModel:
         lettered = np.flatnonzero(pc.match_substring_regex(texts, LETTER))
         if self.network and len(lettered):
             windows, firsts = _windows(texts.take(lettered))
-            # In lower-cased text, the bytes of letters are a-z and those beyond ASCII.
-            letters = (((windows >= ord("a")) & (windows <= ord("z"))) | (windows > 127)).sum(axis=1, keepdims=True)
-            weighted = self.network.probabilities(windows) * letters
+            weighted = self.network.probabilities(windows) * is_letter(windows).sum(axis=1, keepdims=True)
+            familiar = self.familiarity.accepts(windows, weighted.argmax(axis=1))
             votes = np.add.reduceat(weighted, firsts)
             names[lettered] = np.array(self.languages, object)[votes.argmax(axis=1)]
             scores[lettered] = votes.max(axis=1) / votes.sum(axis=1)
-            recognised[lettered] = np.add.reduceat(weighted.max(axis=1), firsts) / votes.sum(axis=1)
+            recognised[lettered] = np.add.reduceat(weighted.max(axis=1) * familiar, firsts) / votes.sum(axis=1)
         fields = [pa.array(names, pa.string()), scores, recognised]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "recognised"])
 
@@ -78,7 +81,8 @@ class LanguageModel:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, mixed: bool = False) -> DataFrame:
     """The rows in which one known language has at least ``min_score``. A null ``lang`` becomes that language.
 
-    With ``mixed``, a text in several known languages stays too, and counts as the likeliest of them.
+    With ``mixed``, a text in several known languages stays too, and counts as the likeliest of them. Either way a
+    text goes if less than ``min_score`` of it is recognised, as with gibberish or a language that wasn't learned.
 
     All else is unchanged, and rows without the column ``lang`` don't get one. A model that knows no language can't
     doubt any text, and rejects only those without a letter.
@@ -87,7 +91,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         return docs.where(F.col(TEXT).rlike(LETTER))
     # No filter is pushed through a generator, so the network reads each text once for both the filter and the label.
     predicted = docs.select(F.struct("*").alias("row"), F.inline(F.array(model.predict())))
-    sure = F.col("recognised" if mixed else "score") >= min_score
+    sure = (F.col("recognised") if mixed else F.least("score", "recognised")) >= min_score
     kept, row = predicted.where((F.col("lang_pred") != UNDETERMINED) & sure), F.col("row")
     if LANG in docs.columns:
         row = row.withField(LANG, F.coalesce(row[LANG], F.col("lang_pred").try_cast(docs.schema[LANG].dataType)))

@@ -63,6 +63,23 @@ def test_texts_in_several_known_languages_can_stay(spark, model):
     assert [(row.doc_id, row.recognised) for row in kept.collect()] == [(1, -1), (2, -1)]
 
 
+@pytest.mark.parametrize("learned", [["en"], ["de", "en"], ["de", "en", "es"]])
+def test_an_unlearned_language_and_gibberish_go(spark, small, learned):
+    good = queries.read_corpus_table(spark, small, "labels").where("quality = 1")
+    docs = queries.read_corpus_table(spark, small)
+    model = LanguageModel.train(docs.where(F.col("lang").isin(learned)).join(good, "doc_id", "anti"))
+    docs = docs.join(good, "doc_id", "semi").select("doc_id", "text", "lang")
+    texts = dict(docs.groupBy("lang").agg(F.max_by("text", F.length("text"))).collect())
+    mixed = " ".join(word for words in zip(*(texts[lang].split() for lang in learned)) for word in words)
+    # The gibberish is made up for the test.
+    gibberish = " ".join(random_words(random.Random(1), 60, "abcdefghijklmnopqrstuvwxyz"))
+    rows = [(-1, mixed, "mixed"), (-2, gibberish, "gibberish"), (-3, prose("greek", 60), "greek")]
+    docs = docs.union(spark.createDataFrame(rows, docs.schema))
+    kept = {row.doc_id for row in keep_identified(docs, model, mixed=True).collect()}
+    assert "fr" in texts and kept == {row.doc_id for row in docs.collect() if row.lang in [*learned, "mixed"]}
+    assert {row.doc_id for row in keep_identified(docs, model).collect()} <= kept
+
+
 def test_addresses_and_keys_do_not_outvote_a_short_text(spark, model):
     # The address, the link and the key are made up for the test.
     codes = "abcd.dcba@cab.bad.ad abc://dab.cad/badcab 0abcdabbacadabcdbadcabddcabbadac"
