@@ -20,7 +20,7 @@ from sundown.llm.batches import binary_rows, byte_matrix, list_rows, map_slices,
 from sundown.llm.components import connected_components
 from sundown.llm.groups import TILE, flood, home_block, into_tiles, shared_groups, unsettled_groups
 from sundown.llm.hamming_index import HammingIndex
-from sundown.llm.vectors import VEC_ID, rescaled, sample_vectors, unit_rows, usable_vectors
+from sundown.llm.vectors import VEC_ID, count_by_length, of_length, rescaled, sample_vectors, unit_rows, usable_vectors
 
 VECTORS_PER_BLOCK = 1024
 TABLE_SHIFT = 32
@@ -36,7 +36,8 @@ def embedding_duplicates(
     """For every row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     No pair below ``cosine`` is linked. Of the pairs at exactly ``cosine``, about the share ``recall`` is found at any
-    size, and more of the closer ones. The index is fitted on at most ``max_sample`` vectors and holds all of them.
+    size, and more of the closer ones. Vectors link only with those of their own length. Each length has its own index,
+    which is fitted on at most ``max_sample`` vectors and holds all of them.
 
     Vectors that ``usable_vectors`` leaves out link with nothing and are kept; without an id their component is null.
     Rows that share an id are one vector and get the same result. No rows give no rows. Other columns are ignored.
@@ -46,10 +47,13 @@ def embedding_duplicates(
     per_vector = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
     distinct = materialize(vectors.groupBy("digest").agg(*per_vector))
     links = embeddings.sparkSession.createDataFrame([], LINKS)
-    if (population := distinct.count()) > 1:
-        sample = sample_vectors(distinct, max_sample)
+    for length, population in count_by_length(distinct).items():
+        if population == 1:
+            continue
+        comparable = of_length(distinct, length).drop("digest")
+        sample = sample_vectors(comparable, max_sample)
         index, centres = HammingIndex.fit(sample, population, cosine, recall), _dense_spots(sample, population, cosine)
-        links = materialize(_links(distinct.drop("digest"), index, centres, cosine))
+        links = links.union(materialize(_links(comparable, index, centres, cosine)))
 
     classes = (
         distinct.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sundown.llm.batches import Batches, binary_rows, byte_matrix, map_runs, map_slices, number_matrix, row_slices
-from sundown.llm.vectors import VEC_ID, sample_vectors, unit_rows, usable_vectors
+from sundown.llm.vectors import VEC_ID, count_by_length, of_length, sample_vectors, unit_rows, usable_vectors
 
 MIN_CODE_BITS = 256
 # A margin spans so many standard deviations of the estimate's error.
@@ -70,30 +70,37 @@ def nearest_neighbours(queries: DataFrame, embeddings: DataFrame, k: int, max_sa
     """``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score`` of each query's ``k`` largest inner products.
 
     Both tables have ``vec_id`` and ``embedding``, and a query doesn't find its own id. Ties go to the smaller id, and a
-    query gets all vectors if there are no more than ``k``. The codes' centre is the mean of at most ``max_sample``
-    vectors; all are indexed.
+    query gets all vectors if there are no more than ``k``. It searches those of its own length. Each length has its
+    own codes, whose centre is the mean of at most ``max_sample`` vectors; all are indexed.
 
     Vectors that ``usable_vectors`` leaves out take no part on either side, and rows that share an id count once.
     No rows give no rows. Other columns are ignored.
     """
-    vectors = usable_vectors(embeddings)
-    found = embeddings.sparkSession.createDataFrame([], FOUND)
-    if population := vectors.count():
-        quantiser = OneBitQuantiser.fit(sample_vectors(vectors, max_sample))
-        queries = usable_vectors(queries, len(quantiser.centre))
-        blocks = max(1, math.ceil(queries.count() * (len(quantiser.centre) + 2 * k) / NUMBERS_PER_QUERY_BLOCK))
-        most, fewest = (math.ceil(population / size) for size in STRIPE_VECTORS)
-        stripes = min(most, max(fewest, FEWEST_STRIPES))
-        schema = f"{vectors.schema.toDDL()}, code binary, scale double, margin double"
-        index = map_slices(vectors, partial(_encode, quantiser), schema)
-        index = index.withColumn("stripe", _one_of(stripes)).withColumn("block", _each_of(blocks))
-        queries = queries.withColumn("block", _one_of(blocks)).withColumn("stripe", _each_of(stripes))
-        tiles = queries.unionByName(index, allowMissingColumns=True).withColumn("indexed", F.isnotnull("code"))
-        found = map_runs(tiles, ["block", "stripe"], ["indexed", "id"], partial(_search, quantiser, k), FOUND)
+    vectors, queries = usable_vectors(embeddings), usable_vectors(queries)
+    found, populations = embeddings.sparkSession.createDataFrame([], FOUND), count_by_length(vectors)
+    for length, n_queries in count_by_length(queries).items():
+        if length in populations:
+            blocks = math.ceil(n_queries * (length + 2 * k) / NUMBERS_PER_QUERY_BLOCK)
+            most, fewest = (math.ceil(populations[length] / size) for size in STRIPE_VECTORS)
+            stripes = min(most, max(fewest, FEWEST_STRIPES))
+            sides = of_length(queries, length), of_length(vectors, length)
+            found = found.union(_best_per_stripe(*sides, blocks, stripes, k, max_sample))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
     return found.select("query_id", rank.alias("rank"), VEC_ID, "score").where(F.col("rank") <= k)
 
 
+def _best_per_stripe(
+    queries: DataFrame, vectors: DataFrame, blocks: int, stripes: int, k: int, max_sample: int
+) -> DataFrame:
+    quantiser = OneBitQuantiser.fit(sample_vectors(vectors, max_sample))
+    schema = f"{vectors.schema.toDDL()}, code binary, scale double, margin double"
+    index = map_slices(vectors, partial(_encode, quantiser), schema)
+    index = index.withColumn("stripe", _one_of(stripes)).withColumn("block", _each_of(blocks))
+    queries = queries.withColumn("block", _one_of(blocks)).withColumn("stripe", _each_of(stripes))
+    tiles = queries.unionByName(index, allowMissingColumns=True).withColumn("indexed", F.isnotnull("code"))
+    return map_runs(tiles, ["block", "stripe"], ["indexed", "id"], partial(_search, quantiser, k), FOUND)
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.hash("id"), F.lit(parts))
 

@@ -12,20 +12,27 @@ VEC_ID = "vec_id"
 EMBEDDING = "embedding"
 
 
-def usable_vectors(embeddings: DataFrame, dimensions: int | None = None) -> DataFrame:
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``id`` and ``vector`` of the rows that have an id and a direction, once per id, stored in the shared folder.
 
-    Vectors that are null or zero, or hold a null or non-finite number, are left out, and so are those whose length
-    isn't ``dimensions``: by default the commonest length. Of several vectors under one id, the smallest counts.
+    Vectors that are null or zero, or hold a null or non-finite number, are left out. Of several vectors under one id,
+    the smallest counts.
     """
     finite = F.forall("vector", lambda number: F.abs(number) < float("inf"))
     rows = embeddings.select(F.col(VEC_ID).cast("long").alias("id"), F.col(EMBEDDING).alias("vector"))
     rows = rows.where(F.isnotnull("id") & finite & F.exists("vector", lambda number: number != 0))
-    dimensions = dimensions or rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    rows = rows.where(F.size("vector") == F.lit(dimensions))
     return materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
+def count_by_length(vectors: DataFrame) -> dict[int, int]:
+    """How many vectors there are of each length. Only those of the same length can be compared."""
+    return dict(sorted(vectors.groupBy(F.size("vector")).count().collect()))
+
+
+def of_length(vectors: DataFrame, length: int) -> DataFrame:
+    return vectors.where(F.size("vector") == length)
+
+
 def sample_vectors(vectors: DataFrame, limit: int) -> np.ndarray:
     """At most ``limit`` of the vectors, chosen by a hash of their ids. There must be at least one."""
     drawn = thin(vectors.withColumn("all", F.lit(True)), limit, "all", ["id"])

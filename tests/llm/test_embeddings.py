@@ -10,7 +10,7 @@ from tests.llm.corpora import components_of, with_clashing_columns
 from tests.support import sql_frame
 
 NAN, INFINITY = float("nan"), float("inf")
-UNUSABLE = [None, [], [0.0, 0.0, -0.0], [1.0, None, 0.0], [1.0, NAN, 0.0], [1.0, -INFINITY, 0.0], [1.0, 0.0]]
+UNUSABLE = [None, [], [0.0, 0.0, -0.0], [1.0, None, 0.0], [1.0, NAN, 0.0], [1.0, -INFINITY, 0.0]]
 
 
 def embeddings(spark, rows):
@@ -78,6 +78,20 @@ def test_duplicates_among_odd_vectors(spark):
     assert embedding_duplicates(embeddings(spark, [])).count() == 0
 
 
+def test_vectors_of_each_length_link_among_themselves(spark):
+    vectors = [[1.0, 0.0, 0.0]] * 4 + [[1.0, 0.1, 0.0]] + [[1.0, 0.0], [1.0, 0.0], [2.0, 0.1], [0.0, 1.0], [1.0], [1.0]]
+    found = sorted(embedding_duplicates(embeddings(spark, enumerate(vectors))).collect())
+    assert [(row.n_links, row.component_id) for row in found] == [(4, 0)] * 5 + [(2, 5)] * 3 + [(0, 8), (1, 9), (1, 9)]
+    assert [row.vec_id for row in found if row.kept] == [0, 5, 8, 9]
+
+
+def test_queries_of_each_length_search_their_own(spark):
+    vectors = [[1.0, 0.0, 0.0], [2.0, 0.0, 0.0], [3.0, 0.0, 0.0], [1.0, 2.0], [3.0, 4.0], [2.0], [-4.0], [1.0] * 4]
+    table = embeddings(spark, enumerate(vectors))
+    found = sorted(nearest_neighbours(table, table.where("vec_id < 7"), 1).drop("rank").collect())
+    assert found == [(0, 2, 3), (1, 2, 6), (2, 1, 6), (3, 4, 11), (4, 3, 11), (5, 6, -8), (6, 5, -8)]
+
+
 def test_the_queries_match_brute_force(spark, medium):
     table = sql_frame(medium, "SELECT vec_id, embedding FROM embeddings ORDER BY vec_id")
     ids, vectors = table.vec_id.to_numpy(), np.stack(table.embedding).astype(float)
@@ -114,7 +128,7 @@ def test_search_in_many_blocks_breaks_ties_by_id(spark, monkeypatch):
 
 def test_search_among_odd_vectors(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [-2.0, 1.0, 0.0]), (None, [1.0, 0.0, 0.0])]
-    table = embeddings(spark, [*rows, *enumerate(UNUSABLE, 10)])
+    table = embeddings(spark, [*rows, (3, [1.0, 0.0]), *enumerate(UNUSABLE, 10)])
     assert sorted(map(tuple, nearest_neighbours(table, table, 20).collect())) == [(1, 1, 2, -2.0), (2, 1, 1, -2.0)]
     assert nearest_neighbours(table.limit(0), table, 20).count() == 0
     assert nearest_neighbours(table, table.limit(0), 20).count() == 0
