@@ -54,3 +54,14 @@ def test_a_large_search_has_many_parts_and_fits_in_turn(spark, monkeypatch):
     monkeypatch.setattr(search, "fit_model", noting(threads := set(), LinearModel(["number"], {}, [1.0], 0.0)))
     assert search.search(numbers(spark, 30, 3), {"gb": [{}]}, 42, folds=2)["gb"].best.fold_r2 == [1, 1]
     assert len(threads) == 1
+
+
+def test_training_rows_of_one_large_file_are_prepared_by_many_tasks(spark, tiny, one_core, monkeypatch):
+    def stored(frame):
+        assert largest_part(frame) < 75 and frame.count() == rows.count() > 100
+        raise Enough
+
+    rows = inputs.labelled(inputs.feedback(spark, tiny)).coalesce(1)
+    monkeypatch.setattr(preprocessor, "materialize", stored)
+    with pytest.raises(Enough):
+        Preprocessor.fit(rows, ["row_id"], "disco_duration")
