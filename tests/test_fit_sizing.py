@@ -65,3 +65,9 @@ def test_training_rows_of_one_large_file_are_prepared_by_many_tasks(spark, tiny,
     monkeypatch.setattr(preprocessor, "materialize", stored)
     with pytest.raises(Enough):
         Preprocessor.fit(rows, ["row_id"], "disco_duration")
+
+
+def test_the_models_of_a_set_are_fitted_in_turn_on_a_large_matrix(spark, one_core, monkeypatch):
+    monkeypatch.setattr(families, "fit_model", noting(threads := set(), "model"))
+    assert training.fit_each(numbers(spark, 30, 3), {"rf": {}, "gb": {}}, 42) == {"rf": "model", "gb": "model"}
+    assert len(threads) == 1
