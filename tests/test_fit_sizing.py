@@ -71,3 +71,10 @@ def test_the_models_of_a_set_are_fitted_in_turn_on_a_large_matrix(spark, one_cor
     monkeypatch.setattr(families, "fit_model", noting(threads := set(), "model"))
     assert training.fit_each(numbers(spark, 30, 3), {"rf": {}, "gb": {}}, 42) == {"rf": "model", "gb": "model"}
     assert len(threads) == 1
+
+
+def test_two_large_trainings_are_compared_in_turn(spark, tiny, one_core, monkeypatch):
+    monkeypatch.setattr(modelling, "fit_models", noting(threads := set()))
+    with pytest.raises(Enough):
+        modelling.retrain_before_after(spark, tiny)
+    assert len(threads) == 1
