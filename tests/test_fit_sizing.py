@@ -78,3 +78,12 @@ def test_two_large_trainings_are_compared_in_turn(spark, tiny, one_core, monkeyp
     with pytest.raises(Enough):
         modelling.retrain_before_after(spark, tiny)
     assert len(threads) == 1
+
+
+def test_a_large_stack_is_not_refitted_beside_its_folds(spark, tiny, one_core, monkeypatch):
+    monkeypatch.setattr(Preprocessor, "fit", lambda *_: (None, numbers(spark, 30, 3)))
+    monkeypatch.setattr(modelling, "search", noting(threads := set()))
+    monkeypatch.setattr(modelling, "fit_each", noting(threads))
+    with pytest.raises(Enough):
+        modelling.stacked_ensemble(spark, tiny)
+    assert len(threads) == 1
