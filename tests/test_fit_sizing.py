@@ -87,3 +87,9 @@ def test_a_large_stack_is_not_refitted_beside_its_folds(spark, tiny, one_core, m
     with pytest.raises(Enough):
         modelling.stacked_ensemble(spark, tiny)
     assert len(threads) == 1
+
+
+def test_validation_rows_of_one_large_file_are_stored_in_many_parts(spark, tiny, one_core):
+    rows = inputs.labelled(inputs.feedback(spark, tiny)).coalesce(1)
+    held = Preprocessor.fit(rows, ["row_id"], "disco_duration")[0].matrix(rows, ["row_id"], "disco_duration")
+    assert largest_part(held.rows) < 75 and held.rows.count() == rows.count() > 100
