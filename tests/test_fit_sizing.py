@@ -93,3 +93,10 @@ def test_validation_rows_of_one_large_file_are_stored_in_many_parts(spark, tiny,
     rows = inputs.labelled(inputs.feedback(spark, tiny)).coalesce(1)
     held = Preprocessor.fit(rows, ["row_id"], "disco_duration")[0].matrix(rows, ["row_id"], "disco_duration")
     assert largest_part(held.rows) < 75 and held.rows.count() == rows.count() > 100
+
+
+def test_large_feature_rankings_are_learned_in_turn(spark, tiny, one_core, monkeypatch):
+    monkeypatch.setattr(modelling, "rank_features", noting(threads := set()))
+    with pytest.raises(Enough):
+        modelling.tree_feature_selection(spark, tiny)
+    assert len(threads) == 1
