@@ -19,3 +19,14 @@ def test_many_searches_in_one_leaf_take_little_memory():
     tracemalloc.stop()
     assert peak < 100e6
     assert searches.donors.tolist() == [np.nansum((held - row) ** 2, axis=1).argsort()[:5].tolist() for row in asking]
+
+
+def test_few_donors_fill_the_same_values_without_regions(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    rows = pd.DataFrame(random.normal(size=(300, 4)).round(1), columns=list("abcd"))
+    rows = rows.mask(random.random(rows.shape) < [0.2, 0.2, 0.2, 0.99]).assign(squared=lambda r: r.a**2, none=np.nan)
+    rows.iloc[-1] = np.nan
+    frame = spark.createDataFrame(rows.rename_axis("id").reset_index()).replace(np.nan, None, list(rows)).coalesce(1)
+    by_regions = NeighbourImputer(list(rows), layout=Layout(broadcast_values=0)).fill(frame, "id").collect()
+    monkeypatch.delattr(NeighbourImputer, "_search_regions")
+    assert sorted(NeighbourImputer(list(rows)).fill(frame, "id").collect()) == sorted(by_regions)
