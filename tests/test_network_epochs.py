@@ -14,3 +14,12 @@ def test_stored_blocks_hold_every_row_already_tamed(spark):
     inputs, labels, held = map(np.concatenate, zip(*neural._unpacked(blocks.to_batches())))
     assert len(blocks) == 3 and list(labels) == list(range(100)) and list(held) == list(labels % 5 == 0)
     assert np.array_equal(inputs, np.arcsinh(np.arcsinh(np.column_stack([labels, -np.ones_like(labels)]))))
+
+
+def test_the_learning_curve_measures_every_row_of_the_blocks(spark):
+    ship_package(spark)
+    columns = f"array(FLOAT(id)) AS {FEATURES}", f"FLOAT(id) AS {LABEL}", "id > 3 AS held"
+    blocks = neural._blocks(spark.range(6, numPartitions=3).selectExpr(*columns)).coalesce(1)
+    params, silent = {"dropout": 0.0, "batch_rows": 2, "learning_rate": 0.1}, np.zeros((3, 7), dtype=np.float32)
+    _, errors = neural._epoch(blocks, silent, [1, 2, 1], params, (42, 0))
+    assert list(errors) == [(0 + 1 + 4 + 9) / 4, (16 + 25) / 2]
