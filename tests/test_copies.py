@@ -33,3 +33,8 @@ def test_each_key_stays_once_however_many_repeat(spark, monkeypatch, most_repeat
     rows = [(1, 1), (1, 1), (1, 2), (None, None), (None, None), (7, None), (None, 7)]
     kept = ranking.drop_copies(spark.createDataFrame(rows, "a int, b int"), ["a", "b"]).collect()
     assert len(kept) == 5 and set(kept) == set(rows)
+
+
+def test_the_category_profile_sorts_only_repeated_circuits(spark, small, fewest_copies_sorted):
+    profiles.category_profile(spark, small)
+    assert fewest_copies_sorted == [2]
