@@ -14,3 +14,12 @@ def test_a_completion_forecast_reduces_the_snapshots_once(spark, tiny, tmp_path,
     monkeypatch.setattr(extracts, "latest_orders", lambda rows: reduced.append(rows) or latest_orders(rows))
     retraining.forecast_completions(inputs.extracts(spark, tiny), str(tmp_path), Settings(models=["gb"], trees=1))
     assert len(reduced) == 1
+
+
+def test_tree_models_score_from_one_vector_of_ready_made_indicators(spark, tiny, monkeypatch, capsys):
+    rows, made = inputs.labelled(inputs.feedback(spark, tiny)), []
+    models = fit_models(rows, ["row_id"], Settings(trees=1))
+    for module in (model_set, trees):
+        monkeypatch.setattr(module, "array_to_vector", lambda array: made.append(array) or array_to_vector(array))
+    models.score(rows, ["row_id"]).explain()
+    assert len(made) == 1 and "zip_with" not in capsys.readouterr().out
