@@ -38,3 +38,8 @@ def test_each_key_stays_once_however_many_repeat(spark, monkeypatch, most_repeat
 def test_the_category_profile_sorts_only_repeated_circuits(spark, small, fewest_copies_sorted):
     profiles.category_profile(spark, small)
     assert fewest_copies_sorted == [2]
+
+
+def test_the_training_set_sorts_only_repeated_circuits(spark, small, tmp_path, fewest_copies_sorted):
+    extracts.training_set_append(spark, small, str(tmp_path))
+    assert fewest_copies_sorted == [2]
