@@ -43,3 +43,8 @@ def test_the_category_profile_sorts_only_repeated_circuits(spark, small, fewest_
 def test_the_training_set_sorts_only_repeated_circuits(spark, small, tmp_path, fewest_copies_sorted):
     extracts.training_set_append(spark, small, str(tmp_path))
     assert fewest_copies_sorted == [2]
+
+
+def test_the_training_extract_sorts_only_repeated_circuits(spark, small, tmp_path, fewest_copies_sorted):
+    extracts.training_extract(spark, small, str(tmp_path))
+    assert fewest_copies_sorted == [2]
