@@ -23,3 +23,26 @@ def test_the_learning_curve_measures_every_row_of_the_blocks(spark):
     params, silent = {"dropout": 0.0, "batch_rows": 2, "learning_rate": 0.1}, np.zeros((3, 7), dtype=np.float32)
     _, errors = neural._epoch(blocks, silent, [1, 2, 1], params, (42, 0))
     assert list(errors) == [(0 + 1 + 4 + 9) / 4, (16 + 25) / 2]
+
+
+def test_idle_weights_leave_no_subnormal_means_and_the_plain_formulas_give_the_same_weights():
+    sizes, params = [3, 8, 4, 1], {"dropout": 0.3, "batch_rows": 2, "learning_rate": 0.001}
+    inputs = np.random.default_rng(0).standard_normal((3001, 3), dtype=np.float32) * np.float32([1, 1, 0])
+    labels, start = inputs.sum(axis=1), neural._initial_weights(sizes, 42)
+    state = np.stack([start, np.full_like(start, 0.001), np.full_like(start, 0.001)])
+    weights, mean, mean_square = state.copy()
+    neural._descend(state, sizes, inputs, labels, params, np.random.default_rng(1))
+
+    random, kept = np.random.default_rng(1), np.float32(0.7)
+    for rows in np.split(random.permutation(3001), range(2, 3001, 2)):
+        masks = [(random.random((len(rows), units), dtype=np.float32) < kept) / kept for units in sizes[1:-1]]
+        slope = neural.gradient(weights, sizes, inputs[rows], labels[rows], masks)
+        mean += (1 - 0.9) * (slope - mean)
+        mean_square += (1 - 0.999) * (slope * slope - mean_square)
+        weights -= 0.001 * mean / (np.sqrt(mean_square) + 1e-8)
+
+    def has_subnormals(numbers: np.ndarray) -> bool:
+        return np.any((numbers != 0) & (np.abs(numbers) < np.finfo(np.float32).smallest_normal))
+
+    assert np.array_equal(state[0], weights)
+    assert has_subnormals(mean) and not has_subnormals(state)
