@@ -1,10 +1,12 @@
 """Dropping copies sorts and shuffles only the rows whose keys repeat."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sundown.domain import CIRCUIT_KEY
 from sundown.operators import ranking
-from sundown.plans import extracts, profiles
+from sundown.plans import extracts, profiles, profiles_sql
+from tests.support import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -48,3 +50,19 @@ def test_the_training_set_sorts_only_repeated_circuits(spark, small, tmp_path, f
 def test_the_training_extract_sorts_only_repeated_circuits(spark, small, tmp_path, fewest_copies_sorted):
     extracts.training_extract(spark, small, str(tmp_path))
     assert fewest_copies_sorted == [2]
+
+
+def test_the_category_profile_counts_and_sorts_in_parts_of_bounded_size(spark, small, monkeypatch):
+    largest_parts, in_parts = [], ranking._in_parts
+
+    def watched(frame, keys, rows, part_rows):
+        parts = in_parts(frame, keys, rows, part_rows)
+        sizes = parts.select(F.spark_partition_id().alias("at")).groupBy("at").count()
+        largest_parts.append(sizes.agg(F.max("count")).first()[0] / part_rows)
+        return parts
+
+    monkeypatch.setattr(ranking, "_in_parts", watched)
+    monkeypatch.setattr(ranking, "MOST_COUNTED_KEYS", 500)
+    monkeypatch.setattr(ranking, "MOST_SORTED_ROWS", 40)
+    assert_same_rows(profiles.category_profile(spark, small), run_sql(small, profiles_sql.CATEGORY_PROFILE))
+    assert len(largest_parts) == 2 and max(largest_parts) < 2
