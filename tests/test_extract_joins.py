@@ -27,6 +27,12 @@ def test_the_training_extract_shuffles_only_circuits_with_an_order(spark, tiny,
     assert circuits_sent == [stored.select(*CIRCUIT_KEY).distinct().count()]
 
 
+def test_the_training_set_shuffles_only_circuits_with_an_order_and_only_once(spark, tiny, tmp_path, circuits_sent):
+    extracts.training_set_append(spark, tiny, str(tmp_path))
+    stored = extracts.training_set_append(spark, tiny, str(tmp_path)).where("origin = 'warehouse'")
+    assert circuits_sent == [stored.select(*CIRCUIT_KEY).distinct().count()]
+
+
 @pytest.mark.parametrize("key_type", ["int", "bigint"])
 @pytest.mark.parametrize("most_hashed", [0, 1000])
 def test_the_join_is_exact_although_keys_share_bits(spark, monkeypatch, capsys, key_type, most_hashed):
