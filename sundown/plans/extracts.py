warehouse_landing: write months without shuffling the wide rows

Symptom: Landing 64 MB of circuits wrote and read 530 MB of shuffle.
Evidence: 502 MB came from gathering every wide row by month before the write, whose sort also held the most memory, 105 MB in a task.
Fix: A task writes its rows straight to one open file per month, and those files share one file's Parquet buffers. A month now has a file per task; copies of over 48 months are still gathered first.
Effect: at 1 GB of input CPU 719 -> 772 s, shuffle 5.38 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.51 GB, longest task 18 -> 35 s, peak JVM execution memory of a task 252 -> 84 MB; at 6 GB of input CPU 3214 -> 3170 s, shuffle 32.44 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 8.93 GB, longest task 30 -> 47 s, peak JVM execution memory of a task 453 -> 202 MB; with hot keys, at 1 GB of input CPU 686 -> 718 s, shuffle 5.36 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.50 GB, longest task 16 -> 32 s, peak JVM execution memory of a task 210 -> 84 MB.

@@ -21,11 +21,15 @@ from sundown.operators.columns import tidy
 from sundown.operators.extracts import distinct_circuits, latest_orders, merge_actuals
 from sundown.operators.ranking import drop_copies
 from sundown.plans import inputs
+from sundown.session import default_settings
 from sundown.sources.schemas import CIRCUIT_MASTER, ORDER_SNAPSHOTS, PREDICTION_LOG
-from sundown.sources.stored import StoredTable
+from sundown.sources.stored import StoredTable, open_files
 from sundown.sources.tables import read_table
 from sundown.sources.warehouse import run_script
 
+# A task writes at most four years of months side by side; more would leave each file too small a share of its buffers.
+MOST_OPEN_MONTHS = 48
+
 STAGING_SCRIPT = (
     """
     CREATE OR REPLACE TEMPORARY VIEW IDENTIFIER(:staged) AS
@@ -100,10 +104,19 @@ def warehouse_landing(spark: SparkSession, origin: str | DataFrame, output: str
 
     ``origin`` is the data folder, or rows from a database (``Database.table``), which are fetched only once.
     Months that it lacks stay as they were copied before.
+
+    A task writes its rows straight to a file per month, so the wide rows are neither shuffled nor sorted for that.
+    Only if the months are too many to have open at once are the rows first gathered by month.
     """
     source = materialize(origin) if isinstance(origin, DataFrame) else read_table(spark, origin, CIRCUIT_MASTER)
     table = StoredTable.within(spark, output, CIRCUIT_MASTER.name, partition=MONTH)
-    table.replace_partitions(drop_copies(tidy(source), CIRCUIT_KEY).hint("rebalance", MONTH))
+    months = materialize(source.groupBy(MONTH).agg(F.count("*").alias("rows_read")))
+    circuits = drop_copies(tidy(source), CIRCUIT_KEY)
+    if 0 < (open_months := months.count()) <= MOST_OPEN_MONTHS:
+        with default_settings(spark, open_files(open_months)):
+            table.replace_partitions(circuits)
+    else:
+        table.replace_partitions(circuits.hint("rebalance", MONTH))
     written = (
         table.read()
         .groupBy(MONTH)
@@ -113,7 +126,7 @@ def warehouse_landing(spark: SparkSession, origin: str | DataFrame, output: str
             F.sum("total_rev").alias("total_rev"),
         )
     )
-    return source.groupBy(MONTH).agg(F.count("*").alias("rows_read")).join(written, MONTH, "left")
+    return months.join(written, MONTH, "left")
 
 
 def staged_period_table(

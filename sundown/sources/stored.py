@@ -17,6 +17,8 @@ from sundown.sources import files
 
 LOAD = "load"
 CONTENTS = "_contents.json"
+# What Parquet buffers for one open file by default, in bytes.
+FILE_BUFFERS = {"parquet.block.size": 128 << 20, "parquet.page.size": 1 << 20, "parquet.dictionary.page.size": 1 << 20}
 
 
 @dataclass(frozen=True)
@@ -93,6 +95,13 @@ class StoredTable:
         raise FileNotFoundError(f"No completely written table in {self.path}")
 
 
+def open_files(partitions: int) -> dict[str, str]:
+    """Settings under which a task writes so many partitions side by side, unsorted, sharing one file's buffers."""
+    shares = {name: str(size // partitions) for name, size in FILE_BUFFERS.items()}
+    # Spark turns to sorting as soon as the limit is reached, hence the spare writer.
+    return shares | {"spark.sql.maxConcurrentOutputFileWriters": str(partitions + 1)}
+
+
 def _nothing(properties: dict | None = None) -> dict:
     return {"schema": StructType().jsonValue(), "folders": [], "properties": properties or {}}
 
